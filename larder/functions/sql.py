@@ -1,0 +1,31 @@
+"""Helpers for writing Spark SQL expressions as text.
+
+Expressions are built as text throughout the library: one string crosses to the JVM in a single
+call, where a tree of `Column` objects takes several calls per node. Only column names and numbers
+are ever formatted into that text; strings that come from users or data go through `lit`.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(column: str) -> str:
+    """A column name that is safe inside an expression, hyphens and dots included."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def double(value: float) -> str:
+    """A double constant that keeps every bit of `value`."""
+    return f"double('{float(value)!r}')"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """The conjunction of `conditions`; true if there are none."""
+    return "(" + (" AND ".join(conditions) or "true") + ")"
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Columns for `groupBy` and `agg`, which take no expression text themselves."""
+    return [F.expr(text) for text in texts]

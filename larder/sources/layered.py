@@ -1,0 +1,104 @@
+"""Tables that grow by small writes, where rewriting everything each time would cost too much."""
+
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.sources.tables import ParquetTable
+
+_DAY_FOLDER = "stored_day="
+
+
+class LayeredTable(ParquetTable):
+    """A table of fixed schema, empty at first, to which every write adds a layer of files.
+
+    With `day`, an expression that gives each row's date, layers are split by day, so that single
+    days can be read, rewritten or dropped without touching the others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, day: str | None = None):
+        super().__init__(spark, root)
+        self.schema = schema
+        self._day = day
+
+    def days(self) -> list[date]:
+        return sorted(day for day in self._layers() if day)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some days."""
+        layers = self._layers(days).values()
+        return self._scan(self.schema, [name for names in layers for name in names])
+
+    def append(self, rows: DataFrame, **note) -> None:
+        self.rewrite([], rows, **note)
+
+    def replace(self, rows: DataFrame, **note) -> None:
+        self.rewrite(self._layers(), rows, **note)
+
+    def rewrite(self, days: Collection[date | None], rows: DataFrame, **note) -> None:
+        """In one step, drop what the table holds for `days` and add `rows`."""
+        added = self._leaves(self._stage(lambda path: self._write(rows, path)))
+        kept = [name for name in self._folders() if _day_of(name) not in days]
+        self._commit(self.schema, kept + added, note)
+
+    def _layers(self, days: Collection[date | None] | None = None) -> dict[date | None, list[str]]:
+        layers = defaultdict(list)
+        for name in self._folders():
+            if days is None or _day_of(name) in days:
+                layers[_day_of(name)].append(name)
+        return layers
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self._day is None:
+            rows.write.parquet(path)
+        else:
+            dated = rows.selectExpr("*", f"{self._day} AS stored_day")
+            dated.write.partitionBy("stored_day").parquet(path)
+
+    def _leaves(self, name: str) -> list[str]:
+        if self._day is None:
+            return [name]
+        return [f"{name}/{day}" for day in self.folder.children(name, _DAY_FOLDER)]
+
+
+class KeyedTable(LayeredTable):
+    """A layered table that holds one row per key and is changed by upserts.
+
+    `combine` reduces rows to one per key, for instance by keeping the newest or by adding them up.
+    An upsert writes only its own rows; they are combined with older ones on reading, and for good
+    once a day has more than `max_layers` layers. All rows of a key must fall on the same day.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        day: str | None = None,
+        max_layers: int = 16,
+    ):
+        super().__init__(spark, root, schema, day)
+        self.combine = combine
+        self._max_layers = max_layers
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        settled, stacked = [], []
+        for names in self._layers(days).values():
+            (settled if len(names) == 1 else stacked).extend(names)
+        rows = self._scan(self.schema, settled)
+        return rows.unionByName(self.combine(self._scan(self.schema, stacked))) if stacked else rows
+
+    def upsert(self, rows: DataFrame, **note) -> None:
+        """Merge `rows`, which hold at most one row per key, into the table."""
+        self.append(rows, **note)
+        crowded = [day for day, names in self._layers().items() if len(names) > self._max_layers]
+        if crowded:
+            self.rewrite(crowded, self.read(crowded))
+
+
+def _day_of(name: str) -> date | None:
+    day = name.partition(_DAY_FOLDER)[2]
+    return date.fromisoformat(day) if day else None
