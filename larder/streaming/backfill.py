@@ -1,0 +1,41 @@
+"""Backfills: feeding stored history to a streaming job the way it first arrived.
+
+History is cut into deliveries. After each one is moved into the job's inbox, the job is started
+from its checkpoint, catches up and stops, as it does when it runs on a schedule.
+"""
+
+from pyspark.sql import DataFrame
+
+from larder.sources.exports import restore_exports
+from larder.sources.files import Folder
+from larder.streaming.job import StreamJob
+
+DELIVERIES = 2
+
+
+def backfill(job: StreamJob, history: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Deliver `history` in equally long periods of `received_at`; return the job's result."""
+    arrival = "unix_micros(received_at)"
+    first, last = history.selectExpr(f"min({arrival})", f"max({arrival})").first()
+    if first is None:
+        return job.result()
+    period = (last - first) // deliveries + 1
+    dated = history.selectExpr("*", f"({arrival} - {first}L) div {period} AS delivery")
+    dated.write.partitionBy("delivery").parquet(f"{job.folder}/pending")
+    return _deliver_pending(job)
+
+
+def backfill_exports(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Deliver archived exports as CSV files, each export whole; return the job's result."""
+    grouped = lines.selectExpr("*", f"pmod(crc32(file_name), {deliveries}) AS delivery")
+    restore_exports(grouped, f"{job.folder}/pending", subfolders=["delivery"])
+    return _deliver_pending(job)
+
+
+def _deliver_pending(job: StreamJob) -> DataFrame:
+    folder = Folder(job.spark, job.folder)
+    pending = folder.children("pending", "delivery=")
+    for delivery in sorted(pending, key=lambda name: int(name.partition("=")[2])):
+        folder.move(f"pending/{delivery}", f"inbox/{delivery}")
+        job.catch_up(folder.path("inbox"))
+    return job.result()
