@@ -3,7 +3,7 @@
 import os
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +23,7 @@ class Config:
     `warehouse` is a folder or a database. A table name with a slash is instead the path of Parquet
     files elsewhere, which are only read. `exports` is the path of the CSV files to seed from; with
     `infer_types` their columns are taken from the header and typed by their content. `journal` is
-    the folder that records finished steps, by default inside a warehouse folder.
+    the folder that records each run's steps, by default inside a warehouse folder.
     """
 
     warehouse: str | Database
@@ -42,24 +42,48 @@ class Config:
     seed_retry: Retry = Retry(attempts=5, pause_seconds=15)
     load_retry: Retry = Retry(attempts=6, pause_seconds=15)
 
+    def __post_init__(self):
+        if self.clusters < 1 or not self.features:
+            raise ValueError("need at least one cluster and one feature")
+
     @classmethod
     def from_toml(cls, text: str, environment: Mapping[str, str] = os.environ) -> "Config":
-        """Read settings named as the fields. Credentials of a JDBC warehouse stay out of the file.
+        """Read settings named as the fields, and `connections` for a JDBC warehouse.
 
-        They come from the variables LARDER_DATABASE_USER and LARDER_DATABASE_PASSWORD.
+        Credentials stay out of the file. They come from the environment variables
+        LARDER_DATABASE_USER and LARDER_DATABASE_PASSWORD.
         """
         settings = tomllib.loads(text)
-        if settings.get("warehouse", "").startswith("jdbc:"):
-            given = {key: environment[name] for key, name in _CREDENTIALS.items() if name in environment}
+        if "warehouse" not in settings:
+            raise ValueError("the setting 'warehouse' is required")
+        if settings["warehouse"].startswith("jdbc:"):
+            login = {key: environment[var] for key, var in _CREDENTIALS.items() if var in environment}
             connections = settings.pop("connections", Database.connections)
-            settings["warehouse"] = Database(settings["warehouse"], given, connections)
+            settings["warehouse"] = Database(settings["warehouse"], login, connections)
+        if unknown := settings.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         for name in settings.keys() & {"seed_retry", "load_retry"}:
             settings[name] = Retry(**settings[name])
         return cls(**settings)
 
+    @property
+    def table_names(self) -> dict[str, str]:
+        """The table that each step writes, in the order of the steps."""
+        return {
+            "seed": self.raw_table,
+            "extract": self.features_table,
+            "model": self.predictions_table,
+            "load": self.clustered_table,
+        }
+
     def table(self, spark: SparkSession, name: str) -> Table:
         if "/" in name:
             return ExternalTable(spark, name)
         if isinstance(self.warehouse, Database):
             return DatabaseTable(spark, self.warehouse, name)
         return SegmentedTable(spark, f"{self.warehouse}/{name}", self.segments)
+
+    def journal_folder(self) -> str:
+        if self.journal is None and isinstance(self.warehouse, Database):
+            raise ValueError("a workflow on a database needs the setting 'journal'")
+        return self.journal or f"{self.warehouse}/_journal"

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from larder.config import Config
-from larder.plans.steps import STEPS
+from larder.plans.steps import run_step
 from larder.session import start_session
 
 
@@ -26,7 +26,7 @@ def main(
     except SystemExit as refusal:
         return 1 if refusal.code else 0
     config = config or Config.from_toml(options.config.read_text())
-    STEPS[options.mode](spark or start_session(options.mode), config)
+    run_step(spark or start_session(options.mode), config, options.mode)
     return 0
 
 

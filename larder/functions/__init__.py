@@ -1 +1 @@
-"""Row-level building blocks: Spark SQL expressions and the arithmetic on blocks of vectors."""
+"""Row-level building blocks: column expressions and the arithmetic on blocks of vectors."""

@@ -5,6 +5,7 @@ inside the tasks that use it, so executors don't need the library installed.
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,34 @@ def from_arrow(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(-1, dimensions).T)
 
 
+def pack(keys: pa.Int64Array, vectors: pa.ListArray, dimensions: int) -> pa.RecordBatch:
+    """A single row that holds the keys and the block of a whole batch as raw bytes."""
+    return pa.record_batch(
+        {
+            "size": [len(keys)],
+            "keys": [keys.to_numpy().tobytes()],
+            "block": [from_arrow(vectors, dimensions).tobytes()],
+        }
+    )
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and the block of each row that `pack` made."""
+    for batch in batches:
+        for packed_keys, packed_block in zip(batch["keys"], batch["block"]):
+            keys = np.frombuffer(packed_keys.as_buffer(), np.uint64)
+            yield keys, np.frombuffer(packed_block.as_buffer()).reshape(-1, len(keys))
+
+
+def exponential_draws(keys: np.ndarray, seed: int) -> np.ndarray:
+    """An exponentially distributed number per 64-bit key, which depends only on key and seed."""
+    bits = keys ^ np.uint64(seed)
+    # The shifts and multipliers of the SplitMix64 generator (Steele et al., 2014).
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(multiplier)
+    return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
+
+
 def nearest(
     block: np.ndarray,
     centres: np.ndarray,

@@ -1,6 +1,7 @@
 """Exact time arithmetic on microseconds since 1970, independent of the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -8,32 +9,29 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def micros(moment: datetime) -> int:
-    """Microseconds since 1970 of a moment that carries its time zone."""
-    return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+def floor_to(time: Column, step: Column | int, origin: Column | None = None) -> Column:
+    """The last grid point at or before `time`. The grid runs through `origin`, by default 1970."""
+    return time - F.pmod(time if origin is None else time - origin, step)
 
 
-def floor_to(time: str, step: int | str, origin: int | str = 0) -> str:
-    """The last point at or before `time` on the grid through `origin` with the given step."""
-    return f"(({time}) - pmod(({time}) - {origin}, {step}))"
+def ceil_to(time: Column, step: Column | int, origin: Column | None = None) -> Column:
+    """The first grid point at or after `time`. The grid runs through `origin`, by default 1970."""
+    return time + F.pmod(-time if origin is None else origin - time, step)
 
 
-def ceil_to(time: str, step: int | str, origin: int | str = 0) -> str:
-    """The first point at or after `time` on the grid through `origin` with the given step."""
-    return f"(({time}) + pmod({origin} - ({time}), {step}))"
-
-
-def grid_points(first: str, last: str, step: int | str, origin: int | str = 0) -> str:
+def grid_points(
+    first: Column, last: Column, step: Column | int, origin: Column | None = None
+) -> Column:
     """The array of grid points from `first` to `last`, both included; null if there are none."""
     start = ceil_to(first, step, origin)
-    return f"if({start} <= {last}, sequence({start}, {last}, bigint({step})), NULL)"
+    return F.when(start <= last, F.sequence(start, last, F.lit(step)))
 
 
-def utc_day(time: str) -> str:
+def utc_day(time: Column) -> Column:
     """The UTC date on which `time` falls."""
-    return f"date_from_unix_date(int({floor_to(time, DAY)} div {DAY}))"
+    return F.date_from_unix_date((floor_to(time, DAY) / DAY).cast("int"))
 
 
-def seconds(duration: str) -> str:
-    """A duration in seconds, with its fraction."""
-    return f"(double({duration}) / {SECOND})"
+def day_of(timestamp: str) -> Column:
+    """The UTC date of a timestamp column, named `day`."""
+    return utc_day(F.unix_micros(timestamp)).alias("day")

@@ -1,6 +1,6 @@
 """Distances between a vector column and a fixed set of centres."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,25 +9,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions import blocks
-from larder.functions.sql import double
 
-# Beyond this many centre coordinates the generated Java method grows too large for the JIT
-# compiler, and Arrow batches are over ten times faster than the spelled-out expression.
+# Up to this many coordinates a distance is spelled out and runs in generated code. Beyond it the
+# generated method grows too large for the JIT compiler, and Arrow batches are many times faster.
 MAX_INLINE_COORDINATES = 48
 
-
-def squared_distance(vector: str, coordinates: Sequence[str]) -> str:
-    """Squared Euclidean distance from an array to a point given as one expression per axis."""
-    gaps = [f"({vector}[{axis}] - {value})" for axis, value in enumerate(coordinates)]
-    return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
+_NEAREST = "struct<distance: double, number: int>"
 
 
-def squared_distance_between(left: str, right: str, dimensions: int) -> str:
+def squared_distance(left: str, right: str, dimensions: int) -> Column:
     """Squared Euclidean distance between two array columns."""
     if dimensions <= MAX_INLINE_COORDINATES:
-        return squared_distance(left, [f"{right}[{axis}]" for axis in range(dimensions)])
-    squares = f"zip_with({left}, {right}, (x, y) -> (x - y) * (x - y))"
-    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+        return F.expr(_spelled_out(left, (f"{right}[{axis}]" for axis in range(dimensions))))
+    squares = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
 def nearest_centre(
@@ -35,26 +30,48 @@ def nearest_centre(
     numbers: Sequence[int],
     centres: np.ndarray,
     offsets: np.ndarray | None = None,
-    barred: str = "int(NULL)",
+    barred: str | None = None,
 ) -> Column:
     """A struct of the squared `distance` to the nearest centre and that centre's `number`.
 
     `numbers` must ascend; ties go to the lowest. `offsets` adds a constant per centre to the
-    distances, and the expression `barred` gives a number that the row may not choose. The result
-    is null for a null vector and where no centre is left to choose.
+    distances, and the column `barred` holds a number that the row may not choose. Both fields are
+    null for a null vector and where no centre is left to choose.
     """
     if not numbers:
-        return F.expr("CAST(NULL AS struct<distance: double, number: int>)")
+        return F.lit(None).cast(_NEAREST)
     offsets = np.zeros(len(numbers)) if offsets is None else offsets
-    if centres.size > MAX_INLINE_COORDINATES and len(numbers) > 1:
-        return _nearest_in_batches(vector, numbers, centres, offsets, barred)
-    options = [
-        f"if({barred} = {number}, NULL, named_struct("
-        f"'distance', {squared_distance(vector, list(map(double, centre)))} + {double(offset)}, "
-        f"'number', {number}))"
+    search = _nearest_inline if centres.size <= MAX_INLINE_COORDINATES else _nearest_in_batches
+    return search(vector, numbers, centres, offsets, barred or "int(NULL)")
+
+
+def nearest_in_each(vector: str, models: Sequence[np.ndarray]) -> Column:
+    """An array with, for each model, the index of the centre nearest to a finite vector."""
+    if not models:
+        return F.array().cast("array<bigint>")
+
+    @F.arrow_udf("array<bigint>")
+    def search(vectors: pa.Array) -> pa.Array:
+        block = blocks.from_arrow(vectors, models[0].shape[1])
+        choices = np.column_stack([blocks.nearest(block, centres)[0] for centres in models])
+        starts = np.arange(0, choices.size + 1, len(models))
+        return pa.ListArray.from_arrays(starts, choices.ravel())
+
+    return search(vector)
+
+
+def _nearest_inline(
+    vector: str, numbers: Sequence[int], centres: np.ndarray, offsets: np.ndarray, barred: str
+) -> Column:
+    terms = (
+        f"{_spelled_out(vector, map(_constant, centre))}"
+        f" + if({barred} = {number}, NULL, {_constant(offset)})"
         for number, centre, offset in zip(numbers, centres, offsets)
-    ]
-    return F.expr(f"if({vector} IS NULL, NULL, least(NULL, {', '.join(options)}))")
+    )
+    distances = F.expr(f"array({', '.join(terms)})")
+    least = F.array_min(distances)
+    number = F.get(F.lit(list(numbers)), F.array_position(distances, least).cast("int") - 1)
+    return F.struct(least.alias("distance"), number.alias("number"))
 
 
 def _nearest_in_batches(
@@ -63,13 +80,24 @@ def _nearest_in_batches(
     dimensions = centres.shape[1]
     labels = pa.array(numbers, pa.int32())
 
-    @F.arrow_udf("struct<distance: double, number: int>")
+    @F.arrow_udf(_NEAREST)
     def search(vectors: pa.Array, barred_numbers: pa.Array) -> pa.Array:
-        skip = pc.index_in(barred_numbers, labels).fill_null(-1).to_numpy()
-        block = blocks.from_arrow(vectors, dimensions)
-        choice, distance = blocks.nearest(block, centres, offsets, skip)
-        return pa.StructArray.from_arrays([distance, labels.take(choice)], ["distance", "number"])
-
-    # Spark evaluates a UDF on every row, whatever condition surrounds it.
-    filled = F.expr(f"coalesce({vector}, array_repeat(0D, {dimensions}))")
-    return F.when(F.expr(f"{vector} IS NOT NULL"), search(filled, F.expr(barred)))
+        skipped = pc.index_in(barred_numbers, labels).fill_null(-1).to_numpy()
+        block = blocks.from_arrow(vectors.fill_null([0.0] * dimensions), dimensions)
+        choice, distance = blocks.nearest(block, centres, offsets, skipped)
+        unanswered = pc.or_(vectors.is_null(), pa.array(choice == skipped))
+        return pa.StructArray.from_arrays(
+            [distance, labels.take(choice)], ["distance", "number"], mask=unanswered
+        )
+
+    return search(vector, F.expr(barred))
+
+
+def _spelled_out(vector: str, coordinates: Iterable[str]) -> str:
+    gaps = [f"({vector}[{axis}] - {value})" for axis, value in enumerate(coordinates)]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
+def _constant(value: float) -> str:
+    """SQL for a double that keeps every bit of `value`."""
+    return f"double('{float(value)!r}')"

@@ -1,42 +1,48 @@
 """Expressions that read numbers, lists and CSV structure out of text."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Stricter than a cast, which also takes padding, suffixes such as '2d' and hexadecimal digits.
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A(?:NaN|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\z"
 _NUMBER_PATTERNS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _DECIMAL_NUMBER}
 
 # A whole field in double quotes. Possessive repeats keep long fields off the regex stack.
-_QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"(?![^,])'
+_QUOTED_FIELD = r'(?s)"(?<![^,]")(?:[^"\\]++|\\.)*+"(?![^,])'
 
-NARROWEST_FIRST = (*_NUMBER_PATTERNS, "string")
+NARROWEST_FIRST = ("int", "bigint", "double", "string")
 
 
-def parsed(text: str, kind: str) -> str:
-    """`text` as a value of type `kind`, or null if it isn't one."""
-    if kind == "string":
+def parsed(text: Column, data_type: str) -> Column:
+    """`text` as a value of one of the types in `NARROWEST_FIRST`, or null if it isn't one."""
+    if data_type == "string":
         return text
-    return f"if({text} RLIKE r'{_NUMBER_PATTERNS[kind]}', try_cast({text} AS {kind}), NULL)"
+    return F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
 
 
-def narrowest_type(text: str) -> str:
+def narrowest_type(text: Column) -> Column:
     """The index in `NARROWEST_FIRST` of the first type that holds `text`; null for null."""
-    fits = (
-        f"WHEN {parsed(text, kind)} IS NOT NULL THEN {index}"
-        for index, kind in enumerate(NARROWEST_FIRST)
+    rank = NARROWEST_FIRST.index
+    return (
+        F.when(~text.rlike(_DECIMAL_NUMBER), rank("string"))
+        .when(~text.rlike(_WHOLE_NUMBER), rank("double"))
+        .when(F.isnotnull(text.try_cast("int")), rank("int"))
+        .when(F.isnotnull(text.try_cast("bigint")), rank("bigint"))
+        .when(F.isnotnull(text), rank("double"))
     )
-    return f"CASE {' '.join(fits)} END"
 
 
-def without_quoted_fields(line: str) -> str:
+def without_quoted_fields(line: Column) -> Column:
     """A CSV line with its properly quoted fields emptied.
 
     In what is left every comma separates two fields, and a field that still opens with a quote
     is broken.
     """
-    return f"regexp_replace({line}, r'{_QUOTED_FIELD}', '')"
+    return F.regexp_replace(line, _QUOTED_FIELD, "")
 
 
-def list_entries(text: str) -> str:
-    """The distinct, lower-cased, non-empty entries of a comma-separated list."""
-    entries = f"split(trim(lower(coalesce({text}, ''))), ' *, *')"
-    return f"array_remove(array_distinct({entries}), '')"
+def list_entries(text: Column) -> Column:
+    """The distinct, trimmed, lower-cased, non-empty entries of a comma-separated list."""
+    entries = F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), " *, *")
+    return F.array_remove(F.array_distinct(entries), "")

@@ -2,36 +2,43 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
-from larder.functions.sql import all_of, quoted
+from larder.functions.names import quoted
 
 
-def finite(*columns: str) -> str:
-    """True if none of the columns is null, NaN or infinite. Spark sorts NaN above infinity."""
-    names = map(quoted, columns)
-    return all_of(f"{name} IS NOT NULL AND abs(double({name})) < double('inf')" for name in names)
+def can_be_nan(field: StructField) -> bool:
+    """Only floating-point columns hold NaN; the text 'NaN' is an ordinary string."""
+    return isinstance(field.dataType, (DoubleType, FloatType))
 
 
-def is_nan(field: StructField) -> str:
-    """True for a floating-point NaN; the text 'NaN' is an ordinary string."""
-    floating = isinstance(field.dataType, (DoubleType, FloatType))
-    return f"isnan({quoted(field.name)})" if floating else "false"
+def is_finite(*names: str) -> Column:
+    """True if none of the columns is null, NaN or infinite. Spark sorts NaN above infinity."""
+    return _all_of(
+        f"{name} IS NOT NULL AND abs(double({name})) < double('inf')" for name in map(quoted, names)
+    )
 
 
-def complete(fields: Iterable[StructField]) -> str:
-    """True if no field is null or NaN.
+def is_complete(schema: StructType) -> Column:
+    """True if no column is null or NaN.
 
     Keeps the same rows as `DataFrame.dropna`, but its null checks are pushed down to the source.
     """
-    return all_of(f"{quoted(field.name)} IS NOT NULL AND NOT {is_nan(field)}" for field in fields)
+    not_null = [f"{quoted(field.name)} IS NOT NULL" for field in schema]
+    not_nan = [f"NOT isnan({quoted(field.name)})" for field in schema if can_be_nan(field)]
+    return _all_of(not_null + not_nan)
+
 
+def is_vector(name: str, dimensions: int) -> Column:
+    """True for an array of exactly `dimensions` finite numbers.
 
-def is_vector(column: str, dimensions: int) -> str:
-    """True for an array of exactly `dimensions` finite numbers."""
-    array = quoted(column)
+    Written without `forall`, which would take the whole stage out of generated code.
+    """
+    array = quoted(name)
     # A search that finds nothing is null, not false, if the array holds a null.
-    return all_of(
+    return _all_of(
         [
             f"{array} IS NOT NULL",
             f"size({array}) = {dimensions}",
@@ -41,13 +48,16 @@ def is_vector(column: str, dimensions: int) -> str:
     )
 
 
-def vector_defect(column: str, dimensions: int) -> str:
+def vector_defect(name: str, dimensions: int) -> Column:
     """Why an array is no usable vector, or null if it is one."""
-    array = quoted(column)
-    return f"""CASE
-        WHEN {is_vector(column, dimensions)} THEN NULL
-        WHEN {array} IS NULL THEN 'null_array'
-        WHEN size({array}) <> {dimensions} THEN 'wrong_length'
-        WHEN size(array_compact({array})) < {dimensions} THEN 'null_element'
-        ELSE 'not_finite'
-    END"""
+    array = F.col(quoted(name))
+    return (
+        F.when(array.isNull(), "null_array")
+        .when(F.size(array) != dimensions, "wrong_length")
+        .when(F.size(F.array_compact(array)) < dimensions, "null_element")
+        .when(~is_vector(name, dimensions), "not_finite")
+    )
+
+
+def _all_of(conditions: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(conditions) or "true")

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from larder.functions.sql import double, exprs, quoted
-from larder.functions.validity import complete, finite, is_nan, is_vector, vector_defect
+from larder.functions.names import quoted
+from larder.functions.validity import can_be_nan, is_complete, is_finite, is_vector, vector_defect
 from larder.sources.inputs import small_frame
 
 
@@ -18,25 +18,26 @@ def require_numeric(rows: DataFrame, features: Sequence[str]) -> None:
         if feature not in types:
             raise ValueError(f"feature column {feature!r} is absent")
         if not isinstance(types[feature], NumericType):
-            raise ValueError(f"feature column {feature!r} is {types[feature].simpleString()}")
+            found = types[feature].simpleString()
+            raise ValueError(f"feature column {feature!r} is {found}, not numeric")
 
 
 def with_finite(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows whose features are all finite, whatever their other columns hold."""
     require_numeric(rows, features)
-    return rows.where(finite(*features))
+    return rows.where(is_finite(*features))
 
 
 def complete_rows(rows: DataFrame, features: Sequence[str] = ()) -> DataFrame:
     """The rows with no null or NaN in any column and no infinite feature."""
-    return with_finite(rows, features).where(complete(rows.schema))
+    return with_finite(rows, features).where(is_complete(rows.schema))
 
 
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The unscaled vector of every row that has one, and whether the whole row is complete."""
-    values = ", ".join(f"double({quoted(feature)})" for feature in features)
-    return with_finite(rows, features).selectExpr(
-        "id", f"array({values}) AS raw_features", f"{complete(rows.schema)} AS complete"
+    vector = F.array(*(F.col(quoted(feature)).cast("double") for feature in features))
+    return with_finite(rows, features).select(
+        "id", vector.alias("raw_features"), is_complete(rows.schema).alias("complete")
     )
 
 
@@ -47,53 +48,49 @@ def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
 
 def unusable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     """The rows that `usable_vectors` leaves out, with the reason and their array's length."""
-    return rows.where(f"NOT {is_vector('features', dimensions)}").selectExpr(
-        "*",
-        f"{vector_defect('features', dimensions)} AS reason",
-        "array_size(features) AS element_count",
+    return rows.where(~is_vector("features", dimensions)).withColumns(
+        {"reason": vector_defect("features", dimensions), "element_count": F.array_size("features")}
     )
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
-    """Per column: its nulls, its NaNs and the rows in which nothing else is missing. One pass."""
-    names = [quoted(column) for column in rows.columns]
-    flags = rows.selectExpr(
-        *(f"{name} IS NULL AS null_{at}" for at, name in enumerate(names)),
-        *(f"{is_nan(field)} AS nan_{at}" for at, field in enumerate(rows.schema)),
-    )
-    missing = [f"(null_{at} OR nan_{at})" for at in range(len(names))]
-    counts = [
-        f"struct(count_if(null_{at}), count_if(nan_{at}), count_if({gap} AND gaps = 1))"
-        for at, gap in enumerate(missing)
+    """Per column: its nulls, its NaNs and the rows in which nothing else is missing.
+
+    One pass counts the rows by their pattern of gaps, and only the patterns are taken apart.
+    """
+    present, null, nan = range(3)
+    states = [
+        F.when(F.isnull(quoted(field.name)), null)
+        .when(F.isnan(quoted(field.name)) if can_be_nan(field) else F.lit(False), nan)
+        .otherwise(present)
+        for field in rows.schema
     ]
-    gaps = " + ".join(f"int{gap}" for gap in missing)
-    found = flags.selectExpr("*", f"{gaps} AS gaps").agg(
-        *exprs("count(*)", "count_if(gaps = 0)", *counts)
+    patterns = rows.groupBy(F.array(*states).alias("pattern")).count()
+    # A pattern that counts for nothing gives an empty table its rows of zeros.
+    unseen = small_frame(rows.sparkSession, [([present] * len(states), 0)], patterns.schema.toDDL())
+    cells = patterns.union(unseen).select(
+        F.explode(F.map_from_arrays(F.lit(rows.columns), "pattern")).alias("column_name", "state"),
+        F.size(F.array_remove("pattern", present)).alias("gaps"),
+        "count",
     )
-    row_count, complete_count, *per_column = found.first()
-    return small_frame(
-        rows.sparkSession,
-        [(name, *own, row_count, complete_count) for name, own in zip(rows.columns, per_column)],
-        "column_name string, null_count bigint, nan_count bigint, sole_cause bigint, "
-        "row_count bigint, complete_count bigint",
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, cells["count"]).otherwise(0))
+
+    return cells.groupBy("column_name").agg(
+        rows_where(cells.state == null).alias("null_count"),
+        rows_where(cells.state == nan).alias("nan_count"),
+        rows_where((cells.state != present) & (cells.gaps == 1)).alias("sole_cause"),
+        F.sum("count").alias("row_count"),
+        rows_where(cells.gaps == 0).alias("complete_count"),
     )
 
 
 def out_of_range(rows: DataFrame, keep: Sequence[str], ceilings: Mapping[str, float]) -> DataFrame:
     """One row per value that is negative or above its column's ceiling. Missing values pass."""
-    faults = {
-        name: f"""CASE
-            WHEN {quoted(name)} < 0 THEN 'negative'
-            WHEN {quoted(name)} > {double(ceiling)} AND NOT isnan({quoted(name)}) THEN 'too_high'
-        END"""
-        for name, ceiling in ceilings.items()
-    }
-    findings = [
-        F.struct(
-            F.lit(name).alias("nutrient"),
-            *exprs(f"double({quoted(name)}) AS amount", f"{fault} AS reason"),
-        )
-        for name, fault in faults.items()
-    ]
-    suspects = rows.where(f"coalesce({', '.join(faults.values())}) IS NOT NULL")
-    return suspects.select(*keep, F.inline(F.array(*findings))).where("reason IS NOT NULL")
+    amounts = rows.unpivot(list(keep), list(map(quoted, ceilings)), "nutrient", "amount")
+    ceiling = F.map_from_arrays(F.lit(list(ceilings)), F.lit(list(ceilings.values())))
+    amount = F.col("amount")
+    reason = F.when(amount < 0, "negative").when(amount > ceiling[F.col("nutrient")], "too_high")
+    suspects = amounts.where(~amount.between(0, min(ceilings.values())) & ~F.isnan(amount))
+    return suspects.withColumn("reason", reason).where("reason IS NOT NULL")

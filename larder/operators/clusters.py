@@ -1,58 +1,55 @@
 """Describing and comparing given clusterings.
 
-*Points* are rows of `id`, a finite vector `features` and the cluster number `prediction`.
+*Points* are rows of `id`, a finite vector `features` and the cluster number `prediction`. Nothing
+here assumes that clusters are few or of similar size.
 """
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from larder.functions.distance import squared_distance_between
-from larder.functions.sql import exprs
-from larder.operators.joins import Lookup
+from larder.functions.distance import squared_distance
+from larder.operators.joins import MAX_LOOKUP_ROWS, Lookup
 from larder.operators.numbering import with_consecutive_ids
 
 
 def summarise(points: DataFrame) -> DataFrame:
     """Per cluster: size, vector sum, summed squared norms, mean, and `cost` around that mean."""
+    x, size = F.col("x"), F.count("*")
     # Equal values get their exact mean and no cost, which sums of doubles would not guarantee.
+    constant = F.min(x) == F.max(x)
     axes = (
-        points.selectExpr("prediction", "posexplode(features) AS (axis, x)")
+        points.select("prediction", F.posexplode("features").alias("axis", "x"))
         .groupBy("prediction", "axis")
         .agg(
-            *exprs(
-                "count(*) AS size",
-                "sum(x) AS total",
-                "sum(x * x) AS squares",
-                "if(min(x) = max(x), min(x), sum(x) / count(*)) AS mean",
-                "if(min(x) = max(x), 0D, var_pop(x) * count(*)) AS cost",
-            )
+            size.alias("size"),
+            F.sum(x).alias("total"),
+            F.sum(x * x).alias("squares"),
+            F.when(constant, F.min(x)).otherwise(F.sum(x) / size).alias("mean"),
+            F.when(constant, 0.0).otherwise(F.var_pop(x) * size).alias("cost"),
         )
     )
-    in_order = "sort_array(collect_list(struct(axis, total, mean)))"
+    by_axis = F.sort_array(F.collect_list(F.struct("axis", "total", "mean")))
     return axes.groupBy("prediction").agg(
-        *exprs(
-            "max(size) AS point_count",
-            f"{in_order}.total AS feature_sum",
-            "sum(squares) AS squared_norm_sum",
-            f"{in_order}.mean AS centroid",
-            "sum(cost) AS cost",
-        )
+        F.max("size").alias("point_count"),
+        by_axis["total"].alias("feature_sum"),
+        F.sum("squares").alias("squared_norm_sum"),
+        by_axis["mean"].alias("centroid"),
+        F.sum("cost").alias("cost"),
     )
 
 
-def shapes(points: DataFrame) -> DataFrame:
+def shapes(points: DataFrame, max_broadcast_rows: int = MAX_LOOKUP_ROWS) -> Lookup:
     """Per cluster: `point_count`, `centroid` and `spread`, the mean squared distance to it."""
-    return summarise(points).selectExpr(
+    summary = summarise(points).selectExpr(
         "prediction", "point_count", "centroid", "cost / point_count AS spread"
     )
+    return Lookup(summary, "prediction", max_broadcast_rows)
 
 
-def with_own_cluster(points: DataFrame, dimensions: int, known: Lookup | None = None) -> DataFrame:
+def with_own_cluster(points: DataFrame, clusters: Lookup, dimensions: int) -> DataFrame:
     """Add the shape of each point's cluster and the point's `squared_distance` to its mean."""
-    known = known or Lookup(shapes(points), "prediction")
-    distance = squared_distance_between("features", "centroid", dimensions)
-    return known.attach_to(points, "id").selectExpr("*", f"{distance} AS squared_distance")
+    distance = squared_distance("features", "centroid", dimensions)
+    return clusters.attach_to(points, spread_by="id").withColumn("squared_distance", distance)
 
 
 def renumber(predictions: DataFrame, points: DataFrame) -> DataFrame:
@@ -62,52 +59,46 @@ def renumber(predictions: DataFrame, points: DataFrame) -> DataFrame:
     """
     means = summarise(points).select("prediction", "centroid")
     clusters = predictions.select("prediction").distinct().join(means, "prediction", "left")
-    clusters = clusters.selectExpr("*", "centroid IS NULL AS is_empty")
+    clusters = clusters.withColumn("is_empty", F.isnull("centroid"))
     ranked = with_consecutive_ids(clusters, "is_empty", "centroid", "prediction", name="rank")
     numbers = Lookup(ranked.select("prediction", "rank"), "prediction")
-    return numbers.attach_to(predictions, "id").selectExpr(
+    return numbers.attach_to(predictions, spread_by="id").selectExpr(
         "id", "prediction AS old_prediction", "int(rank) AS prediction"
     )
 
 
 def migration(old: DataFrame, new: DataFrame) -> DataFrame:
     """How many ids go from each old to each new `prediction`; null stands for having none."""
-    both = old.selectExpr("id", "prediction AS old_prediction").join(
-        new.selectExpr("id", "prediction AS new_prediction"), "id", "full"
-    )
-    moves = both.groupBy("old_prediction", "new_prediction").agg(
-        *exprs("count(*) AS product_count")
-    )
-    return moves.selectExpr(
-        "*", "product_count / sum(product_count) OVER (PARTITION BY old_prediction) AS share"
+    before = old.select("id", F.col("prediction").alias("old_prediction"))
+    after = new.select("id", F.col("prediction").alias("new_prediction"))
+    moves = (
+        before.join(after, "id", "full")
+        .groupBy("old_prediction", "new_prediction")
+        .agg(F.count("*").alias("product_count"))
     )
+    leaving = F.sum("product_count").over(Window.partitionBy("old_prediction"))
+    return moves.withColumn("share", F.col("product_count") / leaving)
 
 
-def adjusted_rand(labels: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
-    """Per group `by`: `point_count` and the adjusted Rand index of two cluster columns.
+def adjusted_rand(labels: DataFrame, first: str, second: str, by: str) -> DataFrame:
+    """Per value of `by`: `point_count` and the adjusted Rand index of two cluster columns.
 
     Pairs are counted from the sizes in the contingency table and are never formed. The index is
     null for fewer than two points, and 1 for two clusterings that are trivially the same.
     """
-    cells = labels.groupBy(*by, first, second).count()
-    margins = [[*by, first, second], [*by, first], [*by, second], list(by)]
-    sizes = cells.groupingSets(margins, *by, first, second).agg(
-        *exprs(
-            f"grouping({first}) = 0 AS by_first",
-            f"grouping({second}) = 0 AS by_second",
-            "sum(count) AS size",
-        )
+    margins = [[by, first, second], [by, first], [by, second], [by]]
+    sizes = (
+        labels.groupBy(by, first, second)
+        .count()
+        .groupingSets(margins, by, first, second)
+        .agg(F.grouping_id().alias("margin"), F.sum("count").alias("size"))
     )
-    # Twice the number of pairs, in decimals: a trillion points overflow 64 bits. The 2 cancels.
-    pairs = "sum(CAST(size AS decimal(18)) * CAST(size - 1 AS decimal(18)))"
-    counted = sizes.groupBy(*by).agg(
-        *exprs(
-            "max(size) AS point_count",
-            f"{pairs} FILTER (WHERE by_first AND by_second) AS in_both",
-            f"{pairs} FILTER (WHERE by_first AND NOT by_second) AS in_first",
-            f"{pairs} FILTER (WHERE by_second AND NOT by_first) AS in_second",
-            f"{pairs} FILTER (WHERE NOT (by_first OR by_second)) AS in_all",
-        )
+    counted = sizes.groupBy(by).agg(
+        F.max("size").alias("point_count"),
+        *(
+            _pairs_within(F.when(F.col("margin") == margin, F.col("size"))).alias(name)
+            for margin, name in enumerate(["in_both", "in_first", "in_second", "in_all"])
+        ),
     )
     expected = "double(in_first) * double(in_second) / double(in_all)"
     index = f"""CASE
@@ -115,4 +106,9 @@ def adjusted_rand(labels: DataFrame, first: str, second: str, by: Sequence[str])
         WHEN in_first = in_second AND in_first IN (0, in_all) THEN 1D
         ELSE (double(in_both) - {expected}) / (double(in_first + in_second) / 2 - {expected})
     END"""
-    return counted.selectExpr(*by, "point_count", f"{index} AS adjusted_rand")
+    return counted.select(by, "point_count", F.expr(index).alias("adjusted_rand"))
+
+
+def _pairs_within(size: Column) -> Column:
+    """The ordered pairs in groups of these sizes, as a decimal: billions overflow 64 bits."""
+    return F.sum(size.cast("decimal(18)") * (size - 1).cast("decimal(18)"))

@@ -5,25 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql import exprs, quoted
+from larder.functions.names import quoted
 from larder.functions.text import NARROWEST_FIRST, narrowest_type, parsed, without_quoted_fields
 from larder.schemas import PRODUCT_TYPES
-from larder.sources.exports import DIALECT, IS_RECORD, text_schema, typed_fields
-from larder.sources.inputs import small_frame
+from larder.sources.exports import DIALECT, archived_records, text_schema
 
 
 def infer_column_types(fields: DataFrame) -> DataFrame:
-    """Per text column: how many records fill it, and the narrowest type that holds them all."""
-    ranks = fields.selectExpr(
-        *(f"{narrowest_type(quoted(name))} AS rank_{at}" for at, name in enumerate(fields.columns))
+    """Per text column: how many records fill it, and the narrowest type that holds them all.
+
+    Spark's own inference reports no counts, and takes text such as '2d' for a number.
+    """
+    records = fields.select(F.array(*map(quoted, fields.columns)).alias("texts"))
+    # One record of empty fields changes no count and gives files without records their rows too.
+    blank = F.array_repeat(F.lit(None).cast("string"), len(fields.columns))
+    records = records.union(fields.sparkSession.range(1).select(blank))
+    found = (
+        records.select(F.posexplode("texts").alias("index", "text"))
+        .groupBy("index")
+        .agg(F.count("text").alias("filled"), F.max(narrowest_type(F.col("text"))).alias("rank"))
+    )
+    return found.select(
+        (F.col("index") + 1).alias("position"),
+        F.get(F.lit(fields.columns), "index").alias("column_name"),
+        "filled",
+        F.coalesce(F.get(F.lit(list(NARROWEST_FIRST)), "rank"), F.lit("string")).alias("data_type"),
     )
-    found = ranks.agg(*exprs(*(f"struct(count({rank}), max({rank}))" for rank in ranks.columns)))
-    report = [
-        (position, name, filled, NARROWEST_FIRST[rank] if filled else "string")
-        for position, (name, (filled, rank)) in enumerate(zip(fields.columns, found.first()), 1)
-    ]
-    schema = "position int, column_name string, filled bigint, data_type string"
-    return small_frame(fields.sparkSession, report, schema)
 
 
 def judge_records(lines: DataFrame, types: Mapping[str, str] = PRODUCT_TYPES) -> DataFrame:
@@ -31,33 +38,29 @@ def judge_records(lines: DataFrame, types: Mapping[str, str] = PRODUCT_TYPES) ->
 
     For the reason 'bad_number', `bad_column` names the first field that is no number.
     """
-    records = lines.where(IS_RECORD).withColumns(
-        {
-            "outline": F.expr(without_quoted_fields("line_text")),
-            "fields": F.from_csv("line_text", text_schema(types), DIALECT),
-        }
+    outline, text, value = F.col("outline"), F.col("text"), F.col("value")
+    field_count = F.octet_length(outline) - F.octet_length(F.replace(outline, F.lit(","))) + 1
+    misshapen = (
+        F.when(outline.startswith('"') | outline.contains(',"'), "broken_quoting")
+        .when(field_count < len(types), "too_few_fields")
+        .when(field_count > len(types), "too_many_fields")
     )
-    records = records.select(*lines.columns, "outline", "fields.*")
+    values = [parsed(text[name], data_type).alias(name) for name, data_type in types.items()]
     unreadable = [
-        F.when(
-            F.expr(f"{quoted(name)} IS NOT NULL AND {parsed(quoted(name), kind)} IS NULL"), name
-        )
-        for name, kind in types.items()
-        if kind != "string"
+        F.when(F.isnotnull(text[name]) & F.isnull(value[name]), name)
+        for name, data_type in types.items()
+        if data_type != "string"
     ]
-    field_count = "octet_length(outline) - octet_length(replace(outline, ',')) + 1"
-    misshapen = f"""CASE
-        WHEN startswith(outline, '"') OR contains(outline, ',"') THEN 'broken_quoting'
-        WHEN {field_count} < {len(types)} THEN 'too_few_fields'
-        WHEN {field_count} > {len(types)} THEN 'too_many_fields'
-    END"""
-    faults = {
-        "misshapen": F.expr(misshapen),
-        "unreadable": F.coalesce(*unreadable, F.expr("string(NULL)")),
-    }
-    return records.withColumns(faults).selectExpr(
-        *lines.columns,
-        "coalesce(misshapen, if(unreadable IS NULL, NULL, 'bad_number')) AS reason",
-        "if(misshapen IS NULL, unreadable, NULL) AS bad_column",
-        *typed_fields(types),
+    return (
+        archived_records(lines)
+        .withColumn("outline", without_quoted_fields(F.col("line_text")))
+        .withColumn("text", F.from_csv("line_text", text_schema(types), DIALECT))
+        .withColumns({"misshapen": misshapen, "value": F.struct(*values)})
+        .withColumn("unreadable", F.coalesce(*unreadable, F.lit(None).cast("string")))
+        .selectExpr(
+            *lines.columns,
+            "coalesce(misshapen, if(unreadable IS NULL, NULL, 'bad_number')) AS reason",
+            "if(misshapen IS NULL, unreadable, NULL) AS bad_column",
+            "value.*",
+        )
     )

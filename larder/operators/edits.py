@@ -3,21 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import exprs, quoted
+from larder.operators.groups import latest_per_key
 from larder.operators.joins import salted_join
+from larder.operators.models import ClusterModel
 from larder.operators.numbering import with_generated_ids
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key the row that is last by `order`, where null comes first.
-
-    Each task keeps one row per key before the shuffle, so a much-edited key costs nothing extra.
-    """
-    rest = [column for column in rows.columns if column not in keys]
-    record, rank = (f"struct({', '.join(map(quoted, names))})" for names in (rest, order))
-    latest = rows.groupBy(*keys).agg(*exprs(f"max_by({record}, {rank}) AS latest"))
-    return latest.selectExpr(*keys, "latest.*").selectExpr(*map(quoted, rows.columns))
+from larder.sources.scratch import materialize
+from larder.sources.tables import SegmentedTable
 
 
 def newest_edits(edits: DataFrame) -> DataFrame:
@@ -25,25 +18,50 @@ def newest_edits(edits: DataFrame) -> DataFrame:
     return latest_per_key(edits.where("code IS NOT NULL"), ["code"], ["last_modified_t", "edit_id"])
 
 
-def applicable_edits(products: DataFrame, newest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each product's `id` and `keep` columns beside its code's edit, unless the product is newer."""
-    stored = products.where("code IS NOT NULL").selectExpr(
-        "id", "code", "last_modified_t AS stored_modified_t", *keep
+def merge_edits(target: SegmentedTable, edits: DataFrame) -> DataFrame:
+    """Merge edits into a table of products; return the `id` and `action` of each change.
+
+    A barcode's newest edit overwrites the products that aren't newer still, which keep their ids.
+    An unknown barcode is inserted under an unused id. Merging the same edits again changes nothing.
+    """
+    products, newest = target.read(), newest_edits(edits)
+    unknown = newest.join(products.select("code").distinct(), "code", "left_anti")
+    inserted = with_generated_ids(unknown, above=products.agg(F.max("id")).first()[0])
+    updated = _applicable(products, newest)
+    changes = materialize(
+        updated.select(*products.columns, F.lit("updated").alias("action")).union(
+            inserted.select(*products.columns, F.lit("inserted").alias("action"))
+        )
     )
-    matched = salted_join(stored, newest, "code", spread_by="id")
-    applies = "stored_modified_t IS NULL OR stored_modified_t <= last_modified_t"
-    return matched.where(applies).drop("stored_modified_t")
+    target.merge(changes)
+    return changes.select("id", "action")
 
 
-def product_changes(products: DataFrame, edits: DataFrame) -> DataFrame:
-    """The rows that `edits` overwrite or add, in the columns of `products`, with their `action`.
+def rescore(
+    clustered: SegmentedTable, products: DataFrame, edits: DataFrame, model: ClusterModel
+) -> DataFrame:
+    """Update `clustered` for the products whose edit changes their cluster; return those changes.
 
-    Added rows get unused ids, so store the result before using it.
+    A product whose features become usable is inserted, and one that loses them is deleted.
     """
-    newest = newest_edits(edits)
-    known_codes = products.select("code").distinct()
-    highest_id = products.selectExpr("max(id)").first()[0]
-    added = with_generated_ids(newest.join(known_codes, "code", "left_anti"), above=highest_id)
-    columns = [quoted(column) for column in products.columns]
-    updated = applicable_edits(products, newest).selectExpr(*columns, "'updated' AS action")
-    return updated.unionByName(added.selectExpr(*columns, "'inserted' AS action"))
+    features = model.scaler.features
+    newest = newest_edits(edits.select("code", "last_modified_t", "edit_id", *features))
+    edited = _applicable(
+        model.score(products, "old_prediction"),
+        model.score(newest, "new_prediction").drop(*features),
+        keep=["old_prediction"],
+    )
+    moved = edited.where("old_prediction IS DISTINCT FROM new_prediction")
+    changes = materialize(moved.select("id", "edit_id", "old_prediction", "new_prediction"))
+    rows = changes.withColumnRenamed("new_prediction", "prediction")
+    clustered.merge(rows, delete_where=F.isnull("prediction"))
+    return changes
+
+
+def _applicable(products: DataFrame, newest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each product's `id` and `keep` columns beside its code's edit, unless the edit is older."""
+    stored = products.where("code IS NOT NULL").select(
+        "id", "code", F.col("last_modified_t").alias("stored_t"), *keep
+    )
+    matched = salted_join(stored, newest, ["code"], spread_by="id")
+    return matched.where("stored_t IS NULL OR stored_t <= last_modified_t").drop("stored_t")

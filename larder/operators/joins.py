@@ -1,74 +1,88 @@
-"""Joins that stay balanced when a single key holds a large part of the rows."""
+"""Joins that stay balanced when a single key holds a large part of the rows.
+
+Everything that is broadcast here has a size bound that doesn't depend on the data.
+"""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql import exprs
 from larder.sources.scratch import materialize
 
 MAX_LOOKUP_ROWS = 10_000
 
-_KEY_BUCKETS = 4096
-_MIN_ROWS_PER_SALT = 100_000
+_FILTER_BUCKETS = 1 << 21
+_HISTOGRAM_BUCKETS = 4096
+_MAX_SALTS = 1024
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most of the rows whose keys are not in `wanted`, before anything is shuffled.
+
+    This only saves work: all wanted rows stay, and so do others whose keys fall into the same hash
+    bucket. Only bucket numbers are broadcast, two million at most however large `wanted` is.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _FILTER_BUCKETS).alias("key_bucket")
+    buckets = F.broadcast(wanted.select(bucket).distinct())
+    return rows.select("*", bucket).join(buckets, "key_bucket", "left_semi").drop("key_bucket")
 
 
-def gather(rows: DataFrame, max_rows: int) -> DataFrame | None:
-    """`rows` as a frame held in the query plan, or None if there are more than `max_rows`.
+def salt_counts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Column | None:
+    """Over how many tasks to spread a key, as an expression of `keys`; None if no key is hot.
 
-    For rows of fixed width, that proves them small enough to broadcast.
+    One pass makes a histogram of the keys' hashes, which has a fixed size. A key gets one salt per
+    `rows_per_salt` of `rows`, but never one for less than a thousandth of them.
     """
-    found = rows.limit(max_rows + 1).toArrow()
-    if found.num_rows > max_rows:
-        return None
-    return rows.sparkSession.createDataFrame(found, rows.schema)
+    bucket = F.pmod(F.xxhash64(*keys), _HISTOGRAM_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = max(rows_per_salt, sum(sizes.values()) / _MAX_SALTS)
+    hot = [f"{at}L, {math.ceil(size / share)}" for at, size in sizes.items() if size > share]
+    return F.coalesce(F.expr(f"map({', '.join(hot)})")[bucket], F.lit(1)) if hot else None
 
 
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
-    key: str,
-    spread_by: str,
+    keys: Sequence[str],
+    spread_by: Column | str,
     how: str = "inner",
-    census: DataFrame | None = None,
-    min_rows_per_salt: int = _MIN_ROWS_PER_SALT,
+    counted: DataFrame | None = None,
+    rows_per_salt: int = 100_000,
 ) -> DataFrame:
-    """Inner or left join in which the frequent keys of `rows` are spread over many tasks.
+    """Inner or left join in which the hot keys of `rows` are spread over many tasks.
 
-    A histogram of the keys' hashes, of fixed size, shows which are frequent. Their rows are salted
-    by the expression `spread_by`, and only their partners in `other` are repeated, once per salt.
-    `census` may name a cheaper frame with the same key frequencies to take the histogram from.
+    `spread_by` decides which salt a row gets. Only the partners of hot keys are repeated, once per
+    salt; without hot keys this is a plain join. `counted` may name a frame that is cheaper to
+    compute than `rows` and has its keys at least as often.
     """
-    bucket = f"pmod(xxhash64({key}), {_KEY_BUCKETS})"
-    sizes = dict((rows if census is None else census).groupBy(*exprs(bucket)).count().collect())
-    rows_per_salt = max(min_rows_per_salt, 4 * sum(sizes.values()) / _KEY_BUCKETS)
-    crowded = [
-        f"{index}L, {math.ceil(size / rows_per_salt)}"
-        for index, size in sizes.items()
-        if size > rows_per_salt
-    ]
-    if not crowded:
-        return rows.join(other, key, how)
-    salts = f"coalesce(map({', '.join(crowded)})[{bucket}], 1)"
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS salt")
-    repeated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    salts = salt_counts(rows if counted is None else counted, keys, rows_per_salt)
+    if salts is None:
+        return rows.join(other, list(keys), how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    repeated = other.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Were the salted side broadcast instead, the task with a hot key's partners would do it all.
+    return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 class Lookup:
-    """A summary with one fixed-width row per key, computed once and joined back to its rows.
+    """A summary with one fixed-width row per key, to be joined back to the rows it describes.
 
     It is broadcast if it has at most `max_rows` rows, and otherwise stored and joined with salt.
     """
 
     def __init__(self, summary: DataFrame, key: str, max_rows: int = MAX_LOOKUP_ROWS):
-        small = gather(summary, max_rows)
+        head = summary.limit(max_rows + 1).toArrow()
         self.key = key
-        self.is_small = small is not None
-        self.rows = small if self.is_small else materialize(summary)
+        self.is_small = head.num_rows <= max_rows
+        if self.is_small:
+            self.rows = summary.sparkSession.createDataFrame(head, summary.schema)
+        else:
+            self.rows = materialize(summary)
 
     def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Each of `rows` with the summary of its key."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key)
-        return salted_join(rows, self.rows, self.key, spread_by)
+        return salted_join(rows, self.rows, [self.key], spread_by)

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from larder.functions import blocks
+from larder.operators.models import Centroids
 from larder.operators.points import Points
 from larder.operators.starts import choose_start
 
@@ -127,6 +129,14 @@ def learn(
     return [fit.centroids[np.lexsort(fit.centroids.T[::-1])] for fit in fits]
 
 
+def fit(
+    rows: DataFrame, dimensions: int, k: int = CLUSTER_COUNT, seed: int = SEED, key: str = "id"
+) -> Centroids:
+    """Learn a single model from the finite vectors in `features`; see `learn`."""
+    with Points(rows, dimensions, key) as points:
+        return Centroids.numbered(learn(points, [k], seed)[0])
+
+
 def _candidates(points: Points, k: int, random: np.random.Generator) -> np.ndarray:
     """Distinct points that cover the data: several per cluster, or else all that there are."""
     wanted = _CANDIDATES_PER_CLUSTER * k

@@ -5,6 +5,7 @@ from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.distance import nearest_centre
 from larder.operators.scaling import Moments, Scaler
@@ -22,6 +23,7 @@ class Centroids:
 
     @classmethod
     def numbered(cls, positions: np.ndarray) -> "Centroids":
+        """Centroids that are numbered from 0 in the given order."""
         return cls(tuple(range(len(positions))), np.asarray(positions, dtype=float))
 
     def assign(self, rows: DataFrame, prediction: str = "prediction") -> DataFrame:
@@ -29,13 +31,12 @@ class Centroids:
 
         Ties go to the lowest number, and a null vector gets nulls. Nothing is joined or shuffled.
         """
-        nearest = nearest_centre("features", self.numbers, self.positions)
-        found = rows.withColumn("nearest", nearest).selectExpr(
-            "*", f"nearest.number AS {prediction}", "nearest.distance AS squared_distance"
-        )
-        return found.drop("nearest")
+        found = rows.withColumn("nearest", nearest_centre("features", self.numbers, self.positions))
+        fields = {prediction: F.col("nearest.number"), "squared_distance": F.col("nearest.distance")}
+        return found.withColumns(fields).drop("nearest")
 
     def to_frame(self, spark: SparkSession, model_name: str) -> DataFrame:
+        """One row per centroid, as `load_centroids` reads them."""
         rows = [(model_name, *pair) for pair in zip(self.numbers, self.positions.tolist())]
         schema = "model_name string, prediction int, centroid array<double>"
         return small_frame(spark, rows, schema).coalesce(1)
@@ -62,8 +63,8 @@ class ClusterModel:
 
     def score(self, rows: DataFrame, prediction: str = "prediction") -> DataFrame:
         """Add each row's cluster, which is null unless its features are finite."""
-        vectors = rows.selectExpr("*", f"{self.scaler.vector()} AS features")
-        return self.centroids.assign(vectors, prediction).drop("features", "squared_distance")
+        scored = self.centroids.assign(self.scaler.transform(rows), prediction)
+        return scored.drop("features", "squared_distance")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """A single row, so that feature order, scaler and centroids are saved together."""

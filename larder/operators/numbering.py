@@ -9,7 +9,7 @@ from larder.sources.inputs import small_frame
 from larder.sources.scratch import materialize
 
 # Spark numbers the rows of partition p from p * 2^33.
-ID_RUN = 1 << 33
+IDS_PER_PARTITION = 1 << 33
 
 
 def with_generated_ids(rows: DataFrame, above: int | None = None) -> DataFrame:
@@ -18,27 +18,26 @@ def with_generated_ids(rows: DataFrame, above: int | None = None) -> DataFrame:
     Store the result before shuffling it unless `rows` comes straight from files: a task that is
     run again must number the same rows in the same order.
     """
-    start = 0 if above is None else (above // ID_RUN + 1) * ID_RUN
-    return rows.selectExpr(f"monotonically_increasing_id() + {start}L AS id", "*")
+    start = 0 if above is None else (above // IDS_PER_PARTITION + 1) * IDS_PER_PARTITION
+    return rows.select((F.monotonically_increasing_id() + start).alias("id"), "*")
 
 
 def with_consecutive_ids(rows: DataFrame, *order: str, name: str = "id") -> DataFrame:
     """Add each row's rank from 0 by the columns in `order`, which must identify a row.
 
     Ranges of rows are sorted and numbered in parallel, and each range is then shifted by the sizes
-    of those before it, of which there are no more than shuffle partitions. The ranges are stored
-    in between, because their borders come from a sample and would differ if computed again.
+    of those before it. Only these sizes are collected and broadcast, one per shuffle partition.
+    The ranges are stored in between, because their borders come from a sample and would differ if
+    they were computed again.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(
-        ranges.selectExpr(
-            "*",
-            "spark_partition_id() AS range_no",
-            f"monotonically_increasing_id() & {ID_RUN - 1} AS row_in_range",
-        )
-    )
+    places = {
+        "range_no": F.spark_partition_id(),
+        "row_in_range": F.monotonically_increasing_id() % IDS_PER_PARTITION,
+    }
+    numbered = materialize(ranges.withColumns(places))
     sizes = dict(sorted(numbered.groupBy("range_no").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = small_frame(rows.sparkSession, starts, "range_no int, range_start bigint")
-    shifted = numbered.join(F.broadcast(offsets), "range_no")
-    return shifted.select(*rows.columns, F.expr(f"range_start + row_in_range AS {name}"))
+    rank = F.col("range_start") + F.col("row_in_range")
+    return numbered.join(F.broadcast(offsets), "range_no").select(*rows.columns, rank.alias(name))

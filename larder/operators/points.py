@@ -6,65 +6,64 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from larder.functions import blocks
-from larder.functions.sql import exprs
+
+Batches = Iterator[pa.RecordBatch]
 
 # Less work than this is not worth starting a task for.
-_MIN_COORDINATES_PER_TASK = 150_000
+_MIN_COORDINATES_PER_TASK = 500_000
 
 # Up to this many tasks hand in their sums directly; those of more are first added by a shuffle.
 _MAX_DIRECT_SUMS = 64
 
+_PACKED = StructType().add("size", LongType()).add("keys", BinaryType()).add("block", BinaryType())
 _SUMS = StructType().add("slot", LongType()).add("total", DoubleType())
 _DRAWS = StructType().add("wait", DoubleType()).add("features", ArrayType(DoubleType()))
 
 
-def uniform(key: str, seed: int) -> str:
-    """Expression for a random number between 0 and 1 that depends on nothing but key and seed."""
-    return f"((shiftrightunsigned(xxhash64({key}, {seed}L), 12) + 0.5D) / {1 << 52})"
-
-
 class Points:
     """Context in which the finite vectors in `features` are cached and can be scanned.
 
+    Each Arrow batch is cached as one row of raw bytes, so that a pass converts nothing row by row.
     The cache spills to disk and keeps its lineage, so a lost executor costs only its partitions.
     `key` names a column that tells rows apart; random draws depend on it, never on partitioning.
     """
 
     def __init__(self, rows: DataFrame, dimensions: int, key: str = "id"):
+        def pack(batches: Batches) -> Batches:
+            return (blocks.pack(batch["key"], batch["features"], dimensions) for batch in batches)
+
+        vectors = rows.select(F.xxhash64(key).alias("key"), F.col("features").cast("array<double>"))
         self.dimensions = dimensions
-        self._cached = rows.selectExpr(f"xxhash64({key}) AS key", "features")
+        self.count = 0
+        self._tasks = 1
+        self._packed = vectors.mapInArrow(pack, _PACKED)
 
     def __enter__(self) -> "Points":
-        self._cached.persist()
-        self.count, last_partition = self._census()
-        worthwhile = math.ceil(self.count * self.dimensions / _MIN_COORDINATES_PER_TASK)
-        self._tasks = max(1, min(worthwhile, (last_partition or 0) + 1))
-        self._rows = self._cached.coalesce(self._tasks)
+        sizes = self._packed.persist().select("size", F.spark_partition_id().alias("partition"))
+        count, last_partition = sizes.agg(F.sum("size"), F.max("partition")).first()
+        if count:
+            worthwhile = math.ceil(count * self.dimensions / _MIN_COORDINATES_PER_TASK)
+            self.count, self._tasks = count, min(worthwhile, last_partition + 1)
         return self
 
     def __exit__(self, *failure) -> None:
-        self._cached.unpersist()
-
-    def _census(self) -> tuple[int, int | None]:
-        partitions = self._cached.selectExpr("spark_partition_id() AS partition_no")
-        return partitions.selectExpr("count(*)", "max(partition_no)").first()
+        self._packed.unpersist()
 
     def add_up(self, measure: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
         """The sum over all blocks of `measure(block)`, an array of the given shape. One pass."""
-        dimensions, size = self.dimensions, math.prod(shape)
+        size = math.prod(shape)
 
-        def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
-            for batch in batches:
-                total += measure(blocks.from_arrow(batch["features"], dimensions))
+        def add_blocks(batches: Batches) -> Batches:
+            total = sum((measure(block) for _, block in blocks.unpack(batches)), np.zeros(shape))
             yield pa.record_batch({"slot": np.arange(size), "total": total.ravel()})
 
-        sums = self._rows.mapInArrow(add_batches, _SUMS)
+        sums = self._packed.coalesce(self._tasks).mapInArrow(add_blocks, _SUMS)
         if self._tasks > _MAX_DIRECT_SUMS:
-            sums = sums.groupBy("slot").agg(*exprs("sum(total) AS total"))
+            sums = sums.groupBy("slot").agg(F.sum("total").alias("total"))
         found = sums.toArrow()
         return np.bincount(found["slot"].to_numpy(), found["total"].to_numpy(), size).reshape(shape)
 
@@ -75,18 +74,17 @@ class Points:
         so none of them is drawn again. Every point waits an exponentially distributed time with
         that rate, and the first to finish win, which takes one pass and no total.
         """
-        dimensions = self.dimensions
 
-        def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = blocks.from_arrow(batch["features"], dimensions)
+        def earliest(batches: Batches) -> Batches:
+            for keys, block in blocks.unpack(batches):
                 rate = blocks.nearest(block, away_from)[1] if len(away_from) else 1.0
                 with np.errstate(divide="ignore", over="ignore"):
-                    wait = batch["wait"].to_numpy() / rate
+                    wait = blocks.exponential_draws(keys, seed) / rate
                 first = np.argsort(wait)[:count]
                 first = first[np.isfinite(wait[first])]
-                yield batch.set_column(0, "wait", pa.array(wait)).take(first)
+                if len(first):
+                    yield pa.record_batch({"wait": wait[first], "features": list(block.T[first])})
 
-        waiting = self._rows.selectExpr(f"-ln({uniform('key', seed)}) AS wait", "features")
-        winners = waiting.mapInArrow(earliest, _DRAWS).orderBy("wait").limit(count).collect()
-        return np.array([row.features for row in winners]).reshape(-1, dimensions)
+        finalists = self._packed.coalesce(self._tasks).mapInArrow(earliest, _DRAWS)
+        winners = finalists.orderBy("wait").limit(count).collect()
+        return np.array([row.features for row in winners]).reshape(-1, self.dimensions)

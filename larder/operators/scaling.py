@@ -1,16 +1,21 @@
-"""Standardising features to mean 0 and sample standard deviation 1."""
+"""Standardising features to mean 0 and sample standard deviation 1.
+
+Gives the same vectors as `pyspark.ml.feature.StandardScaler`, but stays in generated code, accepts
+an empty table, and can fold further rows into a fitted scaler.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.sql import double, quoted
-from larder.functions.validity import finite
+from larder.functions.names import quoted
+from larder.functions.validity import is_finite
 from larder.sources.inputs import small_frame
 
-SCALER_SCHEMA = "position int, feature string, row_count bigint, mean double, std double"
+_SCHEMA = "position int, feature string, row_count bigint, mean double, std double"
 
 
 @dataclass(frozen=True)
@@ -22,7 +27,7 @@ class Moments:
     std: float | None = None
 
     def merged(self, other: "Moments") -> "Moments":
-        """The moments of both sets of rows together."""
+        """The moments of both sets of rows together (Chan et al., 1979)."""
         if not self.count or not other.count:
             return self if self.count else other
         count = self.count + other.count
@@ -45,9 +50,11 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Learn from `rows`, whose features must be finite, in one pass."""
-        values = [f"double({quoted(feature)})" for feature in features]
-        summaries = (f"struct(min({x}), max({x}), avg({x}), stddev_samp({x}))" for x in values)
-        count, *found = rows.selectExpr("count(*)", *summaries).first()
+        summaries = (
+            F.array(F.min(value), F.max(value), F.avg(value), F.stddev_samp(value))
+            for value in map(_as_double, features)
+        )
+        count, *found = rows.agg(F.count("*"), *summaries).first()
         moments = {}
         for feature, (least, greatest, mean, std) in zip(features, found):
             # Rounding can leave a constant feature a tiny deviation, which scaling would blow up.
@@ -63,28 +70,27 @@ class Scaler:
         """The scaler that fitting on both sets of rows would give."""
         return Scaler({name: own.merged(other.moments[name]) for name, own in self.moments.items()})
 
-    def scaled(self, feature: str) -> str:
-        """Expression for a feature in standard units; 0 if it has no deviation."""
+    def scaled(self, feature: str) -> Column:
+        """A feature in standard units; 0 if it has no deviation."""
         moments = self.moments[feature]
-        if not moments.std:
-            return "0D"
-        return f"(double({quoted(feature)}) - {double(moments.mean)}) / {double(moments.std)}"
+        return (_as_double(feature) - moments.mean) / moments.std if moments.std else F.lit(0.0)
 
-    def vector(self) -> str:
-        """Expression for the array of scaled features; null unless all are finite."""
-        values = ", ".join(map(self.scaled, self.features))
-        return f"if({finite(*self.features)}, array({values}), NULL)"
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the vector `features`, which is null unless all features are finite."""
+        vector = F.array(*map(self.scaled, self.features))
+        return rows.withColumn("features", F.when(is_finite(*self.features), vector))
 
     def unscaled(self, vector: Sequence[float]) -> list[float]:
         """A scaled vector in the features' own units."""
         return [x * own.std + own.mean for x, own in zip(vector, self.moments.values())]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per feature, for saving."""
         rows = [
             (position, feature, own.count, own.mean, own.std)
             for position, (feature, own) in enumerate(self.moments.items(), 1)
         ]
-        return small_frame(spark, rows, SCALER_SCHEMA).coalesce(1)
+        return small_frame(spark, rows, _SCHEMA).coalesce(1)
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "Scaler":
@@ -93,5 +99,9 @@ class Scaler:
 
 
 def standardise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`id` and the vector `features` of every row, scaled by the moments of these same rows."""
-    return rows.selectExpr("id", f"{Scaler.fit(rows, features).vector()} AS features")
+    """Add the vector `features`, scaled by the moments of these same rows."""
+    return Scaler.fit(rows, features).transform(rows)
+
+
+def _as_double(feature: str) -> Column:
+    return F.col(quoted(feature)).cast("double")

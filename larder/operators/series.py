@@ -1,40 +1,23 @@
-"""Time series of container metrics: selection, neighbouring samples and counter rates.
+"""Time series of container metrics: selection, neighbouring samples, gaps and counter rates.
 
 *Readings* are rows of label columns, the time `us` in microseconds since 1970 and a finite
 `value`. The labels that identify a series are a parameter, and null is a label value like any
 other. No series is ever handled as a whole: it is cut into slices of time that different tasks
-sort, and each slice is told only the last sample before it.
+sort, and each slice is told only the last reading before it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from larder.functions.clock import MINUTE, SECOND, floor_to, grid_points, seconds
-from larder.functions.sql import exprs
-from larder.functions.validity import finite
-
-# The metric names, container name and look-back that the job-monitor dashboard works with.
-MEMORY = "container_memory_working_set_bytes"
-CPU = "container_cpu_usage_seconds_total"
-JOB_CONTAINER = "main"
-LOOK_BACK = 30 * SECOND
-SCRAPE_INTERVAL = 10 * SECOND
-
-JOB_MEMORY = {"metric": MEMORY, "container": JOB_CONTAINER}
-JOB_CPU = {"metric": CPU, "container": JOB_CONTAINER}
-
-ALL_LABELS = ("metric", "namespace", "pod", "container", "container_id")
-JOB_LABELS = ("namespace", "pod", "container_id")
-HAS_POD = "namespace <> '' AND pod <> ''"
+from larder.functions.clock import MINUTE, SECOND, floor_to, grid_points
+from larder.functions.validity import is_finite
+from larder.schemas import ALL_LABELS, LOOK_BACK
 
 SLICE = 15 * MINUTE
 
-# A counter that falls was reset, and has counted up from zero since.
-INCREASE = "if(value < previous_value, value, value - previous_value)"
-
-_IN_SLICE = "PARTITION BY slice, series ORDER BY us"
+_CELLS_PER_STRETCH = 10
 
 
 def matching(samples: DataFrame, selector: Mapping[str, str]) -> DataFrame:
@@ -48,31 +31,66 @@ def matching(samples: DataFrame, selector: Mapping[str, str]) -> DataFrame:
     return samples
 
 
+def with_pod(samples: DataFrame) -> DataFrame:
+    """The samples that name their namespace and pod. An empty label is an absent one."""
+    return samples.where("namespace <> '' AND pod <> ''")
+
+
 def readings(samples: DataFrame, selector: Mapping[str, str], labels: Sequence[str]) -> DataFrame:
     """The selected samples that have a finite value. Repeats are still among them."""
-    usable = matching(samples, selector).where(finite("value"))
-    return usable.selectExpr(*labels, "unix_micros(ts) AS us", "value")
+    usable = matching(samples, selector).where(is_finite("value"))
+    return usable.select(*labels, F.unix_micros("ts").alias("us"), "value")
 
 
 def one_per_instant(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Of a series' readings at one time, the largest."""
-    return rows.groupBy(*labels, "us").agg(*exprs("max(value) AS value"))
+    """Of a series' readings at one time, the largest. Copies are merged before the shuffle."""
+    return rows.groupBy(*labels, "us").agg(F.max("value").alias("value"))
+
+
+def gaps(rows: DataFrame, labels: Sequence[str], longer_than: int) -> DataFrame:
+    """The times `from_us` and `to_us` of neighbouring readings more than `longer_than` apart.
 
+    No such gap fits into a cell of that width, so only the first and last time of each cell
+    matter. One aggregation finds them for stretches of a few cells, and readings are never sorted.
+    """
+    us, stretch = F.col("us"), _CELLS_PER_STRETCH * longer_than
+    placed = rows.withColumn("cell", F.floor(F.pmod(us, stretch) / longer_than))
+    cells = [F.when(placed.cell == cell, us) for cell in range(_CELLS_PER_STRETCH)]
+    stretches = placed.groupBy(*labels, floor_to(us, stretch).alias("stretch")).agg(
+        F.array_compact(F.array(*map(F.min, cells))).alias("firsts"),
+        F.array_compact(F.array(*map(F.max, cells))).alias("lasts"),
+    )
+    before = F.lag(F.array_max("lasts")).over(Window.partitionBy(*labels).orderBy("stretch"))
+    linked = stretches.withColumn("lasts", F.concat(F.array(before), "lasts"))
+    neighbours = F.inline(F.arrays_zip("lasts", "firsts")).alias("from_us", "to_us")
+    return linked.select(*labels, neighbours).where(F.col("to_us") - F.col("from_us") > longer_than)
+
+
+def increases(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Every reading of a counter but the first, with `increase`, `is_reset` and `duration`.
+
+    All three compare it with the reading before, however old that is. A counter that falls was
+    reset, and has counted up from zero since.
+    """
+    steps = _steps(rows, labels, reach=1)
+    return steps.select("series.*", "us", "increase", "is_reset", "duration")
 
-def with_previous(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Every reading but the first of its series, with `previous_us` and `previous_value`."""
-    linked = _linked(_sliced(rows, labels, reach=1), reach=1)
-    return linked.selectExpr("series.*", "us", "value", "previous_us", "previous_value")
 
+def rate(increase: Column, duration: Column) -> Column:
+    """An increase per second, from a duration in microseconds."""
+    return increase / (duration / SECOND)
 
-def rates_at_samples(rows: DataFrame, labels: Sequence[str], look_back: int = LOOK_BACK) -> DataFrame:
+
+def rates_at_samples(
+    rows: DataFrame, labels: Sequence[str], look_back: int = LOOK_BACK
+) -> DataFrame:
     """A counter's `rate` at the time of every reading but the first of its series.
 
-    The rate at t is the summed increases over the summed durations of the readings in
-    (t - look_back, t], each measured from the reading before it, however old that is.
+    The rate at t is the summed `increases` over the summed durations of the readings in
+    (t - look_back, t].
     """
     rates = _with_rate(_steps(rows, labels, look_back), look_back)
-    return rates.where("us >= slice").selectExpr("series.*", "us", "rate")
+    return rates.where("us >= slice").select("series.*", "us", "rate")
 
 
 def rate_spans(rows: DataFrame, labels: Sequence[str], look_back: int = LOOK_BACK) -> DataFrame:
@@ -80,11 +98,10 @@ def rate_spans(rows: DataFrame, labels: Sequence[str], look_back: int = LOOK_BAC
 
     The rate changes only when a reading enters or leaves the look-back.
     """
-    changes = _steps(rows, labels, look_back).selectExpr(
-        "slice",
-        "series",
-        f"stack(2, us, increase, duration, us + {look_back}, NULL, NULL)"
-        " AS (us, increase, duration)",
+    enters = (F.col("us"), F.col("increase"), F.col("duration"))
+    leaves = (F.col("us") + look_back, F.lit(None), F.lit(None))
+    changes = _steps(rows, labels, look_back).select(
+        "slice", "series", F.stack(F.lit(2), *enters, *leaves).alias("us", "increase", "duration")
     )
     rates = _with_rate(changes, look_back).withColumnRenamed("rate", "value")
     return _spans(rates, look_back).where("value IS NOT NULL")
@@ -101,67 +118,76 @@ def gauge_spans(rows: DataFrame, labels: Sequence[str], look_back: int = LOOK_BA
 
 def on_grid(spans: DataFrame, labels: Sequence[str], step: int) -> DataFrame:
     """The value of each series at the multiples of `step` since 1970 at which it has one."""
-    points = grid_points("first_us", "last_us", step)
-    return spans.selectExpr(*labels, f"explode({points}) AS us", "value")
+    times = grid_points(F.col("first_us"), F.col("last_us"), step)
+    return spans.select(*labels, F.explode(times).alias("us"), "value")
 
 
-def link_within_slices(rows: DataFrame) -> DataFrame:
-    """Add `previous_us` and `previous_value` to sliced readings, dropping those without any.
+def steps_within_slices(rows: DataFrame) -> DataFrame:
+    """The `increases` of readings that have a `slice` and their labels in the struct `series`.
 
-    The first reading of a `slice` of a `series` takes them from `before_us` and `before_value`.
+    The first reading of a slice is compared with `before_us` and `before_value`, if they are set.
     """
-    linked = rows.selectExpr(
-        "*",
-        f"coalesce(lag(us) OVER ({_IN_SLICE}), before_us) AS previous_us",
-        f"coalesce(lag(value) OVER ({_IN_SLICE}), before_value) AS previous_value",
+    linked = rows.withColumns(
+        {
+            "previous_us": F.coalesce(F.lag("us").over(_in_slice()), "before_us"),
+            "previous": F.coalesce(F.lag("value").over(_in_slice()), "before_value"),
+        }
+    )
+    return linked.where("previous_us IS NOT NULL").selectExpr(
+        "slice",
+        "series",
+        "us",
+        "if(value < previous, value, value - previous) AS increase",
+        "value < previous AS is_reset",
+        "us - previous_us AS duration",
     )
-    return linked.where("previous_us IS NOT NULL")
+
+
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy("slice", "series").orderBy("us")
 
 
 def _sliced(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
     """Each distinct reading, in every slice that the `reach` microseconds from it touch."""
-    first, last = floor_to("us", SLICE), f"us + {reach - 1}"
-    sliced = one_per_instant(rows, labels).selectExpr(
-        f"explode(sequence({first}, {last}, {SLICE}L)) AS slice",
-        f"struct({', '.join(labels)}) AS series",
-        "us",
-        "value",
+    us = F.col("us")
+    slices = F.sequence(floor_to(us, SLICE), us + (reach - 1), F.lit(SLICE))
+    sliced = one_per_instant(rows, labels).select(
+        F.explode(slices).alias("slice"), F.struct(*labels).alias("series"), "us", "value"
     )
     return sliced.repartition("slice", "series")
 
 
-def _linked(slices: DataFrame, reach: int) -> DataFrame:
+def _steps(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
+    slices = _sliced(rows, labels, reach)
     # A reading that reaches into the next slice is there itself and is not handed over.
-    stays = f"if(us + {reach} <= slice + {SLICE}, us, NULL)"
+    stays = F.when(F.col("us") + reach <= F.col("slice") + SLICE, F.col("us"))
     ends = slices.groupBy("slice", "series").agg(
-        *exprs(f"max({stays}) AS us", f"max_by(value, {stays}) AS value")
+        F.max(stays).alias("us"), F.max_by("value", stays).alias("value")
     )
-    earlier = "PARTITION BY series ORDER BY slice"
-    handovers = ends.selectExpr(
+    in_series = Window.partitionBy("series").orderBy("slice")
+    earlier = in_series.rowsBetween(Window.unboundedPreceding, -1)
+    handovers = ends.select(
         "slice",
         "series",
-        f"lag(us) IGNORE NULLS OVER ({earlier}) AS before_us",
-        f"lag(value) IGNORE NULLS OVER ({earlier}) AS before_value",
-    )
-    handovers = handovers.where("before_us IS NOT NULL")
-    return link_within_slices(slices.join(handovers, ["slice", "series"], "left"))
-
-
-def _steps(rows: DataFrame, labels: Sequence[str], look_back: int) -> DataFrame:
-    return _linked(_sliced(rows, labels, look_back), look_back).selectExpr(
-        "slice", "series", "us", f"{INCREASE} AS increase", "us - previous_us AS duration"
-    )
+        F.last("us", ignorenulls=True).over(earlier).alias("before_us"),
+        F.last("value", ignorenulls=True).over(earlier).alias("before_value"),
+    ).where("before_us IS NOT NULL")
+    return steps_within_slices(slices.join(handovers, ["slice", "series"], "left"))
 
 
 def _with_rate(steps: DataFrame, look_back: int) -> DataFrame:
-    recent = f"OVER ({_IN_SLICE} RANGE BETWEEN {look_back - 1} PRECEDING AND CURRENT ROW)"
-    rate = f"sum(increase) {recent} / {seconds(f'sum(duration) {recent}')}"
-    return steps.selectExpr("slice", "series", "us", f"{rate} AS rate")
+    recent = _in_slice().rangeBetween(1 - look_back, 0)
+    found = rate(F.sum("increase").over(recent), F.sum("duration").over(recent))
+    return steps.select("slice", "series", "us", found.alias("rate"))
 
 
 def _spans(changes: DataFrame, look_back: int) -> DataFrame:
-    end = f"least(lead(us) OVER ({_IN_SLICE}), us + {look_back}, slice + {SLICE})"
-    spans = changes.selectExpr(
-        "series.*", "slice", "greatest(us, slice) AS first_us", f"{end} - 1 AS last_us", "value"
+    end = F.least(F.lead("us").over(_in_slice()), F.col("us") + look_back, F.col("slice") + SLICE)
+    spans = changes.select(
+        "series.*",
+        "slice",
+        F.greatest("us", "slice").alias("first_us"),
+        (end - 1).alias("last_us"),
+        "value",
     )
     return spans.where("first_us <= last_us")

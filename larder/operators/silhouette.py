@@ -6,7 +6,7 @@ So size, mean and spread per cluster are all that a point needs to know of the o
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -29,51 +29,59 @@ def point_silhouettes(
     A point alone in its cluster scores 0. With a single cluster the last two columns are null.
     `points` is read twice, and once more for every further `clusters_per_pass` clusters.
     """
-    clusters = Lookup(shapes(points), "prediction", clusters_per_pass)
-    scored = with_own_cluster(points, dimensions, clusters).selectExpr(
+    clusters = shapes(points, clusters_per_pass)
+    scored = with_own_cluster(points, clusters, dimensions).selectExpr(
         "id",
         "prediction",
         "features",
-        "try_divide((squared_distance + spread) * point_count, point_count - 1) AS inside",
-        "CAST(NULL AS struct<distance: double, number: int>) AS rival",
+        "try_divide((squared_distance + spread) * point_count, point_count - 1) AS own_distance",
+        "double(NULL) AS other_distance",
+        "int(NULL) AS neighbour",
     )
-    for page_no, page in enumerate(_pages(clusters, clusters_per_pass)):
-        numbers, _, means, spreads = zip(*page)
-        rival = nearest_centre("features", numbers, np.array(means), np.array(spreads), "prediction")
-        scored = materialize(scored) if page_no else scored
-        scored = scored.withColumn("rival", F.least("rival", rival))
-    silhouette = """CASE
-        WHEN rival IS NULL THEN NULL
-        WHEN inside IS NULL OR inside = rival.distance THEN 0D
-        ELSE (rival.distance - inside) / greatest(rival.distance, inside)
-    END"""
-    return scored.selectExpr(
-        "id", "prediction", "rival.number AS neighbour", f"{silhouette} AS silhouette"
+    for pass_no, rivals in enumerate(batched(_in_order(clusters), clusters_per_pass)):
+        scored = _with_nearer_rival(materialize(scored) if pass_no else scored, rivals)
+    own, other = F.col("own_distance"), F.col("other_distance")
+    silhouette = (
+        F.when(other.isNull(), None)
+        .when(own != other, (other - own) / F.greatest(own, other))
+        .otherwise(0.0)
     )
-
-
-def _pages(clusters: Lookup, size: int) -> Iterator[list[Row]]:
-    if clusters.is_small:
-        rows = iter(sorted(clusters.rows.collect()))
-    else:
-        rows = clusters.rows.orderBy("prediction").toLocalIterator()
-    while page := list(islice(rows, size)):
-        yield page
+    return scored.select("id", "prediction", "neighbour", silhouette.alias("silhouette"))
 
 
 def model_silhouettes(points: Points, tallies: Sequence[Tally]) -> list[float | None]:
     """The mean silhouette of each tallied model, all in one pass. None below two used clusters."""
-    models = {at: _used_clusters(own) for at, own in enumerate(tallies) if (own.sizes > 0).sum() > 1}
+    scorable = [at for at, tally in enumerate(tallies) if np.count_nonzero(tally.sizes) > 1]
+    models = [_used_clusters(tallies[at]) for at in scorable]
     if not models:
         return [None] * len(tallies)
     sums = points.add_up(
-        lambda block: np.array([blocks.silhouette_sum(block, *model) for model in models.values()]),
+        lambda block: np.array([blocks.silhouette_sum(block, *model) for model in models]),
         (len(models),),
     )
-    means = dict(zip(models, (sums / points.count).tolist()))
+    means = dict(zip(scorable, (sums / points.count).tolist()))
     return [means.get(at) for at in range(len(tallies))]
 
 
+def _in_order(clusters: Lookup) -> Iterator[Row]:
+    if clusters.is_small:
+        return iter(sorted(clusters.rows.collect()))
+    return clusters.rows.orderBy("prediction").toLocalIterator()
+
+
+def _with_nearer_rival(scored: DataFrame, rivals: Sequence[Row]) -> DataFrame:
+    """Update each point's `neighbour` and `other_distance` if one of `rivals` is nearer."""
+    numbers, _, means, spreads = zip(*rivals)
+    rival = nearest_centre("features", numbers, np.array(means), np.array(spreads), "prediction")
+    is_nearer = F.expr("other_distance IS NULL OR rival.distance < other_distance")
+    return scored.withColumn("rival", rival).withColumns(
+        {
+            "other_distance": F.least("other_distance", "rival.distance"),
+            "neighbour": F.when(is_nearer, F.col("rival.number")).otherwise(F.col("neighbour")),
+        }
+    )
+
+
 def _used_clusters(tally: Tally) -> tuple[np.ndarray, ...]:
     used = tally.sizes > 0
     centroids, means, sizes = tally.centroids[used], tally.means[used], tally.sizes[used]

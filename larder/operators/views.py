@@ -1,149 +1,145 @@
 """Answering many dashboard views at once.
 
-A view asks about one pod over a range of time. Views and samples never meet on the pod alone,
-which would pair every view of a busy pod with all of its samples in one task.
+A view asks about one pod over a range of time. Views and readings never meet on the pod alone,
+which would pair every view of a busy pod with all of its readings in one task. They meet on the
+pod and a short stretch of time, and the views of a much-watched pod are salted as well.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.clock import HOUR, MINUTE, SECOND, ceil_to, floor_to, grid_points
-from larder.functions.sql import exprs
-from larder.operators.joins import gather
-from larder.operators.series import JOB_LABELS, LOOK_BACK, SCRAPE_INTERVAL, SLICE
+from larder.operators.joins import prefilter, salt_counts, salted_join
+from larder.operators.series import SLICE
+from larder.schemas import JOB_LABELS, LOOK_BACK, POD, SCRAPE_INTERVAL
+from larder.sources.scratch import materialize
 
 SpanMaker = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-POD = ("namespace", "pod")
+# Ever coarser cells of time for which maxima are kept, and last a width that holds any time.
+# Each width divides the next.
+_CELL_WIDTHS = (1, MINUTE, 30 * MINUTE, 12 * HOUR, 100_000_000 * 12 * HOUR)
 
-_MAX_PODS_TO_FILTER_BY = 500_000
+# The containers that one pod runs at the same time are spread over this many join keys.
+_SHARDS = 64
+_SHARD_SLICE = (*POD, "shard", "slice")
 
-# Ever coarser cells of time for which maxima are kept. Each width divides the next.
-_CELL_WIDTHS = (1, MINUTE, 30 * MINUTE, 12 * HOUR)
 
-# Spreads the containers that one pod runs at the same time over this many join keys.
-_LANE = "pmod(xxhash64(container_id), 64) AS lane"
-_LANE_SLICE = (*POD, "lane", "slice")
+class Views:
+    """Rows of `request_id`, `namespace`, `pod`, `range_start`, `range_end` and `step_seconds`.
 
-
-def of_requested_pods(
-    rows: DataFrame, requests: DataFrame, max_pods: int = _MAX_PODS_TO_FILTER_BY
-) -> DataFrame:
-    """Drop the readings of pods that no view asks about, before anything is shuffled.
-
-    This only saves work. If too many pods are asked about to broadcast their hashes, all stay.
+    A view's grid times run from the start of its range up to and including the end.
     """
-    pod_hash = f"xxhash64({', '.join(POD)}) AS pod_hash"
-    wanted = gather(requests.selectExpr(pod_hash).distinct(), max_pods)
-    if wanted is None:
-        return rows
-    hashed = rows.selectExpr("*", pod_hash)
-    return hashed.join(F.broadcast(wanted), "pod_hash", "left_semi").drop("pod_hash")
-
 
-def peak_in_range(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per request the `peak` of its pod's readings in (range_start, range_end]; null without any.
-
-    A range is covered by the coarsest cells that fit and, towards both ends, by finer ones. So a
-    view meets a few dozen maxima however long it is, and single readings only in its end minutes.
-    """
-    cells, stretches = [], []
-    for width, wider in zip(_CELL_WIDTHS, (*_CELL_WIDTHS[1:], None)):
-        cells.append(f"{width}L, {_block('us', wider)}, {floor_to('us', width)}")
-        low, high = _whole_cells(width)
-        if wider is None:
-            parts = [(low, high)]
-        else:
-            inner_low, inner_high = _whole_cells(wider)
-            parts = [(low, f"least({inner_low}, {high})")]
-            parts.append((f"greatest({inner_low}, {inner_high})", high))
-        stretches += [f"{width}L, {_block(start, wider)}, {start}, {end}" for start, end in parts]
-    maxima = (
-        rows.selectExpr(*POD, "value", _stack(cells, "width, block, us"))
-        .groupBy(*POD, "width", "block", "us")
-        .agg(*exprs("max(value) AS value"))
-    )
-    asked = _views(requests).selectExpr(
-        "request_id", *POD, _stack(stretches, "width, block, from_us, until_us")
-    )
-    met = asked.where("from_us < until_us").join(maxima, [*POD, "width", "block"])
-    return _peak_per_request(requests, met.where("us >= from_us AND us < until_us"))
-
-
-def values_on_grid(requests: DataFrame, rows: DataFrame, to_spans: SpanMaker) -> DataFrame:
-    """Per request, container and grid time `us`, the `value` that the container's spans give."""
-    met = _view_slices(requests, rows).join(_lane_spans(rows, to_spans), list(_LANE_SLICE))
-    times = grid_points("greatest(first_us, from_us)", "least(last_us, to_us)", "step", "from_us")
-    return met.selectExpr("request_id", "pod", "container_id", f"explode({times}) AS us", "value")
-
-
-def peak_on_grid(requests: DataFrame, rows: DataFrame, to_spans: SpanMaker) -> DataFrame:
-    """Per request the `peak` of `values_on_grid`; null without any.
-
-    Views that look at the same grid times of a slice share one evaluation of it.
-    """
-    asked = _view_slices(requests, rows)
-    question = [*_LANE_SLICE, "from_us", "to_us", "step"]
-    met = asked.select(question).distinct().join(_lane_spans(rows, to_spans), list(_LANE_SLICE))
-    first_time = ceil_to("greatest(first_us, from_us)", "step", "from_us")
-    answers = (
-        met.where(f"{first_time} <= least(last_us, to_us)")
-        .groupBy(question)
-        .agg(*exprs("max(value) AS value"))
-    )
-    return _peak_per_request(requests, asked.join(answers, question))
-
-
-def _views(requests: DataFrame) -> DataFrame:
-    return requests.where("range_start <= range_end").selectExpr(
-        "request_id",
-        *POD,
-        "unix_micros(range_start) AS start_us",
-        "unix_micros(range_end) AS end_us",
-        f"if(step_seconds >= 1, bigint(step_seconds) * {SECOND}, {SCRAPE_INTERVAL}) AS step",
-    )
-
-
-def _view_slices(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each view's first and last grid time in every slice in which a lane of its pod may live."""
-    lives = (
-        rows.selectExpr(*POD, _LANE, "us")
-        .groupBy(*POD, "lane")
-        .agg(*exprs("min(us) AS born_us", f"max(us) + {LOOK_BACK} AS gone_us"))
-    )
-    first, last = floor_to("greatest(start_us, born_us)", SLICE), "least(end_us, gone_us)"
-    slices = _views(requests).join(lives, list(POD))
-    slices = slices.selectExpr("*", f"explode({grid_points(first, last, SLICE)}) AS slice")
-    bounded = slices.selectExpr(
-        "request_id",
-        *_LANE_SLICE,
-        "step",
-        f"{ceil_to('greatest(start_us, slice)', 'step', 'start_us')} AS from_us",
-        f"{floor_to(f'least(end_us, slice + {SLICE - 1})', 'step', 'start_us')} AS to_us",
-    )
-    return bounded.where("from_us <= to_us")
-
-
-def _lane_spans(rows: DataFrame, to_spans: SpanMaker) -> DataFrame:
-    return to_spans(rows, JOB_LABELS).selectExpr("*", _LANE)
-
-
-def _peak_per_request(requests: DataFrame, values: DataFrame) -> DataFrame:
-    unanswered = requests.selectExpr("request_id", "double(NULL) AS value")
-    everything = values.select("request_id", "value").unionByName(unanswered)
-    return everything.groupBy("request_id").agg(*exprs("max(value) AS peak"))
-
-
-def _whole_cells(width: int) -> tuple[str, str]:
-    """Where the cells of this width that lie wholly in (start_us, end_us] begin and end."""
-    return ceil_to("start_us + 1", width), floor_to("end_us + 1", width)
-
-
-def _block(time: str, width: int | None) -> str:
-    return "0L" if width is None else floor_to(time, width)
-
-
-def _stack(rows: Sequence[str], columns: str) -> str:
-    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
+    def __init__(self, requests: DataFrame, views_per_salt: int = 2000):
+        seconds = F.col("step_seconds")
+        step = F.when(seconds >= 1, seconds.cast("bigint") * SECOND).otherwise(SCRAPE_INTERVAL)
+        self._request_ids = requests.select("request_id")
+        answerable = requests.dropna(subset=POD).where("range_start <= range_end")
+        self._views = answerable.select(
+            "request_id",
+            *POD,
+            F.unix_micros("range_start").alias("start_us"),
+            F.unix_micros("range_end").alias("end_us"),
+            step.alias("step"),
+        )
+        self._views_per_salt = views_per_salt
+        self._has_hot_pod = salt_counts(self._views, POD, views_per_salt) is not None
+
+    def peak_in_range(self, rows: DataFrame) -> DataFrame:
+        """Per request the `peak` of its pod's readings in (start, end]; null without any.
+
+        A range is covered by the coarsest cells that fit and, towards both ends, by finer ones. So
+        a view meets a few dozen maxima, and single readings only in its first and last minute.
+        Cells are joined by their `block`, the cell of the next width that they lie in.
+        """
+        widths = [F.struct(F.lit(width), F.lit(wider)) for width, wider in pairwise(_CELL_WIDTHS)]
+        levels = F.inline(F.array(*widths)).alias("width", "wider")
+        width, wider, us = F.col("width"), F.col("wider"), F.col("us")
+        block_key = [*POD, "width", "block"]
+
+        start, end = F.col("start_us") + 1, F.col("end_us") + 1
+        low, high = ceil_to(start, width), floor_to(end, width)
+        wider_low, wider_high = ceil_to(start, wider), floor_to(end, wider)
+        head = F.struct(low, F.least(wider_low, high))
+        tail = F.struct(F.greatest(wider_low, wider_high), high)
+        asked = (
+            self._views.select("*", levels)
+            .select("*", F.inline(F.array(head, tail)).alias("from_us", "until_us"))
+            .where("from_us < until_us")
+            .withColumn("block", floor_to(F.col("from_us"), wider))
+        )
+
+        places = {"block": floor_to(us, wider), "cell": floor_to(us, width)}
+        cells = prefilter(rows.select("*", levels).withColumns(places), asked, block_key)
+        maxima = cells.groupBy(*block_key, "cell").agg(F.max("value").alias("value"))
+        met = self._join(asked, maxima, block_key)
+        return self._peak_per_request(met.where("from_us <= cell AND cell < until_us"))
+
+    def values_on_grid(self, rows: DataFrame, to_spans: SpanMaker) -> DataFrame:
+        """Per request, container and grid time `us`, the `value` of the container's spans."""
+        rows = prefilter(rows, self._views, POD)
+        met = self._join(self._slices(rows), _sharded(to_spans(rows, JOB_LABELS)), _SHARD_SLICE)
+        times = grid_points(*_overlap(), F.col("step"), F.col("from_us"))
+        return met.select("request_id", *JOB_LABELS, F.explode(times).alias("us"), "value")
+
+    def peak_on_grid(self, rows: DataFrame, to_spans: SpanMaker) -> DataFrame:
+        """Per request the `peak` of `values_on_grid`; null without any.
+
+        Grid times are never listed, and views with the same ones in a slice share its evaluation.
+        """
+        rows = prefilter(rows, self._views, POD)
+        asked = self._slices(rows)
+        question = [*_SHARD_SLICE, "from_us", "to_us", "step"]
+        first, last = _overlap()
+        spans = _sharded(to_spans(rows, JOB_LABELS))
+        answers = (
+            self._join(asked.select(question).distinct(), spans, _SHARD_SLICE)
+            .where(ceil_to(first, F.col("step"), F.col("from_us")) <= last)
+            .groupBy(question)
+            .agg(F.max("value").alias("value"))
+        )
+        return self._peak_per_request(self._join(asked, answers, question))
+
+    def _slices(self, rows: DataFrame) -> DataFrame:
+        """Each view's first and last grid time in every slice where its pod may have a value."""
+        shards = _sharded(rows).groupBy(*POD, "shard")
+        lives = shards.agg(F.min("us").alias("born_us"), (F.max("us") + LOOK_BACK).alias("gone_us"))
+        first, last = F.greatest("start_us", "born_us"), F.least("end_us", "gone_us")
+        slices = self._join(self._views, lives, POD).withColumn(
+            "slice", F.explode(grid_points(floor_to(first, SLICE), last, SLICE))
+        )
+        grid = (F.col("step"), F.col("start_us"))
+        bounded = slices.select(
+            "request_id",
+            *_SHARD_SLICE,
+            "step",
+            ceil_to(F.greatest("start_us", "slice"), *grid).alias("from_us"),
+            floor_to(F.least("end_us", F.col("slice") + (SLICE - 1)), *grid).alias("to_us"),
+        )
+        return bounded.where("from_us <= to_us")
+
+    def _join(self, views: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Every key includes the pod, so none can be hot unless a pod is."""
+        if not self._has_hot_pod:
+            return views.join(other, list(on))
+        return salted_join(
+            materialize(views), other, on, F.struct("*"), rows_per_salt=self._views_per_salt
+        )
+
+    def _peak_per_request(self, values: DataFrame) -> DataFrame:
+        found = values.select("request_id", "value")
+        everything = found.unionByName(self._request_ids, allowMissingColumns=True)
+        return everything.groupBy("request_id").agg(F.max("value").alias("peak"))
+
+
+def _sharded(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shard", F.pmod(F.xxhash64("container_id"), _SHARDS))
+
+
+def _overlap() -> tuple[Column, Column]:
+    """The first and last time that a span and a view's part of the slice have in common."""
+    return F.greatest("first_us", "from_us"), F.least("last_us", "to_us")

@@ -1 +1,6 @@
-"""Batch jobs. Each `*_sql` module states its neighbour's results in DuckDB SQL, for the tests."""
+"""Batch jobs: the workflow, and the checks, reports and dashboard answers around it.
+
+A *job* is a function of a session and `data_dir`, the folder of input tables, that returns a
+DataFrame. Jobs that store tables put them under `out_dir`, by default a new folder in the
+session's `spark.checkpoint.dir`. The modules named `*_sql` state the same results in DuckDB SQL.
+"""

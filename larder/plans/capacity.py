@@ -1,33 +1,31 @@
-"""Jobs that account for the resources that the workflow's containers used, to size their limits."""
+"""Jobs that account for the workflow's runs and the resources they used, to size their limits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.clock import grid_points, seconds, utc_day
-from larder.functions.sql import exprs
-from larder.functions.validity import finite
+from larder.functions.clock import SECOND, utc_day
+from larder.functions.validity import is_finite
 from larder.operators import kmeans, series
+from larder.operators.groups import quantiles
 from larder.operators.joins import salted_join
-from larder.operators.models import Centroids, ClusterModel
-from larder.operators.points import Points
-from larder.operators.scaling import Scaler
-from larder.operators.series import CPU, INCREASE, JOB_CPU, JOB_LABELS, JOB_MEMORY, MEMORY
+from larder.operators.scaling import standardise
+from larder.plans.datasets import job_readings, metric_samples
+from larder.schemas import CPU, JOB_CPU, JOB_LABELS, JOB_MEMORY, MEMORY, POD, SCRAPE_INTERVAL
 from larder.sources.inputs import read_input
 from larder.sources.scratch import materialize
 
-_DAY = f"{utc_day('us')} AS day"
-_CONTAINER = ("container_id",)
+# The exit code of a killed container, which is how running out of memory shows.
+KILLED = 137
+
+MEMORY_UNIT = 256 << 20
+
+_CONTAINER = ["container_id"]
 
 
 def series_peak_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every container's peak memory per day and when it was first reached, sidecars included."""
-    labels = ("namespace", "pod", "container", "container_id")
-    rows = series.readings(_samples(spark, data_dir), {"metric": MEMORY}, labels)
-    peaks = rows.groupBy(*labels, *exprs(_DAY)).agg(
-        *exprs("max(struct(value, -us AS earliness)) AS peak")
-    )
-    return peaks.selectExpr(
-        *labels, "day", "peak.value AS peak_bytes", "timestamp_micros(-peak.earliness) AS peak_ts"
-    )
+    labels = [*POD, "container", "container_id"]
+    return _daily_peaks(series.readings(metric_samples(spark, data_dir), MEMORY, labels), labels)
 
 
 def namespace_peak_memory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,88 +33,107 @@ def namespace_peak_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Containers are added up every ten seconds, each with its latest sample of the last thirty.
     """
-    rows = series.readings(_samples(spark, data_dir), JOB_MEMORY, JOB_LABELS)
-    ticks = grid_points("us", f"us + {series.LOOK_BACK - 1}", series.SCRAPE_INTERVAL)
-    peaks = (
-        rows.selectExpr("*", f"explode({ticks}) AS tick")
-        .groupBy(*JOB_LABELS, "tick")
-        .agg(*exprs("max(struct(us, value)).value AS held"))
-        .groupBy("namespace", "tick")
-        .agg(*exprs("sum(held) AS total", "count(*) AS live"))
-        .groupBy("namespace", *exprs(f"{utc_day('tick')} AS day"))
-        .agg(*exprs("max(struct(total, -tick AS earliness, live)) AS peak"))
-    )
-    return peaks.selectExpr(
-        "namespace",
-        "day",
-        "peak.total AS peak_bytes",
-        "timestamp_micros(-peak.earliness) AS peak_ts",
-        "peak.live AS live_series",
+    spans = series.gauge_spans(job_readings(spark, data_dir, JOB_MEMORY), JOB_LABELS)
+    totals = (
+        series.on_grid(spans, ["namespace"], SCRAPE_INTERVAL)
+        .groupBy("namespace", "us")
+        .agg(F.sum("value").alias("value"), F.count("*").alias("live_series"))
     )
+    return _daily_peaks(totals, ["namespace"], "live_series")
 
 
 def daily_cpu_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU seconds that job containers used per namespace and day, allowing for resets."""
-    rows = series.readings(_samples(spark, data_dir), JOB_CPU, JOB_LABELS)
     return (
-        series.with_previous(rows, JOB_LABELS)
-        .groupBy(*JOB_LABELS, *exprs(_DAY))
-        .agg(*exprs(f"sum({INCREASE}) AS used", "count_if(value < previous_value) AS resets"))
+        series.increases(job_readings(spark, data_dir, JOB_CPU), JOB_LABELS)
+        .groupBy(*JOB_LABELS, utc_day(F.col("us")).alias("day"))
+        .agg(F.sum("increase").alias("used"), F.count_if("is_reset").alias("resets"))
         .groupBy("namespace", "day")
         .agg(
-            *exprs(
-                "sum(used) AS cpu_seconds", "sum(resets) AS reset_count", "count(*) AS series_count"
-            )
+            F.sum("used").alias("cpu_seconds"),
+            F.sum("resets").alias("reset_count"),
+            F.count("*").alias("series_count"),
         )
     )
 
 
 def step_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step attempt's peak memory and CPU use, also as shares of the limits it ran under."""
-    samples = _samples(spark, data_dir)
-    memory = series.readings(samples, {"metric": MEMORY}, _CONTAINER)
-    cpu = series.with_previous(series.readings(samples, {"metric": CPU}, _CONTAINER), _CONTAINER)
-    measured = memory.selectExpr("container_id", "value AS bytes").unionByName(
-        cpu.selectExpr("container_id", f"{INCREASE} AS used", "us - previous_us AS duration"),
-        allowMissingColumns=True,
-    )
-    usage = measured.groupBy("container_id").agg(
-        *exprs(
-            "max(bytes) AS peak_bytes",
-            "sum(used) AS cpu_seconds",
-            f"sum(used) / {seconds('sum(duration)')} AS mean_cores",
-        )
-    )
-    attempts = read_input(spark, data_dir, "step_attempts")
-    return salted_join(attempts, usage, "container_id", "attempt_id", "left").selectExpr(
+    return _measured_attempts(spark, data_dir).select(
         "attempt_id",
         "run_id",
         "step",
         "peak_bytes",
         "cpu_seconds",
         "mean_cores",
-        f"{_share('peak_bytes', 'memory_limit')} AS memory_share",
-        f"{_share('mean_cores', 'cpu_limit')} AS cpu_share",
+        _share("peak_bytes", "memory_limit").alias("memory_share"),
+        _share("mean_cores", "cpu_limit").alias("cpu_share"),
     )
 
 
 def step_memory_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each step's usual and high memory use, from sketches that are off by 0.02% of the ranks."""
-    rows = series.readings(_samples(spark, data_dir), {"metric": MEMORY}, _CONTAINER)
-    containers = read_input(spark, data_dir, "step_attempts").select("step", "container_id")
-    values = salted_join(
-        series.one_per_instant(rows, _CONTAINER),
-        containers.distinct(),
-        "container_id",
-        spread_by="us",
-        census=rows,
+    """Each step's usual and high memory use over all its attempts."""
+    rows = series.readings(metric_samples(spark, data_dir), MEMORY, _CONTAINER)
+    steps = read_input(spark, data_dir, "step_attempts").select("step", *_CONTAINER).distinct()
+    values = series.one_per_instant(rows, _CONTAINER)
+    return (
+        salted_join(values, steps, _CONTAINER, spread_by="us", counted=rows)
+        .groupBy("step")
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.max("value").alias("peak_bytes"),
+            *quantiles("value", (50, 95, 99), error=0.0004),
+        )
     )
-    sketch = "percentile_approx(value, array(0.5, 0.95, 0.99), 5000) AS found"
+
+
+def recommend_step_limits(spark: SparkSession, data_dir: str, headroom: float = 1.25) -> DataFrame:
+    """Per step, the memory and CPU settings that its measured attempts call for.
+
+    The request covers the mean peak, and the limit the highest peak with `headroom`; both are
+    rounded up to 256 MiB. Killed attempts may have needed more than their peak shows.
+    """
+
+    def rounded_up(memory: Column) -> Column:
+        return F.try_multiply(F.ceil(memory / MEMORY_UNIT), F.lit(MEMORY_UNIT))
+
     return (
-        values.groupBy("step")
-        .agg(*exprs("count(*) AS sample_count", "max(value) AS peak_bytes", sketch))
-        .selectExpr("*", "found[0] AS p50", "found[1] AS p95", "found[2] AS p99")
-        .drop("found")
+        _measured_attempts(spark, data_dir)
+        .groupBy("step")
+        .agg(
+            F.count("peak_bytes").alias("measured_count"),
+            F.count_if(F.col("exit_code") == KILLED).alias("killed_count"),
+            F.max("memory_limit").alias("present_memory_limit"),
+            rounded_up(F.avg("peak_bytes")).alias("memory_request"),
+            rounded_up(F.max("peak_bytes") * headroom).alias("memory_limit"),
+            F.avg("mean_cores").alias("cpu_request"),
+        )
+    )
+
+
+def workflow_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workflow run: how long it took, how often it retried, and where and how it ended.
+
+    A run 'succeeded' once a load did. Otherwise it 'failed' if its last attempt did, and else it
+    is 'unfinished'.
+    """
+    last = F.max(F.struct("started_at", "attempt_id", "step", "exit_code"))
+    outcome = (
+        F.when(F.bool_or(F.expr("step = 'load' AND exit_code = 0")), "succeeded")
+        .when(last["exit_code"] != 0, "failed")
+        .otherwise("unfinished")
+    )
+    duration = F.unix_micros(F.max("finished_at")) - F.unix_micros(F.min("started_at"))
+    return (
+        read_input(spark, data_dir, "step_attempts")
+        .groupBy("run_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            (duration / SECOND).alias("run_seconds"),
+            F.count_if(F.col("attempt") > 1).alias("retry_count"),
+            last["step"].alias("last_step"),
+            outcome.alias("outcome"),
+        )
     )
 
 
@@ -124,24 +141,51 @@ def cluster_containers_by_usage(
     spark: SparkSession, data_dir: str, seed: int = kmeans.SEED
 ) -> DataFrame:
     """Put the job containers into five size classes by peak memory, mean memory and life span."""
-    rows = series.readings(_samples(spark, data_dir), JOB_MEMORY, _CONTAINER)
-    summary = exprs(
-        "max(value) AS peak_bytes",
-        "avg(value) AS mean_bytes",
-        f"{seconds('max(us) - min(us)')} AS life_seconds",
+    usage = materialize(
+        series.one_per_instant(job_readings(spark, data_dir, JOB_MEMORY), _CONTAINER)
+        .groupBy(_CONTAINER)
+        .agg(
+            F.max("value").alias("peak_bytes"),
+            F.avg("value").alias("mean_bytes"),
+            ((F.max("us") - F.min("us")) / SECOND).alias("life_seconds"),
+        )
     )
-    usage = series.one_per_instant(rows, _CONTAINER).groupBy("container_id").agg(*summary)
-    usage = materialize(usage).selectExpr("*", "log1p(life_seconds) AS log_life")
-    scaler = Scaler.fit(usage, ["peak_bytes", "mean_bytes", "log_life"])
-    vectors = usage.selectExpr("container_id", f"{scaler.vector()} AS features")
-    with Points(vectors, len(scaler.features), key="container_id") as points:
-        (centroids,) = kmeans.learn(points, [kmeans.CLUSTER_COUNT], seed)
-    return ClusterModel(scaler, Centroids.numbered(centroids)).score(usage).drop("log_life")
+    features = ["peak_bytes", "mean_bytes", "log_life"]
+    vectors = standardise(usage.withColumn("log_life", F.log1p("life_seconds")), features)
+    centroids = kmeans.fit(vectors, len(features), seed=seed, key="container_id")
+    return centroids.assign(vectors).select(*usage.columns, "prediction")
+
 
+def _daily_peaks(rows: DataFrame, labels: list[str], *kept: str) -> DataFrame:
+    """Per series and day the highest `value`, its earliest time and the `kept` columns then."""
+    highest = F.max(F.struct("value", (-F.col("us")).alias("earliness"), *kept))
+    peaks = rows.groupBy(*labels, utc_day(F.col("us")).alias("day")).agg(highest.alias("peak"))
+    return peaks.selectExpr(
+        *labels,
+        "day",
+        "peak.value AS peak_bytes",
+        "timestamp_micros(-peak.earliness) AS peak_ts",
+        *(f"peak.{name}" for name in kept),
+    )
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "metric_samples")
+
+def _measured_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The step attempts with their container's `peak_bytes`, `cpu_seconds` and `mean_cores`."""
+    samples = metric_samples(spark, data_dir)
+    memory = series.readings(samples, MEMORY, _CONTAINER)
+    cpu = series.increases(series.readings(samples, CPU, _CONTAINER), _CONTAINER)
+    usage = (
+        memory.unionByName(cpu, allowMissingColumns=True)
+        .groupBy(_CONTAINER)
+        .agg(
+            F.max("value").alias("peak_bytes"),
+            F.sum("increase").alias("cpu_seconds"),
+            series.rate(F.sum("increase"), F.sum("duration")).alias("mean_cores"),
+        )
+    )
+    attempts = read_input(spark, data_dir, "step_attempts")
+    return salted_join(attempts, usage, _CONTAINER, spread_by="attempt_id", how="left")
 
 
-def _share(used: str, limit: str) -> str:
-    return f"if({finite(limit)} AND {limit} > 0, {used} / {limit}, NULL)"
+def _share(used: str, limit: str) -> Column:
+    return F.when(is_finite(limit) & (F.col(limit) > 0), F.col(used) / F.col(limit))

@@ -73,3 +73,25 @@ FROM (SELECT DISTINCT step, container_id FROM step_attempts)
 JOIN {readings("container_id", MEMORY)} USING (container_id)
 GROUP BY step
 """
+
+RECOMMENDED_STEP_LIMITS = f"""
+SELECT a.step, count(peak_bytes) AS measured_count,
+    count(*) FILTER (exit_code = 137) AS killed_count, max(a.memory_limit) AS present_memory_limit,
+    ceil(avg(peak_bytes) / 2 ** 28)::BIGINT * 268435456 AS memory_request,
+    ceil(max(peak_bytes) * 1.25 / 2 ** 28)::BIGINT * 268435456 AS memory_limit,
+    avg(mean_cores) AS cpu_request
+FROM step_attempts a JOIN ({USAGE_PER_ATTEMPT}) USING (attempt_id) GROUP BY a.step
+"""
+
+RUN_OUTCOMES = """
+SELECT run_id, min(a.started_at) AS started_at,
+    (epoch_us(max(finished_at)) - epoch_us(min(a.started_at))) / 1e6 AS run_seconds,
+    count(*) FILTER (attempt > 1) AS retry_count,
+    last(step ORDER BY a.started_at, attempt_id) AS last_step,
+    CASE
+        WHEN count(*) FILTER (step = 'load' AND exit_code = 0) > 0 THEN 'succeeded'
+        WHEN last(exit_code ORDER BY a.started_at, attempt_id) <> 0 THEN 'failed'
+        ELSE 'unfinished'
+    END AS outcome
+FROM step_attempts a GROUP BY run_id
+"""

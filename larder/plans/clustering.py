@@ -3,46 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import kmeans
-from larder.operators.cleaning import usable_vectors, with_finite
-from larder.operators.edits import applicable_edits, newest_edits
+from larder.operators.cleaning import with_finite
+from larder.operators.edits import rescore
 from larder.operators.kmeans import CLUSTER_COUNT, SEED
-from larder.operators.models import Centroids, ClusterModel, load_centroids
-from larder.operators.points import Points, uniform
+from larder.operators.models import Centroids, ClusterModel
+from larder.operators.points import Points
 from larder.operators.scaling import Scaler
 from larder.operators.silhouette import model_silhouettes
-from larder.plans.features import scorable_edits, trained_scaler, training_rows
-from larder.schemas import EMBEDDING_DIMENSIONS, FEATURES
+from larder.plans import datasets
+from larder.plans.datasets import CURRENT_MODEL, saved_models, stored_vectors
+from larder.schemas import DIMENSIONS, EMBEDDING_DIMENSIONS, FEATURES
 from larder.sources.inputs import read_input, small_frame
-from larder.sources.scratch import materialize, output_folder
-from larder.sources.tables import ParquetTable, SegmentedTable
-
-DIMENSIONS = len(FEATURES)
-CURRENT_MODEL = "current"
-
-
-def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of the features table."""
-    return usable_vectors(read_input(spark, data_dir, "products_features"), DIMENSIONS)
-
-
-def wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable embeddings as `id`, `features` and `label`."""
-    embeddings = read_input(spark, data_dir, "embeddings").selectExpr(
-        "vec_id AS id", "embedding AS features", "label"
-    )
-    usable = usable_vectors(embeddings, EMBEDDING_DIMENSIONS)
-    return usable.selectExpr("id", "CAST(features AS array<double>) AS features", "label")
-
-
-def saved_models(spark: SparkSession, data_dir: str) -> dict[str, Centroids]:
-    return load_centroids(read_input(spark, data_dir, "model_centroids"))
-
-
-def current_model(spark: SparkSession, data_dir: str) -> ClusterModel:
-    """The scaler of the raw table together with the centroids now in use."""
-    return ClusterModel(trained_scaler(spark, data_dir), saved_models(spark, data_dir)[CURRENT_MODEL])
+from larder.sources.scratch import output_folder
+from larder.sources.tables import SegmentedTable, save_table
 
 
 def assign_nearest_centroid(
@@ -56,12 +32,13 @@ def assign_nearest_centroid(
 def refit_from_saved_centroids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Refit from a saved model and save the result. Cluster numbers keep their meaning."""
+    """Refit from a saved model and save the result, so that cluster numbers keep their meaning."""
     saved = saved_models(spark, data_dir)[model_name]
     with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         (fit,) = kmeans.refine(points, [saved.positions])
         (final,) = kmeans.tally(points, [fit.centroids])
-    _save(spark, out_dir, "refitted", Centroids(saved.numbers, fit.centroids))
+    refitted = Centroids(saved.numbers, fit.centroids).to_frame(spark, "refitted")
+    save_table(refitted, f"{output_folder(spark, out_dir)}/centroids_refitted")
     rows = [
         (number, centroid, len(fit.iterations), size, cost)
         for number, centroid, size, cost in zip(
@@ -90,13 +67,17 @@ def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_cluster_count(
     spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 11), seed: int = SEED
 ) -> DataFrame:
-    """Fit a model for each number of clusters and mark the one with the best silhouette."""
+    """Fit a model for each number of clusters and mark the one with the best silhouette.
+
+    All models share their passes over the data. Numbers above that of the distinct vectors are
+    skipped, and of equally good ones the lowest is chosen.
+    """
     with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         fitted = zip(sorted(counts), kmeans.learn(points, sorted(counts), seed))
         tallies = kmeans.tally(points, [model for k, model in fitted if len(model) == k])
         scores = model_silhouettes(points, tallies)
     scored = [at for at, score in enumerate(scores) if score is not None]
-    best = max(scored, key=scores.__getitem__, default=None)
+    best = max(scored, key=lambda at: scores[at], default=None)
     rows = [
         (len(found.centroids), number, centroid, size, found.cost, scores[at], at == best)
         for at, found in enumerate(tallies)
@@ -116,12 +97,14 @@ def best_of_restarts(
     restarts: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit the clusters from several random starts, and mark and save the fit with the least cost."""
+    """Fit the clusters from several random starts; mark and save the fit with the least cost."""
     with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
+        # Few tries per start keep the starts different from each other.
         models = kmeans.learn(points, [CLUSTER_COUNT] * restarts, seed, tries=2)
         tallies = kmeans.tally(points, models)
     best = min(tallies, key=lambda found: found.cost)
-    _save(spark, out_dir, "best", Centroids.numbered(best.centroids))
+    centroids = Centroids.numbered(best.centroids).to_frame(spark, "best")
+    save_table(centroids, f"{output_folder(spark, out_dir)}/centroids_best")
     rows = [
         (restart, number, centroid, size, found.cost, found is best)
         for restart, found in enumerate(tallies, 1)
@@ -143,22 +126,22 @@ def fit_on_sample_assign_all(
 ) -> DataFrame:
     """Learn the clusters on a random sample, then assign every vector, sampled or not.
 
-    Each vector is sampled with the chance `share`, raised so that `at_least` are expected.
+    Each vector is sampled with the chance `share`, raised so that `at_least` are expected. The
+    draw is a hash of the id, so it stays the same however the table is split or a task repeated.
     """
     vectors = stored_vectors(spark, data_dir)
     chance = max(share, at_least / max(vectors.count(), 1))
-    marked = vectors.selectExpr("*", f"{uniform('id', seed)} < {chance} AS in_sample")
-    with Points(marked.where("in_sample"), DIMENSIONS) as points:
-        (model,) = kmeans.learn(points, [CLUSTER_COUNT], seed)
-    return Centroids.numbered(model).assign(marked).select("id", "in_sample", "prediction")
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), 2**52) / 2**52
+    marked = vectors.withColumn("in_sample", draw < chance)
+    centroids = kmeans.fit(marked.where("in_sample"), DIMENSIONS, seed=seed)
+    return centroids.assign(marked).select("id", "in_sample", "prediction")
 
 
 def cluster_wide_vectors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Each embedding's cluster, one of five learned from all embeddings."""
-    vectors = wide_vectors(spark, data_dir)
-    with Points(vectors, EMBEDDING_DIMENSIONS) as points:
-        (model,) = kmeans.learn(points, [CLUSTER_COUNT], seed)
-    return Centroids.numbered(model).assign(vectors).selectExpr("id AS vec_id", "prediction")
+    """Each 64-dimensional embedding's cluster, one of five learned from all embeddings."""
+    vectors = datasets.wide_vectors(spark, data_dir)
+    centroids = kmeans.fit(vectors, EMBEDDING_DIMENSIONS, seed=seed)
+    return centroids.assign(vectors).select(F.col("id").alias("vec_id"), "prediction")
 
 
 def train_save_and_score(
@@ -169,17 +152,16 @@ def train_save_and_score(
     Returns each centroid, also in nutrition units, with its number of training rows and of edits.
     """
     folder = output_folder(spark, out_dir)
-    training = training_rows(spark, data_dir)
+    training = datasets.training_rows(spark, data_dir)
     scaler = Scaler.fit(training, FEATURES)
-    with Points(training.selectExpr("id", f"{scaler.vector()} AS features"), DIMENSIONS) as points:
+    with Points(scaler.transform(training), DIMENSIONS) as points:
         (found,) = kmeans.tally(points, kmeans.learn(points, [CLUSTER_COUNT], seed))
-    saved = ParquetTable(spark, f"{folder}/cluster_model")
-    saved.replace(ClusterModel(scaler, Centroids.numbered(found.centroids)).to_frame(spark))
+    learned = ClusterModel(scaler, Centroids.numbered(found.centroids))
 
-    model = ClusterModel.from_frame(saved.read())
-    scored = ParquetTable(spark, f"{folder}/edit_predictions")
-    scored.replace(model.score(scorable_edits(spark, data_dir)).select("edit_id", "prediction"))
-    edit_counts = dict(scored.read().groupBy("prediction").count().collect())
+    model = ClusterModel.from_frame(save_table(learned.to_frame(spark), f"{folder}/cluster_model"))
+    scored = model.score(datasets.scorable_edits(spark, data_dir)).select("edit_id", "prediction")
+    stored = save_table(scored, f"{folder}/edit_predictions")
+    edit_counts = dict(stored.groupBy("prediction").count().collect())
     rows = [
         (number, centroid, model.scaler.unscaled(centroid), size, edit_counts.get(number, 0))
         for number, (centroid, size) in enumerate(zip(model.centroids.positions, found.sizes))
@@ -191,34 +173,12 @@ def train_save_and_score(
     return small_frame(spark, rows, schema)
 
 
-def rescore(
-    clustered: SegmentedTable, products: DataFrame, edits: DataFrame, model: ClusterModel
-) -> DataFrame:
-    """Merge into `clustered` the products that an edit moves to another cluster, or out of all."""
-    newest = newest_edits(edits.select("code", "last_modified_t", "edit_id", *FEATURES))
-    edited = applicable_edits(
-        model.score(products, "old_prediction"),
-        model.score(newest, "new_prediction").drop(*FEATURES),
-        keep=["old_prediction"],
-    )
-    moved = edited.where("old_prediction IS DISTINCT FROM new_prediction")
-    changes = materialize(moved.select("id", "edit_id", "old_prediction", "new_prediction"))
-    rows = changes.selectExpr("id", "new_prediction AS prediction")
-    clustered.merge(rows, delete_where="prediction IS NULL")
-    return changes
-
-
 def rescore_changed_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Cluster the raw table with the current model, apply the edits, and return what changed."""
-    model = current_model(spark, data_dir)
+    model = datasets.current_model(spark, data_dir)
     products = read_input(spark, data_dir, "products_raw")
     clustered = SegmentedTable(spark, f"{output_folder(spark, out_dir)}/products_clustered")
     clustered.replace(model.score(with_finite(products, FEATURES)).select("id", "prediction"))
     return rescore(clustered, products, read_input(spark, data_dir, "product_edits"), model)
-
-
-def _save(spark: SparkSession, out_dir: str | None, name: str, centroids: Centroids) -> None:
-    table = ParquetTable(spark, f"{output_folder(spark, out_dir)}/centroids_{name}")
-    table.replace(centroids.to_frame(spark, name))

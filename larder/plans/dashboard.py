@@ -2,32 +2,30 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.sql import exprs
-from larder.operators import series, views
-from larder.operators.series import HAS_POD, JOB_CONTAINER, JOB_CPU, JOB_LABELS, JOB_MEMORY
-from larder.operators.views import POD
+from larder.operators import series
+from larder.operators.views import Views
+from larder.plans.datasets import job_readings, metric_samples
+from larder.schemas import JOB_CONTAINER, JOB_CPU, JOB_LABELS, JOB_MEMORY, POD, SCRAPE_INTERVAL
 from larder.sources.inputs import read_input
 from larder.sources.scratch import output_folder
-from larder.sources.tables import ParquetTable
+from larder.sources.tables import save_table
 
 DEFAULT_SELECTOR = {"container": JOB_CONTAINER, "zone": "zone-b"}
 
-_LEGEND = f"pod || ' ({JOB_CONTAINER})' AS legend"
-_TS = "timestamp_micros(us) AS ts"
-
 
 def list_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first choice list: the namespaces in which job containers reported memory."""
-    reports = series.matching(read_input(spark, data_dir, "metric_samples"), JOB_MEMORY)
+    reports = series.matching(metric_samples(spark, data_dir), JOB_MEMORY)
     return reports.where("namespace <> ''").select("namespace").distinct()
 
 
 def list_pods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependent choice list: each namespace's pods whose job container reported memory."""
-    reports = series.matching(read_input(spark, data_dir, "metric_samples"), JOB_MEMORY)
-    return reports.where(HAS_POD).select(*POD).distinct()
+    reports = series.matching(metric_samples(spark, data_dir), JOB_MEMORY)
+    return series.with_pod(reports).select(*POD).distinct()
 
 
 def select_series_by_labels(
@@ -35,45 +33,50 @@ def select_series_by_labels(
 ) -> DataFrame:
     """Extent and latest value of every series whose labels equal all of `selector`."""
     labels = ("metric", *JOB_LABELS)
-    rows = series.readings(read_input(spark, data_dir, "metric_samples"), selector, labels)
-    summary = exprs(
-        "count(*) AS sample_count",
-        "timestamp_micros(min(us)) AS first_ts",
-        "timestamp_micros(max(us)) AS last_ts",
-        "max_by(value, us) AS latest_value",
+    rows = series.readings(metric_samples(spark, data_dir), selector, labels)
+    return (
+        series.one_per_instant(rows, labels)
+        .groupBy(*labels)
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.timestamp_micros(F.min("us")).alias("first_ts"),
+            F.timestamp_micros(F.max("us")).alias("last_ts"),
+            F.max_by("value", "us").alias("latest_value"),
+        )
     )
-    return series.one_per_instant(rows, labels).groupBy(*labels).agg(*summary)
 
 
 def cpu_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cores that each job container used, over the 30 seconds up to each of its samples."""
-    rows = series.readings(read_input(spark, data_dir, "metric_samples"), JOB_CPU, JOB_LABELS)
-    return series.rates_at_samples(rows, JOB_LABELS).selectExpr(*JOB_LABELS, _TS, "rate AS cores")
+    rates = series.rates_at_samples(job_readings(spark, data_dir, JOB_CPU), JOB_LABELS)
+    return rates.select(*JOB_LABELS, _timestamp(), F.col("rate").alias("cores"))
 
 
 def panel_peak_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every view, the highest memory of any of its pod's job containers within its range."""
-    requests, rows = _requested(spark, data_dir, JOB_MEMORY)
-    return views.peak_in_range(requests, rows).withColumnRenamed("peak", "peak_bytes")
+    peaks = _views(spark, data_dir).peak_in_range(job_readings(spark, data_dir, JOB_MEMORY))
+    return peaks.withColumnRenamed("peak", "peak_bytes")
 
 
 def panel_peak_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every view, the highest CPU rate of any of its pod's job containers on its time grid."""
-    requests, rows = _requested(spark, data_dir, JOB_CPU)
-    peaks = views.peak_on_grid(requests, rows, series.rate_spans)
+    rows = job_readings(spark, data_dir, JOB_CPU)
+    peaks = _views(spark, data_dir).peak_on_grid(rows, series.rate_spans)
     return peaks.withColumnRenamed("peak", "peak_cores")
 
 
 def panel_memory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every view, one line of memory use per job container of its pod."""
-    lines = views.values_on_grid(*_requested(spark, data_dir, JOB_MEMORY), series.gauge_spans)
-    return lines.selectExpr("request_id", "container_id", _TS, _LEGEND, "value AS memory_bytes")
+    rows = job_readings(spark, data_dir, JOB_MEMORY)
+    values = _views(spark, data_dir).values_on_grid(rows, series.gauge_spans)
+    return values.select("request_id", "container_id", *_plotted("memory_bytes"))
 
 
 def panel_cpu_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every view, one line of CPU rates per job container of its pod."""
-    lines = views.values_on_grid(*_requested(spark, data_dir, JOB_CPU), series.rate_spans)
-    return lines.selectExpr("request_id", "container_id", _TS, _LEGEND, "value AS cores")
+    rows = job_readings(spark, data_dir, JOB_CPU)
+    values = _views(spark, data_dir).values_on_grid(rows, series.rate_spans)
+    return values.select("request_id", "container_id", *_plotted("cores"))
 
 
 def pod_monitor_refresh(
@@ -84,35 +87,40 @@ def pod_monitor_refresh(
     Writes the tables `memory_profile`, `cpu_profile`, `pods` and `namespaces`.
     """
     folder = output_folder(spark, out_dir)
+    gauges = series.with_pod(job_readings(spark, data_dir, JOB_MEMORY))
+    memory = series.one_per_instant(gauges, JOB_LABELS)
+    memory = save_table(
+        memory.select(*JOB_LABELS, *_plotted("memory_bytes")), f"{folder}/memory_profile"
+    )
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = ParquetTable(spark, f"{folder}/{name}")
-        table.replace(rows)
-        return table.read()
-
-    samples = read_input(spark, data_dir, "metric_samples").where(HAS_POD)
-    gauges = series.one_per_instant(series.readings(samples, JOB_MEMORY, JOB_LABELS), JOB_LABELS)
-    spans = series.rate_spans(series.readings(samples, JOB_CPU, JOB_LABELS), JOB_LABELS)
-    rates = series.on_grid(spans, JOB_LABELS, series.SCRAPE_INTERVAL)
-    line = (*JOB_LABELS, _LEGEND, _TS)
-    memory = publish("memory_profile", gauges.selectExpr(*line, "value AS memory_bytes"))
-    cpu = publish("cpu_profile", rates.selectExpr(*line, "value AS cores"))
-    summary = exprs(
-        "min(ts) AS first_ts",
-        "max(ts) AS last_ts",
-        "max(memory_bytes) AS peak_bytes",
-        "max(cores) AS peak_cores",
+    counters = series.with_pod(job_readings(spark, data_dir, JOB_CPU))
+    cpu = series.on_grid(series.rate_spans(counters, JOB_LABELS), JOB_LABELS, SCRAPE_INTERVAL)
+    cpu = save_table(cpu.select(*JOB_LABELS, *_plotted("cores")), f"{folder}/cpu_profile")
+
+    peaks = (
+        memory.unionByName(cpu.drop("ts"), allowMissingColumns=True)
+        .groupBy(*POD)
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max("memory_bytes").alias("peak_bytes"),
+            F.max("cores").alias("peak_cores"),
+        )
     )
-    both = memory.unionByName(cpu.drop("ts"), allowMissingColumns=True)
-    pods = publish("pods", both.groupBy(*POD).agg(*summary).where("peak_bytes IS NOT NULL"))
-    publish("namespaces", pods.select("namespace").distinct())
+    pods = save_table(peaks.where("peak_bytes IS NOT NULL"), f"{folder}/pods")
+    save_table(pods.select("namespace").distinct(), f"{folder}/namespaces")
     return pods
 
 
-def _requested(
-    spark: SparkSession, data_dir: str, selector: Mapping[str, str]
-) -> tuple[DataFrame, DataFrame]:
-    """The views to answer and the readings that may matter to them."""
-    requests = read_input(spark, data_dir, "panel_requests")
-    rows = series.readings(read_input(spark, data_dir, "metric_samples"), selector, JOB_LABELS)
-    return requests, views.of_requested_pods(rows, requests)
+def _views(spark: SparkSession, data_dir: str) -> Views:
+    return Views(read_input(spark, data_dir, "panel_requests"))
+
+
+def _timestamp() -> Column:
+    return F.timestamp_micros("us").alias("ts")
+
+
+def _plotted(value_name: str) -> list[Column]:
+    """Time, legend and value of a point on a line."""
+    legend = F.concat("pod", F.lit(f" ({JOB_CONTAINER})"))
+    return [_timestamp(), legend.alias("legend"), F.col("value").alias(value_name)]

@@ -89,3 +89,15 @@ FROM metric_samples s
 WHERE {JOB_MEMORY} AND isfinite(value) AND namespace <> '' AND pod <> ''
 GROUP BY namespace, pod
 """
+
+MEMORY_LINES = f"""
+SELECT {JOB_LABELS}, {instant("us")} AS ts, pod || ' (main)' AS legend, value AS memory_bytes
+FROM {readings(JOB_LABELS, JOB_MEMORY)} WHERE namespace <> '' AND pod <> ''
+"""
+
+CPU_LINES = f"""
+SELECT {JOB_LABELS}, {instant("tick")} AS ts, pod || ' (main)' AS legend,
+    sum(increase) / sum(duration) AS cores
+FROM {seen_at_ticks(increases(JOB_LABELS, JOB_CPU), 10)} WHERE namespace <> '' AND pod <> ''
+GROUP BY ALL
+"""

@@ -1,37 +1,26 @@
-"""Jobs that judge and compare clusterings."""
+"""Jobs that score and compare clusterings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.distance import nearest_centre
-from larder.functions.sql import exprs
+from larder.functions.distance import nearest_in_each
 from larder.operators import clusters, kmeans
 from larder.operators.points import Points
 from larder.operators.silhouette import model_silhouettes, point_silhouettes
-from larder.plans.clustering import (
+from larder.plans.datasets import (
     CURRENT_MODEL,
-    DIMENSIONS,
-    assign_nearest_centroid,
+    clustered_points,
     saved_models,
     stored_vectors,
     wide_vectors,
 )
-from larder.schemas import EMBEDDING_DIMENSIONS
+from larder.schemas import DIMENSIONS, EMBEDDING_DIMENSIONS
 from larder.sources.inputs import read_input, small_frame
 from larder.sources.scratch import materialize
 
 
-def clustered_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable stored vectors that have a stored cluster.
-
-    Jobs that pass over these twice materialize them, so that the join is paid for once.
-    """
-    predictions = read_input(spark, data_dir, "products_predictions")
-    return stored_vectors(spark, data_dir).join(predictions, "id")
-
-
 def silhouette_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's silhouette and next-best cluster. Below 0, it sits in the wrong one."""
+    """Each product's silhouette and next-best cluster; below 0, it sits in the wrong one."""
     return point_silhouettes(materialize(clustered_points(spark, data_dir)), DIMENSIONS)
 
 
@@ -40,7 +29,7 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cluster = (
         silhouette_per_product(spark, data_dir)
         .groupBy("prediction")
-        .agg(*exprs("count(*) AS size", "sum(silhouette) AS total"))
+        .agg(F.count("*").alias("size"), F.sum("silhouette").alias("total"))
     )
     return per_cluster.selectExpr(
         "coalesce(sum(size), 0) AS point_count",
@@ -54,12 +43,10 @@ def silhouette_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = wide_vectors(spark, data_dir).where("label IS NOT NULL")
     points = labelled.withColumnRenamed("label", "prediction")
     scores = point_silhouettes(points, EMBEDDING_DIMENSIONS)
-    return scores.groupBy(*exprs("prediction AS label")).agg(
-        *exprs(
-            "count(*) AS point_count",
-            "avg(silhouette) AS silhouette",
-            "count_if(silhouette < 0) AS negative_count",
-        )
+    return scores.groupBy(F.col("prediction").alias("label")).agg(
+        F.count("*").alias("point_count"),
+        F.avg("silhouette").alias("silhouette"),
+        F.count_if(F.col("silhouette") < 0).alias("negative_count"),
     )
 
 
@@ -93,20 +80,17 @@ def cluster_migration(
 ) -> DataFrame:
     """How products would move if a saved model replaced the stored predictions."""
     stored = read_input(spark, data_dir, "products_predictions")
-    return clusters.migration(stored, assign_nearest_centroid(spark, data_dir, model_name))
+    model = saved_models(spark, data_dir)[model_name]
+    return clusters.migration(stored, model.assign(stored_vectors(spark, data_dir)))
 
 
 def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted Rand index between the stored clustering and each saved model, in one pass."""
     models = saved_models(spark, data_dir)
-    choices = [nearest_centre("features", own.numbers, own.positions) for own in models.values()]
-    labels = (
-        clustered_points(spark, data_dir)
-        .select("prediction", F.array(*choices).alias("choices"))
-        .selectExpr("prediction", "posexplode(choices.number) AS (model_no, choice)")
+    choices = nearest_in_each("features", [model.positions for model in models.values()])
+    labels = clustered_points(spark, data_dir).select(
+        "prediction", F.posexplode(choices).alias("model_no", "choice")
     )
-    indices = clusters.adjusted_rand(labels, "prediction", "choice", by=["model_no"])
+    indices = clusters.adjusted_rand(labels, "prediction", "choice", by="model_no")
     names = small_frame(spark, enumerate(models), "model_no int, model_name string")
-    return names.join(indices, "model_no", "left").selectExpr(
-        "model_name", "coalesce(point_count, 0) AS point_count", "adjusted_rand"
-    )
+    return names.join(indices, "model_no", "left").fillna({"point_count": 0}).drop("model_no")

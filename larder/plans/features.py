@@ -1,35 +1,20 @@
 """Jobs that check the model's input, and that fit and apply the scaler."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.clock import utc_day
-from larder.functions.sql import exprs
+from larder.functions.clock import day_of
 from larder.operators import cleaning
-from larder.operators.scaling import Scaler
-from larder.schemas import FEATURES, NUTRIENTS
+from larder.plans.datasets import scorable_edits, trained_scaler
+from larder.schemas import DIMENSIONS, FEATURES, NUTRIENTS
 from larder.sources.inputs import read_input
 from larder.sources.scratch import output_folder
-from larder.sources.tables import ParquetTable
+from larder.sources.tables import save_table
 
 # The most that 100 g can hold: 100 g of any nutrient, and the 900 kcal of pure fat.
 NUTRIENT_CEILINGS = {**dict.fromkeys(NUTRIENTS, 100), "energy_kcal_100g": 900}
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete raw products, from which scaler and clusters are learned."""
-    return cleaning.complete_rows(read_input(spark, data_dir, "products_raw"), FEATURES)
-
-
-def trained_scaler(spark: SparkSession, data_dir: str) -> Scaler:
-    return Scaler.fit(training_rows(spark, data_dir), FEATURES)
-
-
-def scorable_edits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each edit with finite features once: its id, its features and the given columns."""
-    edits = cleaning.with_finite(read_input(spark, data_dir, "product_edits"), FEATURES)
-    return edits.select("edit_id", *columns, *FEATURES).distinct()
-
-
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how many products the completeness filter loses, and for that column alone."""
     return cleaning.missing_values(read_input(spark, data_dir, "products_raw").drop("id"))
@@ -46,11 +31,9 @@ def check_stored_vectors(
     """Split the stored arrays into model input and a quarantine; return the latter."""
     folder = output_folder(spark, out_dir)
     stored = read_input(spark, data_dir, "products_features")
-    accepted = ParquetTable(spark, f"{folder}/features_accepted")
-    accepted.replace(cleaning.usable_vectors(stored, len(FEATURES)))
-    quarantine = ParquetTable(spark, f"{folder}/features_quarantined")
-    quarantine.replace(cleaning.unusable_vectors(stored, len(FEATURES)))
-    return quarantine.read().drop("features")
+    save_table(cleaning.usable_vectors(stored, DIMENSIONS), f"{folder}/features_accepted")
+    rejected = cleaning.unusable_vectors(stored, DIMENSIONS)
+    return save_table(rejected, f"{folder}/features_quarantined").drop("features")
 
 
 def implausible_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,26 +44,31 @@ def implausible_nutrients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the scaler and save it; `Scaler.from_frame` turns the returned table back into one."""
-    table = ParquetTable(spark, f"{output_folder(spark, out_dir)}/scaler")
-    table.replace(trained_scaler(spark, data_dir).to_frame(spark))
-    return table.read()
+    """Fit and save the scaler: each feature's mean and deviation over the complete products.
+
+    `Scaler.from_frame` turns the returned table back into a scaler.
+    """
+    moments = trained_scaler(spark, data_dir).to_frame(spark)
+    return save_table(moments, f"{output_folder(spark, out_dir)}/scaler")
 
 
 def scale_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits' features in the units of the scaler that was fitted on the raw table."""
-    vector = trained_scaler(spark, data_dir).vector()
     edits = scorable_edits(spark, data_dir, "code")
-    return edits.selectExpr("edit_id", "code", f"{vector} AS features")
+    return trained_scaler(spark, data_dir).transform(edits).select("edit_id", "code", "features")
 
 
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and deviation of each day's edits in scaled units. Far from 0 and 1 calls for a refit."""
+    """Mean and deviation of each day's edits in scaled units; far from 0 and 1 calls for a refit."""
     scaler = trained_scaler(spark, data_dir)
-    scaled = scorable_edits(spark, data_dir, "received_at").selectExpr(
-        f"{utc_day('unix_micros(received_at)')} AS day",
-        *(f"{scaler.scaled(feature)} AS {feature}" for feature in FEATURES),
+    return (
+        scorable_edits(spark, data_dir, "received_at")
+        .select(day_of("received_at"), *(scaler.scaled(name).alias(name) for name in FEATURES))
+        .unpivot("day", FEATURES, "feature", "scaled")
+        .groupBy("day", "feature")
+        .agg(
+            F.count("*").alias("edit_count"),
+            F.avg("scaled").alias("scaled_mean"),
+            F.stddev_samp("scaled").alias("scaled_std"),
+        )
     )
-    summary = ("count(*) AS edit_count", "avg(z) AS scaled_mean", "stddev_samp(z) AS scaled_std")
-    values = scaled.unpivot("day", FEATURES, "feature", "z")
-    return values.groupBy("day", "feature").agg(*exprs(*summary))

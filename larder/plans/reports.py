@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from larder.functions.sql import double, exprs
 from larder.functions.text import list_entries
-from larder.functions.validity import finite
-from larder.operators.clusters import with_own_cluster
-from larder.plans.clustering import DIMENSIONS
-from larder.plans.evaluation import clustered_points
-from larder.schemas import FEATURES, NUTRIENTS
+from larder.functions.validity import is_finite
+from larder.operators.clusters import shapes, with_own_cluster
+from larder.operators.groups import quantiles, top_per_key
+from larder.plans.datasets import clustered_points, clustered_products
+from larder.schemas import DIMENSIONS, FEATURES, NUTRIENTS
 from larder.sources.inputs import read_input
 from larder.sources.scratch import materialize, output_folder
 from larder.sources.tables import SegmentedTable
@@ -20,7 +20,7 @@ def clustered_product_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish every product with its name, features and cluster, if it has one."""
-    products = _clustered_products(spark, data_dir, "left")
+    products = clustered_products(spark, data_dir, "left")
     mart = SegmentedTable(spark, f"{output_folder(spark, out_dir)}/products_mart")
     mart.replace(products.select("id", "code", "product_name", "brands", *FEATURES, "prediction"))
     return mart.read()
@@ -28,75 +28,70 @@ def clustered_product_mart(
 
 def cluster_nutrition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and range of each nutrient's finite values per cluster."""
-    amounts = _finite_amounts(_clustered_products(spark, data_dir), NUTRIENTS, "nutrient")
+    amounts = _finite_amounts(clustered_products(spark, data_dir), NUTRIENTS, "nutrient")
     return amounts.groupBy("prediction", "nutrient").agg(
-        *exprs(
-            "count(*) AS product_count",
-            "count(amount) AS value_count",
-            "avg(amount) AS mean",
-            "stddev_samp(amount) AS std",
-            "min(amount) AS minimum",
-            "max(amount) AS maximum",
-        )
+        F.count("*").alias("product_count"),
+        F.count("amount").alias("value_count"),
+        F.avg("amount").alias("mean"),
+        F.stddev_samp("amount").alias("std"),
+        F.min("amount").alias("minimum"),
+        F.max("amount").alias("maximum"),
     )
 
 
 def cluster_nutrient_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's typical range per feature, from sketches that are off by 0.1% of the ranks."""
-    amounts = _finite_amounts(_clustered_products(spark, data_dir), FEATURES, "feature")
-    sketch = "percentile_approx(amount, array(0.1, 0.5, 0.9), 1000) AS found"
+    """Each cluster's typical range per feature, which mistyped extremes don't disturb."""
+    amounts = _finite_amounts(clustered_products(spark, data_dir), FEATURES, "feature")
     return (
         amounts.where("amount IS NOT NULL")
         .groupBy("prediction", "feature")
-        .agg(*exprs("count(*) AS value_count", sketch))
-        .selectExpr("*", "found[0] AS p10", "found[1] AS p50", "found[2] AS p90")
-        .drop("found")
+        .agg(F.count("*").alias("value_count"), *quantiles("amount", (10, 50, 90), error=0.002))
     )
 
 
 def cluster_top_categories(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each cluster's most frequent categories, and the share of its products that have them."""
-    # Every product also counts for the null category. That count is the cluster's size, and it
+    # Every product also counts for the empty category. That count is the cluster's size, and it
     # ranks first, so one pass over the products gives both the counts and their denominator.
-    entries = f"array_append({list_entries('categories')}, string(NULL))"
+    entries = F.array_append(list_entries(F.col("categories")), "")
     counts = (
-        _clustered_products(spark, data_dir)
-        .selectExpr("prediction", f"explode({entries}) AS category")
+        clustered_products(spark, data_dir)
+        .select("prediction", F.explode(entries).alias("category"))
         .groupBy("prediction", "category")
-        .agg(*exprs("count(*) AS product_count"))
+        .agg(F.count("*").alias("product_count"))
     )
-    leaders = _first_per_cluster(counts, "product_count DESC, category NULLS FIRST", top + 1)
-    shares = leaders.selectExpr(
+    leaders = top_per_key(counts, "prediction", [F.desc("product_count"), "category"], top + 1)
+    cluster_size = F.max("product_count").over(Window.partitionBy("prediction"))
+    shares = leaders.select(
         "prediction",
-        "place - 1 AS place",
+        (F.col("place") - 1).alias("place"),
         "category",
         "product_count",
-        "product_count / max(product_count) OVER (PARTITION BY prediction) AS share",
+        (F.col("product_count") / cluster_size).alias("share"),
     )
-    return shares.where("category IS NOT NULL")
+    return shares.where("category <> ''")
 
 
 def brand_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each brand's products spread over the clusters, and which cluster has the most."""
     counts = (
-        _clustered_products(spark, data_dir)
-        .selectExpr(f"explode({list_entries('brands')}) AS brand", "prediction")
+        clustered_products(spark, data_dir)
+        .select(F.explode(list_entries(F.col("brands"))).alias("brand"), "prediction")
         .groupBy("brand", "prediction")
-        .agg(*exprs("count(*) AS product_count"))
-    )
-    place = "row_number() OVER (PARTITION BY brand ORDER BY product_count DESC, prediction)"
-    return counts.selectExpr(
-        "*",
-        "product_count / sum(product_count) OVER (PARTITION BY brand) AS share",
-        f"{place} = 1 AS dominant",
+        .agg(F.count("*").alias("product_count"))
     )
+    # However large a brand is, this window holds just one row per cluster.
+    brand = Window.partitionBy("brand")
+    place = F.row_number().over(brand.orderBy(F.desc("product_count"), "prediction"))
+    share = F.col("product_count") / F.sum("product_count").over(brand)
+    return counts.withColumns({"share": share, "dominant": place == 1})
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each cluster's most typical products: those closest to its mean."""
     names = read_input(spark, data_dir, "products_raw").select("id", "code", "product_name")
-    distances = _distances_to_mean(spark, data_dir).select("id", "prediction", "squared_distance")
-    closest = _first_per_cluster(distances.join(names, "id"), "squared_distance, id", top)
+    products = _distances_to_mean(spark, data_dir).join(names, "id")
+    closest = top_per_key(products, "prediction", ["squared_distance", "id"], top)
     return closest.select("prediction", "place", "id", "squared_distance", "code", "product_name")
 
 
@@ -105,25 +100,15 @@ def cluster_outliers(spark: SparkSession, data_dir: str, radii: float = 3) -> Da
     ratios = _distances_to_mean(spark, data_dir).selectExpr(
         "id", "prediction", "squared_distance", "try_divide(squared_distance, spread) AS ratio"
     )
-    return ratios.where(f"ratio > {double(radii**2)}")
-
-
-def _clustered_products(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
-    predictions = read_input(spark, data_dir, "products_predictions")
-    return read_input(spark, data_dir, "products_raw").join(predictions, "id", how)
+    return ratios.where(F.col("ratio") > radii**2)
 
 
 def _distances_to_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_own_cluster(materialize(clustered_points(spark, data_dir)), DIMENSIONS)
+    points = materialize(clustered_points(spark, data_dir))
+    return with_own_cluster(points, shapes(points), DIMENSIONS)
 
 
-def _finite_amounts(products: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+def _finite_amounts(products: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     """One row per product and column, with an `amount` that is null unless it is finite."""
-    usable = (f"if({finite(column)}, {column}, NULL) AS {column}" for column in columns)
-    return products.selectExpr("prediction", *usable).unpivot("prediction", columns, label, "amount")
-
-
-def _first_per_cluster(rows: DataFrame, order: str, count: int) -> DataFrame:
-    """Spark applies this limit in every task before the shuffle, so no task gets a whole cluster."""
-    place = f"row_number() OVER (PARTITION BY prediction ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count}")
+    usable = (F.when(is_finite(name), F.col(name)).alias(name) for name in names)
+    return products.select("prediction", *usable).unpivot("prediction", names, label, "amount")

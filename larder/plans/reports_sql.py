@@ -63,3 +63,10 @@ SELECT id, prediction, squared_distance,
 FROM measured WHERE NOT all_equal
 QUALIFY ratio > 9
 """
+
+FEATURE_VALUES_PER_CLUSTER = f"""
+WITH {_PRODUCTS}
+SELECT prediction, feature, list(amount ORDER BY amount) AS sorted_values
+FROM products UNPIVOT (amount FOR feature IN ({FEATURES}))
+WHERE isfinite(amount) GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ table as a whole and is therefore safe to repeat. Failures are passed on, never
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,11 @@ class StepReport:
 
 
 def seed(spark: SparkSession, config: Config) -> StepReport:
-    """Give every record of the exports an id and replace the raw table."""
+    """Give every record of the exports an id and replace the raw table.
+
+    The write is tried several times, since a database may still be starting when the first step
+    runs. A column of the exports that is itself named `id` gives way to the generated one.
+    """
     if config.exports is None:
         raise ValueError("the seed step needs the setting 'exports'")
     types = PRODUCT_TYPES
@@ -48,7 +53,7 @@ def seed(spark: SparkSession, config: Config) -> StepReport:
     products = with_generated_ids(read_products(spark, config.exports, types).drop("id"))
     target = config.table(spark, config.raw_table)
     config.seed_retry.run(lambda: target.replace(products))
-    return _report("seed", config.raw_table, target)
+    return _report("seed", config, target)
 
 
 def extract(spark: SparkSession, config: Config) -> StepReport:
@@ -56,8 +61,8 @@ def extract(spark: SparkSession, config: Config) -> StepReport:
     clean = complete_rows if config.complete_rows_only else with_finite
     products = clean(config.table(spark, config.raw_table).read(), config.features)
     target = config.table(spark, config.features_table)
-    target.replace(standardise(products, config.features))
-    return _report("extract", config.features_table, target)
+    target.replace(standardise(products, config.features).select("id", "features"))
+    return _report("extract", config, target)
 
 
 def model(spark: SparkSession, config: Config) -> StepReport:
@@ -68,28 +73,38 @@ def model(spark: SparkSession, config: Config) -> StepReport:
         log.info("model: read %d rows, %d of them usable", stored.count(), points.count)
         models = kmeans.learn(points, [config.clusters], config.random_seed)
         (silhouette,) = model_silhouettes(points, kmeans.tally(points, models))
+    log.info("model: mean silhouette %s", silhouette)
     target = config.table(spark, config.predictions_table)
     target.replace(Centroids.numbered(models[0]).assign(vectors).select("id", "prediction"))
-    return _report("model", config.predictions_table, target, silhouette)
+    return _report("model", config, target, silhouette)
 
 
 def load(spark: SparkSession, config: Config) -> StepReport:
     """Publish the predictions unchanged as the clustered table."""
+    predictions = config.table(spark, config.predictions_table).read()
+    log.info("load: preview %s", predictions.take(PREVIEW_ROWS))
+    target = config.table(spark, config.clustered_table)
+    target.replace(predictions)
+    return _report("load", config, target)
 
-    def publish() -> StepReport:
-        predictions = config.table(spark, config.predictions_table).read()
-        log.info("load: preview %s", predictions.take(PREVIEW_ROWS))
-        target = config.table(spark, config.clustered_table)
-        target.replace(predictions)
-        return _report("load", config.clustered_table, target)
 
-    return config.load_retry.run(publish)
+STEPS = {"seed": seed, "extract": extract, "model": model, "load": load}
 
 
-STEPS = {"seed": seed, "extract": extract, "model": model, "load": load}
+def run_step(
+    spark: SparkSession, config: Config, name: str, on_start: Callable[[str], None] | None = None
+) -> StepReport:
+    """Run the step `name`. A failed load is started again as often as `config.load_retry` says."""
+
+    def attempt() -> StepReport:
+        if on_start:
+            on_start(name)
+        return STEPS[name](spark, config)
+
+    return config.load_retry.run(attempt) if name == "load" else attempt()
 
 
-def _report(step: str, name: str, table: Table, silhouette: float | None = None) -> StepReport:
-    report = StepReport(step, name, table.read().count(), silhouette)
-    log.info("%s", report)
+def _report(step: str, config: Config, table: Table, silhouette: float | None = None) -> StepReport:
+    report = StepReport(step, config.table_names[step], table.read().count(), silhouette)
+    log.info("%s: wrote %d rows to %s", step, report.row_count, report.table)
     return report

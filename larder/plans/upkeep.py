@@ -1,41 +1,21 @@
 """Jobs that look after the store of metric samples: retention, rollups, gaps and size."""
 
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.clock import MINUTE, SECOND, floor_to, micros, seconds, utc_day
-from larder.functions.sql import exprs
+from larder.functions.clock import SECOND, day_of
 from larder.operators import series
-from larder.operators.edits import latest_per_key
-from larder.operators.series import ALL_LABELS, JOB_LABELS, JOB_MEMORY
-from larder.schemas import TABLE_SCHEMAS
-from larder.sources.inputs import read_input
-from larder.sources.layered import KeyedTable, LayeredTable
+from larder.operators.sample_store import MemoryRollup, expire, sample_store
+from larder.plans.datasets import metric_samples
+from larder.schemas import ALL_LABELS, LOOK_BACK, RETENTION_DAYS
 from larder.sources.scratch import output_folder
 
-RETENTION_DAYS = 14
-ROLLUP_WINDOW = 5 * MINUTE
 PUNCTUAL_WITHIN = 60 * SECOND
 
-SAMPLE_DAY = utc_day("unix_micros(ts)")
-
-
-def sample_store(spark: SparkSession, root: str) -> LayeredTable:
-    """A table of samples as they were received, split by day."""
-    return LayeredTable(spark, root, TABLE_SCHEMAS["metric_samples"], SAMPLE_DAY)
-
-
-def expire(store: LayeredTable, now: datetime, days: int = RETENTION_DAYS) -> None:
-    """Remove the samples that are more than `days` days older than `now`.
-
-    Whole days are dropped unread; only the day on which the limit falls is rewritten.
-    """
-    limit = now.astimezone(UTC) - timedelta(days=days)
-    survivors = store.read([limit.date()]).where(f"ts >= timestamp_micros({micros(limit)})")
-    store.rewrite([day for day in store.days() if day <= limit.date()], survivors)
-    store.discard_own_unused()
+# 2^15 registers give the distinct counts a standard error of 0.6%.
+_SKETCH_BITS = 15
 
 
 def apply_retention(
@@ -45,109 +25,61 @@ def apply_retention(
     now: datetime = datetime(2025, 5, 19, 9, 30, tzinfo=UTC),
 ) -> DataFrame:
     """Store the samples, expire the old ones, and count per day and metric what stayed and went."""
-    samples = read_input(spark, data_dir, "metric_samples")
+    samples = metric_samples(spark, data_dir)
     store = sample_store(spark, f"{output_folder(spark, out_dir)}/metric_samples")
     store.replace(samples)
     expire(store, now)
-    before = samples.selectExpr(f"{SAMPLE_DAY} AS day", "metric", "false AS kept")
-    after = store.read().selectExpr(f"{SAMPLE_DAY} AS day", "metric", "true AS kept")
-    counts = ("count_if(kept) AS kept_count", "count_if(NOT kept) - count_if(kept) AS dropped_count")
-    return before.union(after).groupBy("day", "metric").agg(*exprs(*counts))
-
-
-class MemoryRollup:
-    """A stored five-minute summary of each job container's memory."""
-
-    _SCHEMA = (
-        "namespace string, pod string, container_id string, window_start timestamp, "
-        "sample_count bigint, min_bytes double, max_bytes double, mean_bytes double, revision int"
+    before = samples.select(day_of("ts"), "metric", F.lit(False).alias("is_after"))
+    after = store.read().select(day_of("ts"), "metric", F.lit(True))
+    kept, received = F.count_if("is_after"), F.count_if(~F.col("is_after"))
+    return (
+        before.union(after)
+        .groupBy("day", "metric")
+        .agg(kept.alias("kept_count"), (received - kept).alias("dropped_count"))
     )
-    _WINDOW = f"struct({', '.join(JOB_LABELS)}, {floor_to('us', ROLLUP_WINDOW)} AS start) AS window"
-
-    def __init__(self, spark: SparkSession, root: str):
-        newest = partial(latest_per_key, keys=(*JOB_LABELS, "window_start"), order=["revision"])
-        day = utc_day("unix_micros(window_start)")
-        self._table = KeyedTable(spark, root, self._SCHEMA, newest, day)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("revision")
-
-    def build(self, samples: DataFrame) -> None:
-        self._table.replace(self._summarise(self._readings(samples), revision=0), revision=0)
-
-    def merge(self, late: DataFrame, samples: DataFrame) -> None:
-        """Recompute the windows that `late` touches from `samples`, which include the late ones.
-
-        A late sample may repeat or displace one that is already counted, so it can't be added to
-        the summary. Recomputing is also what makes a repeated merge harmless.
-        """
-        touched = self._readings(late).selectExpr(self._WINDOW).distinct()
-        rows = self._readings(samples).selectExpr("*", self._WINDOW)
-        revision = self._table.note.get("revision", 0) + 1
-        summary = self._summarise(rows.join(touched, "window", "left_semi"), revision)
-        self._table.upsert(summary, revision=revision)
-
-    @staticmethod
-    def _readings(samples: DataFrame) -> DataFrame:
-        return series.readings(samples, JOB_MEMORY, JOB_LABELS)
-
-    @staticmethod
-    def _summarise(rows: DataFrame, revision: int) -> DataFrame:
-        start = f"timestamp_micros({floor_to('us', ROLLUP_WINDOW)}) AS window_start"
-        summary = exprs(
-            "count(*) AS sample_count",
-            "min(value) AS min_bytes",
-            "max(value) AS max_bytes",
-            "avg(value) AS mean_bytes",
-            f"{revision} AS revision",
-        )
-        counted = series.one_per_instant(rows, JOB_LABELS)
-        return counted.groupBy(*JOB_LABELS, *exprs(start)).agg(*summary)
 
 
 def rollup_with_late_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The memory rollup, built from the punctual samples and then corrected by the late ones."""
-    samples = read_input(spark, data_dir, "metric_samples")
-    is_late = f"unix_micros(received_at) - unix_micros(ts) > {PUNCTUAL_WITHIN}"
+    """The five-minute memory rollup, built from punctual samples and corrected by the late ones."""
+    samples = metric_samples(spark, data_dir)
+    is_late = F.unix_micros("received_at") - F.unix_micros("ts") > PUNCTUAL_WITHIN
     rollup = MemoryRollup(spark, f"{output_folder(spark, out_dir)}/memory_rollup")
-    rollup.build(samples.where(f"NOT ({is_late})"))
+    rollup.build(samples.where(~is_late))
     rollup.merge(samples.where(is_late), samples)
     return rollup.read()
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in a series that are longer than the look-back, in which the dashboard is blind."""
-    rows = series.readings(read_input(spark, data_dir, "metric_samples"), {}, ALL_LABELS)
-    gaps = series.with_previous(rows, ALL_LABELS).where(f"us - previous_us > {series.LOOK_BACK}")
-    return gaps.selectExpr(
+    rows = series.readings(metric_samples(spark, data_dir), {}, ALL_LABELS)
+    return series.gaps(rows, ALL_LABELS, longer_than=LOOK_BACK).select(
         *ALL_LABELS,
-        "timestamp_micros(previous_us) AS gap_start",
-        "timestamp_micros(us) AS gap_end",
-        f"{seconds('us - previous_us')} AS gap_seconds",
+        F.timestamp_micros("from_us").alias("gap_start"),
+        F.timestamp_micros("to_us").alias("gap_end"),
+        ((F.col("to_us") - F.col("from_us")) / SECOND).alias("gap_seconds"),
     )
 
 
 def active_series_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: its rows, its distinct series, and those of the retention period that ends with it.
 
-    One HyperLogLog sketch per day, with a standard error under 1%, is merged over the period.
+    One HyperLogLog sketch per day is merged into every period that the day belongs to.
     """
-    # The hash skips nulls, so each label is followed by whether it is one.
-    identity = f"xxhash64({', '.join(f'{label}, {label} IS NULL' for label in ALL_LABELS)})"
+    # The hash skips nulls, so it is also told which labels are null.
+    identity = F.xxhash64(*ALL_LABELS, *map(F.isnull, ALL_LABELS))
     daily = (
-        read_input(spark, data_dir, "metric_samples")
-        .selectExpr(f"{SAMPLE_DAY} AS day", f"{identity} AS identity")
+        metric_samples(spark, data_dir)
+        .select(day_of("ts"), identity.alias("series"))
         .groupBy("day")
-        .agg(*exprs("count(*) AS row_count", "hll_sketch_agg(identity, 15) AS sketch"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("series", _SKETCH_BITS).alias("sketch"))
     )
-    periods = daily.selectExpr("*", f"explode(sequence(0, {RETENTION_DAYS - 1})) AS age")
-    estimates = periods.groupBy(*exprs("date_add(day, age) AS day")).agg(
-        *exprs(
-            "max(row_count) FILTER (WHERE age = 0) AS row_count",
-            "max(hll_sketch_estimate(sketch)) FILTER (WHERE age = 0) AS day_series",
-            "hll_sketch_estimate(hll_union_agg(sketch)) AS retained_series",
-        )
+    periods = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(RETENTION_DAYS - 1))))
+    is_last_day = F.col("age") == 0
+    estimates = periods.groupBy(F.date_add("day", "age").alias("day")).agg(
+        F.max(F.when(is_last_day, F.col("rows"))).alias("row_count"),
+        F.max(F.when(is_last_day, F.hll_sketch_estimate("sketch"))).alias("day_series"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("retained_series"),
     )
     return estimates.where("row_count IS NOT NULL")

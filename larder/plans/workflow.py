@@ -1,70 +1,32 @@
-"""Running the steps: in order, again after a stop, or singly on a folder of input tables."""
-
-import json
-import logging
-from dataclasses import asdict
+"""The workflow's steps as jobs on a folder of input tables, singly and all together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import Config
-from larder.plans import steps
-from larder.plans.steps import STEPS, StepReport
+from larder.plans.datasets import unpacked_exports
+from larder.plans.runs import run_workflow
+from larder.plans.steps import run_step
 from larder.schemas import NUTRIENTS
-from larder.sources.database import Database
-from larder.sources.exports import restore_exports
-from larder.sources.files import Folder
-from larder.sources.inputs import input_path, read_input
+from larder.sources.inputs import input_path
 from larder.sources.scratch import output_folder
 
-log = logging.getLogger(__name__)
-
-
-def run_workflow(spark: SparkSession, config: Config, resume: bool = False) -> list[StepReport]:
-    """Run seed, extract, model and load, each only after the one before has succeeded.
-
-    A step is entered in the journal once its table is complete. With `resume`, the latest run is
-    continued and its finished steps are skipped, so the seeded ids stay as they are.
-    """
-    if config.journal is None and isinstance(config.warehouse, Database):
-        raise ValueError("a workflow on a database needs the setting 'journal'")
-    journal = Folder(spark, config.journal or f"{config.warehouse}/_journal")
-    runs = [int(name.removeprefix("run-")) for name in journal.children(".", "run-")]
-    run = f"run-{max(runs) if resume and runs else max(runs, default=0) + 1:06d}"
-    journal.create(run)
-    reports = []
-    for name, step in STEPS.items():
-        entry = f"{run}/{name}.json"
-        if journal.exists(entry):
-            log.info("%s: already finished in %s", name, run)
-            reports.append(StepReport(**json.loads(journal.read_text(entry))))
-        else:
-            reports.append(step(spark, config))
-            journal.publish_text(entry, json.dumps(asdict(reports[-1])))
-    return reports
-
-
-def config_with_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Config:
-    """Settings for a warehouse that is seeded from the exports archived in `product_csv`."""
-    exports = restore_exports(read_input(spark, data_dir, "product_csv"))
-    return Config(output_folder(spark, out_dir), exports)
-
 
 def seed_products_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The raw table as seeded from the archived exports."""
-    config = config_with_exports(spark, data_dir, out_dir)
-    return config.table(spark, steps.seed(spark, config).table).read()
+    """Seed step: the raw table, with a generated id for every record of the CSV exports."""
+    config = Config(output_folder(spark, out_dir), unpacked_exports(spark, data_dir))
+    return _table_written_by("seed", spark, config)
 
 
 def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The features table: standardised energy, protein and fat of the complete products."""
+    """Extract step: standardised energy, protein and fat of the complete products."""
     config = Config(output_folder(spark, out_dir), raw_table=input_path(data_dir, "products_raw"))
-    return config.table(spark, steps.extract(spark, config).table).read()
+    return _table_written_by("extract", spark, config)
 
 
 def extract_all_nutrients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """A features table of all six nutrients that loses no product to gaps in other columns."""
+    """Extract step on all six nutrients, which loses no product to gaps in other columns."""
     config = Config(
         output_folder(spark, out_dir),
         raw_table=input_path(data_dir, "products_raw"),
@@ -72,21 +34,28 @@ def extract_all_nutrients(
         features=NUTRIENTS,
         complete_rows_only=False,
     )
-    return config.table(spark, steps.extract(spark, config).table).read()
+    return _table_written_by("extract", spark, config)
 
 
 def cluster_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The predictions table: each usable feature vector's cluster, one of five."""
+    """Model step: each usable feature vector's cluster, one of five learned by k-means."""
     source = input_path(data_dir, "products_features")
     config = Config(output_folder(spark, out_dir), features_table=source)
-    return config.table(spark, steps.model(spark, config).table).read()
+    return _table_written_by("model", spark, config)
 
 
 def load_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The clustered table: a published copy of the predictions."""
+    """Load step: the predictions, published as the clustered table."""
     source = input_path(data_dir, "products_predictions")
     config = Config(output_folder(spark, out_dir), predictions_table=source)
-    return config.table(spark, steps.load(spark, config).table).read()
+    return _table_written_by("load", spark, config)
+
+
+def preview_products_clustered(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows: int = 100
+) -> DataFrame:
+    """Publish the clustered table and take a repeatable look at it: the rows with the lowest ids."""
+    return load_clustered(spark, data_dir, out_dir).orderBy("id").limit(rows)
 
 
 def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,8 +63,12 @@ def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     The three tables share their segments, so these joins need no shuffle.
     """
-    config = config_with_exports(spark, data_dir, out_dir)
+    config = Config(output_folder(spark, out_dir), unpacked_exports(spark, data_dir))
     run_workflow(spark, config)
     names = (config.raw_table, config.features_table, config.clustered_table)
     raw, features, clustered = (config.table(spark, name).read() for name in names)
     return raw.select("id", "code").join(features, "id").join(clustered, "id")
+
+
+def _table_written_by(step: str, spark: SparkSession, config: Config) -> DataFrame:
+    return config.table(spark, run_step(spark, config, step).table).read()

@@ -1,7 +1,10 @@
 """What the steps write, in DuckDB SQL."""
 
 from larder.plans.shared_sql import (
+    COMPLETE,
     CSV_RECORDS,
+    FEATURES,
+    FINITE_FEATURES,
     MOMENTS,
     NUTRIENTS,
     PRODUCT,
@@ -12,6 +15,13 @@ from larder.plans.shared_sql import (
 
 SEEDED_PRODUCTS_WITHOUT_IDS = f"WITH {CSV_RECORDS} SELECT {PRODUCT} FROM seeded"
 
+SEEDED_FEATURES = f"""
+WITH {CSV_RECORDS},
+kept AS (SELECT * FROM seeded WHERE {COMPLETE} AND {FINITE_FEATURES}),
+scaler AS (SELECT {each(FEATURES, MOMENTS)} FROM kept)
+SELECT code, [{each(FEATURES, SCALED)}] AS features FROM kept, scaler
+"""
+
 STANDARDISED_FEATURES = f"""
 WITH {SCALED_ROWS}
 SELECT id, features FROM scaled_products SEMI JOIN training USING (id)
@@ -24,3 +34,5 @@ SELECT id, [{each(NUTRIENTS, SCALED)}] AS features FROM kept, scaler
 """
 
 PUBLISHED_PREDICTIONS = "SELECT id, prediction FROM products_predictions"
+
+FIRST_PUBLISHED_PREDICTIONS = f"{PUBLISHED_PREDICTIONS} ORDER BY id LIMIT 100"

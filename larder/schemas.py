@@ -1,4 +1,6 @@
-"""Columns and types of the tables that the jobs read."""
+"""Columns and types of the tables that the jobs read, and the metric names found in them."""
+
+from larder.functions.clock import SECOND
 
 TEXT_COLUMNS = ("code", "product_name", "brands", "categories", "countries", "ingredients_text")
 FEATURES = ("energy_kcal_100g", "proteins_100g", "fat_100g")
@@ -12,8 +14,24 @@ PRODUCT_TYPES = {
 PRODUCT_COLUMNS = tuple(PRODUCT_TYPES)
 PRODUCT_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in PRODUCT_TYPES.items())
 
+DIMENSIONS = len(FEATURES)
 EMBEDDING_DIMENSIONS = 64
 
+# The metric names, container name and timing that the job monitor works with.
+MEMORY = {"metric": "container_memory_working_set_bytes"}
+CPU = {"metric": "container_cpu_usage_seconds_total"}
+JOB_CONTAINER = "main"
+SCRAPE_INTERVAL = 10 * SECOND
+LOOK_BACK = 30 * SECOND
+RETENTION_DAYS = 14
+
+JOB_MEMORY = {**MEMORY, "container": JOB_CONTAINER}
+JOB_CPU = {**CPU, "container": JOB_CONTAINER}
+
+POD = ("namespace", "pod")
+JOB_LABELS = (*POD, "container_id")
+ALL_LABELS = ("metric", *POD, "container", "container_id")
+
 TABLE_SCHEMAS = {
     "product_csv": "file_name string, line_no bigint, line_text string",
     "products_raw": f"id bigint, {PRODUCT_SCHEMA}",

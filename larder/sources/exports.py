@@ -2,45 +2,47 @@
 
 Fields are separated by commas and may be in double quotes, inside which a backslash escapes a
 quote or a backslash. Exports are also archived as a table of lines (`file_name`, `line_no`,
-`line_text`), from which `restore_exports` makes files again.
+`line_text`), which `unpack_archive` turns into files again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.sql import quoted
+from larder.functions.names import quoted
 from larder.functions.text import parsed
 from larder.schemas import PRODUCT_COLUMNS, PRODUCT_TYPES
-from larder.sources.scratch import interim_path
+from larder.sources.inputs import stream_reader
 
 DIALECT = {"quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\\", "mode": "PERMISSIVE"}
-FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
-IS_RECORD = "line_no > 1 AND trim(line_text) <> ''"
+_FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
-# The export that a row was read from: its file, or the original of a restored piece.
-EXPORT_NAME = """if(
-    _metadata.file_path LIKE '%/export=%/piece=%',
-    string(unhex(regexp_extract(_metadata.file_path, '.*/export=([0-9A-F]*)', 1))),
-    url_decode(replace(_metadata.file_name, '+', '%2B'))
-)"""
+# Makes the CSV writer put out a single column as it is: every character that would be special to
+# it is set to a line break, which no archived line holds.
+_VERBATIM = {
+    **dict.fromkeys(["sep", "quote", "escape", "comment"], "\r"),
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+_LINES_PER_PIECE = 200_000
 
 
 def text_schema(types: Mapping[str, str] = PRODUCT_TYPES) -> str:
     """The schema that reads every field as text, for `typed_fields` to convert."""
-    return ", ".join(f"{quoted(column)} string" for column in types)
+    return ", ".join(f"{quoted(name)} string" for name in types)
 
 
-def typed_fields(types: Mapping[str, str] = PRODUCT_TYPES) -> list[str]:
-    """Expressions that give text fields their types. An unreadable number becomes null."""
-    return [f"{parsed(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()]
+def typed_fields(types: Mapping[str, str] = PRODUCT_TYPES) -> list[Column]:
+    """The text fields in their types. An unreadable number becomes null."""
+    return [parsed(F.col(quoted(name)), data_type).alias(name) for name, data_type in types.items()]
 
 
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """The records under `path` as text, in the columns that the header names."""
-    return spark.read.options(**FILE_OPTIONS).csv(path)
+    return spark.read.options(**_FILE_OPTIONS).csv(path)
 
 
 def read_products(
@@ -50,33 +52,41 @@ def read_products(
 
     Fields fill the columns by position. Missing and empty ones are null; surplus ones are dropped.
     """
-    fields = spark.read.options(**FILE_OPTIONS).schema(text_schema(types)).csv(path)
-    return fields.selectExpr(*typed_fields(types))
+    fields = spark.read.options(**_FILE_OPTIONS).schema(text_schema(types)).csv(path)
+    return fields.select(typed_fields(types))
+
+
+def stream_products(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_products` for files that keep arriving, with the `file_name` of each record."""
+    fields = stream_reader(spark, text_schema()).options(**_FILE_OPTIONS).csv(path)
+    unpacked_from = F.regexp_extract("_metadata.file_path", "/export=x([0-9A-F]*)/[^/]*$", 1)
+    file_name = F.when(
+        F.col("_metadata.file_path").contains("/export=x"), F.unhex(unpacked_from).cast("string")
+    ).otherwise(F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")))
+    return fields.select(file_name.alias("file_name"), *typed_fields())
+
+
+def archived_records(lines: DataFrame) -> DataFrame:
+    """The archived lines that are neither a header nor blank."""
+    return lines.where("line_no > 1 AND trim(line_text) <> ''")
 
 
-def restore_exports(
-    lines: DataFrame,
-    path: str | None = None,
-    header: Sequence[str] = PRODUCT_COLUMNS,
-    subfolders: Sequence[str] = (),
-    lines_per_piece: int = 200_000,
-) -> str:
-    """Write archived lines as CSV files to a new folder, by default an interim one; return it.
+def unpack_archive(lines: DataFrame, path: str, keep_names: bool = False) -> None:
+    """Write the archived records to the new folder `path`, as CSV files with a header each.
 
-    A long export is cut into pieces that different tasks write, and every piece but its first
-    starts with `header`. The columns in `subfolders` become folder levels above the exports.
+    Normally every task writes the records that it reads, so nothing is shuffled. With
+    `keep_names`, each export gets a subfolder from which `stream_products` recovers its name,
+    and a long export is written in pieces by different tasks.
     """
-    path = path or interim_path(lines.sparkSession)
-    layout = [*subfolders, "export", "piece"]
-    pieces = lines.where(f"line_no = 1 OR {IS_RECORD}").selectExpr(
-        "*", "hex(file_name) AS export", f"(line_no - 1) div {lines_per_piece} AS piece"
-    )
+    header = lines.where("line_no = 1").select("line_text").first()
     # Spark skips a line of tabs as if it were blank; one more empty field keeps the record.
-    line = F.expr(r"if(line_text RLIKE r'\A[\x00-\x20]*+\z', line_text || ',', line_text)")
-    lacks_header = F.expr(
-        f"row_number() OVER (PARTITION BY {', '.join(layout)} ORDER BY line_no) = 1 AND line_no > 1"
-    )
-    text = F.concat_ws("\n", F.when(lacks_header, F.lit(",".join(header))), line)
-    ordered = pieces.withColumn("text", text).sortWithinPartitions(*layout, "line_no")
-    ordered.select(*layout, "text").write.partitionBy(*layout).text(path)
-    return path
+    text = F.regexp_replace("line_text", r"\A[\x00-\x20]++\z", "$0,")
+    column = text.alias(header[0] if header else ",".join(PRODUCT_COLUMNS))
+    records = archived_records(lines)
+    if keep_names:
+        export = F.concat(F.lit("x"), F.hex("file_name")).alias("export")
+        pieces = records.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+        writer = pieces.select(export, column).write.partitionBy("export")
+    else:
+        writer = records.select(column).write
+    writer.options(**_VERBATIM).csv(path, header=True)

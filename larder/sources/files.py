@@ -1,5 +1,6 @@
 """Small files and folders on whatever file system Spark is configured for."""
 
+import json
 from contextlib import closing
 from uuid import uuid4
 
@@ -19,40 +20,29 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _at(self, name: str):
-        return self._path_class(self.path(name))
-
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def create(self, name: str) -> None:
-        self._fs.mkdirs(self._at(name))
-
     def children(self, name: str, prefix: str = "") -> list[str]:
-        """The sorted names inside `name` that start with `prefix`."""
+        """The sorted names inside the folder `name` that start with `prefix`."""
         entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(child for child in names if child.startswith(prefix))
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> dict:
         with closing(self._fs.open(self._at(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = f"_draft-{uuid4().hex}"
-        with closing(self._fs.create(self._at(draft), False)) as stream:
-            stream.write(bytearray(text.encode()))
-        self.move(draft, name)
-
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file or folder, never over an existing one."""
-        target = self._at(new_name)
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def create_json(self, name: str, content: dict) -> None:
+        """Create a file that readers see whole or not at all. An existing one is never replaced."""
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        draft, target = self._at(f"_draft-{uuid4().hex}"), self._at(name)
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(bytearray(json.dumps(content).encode()))
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target):
-            raise FileExistsError(self.path(new_name))
-        if not self._fs.rename(self._at(name), target):
-            raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
+        if not self._fs.rename(draft, target):
+            raise OSError(f"could not create {self.path(name)}")
 
     def reserve(self, label: str) -> str:
         """A name for a new child folder. Only such children can be removed again."""
@@ -60,11 +50,16 @@ class Folder:
         self._reserved.add(name)
         return name
 
+    def reserve_until_exit(self, label: str) -> str:
+        """The name of a new child folder that is removed when the application ends."""
+        name = self.reserve(label)
+        self._fs.mkdirs(self._at(name))
+        self._fs.deleteOnExit(self._at(name))
+        return name
+
     def discard(self, name: str) -> bool:
         """Remove `name` if it lies in a child that this object reserved; tell whether it did."""
         return name.split("/")[0] in self._reserved and self._fs.delete(self._at(name), True)
 
-    def discard_on_exit(self, name: str) -> None:
-        """Remove a reserved child when the application ends."""
-        if name in self._reserved:
-            self._fs.deleteOnExit(self._at(name))
+    def _at(self, name: str):
+        return self._path_class(self.path(name))

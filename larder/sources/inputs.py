@@ -5,13 +5,18 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from larder.schemas import TABLE_SCHEMAS
 
+BATCH_SIZE_SETTING = "spark.larder.stream.maxBytesPerTrigger"
+DEFAULT_BATCH_SIZE = 512 << 30
+
 
 def input_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    """Where an input table lies, as a single file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,8 +24,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files of an input table as a stream, including those that are added later."""
+    # The braces make the path a pattern, without which a stream refuses a single file.
+    pattern = input_path(data_dir, "{" + name + "}")
+    return stream_reader(spark, TABLE_SCHEMAS[name]).parquet(pattern)
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches of bounded size."""
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows, such as a model's centroids, that lives in the query plan."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)

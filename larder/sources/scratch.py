@@ -11,7 +11,7 @@ from larder.sources.files import Folder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder. Only a single-process session may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -23,10 +23,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks run in the application's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """Where a job writes its tables: `out_dir`, or else a new folder in the shared space."""
     return out_dir or f"{shared_root(spark)}/larder-{uuid4().hex}"
 
@@ -34,10 +35,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def interim_path(spark: SparkSession) -> str:
     """An unused path in the shared space, whose content is removed when the application ends."""
     shared = Folder(spark, shared_root(spark))
-    name = shared.reserve("larder-interim")
-    shared.create(name)
-    shared.discard_on_exit(name)
-    return shared.path(f"{name}/files")
+    return shared.path(f"{shared.reserve_until_exit('larder-interim')}/files")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

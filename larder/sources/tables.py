@@ -1,19 +1,20 @@
 """Parquet tables that are replaced in one step.
 
-Overwriting a folder deletes the old rows before the new ones exist, so a failed write loses the
-table. Here Spark writes each set of rows to a new folder, and a small numbered file then names the
-folders that make up the table. Readers follow the highest number and never see an unfinished
+`mode("overwrite")` deletes the old rows before the new ones exist, so a failed write loses the
+table. Here Spark writes each set of rows to a new folder, and a small numbered file then points to
+the folders that make up the table. Readers follow the highest number and never see an unfinished
 write. A table has one writer at a time.
 """
 
-import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.sources.files import Folder
 from larder.sources.inputs import small_frame
@@ -41,137 +42,131 @@ class ExternalTable:
         raise PermissionError(f"{self.path} lies outside the warehouse and is only read")
 
 
+@dataclass(frozen=True)
+class Pointer:
+    """The state of a table after its write `number`. Writers may add `properties` of their own."""
+
+    number: int = 0
+    schema: str = ""
+    folders: Sequence[str] = ()
+    properties: dict = field(default_factory=dict)
+
+
 class ParquetTable:
     """A table under `root` whose rows and schema are replaced as a whole."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._number = 0
-        self._version: dict = {}
-
-    def exists(self) -> bool:
-        return bool(self._current())
+        names = self.folder.children("_pointers")
+        self._pointer = self._load(f"_pointers/{names[-1]}") if names else Pointer()
 
     @property
-    def note(self) -> dict:
-        """Facts that writers committed together with the rows, such as the last batch applied."""
-        return self._current().get("note", {})
+    def pointer(self) -> Pointer:
+        """The latest state, whoever wrote it."""
+        while self.folder.exists(newer := _pointer_file(self._pointer.number + 1)):
+            self._pointer = self._load(newer)
+        return self._pointer
+
+    def exists(self) -> bool:
+        return self.pointer.number > 0
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned frame."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.folder.root}")
-        return self._scan(self._version["schema"], self._version["folders"])
+        return self._scan(self._pointer.schema, self._pointer.folders)
 
-    def replace(self, rows: DataFrame, **note) -> None:
+    def replace(self, rows: DataFrame, **properties) -> None:
         """Make `rows` the table. If the write fails, the table stays as it was."""
-        name = self._stage(lambda path: self._write(rows, path))
-        self._commit(rows.schema.toNullable().toDDL(), [name], note)
+        self._commit(self.pointer, rows, kept=[], properties=properties)
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded and abandoned writes, which may go once no reader needs them."""
-        return [self.folder.path(name) for name in self._unused()]
-
-    def discard_own_unused(self) -> None:
-        """Remove the unused folders that this object wrote. Those of others are never touched."""
-        for name in self._unused():
-            self.folder.discard(name)
-
-    def _unused(self) -> list[str]:
-        written = self.folder.children(".", "rows-")
-        stored = {leaf for name in written for leaf in self._leaves(name)}
-        return sorted(stored - set(self._folders()))
-
-    def _leaves(self, name: str) -> list[str]:
-        """The folders that hold the files of one write."""
-        return [name]
+        """Folders of superseded and abandoned writes, which may go once no reader needs them."""
+        writes = self.folder.children(".", "rows-")
+        stored = {name for write in writes for name in self._folders_of(write)}
+        return sorted(stored - set(self.pointer.folders))
+
+    def _commit(self, base: Pointer, rows: DataFrame, kept: list[str], properties: dict) -> None:
+        """Write `rows`, then point to them and to the `kept` folders of the state `base`."""
+        write = self.folder.reserve("rows")
+        try:
+            self._write(rows, self.folder.path(write))
+        except Exception:
+            self.folder.discard(write)
+            raise
+        pointer = Pointer(
+            base.number + 1,
+            rows.schema.toNullable().toDDL(),
+            kept + self._folders_of(write),
+            {**base.properties, **properties, "last_write": write},
+        )
+        self.folder.create_json(_pointer_file(pointer.number), asdict(pointer))
+        self._pointer = pointer
+
+    def _load(self, name: str) -> Pointer:
+        return Pointer(**self.folder.read_json(name))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _scan(self, schema: str, names: list[str]) -> DataFrame:
-        if not names:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, names))
+    def _folders_of(self, write: str) -> list[str]:
+        """The folders that hold the files of one write."""
+        return [write]
 
-    def _stage(self, write: Callable[[str], None]) -> str:
-        name = self.folder.reserve("rows")
-        try:
-            write(self.folder.path(name))
-        except Exception:
-            self.folder.discard(name)
-            raise
-        return name
-
-    def _folders(self) -> list[str]:
-        return self._current().get("folders", [])
-
-    def _current(self) -> dict:
-        # Numbers have no gaps, so growing and shrinking strides find the last without a listing.
-        number, stride = self._number, 1
-        while stride:
-            if self.folder.exists(_version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number > self._number:
-            self._version = json.loads(self.folder.read_text(_version_file(number)))
-            self._number = number
-        return self._version
-
-    def _commit(self, schema: str, names: list[str], note: dict) -> None:
-        version = {"schema": schema, "folders": names, "note": {**self.note, **note}}
-        self.folder.publish_text(_version_file(self._number + 1), json.dumps(version))
-        self._number, self._version = self._number + 1, version
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
 
 
 class SegmentedTable(ParquetTable):
     """A table spread evenly over segments by the hash of its `id` column.
 
     Segments are Spark buckets, so tables with equally many are joined on `id` without a shuffle.
-    By default there are as many as the session has shuffle partitions.
+    By default a table keeps its number of segments, and a new one gets one per shuffle partition.
     """
 
     def __init__(self, spark: SparkSession, root: str, segments: int | None = None):
         super().__init__(spark, root)
-        self._shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.segments = segments or self.note.get("segments") or self._shuffle_partitions
+        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.segments = segments or self._pointer.properties.get("segments", self._tasks)
 
-    def replace(self, rows: DataFrame, **note) -> None:
-        super().replace(self._spread(rows), **note, segments=self.segments)
+    def replace(self, rows: DataFrame, **properties) -> None:
+        super().replace(self._spread(rows), **properties, segments=self.segments)
 
-    def merge(self, changes: DataFrame, delete_where: str = "false") -> None:
+    def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or overwrite rows by id; delete the ids whose change meets `delete_where`.
 
         `changes` holds at most one row per id. Only the changes are shuffled.
         """
         stored = self.read()
         untouched = stored.join(changes.select("id"), "id", "left_anti")
-        fresh = changes.where(f"({delete_where}) IS NOT TRUE").select(stored.columns)
-        super().replace(self._spread(fresh).unionByName(untouched), segments=self.segments)
+        if delete_where is not None:
+            changes = changes.where(~delete_where.eqNullSafe(True))
+        fresh = self._spread(changes.to(stored.schema))
+        super().replace(fresh.unionByName(untouched), segments=self.segments)
 
     def read_with_segment(self) -> DataFrame:
         """The rows, each with the `segment` of the file in which it is stored."""
-        bucket = r"int(regexp_extract(_metadata.file_name, r'_([0-9]+)\.', 1))"
-        return self.read().selectExpr("*", f"{bucket} AS segment")
+        bucket = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.", 1)
+        return self.read().select("*", bucket.cast("int").alias("segment"))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         # With a multiple of the segment count, each task still writes to a single segment.
-        tasks_per_segment = math.ceil(self._shuffle_partitions / self.segments)
-        return rows.repartition(tasks_per_segment * self.segments, "id")
+        return rows.repartition(math.ceil(self._tasks / self.segments) * self.segments, "id")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         with self._catalog_entry() as entry:
             writer = rows.write.format("parquet").bucketBy(self.segments, "id").sortBy("id")
             writer.option("path", path).saveAsTable(entry)
 
-    def _scan(self, schema: str, names: list[str]) -> DataFrame:
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         with self._catalog_entry() as entry:
             self.spark.sql(
                 f"CREATE TABLE {entry} ({schema}) USING parquet CLUSTERED BY (id) SORTED BY (id) "
-                f"INTO {self._version['note']['segments']} BUCKETS LOCATION :path",
-                args={"path": self.folder.path(names[0])},
+                f"INTO {self._pointer.properties['segments']} BUCKETS LOCATION :path",
+                args={"path": self.folder.path(folders[0])},
             )
             return self.spark.table(entry)
 
@@ -185,5 +180,12 @@ class SegmentedTable(ParquetTable):
             self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def save_table(rows: DataFrame, root: str) -> DataFrame:
+    """Replace the table under `root` by `rows`, and return it as written."""
+    table = ParquetTable(rows.sparkSession, root)
+    table.replace(rows)
+    return table.read()
+
+
+def _pointer_file(number: int) -> str:
+    return f"_pointers/{number:010d}.json"

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current and can be stopped at any moment."""
+"""Structured Streaming jobs that keep tables up to date as exports, edits and samples arrive.
+
+Each function of `(spark, data_dir, out_dir)` processes the input files that it has not seen under
+that `out_dir` and stops, which suits a schedule. The classes behind them take any stream and can
+also run continuously.
+"""

@@ -1,11 +1,11 @@
 """The frame that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.schemas import TABLE_SCHEMAS
 from larder.sources.tables import ParquetTable
 
 
@@ -14,40 +14,37 @@ class StreamJob(ABC):
 
     After a stop, Spark offers the unfinished batch again under the same number. Every table commits
     that number together with the batch's rows and skips a batch it already has, so no input is
-    lost or counted twice. There are no watermarks: nothing is dropped for being late.
-    """
+    lost or counted twice.
 
-    input_table: str
+    Input may arrive days late and must still count, so there are no watermarks. Spark's state
+    store would then grow on the executors for ever; the jobs keep their state in tables instead.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def arrivals(self, inbox: str, **options: str) -> DataFrame:
-        """The stream of files that arrive under `inbox`, with options such as maxBytesPerTrigger."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.input_table])
-        return reader.options(recursiveFileLookup="true", **options).parquet(inbox)
-
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start on any stream of the input's columns. `trigger` is as for `DataStreamWriter`."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.absorb)
+        """Start, or resume from the checkpoint. `trigger` is as for `DataStreamWriter.trigger`."""
+        writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, inbox: str, **options: str) -> None:
-        """Process the files that have arrived since the last run, then stop."""
-        query = self.start(self.arrivals(inbox, **options), availableNow=True)
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process what has arrived since the last run, stop, and return the result so far."""
+        query = self.start(stream, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        return self.result()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that is declared on the stream itself."""
+        """Filters and projections that are declared on the stream and so reach its source."""
         return stream
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of the prepared stream."""
 
     @abstractmethod
@@ -55,6 +52,14 @@ class StreamJob(ABC):
         """What the job has found so far."""
 
 
-def lacks(table: ParquetTable, batch_id: int) -> bool:
+def is_pending(table: ParquetTable, batch_id: int) -> bool:
     """Whether a batch has yet to be applied to `table`."""
-    return batch_id > table.note.get("batch_id", -1)
+    applied = table.pointer.properties.get("batch_id", -1)
+    if batch_id < applied:
+        raise RuntimeError(f"{table.folder.root} is ahead of the stream; was the checkpoint lost?")
+    return batch_id > applied
+
+
+def days_in(rows: DataFrame, day: Column) -> list[date]:
+    """The days that `rows` touch, in order. They name the partitions that a batch has to read."""
+    return sorted(row[0] for row in rows.select(day).distinct().collect())

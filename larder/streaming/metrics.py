@@ -1,101 +1,91 @@
-"""Streaming jobs on container metrics.
-
-Samples may arrive days late and must still count, so no window ever closes. A state store would
-have to keep all of history on the executors; these jobs keep it in their tables instead, and each
-batch writes only the keys that it touches.
-"""
+"""Streaming jobs on container metrics. Each batch writes only the keys that it touches."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from larder.functions.clock import MINUTE, ceil_to, floor_to, seconds, utc_day
-from larder.functions.sql import double, exprs
-from larder.functions.validity import finite
+from larder.functions.clock import ceil_to, day_of, floor_to, utc_day
+from larder.functions.validity import is_finite
 from larder.operators import series
-from larder.operators.edits import latest_per_key
-from larder.operators.joins import salted_join
-from larder.operators.series import ALL_LABELS, JOB_LABELS, LOOK_BACK, SLICE
-from larder.operators.views import POD
-from larder.plans.upkeep import SAMPLE_DAY
-from larder.schemas import TABLE_SCHEMAS
-from larder.sources.inputs import read_input
-from larder.sources.layered import KeyedTable, LayeredTable
+from larder.operators.groups import latest_per_key
+from larder.operators.joins import prefilter, salted_join
+from larder.schemas import (
+    ALL_LABELS,
+    JOB_CPU,
+    JOB_LABELS,
+    JOB_MEMORY,
+    LOOK_BACK,
+    MEMORY,
+    POD,
+    TABLE_SCHEMAS,
+)
+from larder.sources.incremental import AppendTable, UpsertTable
+from larder.sources.inputs import read_input, stream_input
 from larder.sources.scratch import cached, output_folder
-from larder.streaming.backfill import backfill
-from larder.streaming.job import StreamJob, lacks
+from larder.streaming.job import StreamJob, days_in, is_pending
 
 
 class SampleIngest(StreamJob):
-    """Keeps one sample per series and time, the largest, and quarantines unusable values."""
-
-    input_table = "metric_samples"
+    """Keeps one value per series and time, the largest, and quarantines rows with unusable ones."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         labels = ", ".join(f"{label} string" for label in ALL_LABELS)
         schema = f"{labels}, ts timestamp, value double, copies bigint"
-        self.store = KeyedTable(spark, f"{folder}/samples", schema, self._largest, SAMPLE_DAY)
-        self.quarantine = LayeredTable(
-            spark, f"{folder}/samples_quarantined", TABLE_SCHEMAS[self.input_table]
+        self.store = UpsertTable(spark, f"{folder}/samples", schema, self._largest, day_of("ts"))
+        self.quarantine = AppendTable(
+            spark, f"{folder}/samples_quarantined", TABLE_SCHEMAS["metric_samples"]
         )
 
     @staticmethod
     def _largest(samples: DataFrame) -> DataFrame:
-        merged = exprs("max(value) AS value", "sum(copies) AS copies")
-        return samples.groupBy(*ALL_LABELS, "ts").agg(*merged)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.quarantine, batch_id):
-            self.quarantine.append(batch.where(f"NOT {finite('value')}"), batch_id=batch_id)
-        if lacks(self.store, batch_id):
-            usable = batch.where(finite("value")).selectExpr("*", "1L AS copies")
+        instants = samples.groupBy(*ALL_LABELS, "ts")
+        return instants.agg(F.max("value").alias("value"), F.sum("copies").alias("copies"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if is_pending(self.quarantine, batch_id):
+            self.quarantine.append(batch.where(~is_finite("value")), batch_id=batch_id)
+        if is_pending(self.store, batch_id):
+            usable = batch.where(is_finite("value")).withColumn("copies", F.lit(1))
             self.store.upsert(self._largest(usable), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Per day and metric, what became of the samples: stored, rejected or merged as repeats."""
-        day = f"{SAMPLE_DAY} AS day"
-        stored = self.store.read().selectExpr(day, "metric", "value", "copies - 1 AS repeats")
-        rejected = self.quarantine.read().selectExpr(day, "metric", "NULL AS value", "0 AS repeats")
-        counts = exprs(
-            "count(value) AS stored_count",
-            "sum(value) AS value_sum",
-            "count_if(value IS NULL) AS rejected_count",
-            "sum(repeats) AS repeat_count",
+        rejected = self.quarantine.read().select("metric", "ts")
+        return (
+            self.store.read()
+            .unionByName(rejected, allowMissingColumns=True)
+            .groupBy(day_of("ts"), "metric")
+            .agg(
+                F.count("value").alias("stored_count"),
+                F.sum("value").alias("value_sum"),
+                F.count_if(F.isnull("value")).alias("rejected_count"),
+                F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeat_count"),
+            )
         )
-        return stored.union(rejected).groupBy("day", "metric").agg(*counts)
 
 
 class LivePeakMemory(StreamJob):
     """Keeps each pod's highest memory in windows of 15 minutes that start every five."""
 
-    input_table = "metric_samples"
-
-    _SLIDE = 5 * MINUTE
-    _SLIDES_PER_WINDOW = 3
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "namespace string, pod string, window_start timestamp, peak_bytes double"
-        day = utc_day("unix_micros(window_start)")
-        self.peaks = KeyedTable(spark, f"{folder}/peak_memory", schema, self._highest, day)
+        day = day_of("window_start")
+        self.peaks = UpsertTable(spark, f"{folder}/peak_memory", schema, self._highest, day)
 
     @staticmethod
     def _highest(peaks: DataFrame) -> DataFrame:
-        return peaks.groupBy(*POD, "window_start").agg(*exprs("max(peak_bytes) AS peak_bytes"))
+        return peaks.groupBy(*POD, "window_start").agg(F.max("peak_bytes").alias("peak_bytes"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = series.readings(stream.where(series.HAS_POD), series.JOB_MEMORY, POD)
-        starts = ", ".join(
-            f"timestamp_micros({floor_to('us', self._SLIDE)} - {back * self._SLIDE})"
-            for back in range(self._SLIDES_PER_WINDOW)
-        )
-        return rows.selectExpr(
-            *POD, f"explode(array({starts})) AS window_start", "value AS peak_bytes"
-        )
+        samples = series.with_pod(series.matching(stream, JOB_MEMORY)).where(is_finite("value"))
+        windowed = samples.select(*POD, F.window("ts", "15 minutes", "5 minutes"), "value")
+        return windowed.selectExpr(*POD, "window.start AS window_start", "value AS peak_bytes")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.peaks, batch_id):
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if is_pending(self.peaks, batch_id):
             self.peaks.upsert(self._highest(batch), batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -106,74 +96,83 @@ class LiveCpuRate(StreamJob):
     """Keeps each job container's CPU rate at every multiple of 30 seconds.
 
     A late sample changes its own window and that of the next sample, however far ahead that lies.
-    An index of the last sample in each slice of each series finds it: a batch recomputes only the
+    A table of the last sample in each slice of each series finds it: a batch recomputes only the
     slices that it touches and the one that follows each of them.
     """
 
-    input_table = "metric_samples"
-
     _SERIES = "series struct<namespace: string, pod: string, container_id: string>"
+    _SLICE_KEY = ["slice", "series"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         reading = f"slice bigint, {self._SERIES}, us bigint, value double"
-        largest = partial(series.one_per_instant, labels=["slice", "series"])
-        self.readings = KeyedTable(spark, f"{folder}/readings", reading, largest, utc_day("slice"))
-        self.index = KeyedTable(
-            spark, f"{folder}/slice_ends", f"{reading}, changed_in bigint", self._slice_ends
+        self.readings = UpsertTable(
+            spark,
+            f"{folder}/readings",
+            reading,
+            partial(series.one_per_instant, labels=self._SLICE_KEY),
+            utc_day(F.col("slice")),
         )
-        self.rates = KeyedTable(
+        self.slice_ends = UpsertTable(
+            spark, f"{folder}/slice_ends", f"{reading}, changed_in bigint", self._last_per_slice
+        )
+        self.rates = UpsertTable(
             spark,
             f"{folder}/cpu_rates",
-            f"window_end timestamp, {self._SERIES}, cores double, changed_in bigint",
+            f"{self._SERIES}, window_end timestamp, cores double, changed_in bigint",
             partial(latest_per_key, keys=["window_end", "series"], order=["changed_in"]),
-            utc_day("unix_micros(window_end)"),
+            day_of("window_end"),
         )
 
-    @staticmethod
-    def _slice_ends(rows: DataFrame) -> DataFrame:
-        ends = rows.groupBy("slice", "series").agg(
-            *exprs("max(struct(us, value)) AS last", "max(changed_in) AS changed_in")
+    @classmethod
+    def _last_per_slice(cls, rows: DataFrame) -> DataFrame:
+        ends = rows.groupBy(cls._SLICE_KEY).agg(
+            F.max(F.struct("us", "value")).alias("last"), F.max("changed_in").alias("changed_in")
         )
-        return ends.selectExpr("slice", "series", "last.*", "changed_in")
+        return ends.select(*cls._SLICE_KEY, "last.*", "changed_in")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Windows include their end, so slices do too, and no window lies in two of them.
-        return series.readings(stream, series.JOB_CPU, JOB_LABELS).selectExpr(
-            f"{floor_to('us - 1', SLICE)} AS slice",
-            f"struct({', '.join(JOB_LABELS)}) AS series",
+        return series.readings(stream, JOB_CPU, JOB_LABELS).select(
+            floor_to(F.col("us") - 1, series.SLICE).alias("slice"),
+            F.struct(*JOB_LABELS).alias("series"),
             "us",
             "value",
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stamp = f"{batch_id}L AS changed_in"
-        if lacks(self.readings, batch_id):
-            self.readings.upsert(self.readings.combine(batch), batch_id=batch_id)
-        if lacks(self.index, batch_id):
-            self.index.upsert(self._slice_ends(batch.selectExpr("*", stamp)), batch_id=batch_id)
-        if not lacks(self.rates, batch_id):
-            return
-        with cached(self._stale_slices(batch, batch_id)) as stale:
-            days = [day for (day,) in stale.selectExpr(utc_day("slice")).distinct().collect()]
-            rows = self.readings.read(days).join(stale, ["slice", "series"])
-            window_end = f"timestamp_micros({ceil_to('us', LOOK_BACK)}) AS window_end"
-            cores = f"sum({series.INCREASE}) / {seconds('sum(us - previous_us)')} AS cores"
-            windows = series.link_within_slices(rows).groupBy("slice", "series", *exprs(window_end))
-            self.rates.upsert(windows.agg(*exprs(cores, stamp)).drop("slice"), batch_id=batch_id)
-
-    def _stale_slices(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        stamp = F.lit(batch_id).cast("bigint").alias("changed_in")
+        if is_pending(self.readings, batch_id):
+            self.readings.upsert(series.one_per_instant(batch, self._SLICE_KEY), batch_id=batch_id)
+        if is_pending(self.slice_ends, batch_id):
+            ends = self._last_per_slice(batch.select("*", stamp))
+            self.slice_ends.upsert(ends, batch_id=batch_id)
+        if is_pending(self.rates, batch_id):
+            with cached(self._stale_slices(batch_id)) as stale:
+                self.rates.upsert(self._rates_in(stale).select("*", stamp), batch_id=batch_id)
+
+    def _stale_slices(self, batch_id: int) -> DataFrame:
         """The slices whose rates the batch may change, each with the last reading before it."""
-        known = self.index.read().join(batch.select("series").distinct(), "series", "left_semi")
-        earlier = "OVER (PARTITION BY series ORDER BY slice)"
-        linked = known.selectExpr(
-            "slice",
-            "series",
-            f"lag(us) {earlier} AS before_us",
-            f"lag(value) {earlier} AS before_value",
-            f"{batch_id} IN (changed_in, lag(changed_in) {earlier}) AS is_stale",
+        of_batch = partial(prefilter, wanted=self.slice_ends.last_written(), keys=["series"])
+        in_series = Window.partitionBy("series").orderBy("slice")
+        linked = self.slice_ends.read(key_filter=of_batch).select(
+            *self._SLICE_KEY,
+            F.lag("us").over(in_series).alias("before_us"),
+            F.lag("value").over(in_series).alias("before_value"),
+            F.greatest("changed_in", F.lag("changed_in").over(in_series)).alias("affected_in"),
+        )
+        return linked.where(F.col("affected_in") == batch_id).drop("affected_in")
+
+    def _rates_in(self, slices: DataFrame) -> DataFrame:
+        days = days_in(slices, utc_day(F.col("slice")))
+        rows = self.readings.read(days, partial(prefilter, wanted=slices, keys=self._SLICE_KEY))
+        window_end = F.timestamp_micros(ceil_to(F.col("us"), LOOK_BACK)).alias("window_end")
+        return (
+            series.steps_within_slices(rows.join(slices, self._SLICE_KEY))
+            .groupBy(*self._SLICE_KEY, window_end)
+            .agg(series.rate(F.sum("increase"), F.sum("duration")).alias("cores"))
+            .drop("slice")
         )
-        return linked.where("is_stale").drop("is_stale")
 
     def result(self) -> DataFrame:
         return self.rates.read().select("series.*", "window_end", "cores")
@@ -182,49 +181,45 @@ class LiveCpuRate(StreamJob):
 class MemoryLimitAlerts(StreamJob):
     """Keeps one alert per step attempt whose memory has reached a share of its limit."""
 
-    input_table = "metric_samples"
-
     def __init__(self, spark: SparkSession, folder: str, attempts: DataFrame, share: float = 0.9):
         super().__init__(spark, folder)
-        self._watched = attempts.where("memory_limit > 0 AND container_id IS NOT NULL").selectExpr(
-            "attempt_id", "step", "container_id", f"{double(share)} * memory_limit AS threshold"
+        self._watched = attempts.where("memory_limit > 0 AND container_id IS NOT NULL").select(
+            "attempt_id", "step", "container_id", (F.col("memory_limit") * share).alias("threshold")
         )
         schema = (
             "attempt_id bigint, step string, first_ts timestamp, last_ts timestamp, "
             "peak_bytes double"
         )
         widest = partial(self._extent, keys=["attempt_id", "step"])
-        self.alerts = KeyedTable(spark, f"{folder}/memory_alerts", schema, widest)
+        self.alerts = UpsertTable(spark, f"{folder}/memory_alerts", schema, widest)
 
     @staticmethod
     def _extent(rows: DataFrame, keys: list[str]) -> DataFrame:
         return rows.groupBy(keys).agg(
-            *exprs(
-                "min(first_ts) AS first_ts",
-                "max(last_ts) AS last_ts",
-                "max(peak_bytes) AS peak_bytes",
-            )
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max("peak_bytes").alias("peak_bytes"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return series.readings(stream, {"metric": series.MEMORY}, ["container_id"])
+        # Most samples lie below every threshold and are dropped by the scan.
+        lowest = self._watched.agg(F.min("threshold")).first()[0]
+        samples = series.matching(stream, MEMORY).where(is_finite("value"))
+        return samples.where(F.col("value") >= lowest).selectExpr(
+            "container_id", "value", "ts AS first_ts", "ts AS last_ts", "value AS peak_bytes"
+        )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.alerts, batch_id):
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_pending(self.alerts, batch_id):
             return
-        # Attempts that share a container and a limit are checked against the samples only once.
+        # Equal values of a container, and attempts that share its limit, are compared only once.
         limit = ["container_id", "threshold"]
-        rows = series.one_per_instant(batch, ["container_id"])
         limits = self._watched.select(limit).distinct()
-        checked = salted_join(rows, limits, "container_id", spread_by="us", census=batch)
-        high = checked.where("value >= threshold").selectExpr(
-            *limit,
-            "timestamp_micros(us) AS first_ts",
-            "timestamp_micros(us) AS last_ts",
-            "value AS peak_bytes",
-        )
-        alerts = self._watched.join(self._extent(high, limit), limit).drop(*limit)
-        self.alerts.upsert(alerts, batch_id=batch_id)
+        with cached(self._extent(batch, ["container_id", "value"])) as levels:
+            compared = salted_join(levels, limits, ["container_id"], spread_by="value")
+            reached = self._extent(compared.where("value >= threshold"), limit)
+            alerts = salted_join(self._watched, reached, limit, spread_by="attempt_id")
+            self.alerts.upsert(alerts.drop(*limit), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -233,27 +228,27 @@ class MemoryLimitAlerts(StreamJob):
 def stream_ingest_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream all samples into a store; count per day and metric what became of them."""
-    job = SampleIngest(spark, output_folder(spark, out_dir))
-    return backfill(job, read_input(spark, data_dir, "metric_samples"))
+    """Stream the samples into a store that holds each once; count what became of them."""
+    job = SampleIngest(spark, f"{output_folder(spark, out_dir)}/sample_ingest")
+    return job.catch_up(stream_input(spark, data_dir, "metric_samples"))
 
 
 def stream_peak_memory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each pod's peak memory per sliding window, after streaming all samples."""
-    job = LivePeakMemory(spark, output_folder(spark, out_dir))
-    return backfill(job, read_input(spark, data_dir, "metric_samples"))
+    """Keep each pod's peak memory per sliding window up to date from the stream of samples."""
+    job = LivePeakMemory(spark, f"{output_folder(spark, out_dir)}/live_peak_memory")
+    return job.catch_up(stream_input(spark, data_dir, "metric_samples"))
 
 
 def stream_cpu_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each job container's CPU rate per 30 seconds, after streaming all samples."""
-    job = LiveCpuRate(spark, output_folder(spark, out_dir))
-    return backfill(job, read_input(spark, data_dir, "metric_samples"))
+    """Keep each job container's CPU rate per 30 seconds up to date, late samples included."""
+    job = LiveCpuRate(spark, f"{output_folder(spark, out_dir)}/live_cpu_rate")
+    return job.catch_up(stream_input(spark, data_dir, "metric_samples"))
 
 
 def stream_memory_limit_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The step attempts that reached 90% of their memory limit, after streaming all samples."""
+    """Raise an alert for each step attempt whose samples reach 90% of its memory limit."""
     attempts = read_input(spark, data_dir, "step_attempts")
-    job = MemoryLimitAlerts(spark, output_folder(spark, out_dir), attempts)
-    return backfill(job, read_input(spark, data_dir, "metric_samples"))
+    job = MemoryLimitAlerts(spark, f"{output_folder(spark, out_dir)}/limit_alerts", attempts)
+    return job.catch_up(stream_input(spark, data_dir, "metric_samples"))

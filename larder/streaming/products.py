@@ -1,44 +1,44 @@
 """Streaming jobs on product exports and edits."""
 
+from collections.abc import Mapping, Sequence
+from itertools import batched
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.sql import exprs, quoted
+from larder.functions.clock import day_of
+from larder.functions.names import quoted
 from larder.operators.cleaning import complete_rows, with_finite
 from larder.operators.clusters import summarise
 from larder.operators.edits import newest_edits
 from larder.operators.models import Centroids, ClusterModel
-from larder.operators.numbering import ID_RUN, with_generated_ids
+from larder.operators.numbering import IDS_PER_PARTITION, with_generated_ids
 from larder.operators.scaling import Scaler
-from larder.plans.clustering import current_model
-from larder.plans.features import trained_scaler, training_rows
+from larder.plans import datasets
 from larder.schemas import PRODUCT_SCHEMA
-from larder.sources.exports import EXPORT_NAME, FILE_OPTIONS, text_schema, typed_fields
-from larder.sources.inputs import read_input, small_frame
-from larder.sources.layered import KeyedTable, LayeredTable
+from larder.sources.exports import stream_products, unpack_archive
+from larder.sources.files import Folder
+from larder.sources.incremental import AppendTable, UpsertTable
+from larder.sources.inputs import read_input, small_frame, stream_input
 from larder.sources.scratch import output_folder
 from larder.sources.tables import ParquetTable
-from larder.streaming.backfill import backfill, backfill_exports
-from larder.streaming.job import StreamJob, lacks
+from larder.streaming.job import StreamJob, days_in, is_pending
 
 
 class ContinuousSeed(StreamJob):
-    """Appends each arriving CSV export to the raw table once, with ids that never change."""
+    """Appends the records of each arriving export to the raw table once, with lasting ids."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"id bigint, file_name string, {PRODUCT_SCHEMA}"
-        self.raw = LayeredTable(spark, f"{folder}/products_raw", schema)
-
-    def arrivals(self, inbox: str, **options: str) -> DataFrame:
-        reader = self.spark.readStream.schema(text_schema()).options(**FILE_OPTIONS, **options)
-        return reader.csv(inbox).selectExpr(f"{EXPORT_NAME} AS file_name", *typed_fields())
+        self.raw = AppendTable(spark, f"{folder}/products_raw", schema)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.raw, batch_id):
-            reserved = self.raw.note.get("ids_reserved_to", -1)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if is_pending(self.raw, batch_id):
+            reserved = self.raw.pointer.properties.get("ids_reserved_to", -1)
             rows = with_generated_ids(batch, above=reserved)
-            reserved += batch.rdd.getNumPartitions() * ID_RUN
+            reserved += batch.rdd.getNumPartitions() * IDS_PER_PARTITION
             self.raw.append(rows, batch_id=batch_id, ids_reserved_to=reserved)
 
     def result(self) -> DataFrame:
@@ -48,45 +48,68 @@ class ContinuousSeed(StreamJob):
 class EditScorer(StreamJob):
     """Keeps the cluster of each barcode's newest edit, by a fixed model."""
 
-    input_table = "product_edits"
-
     def __init__(self, spark: SparkSession, folder: str, model: ClusterModel):
         super().__init__(spark, folder)
-        self.model = model
+        self._model = model
         schema = "code string, last_modified_t bigint, edit_id bigint, prediction int"
-        self.clusters = KeyedTable(spark, f"{folder}/code_clusters", schema, newest_edits)
+        self.clusters = UpsertTable(spark, f"{folder}/code_clusters", schema, newest_edits)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.model.score(stream).select("code", "last_modified_t", "edit_id", "prediction")
+        return self._model.score(stream).select("code", "last_modified_t", "edit_id", "prediction")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.clusters, batch_id):
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if is_pending(self.clusters, batch_id):
             self.clusters.upsert(newest_edits(batch), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.clusters.read().drop("last_modified_t")
 
 
-class RunningScaler(StreamJob):
-    """Folds every complete edit, once, into the moments of a scaler."""
+class SeenEdits:
+    """A table of the edits that a job has counted, so that it counts none of them twice.
+
+    Copies of an edit share their `received_at`, so a batch is compared only with its own days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, features: Sequence[str]):
+        values = ", ".join(f"{quoted(feature)} double" for feature in features)
+        schema = f"edit_id bigint, received_at timestamp, {values}"
+        self._features = features
+        self._table = AppendTable(spark, root, schema, day_of("received_at"))
+
+    def narrow(self, edits: DataFrame) -> DataFrame:
+        """The columns of `edits` that the table keeps."""
+        values = (F.col(quoted(name)).cast("double").alias(name) for name in self._features)
+        return edits.select("edit_id", "received_at", *values)
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The edits that arrive for the first time in this batch; the same ones on a repeat."""
+        if is_pending(self._table, batch_id):
+            known = self._table.read(days_in(batch, day_of("received_at")))
+            fresh = batch.distinct().join(known, "edit_id", "left_anti")
+            self._table.append(fresh, batch_id=batch_id)
+        return self._table.last_written()
 
-    input_table = "product_edits"
+
+class RunningScaler(StreamJob):
+    """Folds every complete edit, once, into the moments of the scaler `start`."""
 
     def __init__(self, spark: SparkSession, folder: str, start: Scaler):
         super().__init__(spark, folder)
         self._start = start
+        self._seen = SeenEdits(spark, f"{folder}/seen_edits", start.features)
         self.table = ParquetTable(spark, f"{folder}/scaler")
 
     def scaler(self) -> Scaler:
+        """The scaler as of the last batch."""
         return Scaler.from_frame(self.table.read()) if self.table.exists() else self._start
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_arrivals(complete_rows(stream, self._start.features), self._start.features)
+        return self._seen.narrow(complete_rows(stream, self._start.features))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Read even a batch that is already applied: that is what advances the state of the stream.
-        arrived = Scaler.fit(batch, self._start.features)
-        if lacks(self.table, batch_id):
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if is_pending(self.table, batch_id):
+            arrived = Scaler.fit(self._seen.admit(batch, batch_id), self._start.features)
             merged = self.scaler().merged(arrived)
             self.table.replace(merged.to_frame(self.spark), batch_id=batch_id)
 
@@ -97,101 +120,109 @@ class RunningScaler(StreamJob):
 class DriftingCentroids(StreamJob):
     """Lets a model's centroids follow the edits: mini-batch k-means (Sculley, 2010).
 
-    A centroid is the weighted mean of where it was and of the batch's edits nearest to it. Its
-    weight starts as given, for instance as the size of its cluster, and grows with every edit.
-    A `decay` below 1 shrinks the weight at each batch, so that old products count ever less.
+    In each update a centroid moves to the weighted mean of where it was and of the new edits
+    nearest to it. Its weight starts as given, for instance as the size of its cluster, and grows
+    with every edit. A `decay` below 1 shrinks the weight at each update, so that old products
+    count ever less. A batch is one update, or one per `days_per_update` days if it is a backlog.
     """
 
-    input_table = "product_edits"
-
-    _SCHEMA = "prediction int, centroid array<double>, weight double, edit_count bigint, shift double"
+    _SCHEMA = (
+        "prediction int, centroid array<double>, weight double, edit_count bigint, shift double"
+    )
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         model: ClusterModel,
-        weights: dict[int, float],
+        weights: Mapping[int, float],
         decay: float = 1.0,
+        days_per_update: int = 7,
     ):
         super().__init__(spark, folder)
-        self._model = model
-        self._weights = weights
+        self._scaler, self._origin = model.scaler, model.centroids
+        self._weights = [weights.get(number, 0.0) for number in self._origin.numbers]
         self._decay = decay
+        self._days_per_update = days_per_update
+        self._seen = SeenEdits(spark, f"{folder}/seen_edits", self._scaler.features)
         self.table = ParquetTable(spark, f"{folder}/centroids")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scaler = self._model.scaler
-        edits = _first_arrivals(with_finite(stream, scaler.features), scaler.features)
-        return edits.selectExpr(f"{scaler.vector()} AS features")
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self._model.centroids
-        state = sorted(self.result().collect())
-        centroids = Centroids(saved.numbers, np.array([row.centroid for row in state]))
-        # Read even a batch that is already applied: that is what advances the state of the stream.
-        arrived = {row.prediction: row for row in summarise(centroids.assign(batch)).collect()}
-        if not lacks(self.table, batch_id):
+        return self._seen.narrow(with_finite(stream, self._scaler.features))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_pending(self.table, batch_id):
             return
-        rows = []
-        for old, position, origin in zip(state, centroids.positions, saved.positions):
-            weight, edit_count = old.weight * self._decay, old.edit_count
-            if new := arrived.get(old.prediction):
-                position = (position * weight + new.feature_sum) / (weight + new.point_count)
-                weight, edit_count = weight + new.point_count, edit_count + new.point_count
-            shift = np.linalg.norm(position - origin)
-            rows.append((old.prediction, position, weight, edit_count, shift))
-        self.table.replace(small_frame(self.spark, rows, self._SCHEMA).coalesce(1), batch_id=batch_id)
+        edits, day = self._scaler.transform(self._seen.admit(batch, batch_id)), day_of("received_at")
+        numbers = self._origin.numbers
+        _, positions, weights, counts, _ = map(np.array, zip(*sorted(self.result().collect())))
+        for days in batched(days_in(edits, day), self._days_per_update):
+            assigned = Centroids(numbers, positions).assign(edits.where(day.isin(*days)))
+            weights *= self._decay
+            for cluster in summarise(assigned).collect():
+                at = numbers.index(cluster.prediction)
+                weights[at] += cluster.point_count
+                counts[at] += cluster.point_count
+                pull = cluster.point_count / weights[at]
+                positions[at] += pull * (cluster.centroid - positions[at])
+        self.table.replace(self._frame(positions, weights, counts), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Each centroid, its weight, its edits so far and its distance from where it started."""
         if self.table.exists():
             return self.table.read()
-        saved = self._model.centroids
-        rows = [
-            (number, position, self._weights.get(number, 0), 0, 0.0)
-            for number, position in zip(saved.numbers, saved.positions)
-        ]
-        return small_frame(self.spark, rows, self._SCHEMA)
+        return self._frame(self._origin.positions, self._weights, [0] * len(self._weights))
 
+    def _frame(self, positions: np.ndarray, weights: Sequence, counts: Sequence) -> DataFrame:
+        shifts = np.linalg.norm(positions - self._origin.positions, axis=1)
+        rows = zip(self._origin.numbers, positions, weights, counts, shifts)
+        return small_frame(self.spark, rows, self._SCHEMA).coalesce(1)
 
-def _first_arrivals(edits: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """The features of each edit, only in the batch in which its id is first seen.
-
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of one
-    edit doesn't land on one task. In a stream the current time is the batch's, also on a rerun.
-    """
-    stamped = edits.selectExpr("edit_id", *map(quoted, features), "current_timestamp() AS batch_at")
-    values = (f"first({name}) AS {name}" for name in map(quoted, features))
-    seen = stamped.groupBy("edit_id").agg(*exprs(*values, "min(batch_at) = max(batch_at) AS is_new"))
-    return seen.where("is_new").drop("is_new")
 
+def stream_seed_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Seed continuously from the CSV files that arrive in `inbox`; return the raw table.
 
-def stream_seed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The raw table that continuous seeding builds from the archived exports."""
-    job = ContinuousSeed(spark, output_folder(spark, out_dir))
-    return backfill_exports(job, read_input(spark, data_dir, "product_csv"))
+    Without an inbox, the archived exports are unpacked into one beside the table, once.
+    """
+    job = ContinuousSeed(spark, f"{output_folder(spark, out_dir)}/continuous_seed")
+    inbox = inbox or _inbox_from_archive(read_input(spark, data_dir, "product_csv"), job.folder)
+    return job.catch_up(stream_products(spark, inbox))
 
 
 def stream_score_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each barcode's newest edit and its cluster, after streaming the whole edit feed."""
-    job = EditScorer(spark, output_folder(spark, out_dir), current_model(spark, data_dir))
-    return backfill(job, read_input(spark, data_dir, "product_edits"))
+    """Keep each barcode's newest edit and its cluster up to date from the edit feed."""
+    model = datasets.current_model(spark, data_dir)
+    job = EditScorer(spark, f"{output_folder(spark, out_dir)}/edit_scorer", model)
+    return job.catch_up(stream_input(spark, data_dir, "product_edits"))
 
 
 def stream_scaler_moments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The raw table's scaler, after streaming the whole edit feed into it."""
-    job = RunningScaler(spark, output_folder(spark, out_dir), trained_scaler(spark, data_dir))
-    return backfill(job, read_input(spark, data_dir, "product_edits"))
+    """Keep the raw table's scaler current by folding the edit feed into it."""
+    start = datasets.trained_scaler(spark, data_dir)
+    job = RunningScaler(spark, f"{output_folder(spark, out_dir)}/running_scaler", start)
+    return job.catch_up(stream_input(spark, data_dir, "product_edits"))
 
 
 def stream_centroid_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The current centroids, weighted by their training rows, after following the edit feed."""
-    model = current_model(spark, data_dir)
-    sizes = model.score(training_rows(spark, data_dir)).groupBy("prediction").count()
-    job = DriftingCentroids(spark, output_folder(spark, out_dir), model, dict(sizes.collect()))
-    return backfill(job, read_input(spark, data_dir, "product_edits"), deliveries=3)
+    """Let the current centroids, weighted by their training rows, follow the edit feed."""
+    model = datasets.current_model(spark, data_dir)
+    sizes = model.score(datasets.training_rows(spark, data_dir)).groupBy("prediction").count()
+    folder = f"{output_folder(spark, out_dir)}/drifting_centroids"
+    job = DriftingCentroids(spark, folder, model, dict(sizes.collect()))
+    return job.catch_up(stream_input(spark, data_dir, "product_edits"))
+
+
+def _inbox_from_archive(lines: DataFrame, job_folder: str) -> str:
+    """Unpack only on the first run: a stream would take files in another place for new ones."""
+    folder = Folder(lines.sparkSession, job_folder)
+    if not folder.exists("inbox.json"):
+        name = folder.reserve("inbox")
+        unpack_archive(lines, folder.path(name), keep_names=True)
+        folder.create_json("inbox.json", {"folder": name})
+    return folder.path(folder.read_json("inbox.json")["folder"])

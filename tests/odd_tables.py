@@ -4,8 +4,7 @@ import math
 import random
 from datetime import UTC, datetime, timedelta
 
-from larder.operators.series import CPU, MEMORY
-from larder.schemas import NUTRIENTS, PRODUCT_COLUMNS
+from larder.schemas import CPU, MEMORY, NUTRIENTS, PRODUCT_COLUMNS
 
 UNUSABLE = (None, math.nan, math.inf, -math.inf)
 HEADER = ",".join(PRODUCT_COLUMNS)
@@ -135,11 +134,11 @@ def metric_samples(draw: random.Random) -> list[dict]:
             "container_id": f"c{life % 12}",
             "extra_labels": draw.choice((None, {}, {"zone": "zone-b"}, {"zone": "zone-b", "a": None})),
         }
-        for metric in (MEMORY, CPU, "other"):
+        for metric in (MEMORY["metric"], CPU["metric"], "other"):
             ts = (MIDNIGHT, MIDNIGHT, RETENTION_LIMIT, EPOCH)[life % 4] - timedelta(seconds=60)
             value = 0.0
             for _ in range(draw.choice((1, 2, 40, 40, 40))):
-                if metric == MEMORY:
+                if metric == MEMORY["metric"]:
                     value = float(draw.randrange(-1, 11) * 100)
                 else:
                     value = draw.choice((value, value / 3, *[value + draw.uniform(0, 20)] * 6))

@@ -3,12 +3,13 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ from larder.schemas import TABLE_SCHEMAS
 
 
 def given_tables(scale: str) -> str:
+    """The folder of the shared sample tables of one size."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -33,17 +35,26 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def failing_rows(spark: SparkSession) -> DataFrame:
+    """Ids whose last one fails the task that computes it, after others have been written."""
+    ids = spark.range(1000, numPartitions=8)
+    return ids.selectExpr("if(id < 999, id, raise_error('made-up failure')) AS id")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """What DuckDB makes of a statement over the input tables in `data_dir`."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
+        for name in filter(statement.__contains__, TABLE_SCHEMAS):
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
             # Loaded, not viewed: Parquet statistics leave NaN out, which misleads DuckDB's filters.
-            if name in statement:
-                database.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
+            database.execute(f"CREATE TABLE {name} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
 def records(rows: DataFrame | pa.Table) -> list[tuple]:
+    """Rows as plain tuples, with timestamps that carry their time zone."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -69,8 +80,9 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def _order(row: tuple) -> tuple:
+    row = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row]
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-    return exact, _rounded(list(row))
+    return exact, _rounded(row)
 
 
 def _rounded(value) -> str:
