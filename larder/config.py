@@ -13,7 +13,7 @@ from larder.sources.database import Database, DatabaseTable
 from larder.sources.retry import Retry
 from larder.sources.tables import ExternalTable, SegmentedTable, Table
 
-_CREDENTIALS = {"user": "LARDER_DATABASE_USER", "password": "LARDER_DATABASE_PASSWORD"}
+_LOGIN = {"user": "LARDER_DATABASE_USER", "password": "LARDER_DATABASE_PASSWORD"}
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Config:
         if "warehouse" not in settings:
             raise ValueError("the setting 'warehouse' is required")
         if settings["warehouse"].startswith("jdbc:"):
-            login = {key: environment[var] for key, var in _CREDENTIALS.items() if var in environment}
+            login = {key: environment[name] for key, name in _LOGIN.items() if name in environment}
             connections = settings.pop("connections", Database.connections)
             settings["warehouse"] = Database(settings["warehouse"], login, connections)
         if unknown := settings.keys() - {field.name for field in fields(cls)}:

@@ -25,7 +25,7 @@ def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], count:
 
 
 def quantiles(name: str, percents: Sequence[int], error: float) -> list[Column]:
-    """Aggregates `p50` and so on: values of the group whose rank is off by the share `error` at most.
+    """Aggregates such as `p50`: values whose rank is off by at most the share `error`.
 
     All come from one sketch of bounded size, so no group is ever sorted or held as a whole.
     """

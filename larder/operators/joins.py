@@ -13,18 +13,23 @@ from larder.sources.scratch import materialize
 
 MAX_LOOKUP_ROWS = 10_000
 
-_FILTER_BUCKETS = 1 << 21
-_HISTOGRAM_BUCKETS = 4096
+_FILTER_BITS = 21
+_HISTOGRAM_BITS = 12
 _MAX_SALTS = 1024
 
 
+def hash_bucket(keys: Sequence[str], bits: int) -> Column:
+    """One of 2^bits buckets by the hash of `keys`. Unlike a remainder, it adds no null checks."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - bits)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most of the rows whose keys are not in `wanted`, before anything is shuffled.
 
     This only saves work: all wanted rows stay, and so do others whose keys fall into the same hash
     bucket. Only bucket numbers are broadcast, two million at most however large `wanted` is.
     """
-    bucket = F.pmod(F.xxhash64(*keys), _FILTER_BUCKETS).alias("key_bucket")
+    bucket = hash_bucket(keys, _FILTER_BITS).alias("key_bucket")
     buckets = F.broadcast(wanted.select(bucket).distinct())
     return rows.select("*", bucket).join(buckets, "key_bucket", "left_semi").drop("key_bucket")
 
@@ -35,7 +40,7 @@ def salt_counts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Col
     One pass makes a histogram of the keys' hashes, which has a fixed size. A key gets one salt per
     `rows_per_salt` of `rows`, but never one for less than a thousandth of them.
     """
-    bucket = F.pmod(F.xxhash64(*keys), _HISTOGRAM_BUCKETS)
+    bucket = hash_bucket(keys, _HISTOGRAM_BITS)
     sizes = dict(rows.groupBy(bucket).count().collect())
     share = max(rows_per_salt, sum(sizes.values()) / _MAX_SALTS)
     hot = [f"{at}L, {math.ceil(size / share)}" for at, size in sizes.items() if size > share]

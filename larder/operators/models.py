@@ -5,7 +5,6 @@ from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.functions.distance import nearest_centre
 from larder.operators.scaling import Moments, Scaler
@@ -32,7 +31,7 @@ class Centroids:
         Ties go to the lowest number, and a null vector gets nulls. Nothing is joined or shuffled.
         """
         found = rows.withColumn("nearest", nearest_centre("features", self.numbers, self.positions))
-        fields = {prediction: F.col("nearest.number"), "squared_distance": F.col("nearest.distance")}
+        fields = {prediction: found.nearest.number, "squared_distance": found.nearest.distance}
         return found.withColumns(fields).drop("nearest")
 
     def to_frame(self, spark: SparkSession, model_name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Giving rows ids."""
+"""Giving rows ids, and finding the first ones."""
 
 from itertools import accumulate
 
@@ -41,3 +41,12 @@ def with_consecutive_ids(rows: DataFrame, *order: str, name: str = "id") -> Data
     offsets = small_frame(rows.sparkSession, starts, "range_no int, range_start bigint")
     rank = F.col("range_start") + F.col("row_in_range")
     return numbered.join(F.broadcast(offsets), "range_no").select(*rows.columns, rank.alias(name))
+
+
+def first_by_id(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` rows with the lowest of their unique ids, in order.
+
+    Only the ids are searched. The source can then skip all other data that lies beyond the last.
+    """
+    last_id = rows.select("id").orderBy("id").limit(count).agg(F.max("id")).first()[0]
+    return rows.where(F.col("id") <= last_id).orderBy("id").limit(count)

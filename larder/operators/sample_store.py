@@ -12,6 +12,7 @@ from larder.operators.groups import latest_per_key
 from larder.operators.joins import prefilter
 from larder.schemas import JOB_LABELS, JOB_MEMORY, RETENTION_DAYS, TABLE_SCHEMAS
 from larder.sources.incremental import AppendTable, UpsertTable
+from larder.sources.scratch import cached
 
 ROLLUP_WINDOW = 5 * MINUTE
 
@@ -60,9 +61,9 @@ class MemoryRollup:
         A late sample may repeat or displace one that is already counted, so it can't be added to
         the summary. Recomputing is also what makes a repeated merge harmless.
         """
-        touched = _windowed(late).select("window").distinct()
-        summaries = _summaries(prefilter(_windowed(samples), touched, ["window"]))
-        self.table.upsert(self._as_rows(summaries.join(touched, "window", "left_semi")))
+        with cached(_windowed(late).select("window").distinct()) as touched:
+            summaries = _summaries(prefilter(_windowed(samples), touched, ["window"]))
+            self.table.upsert(self._as_rows(summaries.join(touched, "window", "left_semi")))
 
     def _as_rows(self, summaries: DataFrame) -> DataFrame:
         revision = F.lit(self.table.pointer.number).alias("revision")

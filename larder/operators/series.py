@@ -77,8 +77,8 @@ def increases(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def rate(increase: Column, duration: Column) -> Column:
-    """An increase per second, from a duration in microseconds."""
-    return increase / (duration / SECOND)
+    """An increase per second, from a duration in microseconds; null if that is zero."""
+    return F.try_divide(increase, duration / SECOND)
 
 
 def rates_at_samples(
@@ -176,8 +176,20 @@ def _steps(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
 
 
 def _with_rate(steps: DataFrame, look_back: int) -> DataFrame:
-    recent = _in_slice().rangeBetween(1 - look_back, 0)
-    found = rate(F.sum("increase").over(recent), F.sum("duration").over(recent))
+    """Sums over the look-back are differences of running totals.
+
+    Spark would add up a sliding frame anew for every row, which is quadratic for a dense series.
+    The large part of each increase has a total of its own, so that rounding a corrupt, huge value
+    cannot swallow the small ones that follow it.
+    """
+    so_far = _in_slice().rangeBetween(Window.unboundedPreceding, 0)
+    expired = _in_slice().rangeBetween(Window.unboundedPreceding, -look_back)
+
+    def recent(amount: Column) -> Column:
+        return F.sum(amount).over(so_far) - F.coalesce(F.sum(amount).over(expired), F.lit(0))
+
+    small = steps.increase % 1024
+    found = rate(recent(steps.increase - small) + recent(small), recent(steps.duration))
     return steps.select("slice", "series", "us", found.alias("rate"))
 
 

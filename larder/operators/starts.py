@@ -15,7 +15,8 @@ def choose_start(
     if len(vectors) <= k:
         return vectors
     block = np.ascontiguousarray(vectors.T)
-    options = [_polish(block, weights, _spread_out(block, weights, k, random)) for _ in range(tries)]
+    seeds = (_spread_out(block, weights, k, random) for _ in range(tries))
+    options = [_polish(block, weights, centres) for centres in seeds]
     return min(options, key=lambda centres: weights @ blocks.nearest(block, centres)[1])
 
 

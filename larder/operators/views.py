@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.clock import HOUR, MINUTE, SECOND, ceil_to, floor_to, grid_points
-from larder.operators.joins import prefilter, salt_counts, salted_join
+from larder.operators.joins import hash_bucket, prefilter, salt_counts, salted_join
 from larder.operators.series import SLICE
 from larder.schemas import JOB_LABELS, LOOK_BACK, POD, SCRAPE_INTERVAL
 from larder.sources.scratch import materialize
@@ -23,10 +23,12 @@ SpanMaker = Callable[[DataFrame, Sequence[str]], DataFrame]
 # Each width divides the next.
 _CELL_WIDTHS = (1, MINUTE, 30 * MINUTE, 12 * HOUR, 100_000_000 * 12 * HOUR)
 
-# The containers that one pod runs at the same time are spread over this many join keys.
-_SHARDS = 64
+# The containers that one pod runs at the same time are spread over 64 join keys, its shards.
+_SHARD_BITS = 6
 _SHARD_SLICE = (*POD, "shard", "slice")
 
+_NAMES_A_POD = "namespace IS NOT NULL AND pod IS NOT NULL"
+
 
 class Views:
     """Rows of `request_id`, `namespace`, `pod`, `range_start`, `range_end` and `step_seconds`.
@@ -38,7 +40,7 @@ class Views:
         seconds = F.col("step_seconds")
         step = F.when(seconds >= 1, seconds.cast("bigint") * SECOND).otherwise(SCRAPE_INTERVAL)
         self._request_ids = requests.select("request_id")
-        answerable = requests.dropna(subset=POD).where("range_start <= range_end")
+        answerable = requests.where(_NAMES_A_POD).where("range_start <= range_end")
         self._views = answerable.select(
             "request_id",
             *POD,
@@ -81,7 +83,7 @@ class Views:
 
     def values_on_grid(self, rows: DataFrame, to_spans: SpanMaker) -> DataFrame:
         """Per request, container and grid time `us`, the `value` of the container's spans."""
-        rows = prefilter(rows, self._views, POD)
+        rows = self._of_viewed_pods(rows)
         met = self._join(self._slices(rows), _sharded(to_spans(rows, JOB_LABELS)), _SHARD_SLICE)
         times = grid_points(*_overlap(), F.col("step"), F.col("from_us"))
         return met.select("request_id", *JOB_LABELS, F.explode(times).alias("us"), "value")
@@ -91,7 +93,7 @@ class Views:
 
         Grid times are never listed, and views with the same ones in a slice share its evaluation.
         """
-        rows = prefilter(rows, self._views, POD)
+        rows = self._of_viewed_pods(rows)
         asked = self._slices(rows)
         question = [*_SHARD_SLICE, "from_us", "to_us", "step"]
         first, last = _overlap()
@@ -104,6 +106,11 @@ class Views:
         )
         return self._peak_per_request(self._join(asked, answers, question))
 
+    def _of_viewed_pods(self, rows: DataFrame) -> DataFrame:
+        # Spark would add these null checks itself, but to one use of the readings only, and then
+        # scan and shuffle them anew for the other.
+        return prefilter(rows.where(_NAMES_A_POD), self._views, POD)
+
     def _slices(self, rows: DataFrame) -> DataFrame:
         """Each view's first and last grid time in every slice where its pod may have a value."""
         shards = _sharded(rows).groupBy(*POD, "shard")
@@ -137,7 +144,7 @@ class Views:
 
 
 def _sharded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shard", F.pmod(F.xxhash64("container_id"), _SHARDS))
+    return rows.withColumn("shard", hash_bucket(["container_id"], _SHARD_BITS))
 
 
 def _overlap() -> tuple[Column, Column]:

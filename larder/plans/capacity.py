@@ -171,7 +171,7 @@ def _daily_peaks(rows: DataFrame, labels: list[str], *kept: str) -> DataFrame:
 
 def _measured_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step attempts with their container's `peak_bytes`, `cpu_seconds` and `mean_cores`."""
-    samples = metric_samples(spark, data_dir)
+    samples = metric_samples(spark, data_dir).where("container_id IS NOT NULL")
     memory = series.readings(samples, MEMORY, _CONTAINER)
     cpu = series.increases(series.readings(samples, CPU, _CONTAINER), _CONTAINER)
     usage = (

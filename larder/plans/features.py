@@ -59,7 +59,7 @@ def scale_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and deviation of each day's edits in scaled units; far from 0 and 1 calls for a refit."""
+    """Mean and deviation of each day's edits in scaled units, to tell when to refit."""
     scaler = trained_scaler(spark, data_dir)
     return (
         scorable_edits(spark, data_dir, "received_at")

@@ -131,7 +131,9 @@ _UNQUOTED = r"""nullif(if(
     regexp_replace(fields[{place}][2:-2], '\\(["\\])', '\1', 'g'),
     fields[{place}]
 ), '') AS {name}"""
-_AS_DOUBLE = f"if(regexp_full_match({{name}}, {DECIMAL_NUMBER}), {{name}}, NULL)::DOUBLE AS {{name}}"
+_AS_DOUBLE = (
+    f"if(regexp_full_match({{name}}, {DECIMAL_NUMBER}), {{name}}, NULL)::DOUBLE AS {{name}}"
+)
 
 # Defines `records`, with the product columns as text, and `seeded`, with them typed.
 CSV_RECORDS = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import Config
+from larder.operators.numbering import first_by_id
 from larder.plans.datasets import unpacked_exports
 from larder.plans.runs import run_workflow
 from larder.plans.steps import run_step
@@ -54,8 +55,8 @@ def load_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def preview_products_clustered(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rows: int = 100
 ) -> DataFrame:
-    """Publish the clustered table and take a repeatable look at it: the rows with the lowest ids."""
-    return load_clustered(spark, data_dir, out_dir).orderBy("id").limit(rows)
+    """Publish the clustered table and take a repeatable look at it: its lowest ids."""
+    return first_by_id(load_clustered(spark, data_dir, out_dir), rows)
 
 
 def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

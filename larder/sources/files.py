@@ -11,6 +11,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(str(root))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,6 +30,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(child for child in names if child.startswith(prefix))
 
+    def last_child(self, name: str) -> str | None:
+        """The last of the `children` of `name`, without fetching the others."""
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
+        if not len(entries):
+            return None
+        self._jvm.java.util.Arrays.sort(entries)
+        return entries[-1].getPath().getName()
+
     def read_json(self, name: str) -> dict:
         with closing(self._fs.open(self._at(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))

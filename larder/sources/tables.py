@@ -58,8 +58,8 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        names = self.folder.children("_pointers")
-        self._pointer = self._load(f"_pointers/{names[-1]}") if names else Pointer()
+        latest = self.folder.last_child("_pointers")
+        self._pointer = self._load(f"_pointers/{latest}") if latest else Pointer()
 
     @property
     def pointer(self) -> Pointer:
@@ -129,7 +129,10 @@ class SegmentedTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, root: str, segments: int | None = None):
         super().__init__(spark, root)
-        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = int(
+            spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+            or spark.conf.get("spark.sql.shuffle.partitions")
+        )
         self.segments = segments or self._pointer.properties.get("segments", self._tasks)
 
     def replace(self, rows: DataFrame, **properties) -> None:

@@ -153,8 +153,8 @@ class DriftingCentroids(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_pending(self.table, batch_id):
             return
-        edits, day = self._scaler.transform(self._seen.admit(batch, batch_id)), day_of("received_at")
-        numbers = self._origin.numbers
+        edits = self._scaler.transform(self._seen.admit(batch, batch_id))
+        numbers, day = self._origin.numbers, day_of("received_at")
         _, positions, weights, counts, _ = map(np.array, zip(*sorted(self.result().collect())))
         for days in batched(days_in(edits, day), self._days_per_update):
             assigned = Centroids(numbers, positions).assign(edits.where(day.isin(*days)))

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of it, the damaged text too, is made up for tests."""
+"""Small input tables of awkward rows. All of it, the damaged text too, is made up for the tests."""
 
 import math
 import random
@@ -77,8 +77,9 @@ def product(draw: random.Random, codes: int) -> dict:
             return round(draw.uniform(0, 60), 1)
         return draw.choice((*UNUSABLE, -1.0, -0.0, 100.0, 100.5, 900.0, 901.0))
 
+    code = f"{draw.randrange(codes):04}"
     return {
-        "code": draw.choice((None, "", "hot", "hot", "hot", "HOT", *[f"{draw.randrange(codes):04}"] * 5)),
+        "code": draw.choice((None, "", "hot", "hot", "hot", "HOT", *[code] * 5)),
         "product_name": draw.choice((None, "", "NaN", " Tea ", "o'clock", "x" * 40_000, *"abcdef")),
         "brands": draw.choice(_LISTS),
         "categories": draw.choice((*_LISTS, ",".join(draw.sample("cdefghijklmnop", 6)))),
@@ -124,7 +125,8 @@ def model_centroids(draw: random.Random) -> list[dict]:
 
 
 def metric_samples(draw: random.Random) -> list[dict]:
-    pauses = (*[10] * 12, 1e-6, 0.5, 9.987, 20, 29.999999, 30, 30.000001, 870, 900, 3600, 86_400 * 3)
+    pauses = (*[10] * 12, 1e-6, 0.5, 9.987, 20, 29.999999, 30, 30.000001, 870, 900, 3600, 259_200)
+    zone = {"zone": "zone-b"}
     rows = []
     for life in range(16):
         labels = {
@@ -132,7 +134,7 @@ def metric_samples(draw: random.Random) -> list[dict]:
             "pod": draw.choice(("busy", "busy", "busy", "etl", "other", "", None)),
             "container": draw.choice((*["main"] * 8, "main-proxy", "", None)),
             "container_id": f"c{life % 12}",
-            "extra_labels": draw.choice((None, {}, {"zone": "zone-b"}, {"zone": "zone-b", "a": None})),
+            "extra_labels": draw.choice((None, {}, zone, {**zone, "a": None})),
         }
         for metric in (MEMORY["metric"], CPU["metric"], "other"):
             ts = (MIDNIGHT, MIDNIGHT, RETENTION_LIMIT, EPOCH)[life % 4] - timedelta(seconds=60)
@@ -145,9 +147,8 @@ def metric_samples(draw: random.Random) -> list[dict]:
                 reported = draw.choice((*[[value]] * 8, [value] * 2, [value, value + 5], UNUSABLE))
                 for each in reported:
                     delay = timedelta(seconds=draw.choice((0, 1, 1, 60, 60.000001, 200_000)))
-                    rows.append(
-                        {**labels, "metric": metric, "ts": ts, "value": each, "received_at": ts + delay}
-                    )
+                    sample = {"metric": metric, "ts": ts, "value": each, "received_at": ts + delay}
+                    rows.append({**labels, **sample})
                 ts += timedelta(seconds=draw.choice(pauses))
     return draw.sample(rows, len(rows))
 

@@ -159,7 +159,8 @@ def test_the_reloaded_model_scores_the_edits(spark, data_dir, tmp_path):
 
 def test_rescoring_updates_the_table_and_can_be_repeated(spark, odd_dir, tmp_path):
     changes = clustering.rescore_changed_products(spark, odd_dir, str(tmp_path)).collect()
-    model, products = datasets.current_model(spark, odd_dir), read_input(spark, odd_dir, "products_raw")
+    model = datasets.current_model(spark, odd_dir)
+    products = read_input(spark, odd_dir, "products_raw")
     expected = dict(records(model.score(products).select("id", "prediction")))
     expected.update((change.id, change.new_prediction) for change in changes)
     expected = [pair for pair in expected.items() if pair[1] is not None]

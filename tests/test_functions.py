@@ -20,7 +20,8 @@ def evaluate(spark, column, values, data_type: str) -> list:
 def test_grids_run_through_their_origin_also_before_1970(spark):
     x, origin = F.col("x"), F.lit(3)
     rounded = F.array(clock.floor_to(x, 10), clock.ceil_to(x, 10), clock.ceil_to(x, 10, origin))
-    assert evaluate(spark, rounded, [-11, 0, 13], "long") == [[-20, -10, -7], [0, 0, 3], [10, 20, 13]]
+    expected = [[-20, -10, -7], [0, 0, 3], [10, 20, 13]]
+    assert evaluate(spark, rounded, [-11, 0, 13], "long") == expected
     points = clock.grid_points(x, F.lit(23), 10, origin)
     assert evaluate(spark, points, [-7, 23, 24], "long") == [[-7, 3, 13, 23], [23], None]
 

@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from larder.plans import capacity, clustering, dashboard, features, ingest, reports, upkeep, workflow
+from larder.plans import (
+    capacity,
+    clustering,
+    dashboard,
+    features,
+    ingest,
+    reports,
+    upkeep,
+    workflow,
+)
 from tests.support import final_plan
 
 
@@ -38,12 +47,19 @@ def test_result_needs_neither_a_shuffle_nor_python(spark, given_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job",
-    [dashboard.cpu_rate, capacity.daily_cpu_seconds, upkeep.scrape_gaps],
-    ids=lambda job: job.__name__,
+    "job, scans",
+    [
+        (dashboard.cpu_rate, 1),
+        (dashboard.panel_peak_memory, 1),
+        (dashboard.panel_peak_cpu, 2),
+        (dashboard.panel_cpu_profile, 2),
+        (capacity.daily_cpu_seconds, 1),
+        (capacity.step_resource_usage, 2),
+        (upkeep.scrape_gaps, 1),
+    ],
 )
-def test_samples_are_scanned_once(spark, given_dir, job):
-    assert final_plan(job(spark, given_dir)).count("FileScan") == 1
+def test_shuffles_are_reused_instead_of_scanning_the_samples_again(spark, given_dir, job, scans):
+    assert len(re.findall("FileScan .*metric_samples", final_plan(job(spark, given_dir)))) == scans
 
 
 @pytest.mark.parametrize(

@@ -32,11 +32,26 @@ def test_a_falling_counter_was_reset(spark):
 
 
 def test_a_steady_counter_has_one_rate_across_slices_and_outages(spark):
-    seconds = [0, 10, SLICE_END - 40, SLICE_END - 5, SLICE_END, SLICE_END + 5, 9 * SLICE_END - 1, 1e6]
+    seconds = [0, 10, *(SLICE_END + lead for lead in (-40, -5, 0, 5)), 9 * SLICE_END - 1, 1e6]
     rates = series.rates_at_samples(readings(spark, *((at, 2 * at) for at in seconds)), ["label"])
     assert by_second(rates) == [(at, 2.0) for at in seconds[1:]]
 
 
+def test_a_corrupt_value_disturbs_no_rate_beyond_the_look_back(spark):
+    rows = readings(spark, (0, 0), (10, 1e300), *((at, at / 4) for at in range(20, 80, 10)))
+    assert by_second(series.rates_at_samples(rows, ["label"]))[4:] == [
+        (50, 0.25),
+        (60, 0.25),
+        (70, 0.25),
+    ]
+
+
+def test_a_series_with_thousands_of_samples_per_look_back(spark):
+    rows = spark.range(100_000).selectExpr("'a' AS label", "id * 1000 AS us", "id / 500 AS value")
+    spans = series.rate_spans(rows, ["label"])
+    assert spans.selectExpr("min(value)", "max(value)").first() == pytest.approx((2, 2))
+
+
 def test_the_look_back_includes_its_end_but_not_its_start(spark):
     start = SLICE_END - 30
     rows = readings(spark, (start, 0), (start + 10, 10), (start + 20, 40))

@@ -33,8 +33,8 @@ def test_a_models_mean_equals_that_of_mllib(spark):
     with Points(vectors, 3) as points:
         found = model_silhouettes(points, kmeans.tally(points, [centres[2:], centres]))
     assigned = Centroids.numbered(centres).assign(vectors)
-    built_in = ClusteringEvaluator().evaluate(assigned.withColumn("features", array_to_vector("features")))
-    assert found == [None, pytest.approx(built_in)]
+    assigned = assigned.withColumn("features", array_to_vector("features"))
+    assert found == [None, pytest.approx(ClusteringEvaluator().evaluate(assigned))]
 
 
 def test_a_single_cluster_has_none(spark):

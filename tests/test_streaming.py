@@ -20,14 +20,16 @@ from tests.brute_force import distances, matrix
 from tests.odd_tables import HEADER, MIDNIGHT, odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, write_rows
 
+EDITS, SAMPLES = "product_edits", "metric_samples"
+
 # Per job: the table that it streams, how many tables a batch writes, and its final result.
 JOBS = {
-    products.stream_score_edits: ("product_edits", 1, products_sql.CLUSTERS_OF_NEWEST_EDITS),
-    products.stream_scaler_moments: ("product_edits", 2, products_sql.MOMENTS_OF_PRODUCTS_AND_EDITS),
-    metrics.stream_ingest_samples: ("metric_samples", 2, metrics_sql.INGESTED_SAMPLE_COUNTS),
-    metrics.stream_peak_memory: ("metric_samples", 1, metrics_sql.SLIDING_MEMORY_PEAKS),
-    metrics.stream_cpu_rate: ("metric_samples", 3, metrics_sql.HALF_MINUTE_CPU_RATES),
-    metrics.stream_memory_limit_alerts: ("metric_samples", 1, metrics_sql.ATTEMPTS_NEAR_MEMORY_LIMIT),
+    products.stream_score_edits: (EDITS, 1, products_sql.CLUSTERS_OF_NEWEST_EDITS),
+    products.stream_scaler_moments: (EDITS, 2, products_sql.MOMENTS_OF_PRODUCTS_AND_EDITS),
+    metrics.stream_ingest_samples: (SAMPLES, 2, metrics_sql.INGESTED_SAMPLE_COUNTS),
+    metrics.stream_peak_memory: (SAMPLES, 1, metrics_sql.SLIDING_MEMORY_PEAKS),
+    metrics.stream_cpu_rate: (SAMPLES, 3, metrics_sql.HALF_MINUTE_CPU_RATES),
+    metrics.stream_memory_limit_alerts: (SAMPLES, 1, metrics_sql.ATTEMPTS_NEAR_MEMORY_LIMIT),
 }
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 

@@ -23,7 +23,8 @@ from tests.support import assert_matches_sql, records
 @pytest.fixture
 def config(tmp_path):
     """Settings for a made-up export of 40 products, of which 30 are complete."""
-    lines = [f"{n},{'' if n < 10 else 'x'},b,c,d,e,1,{n * n},{n % 7},{n % 3},1,1,1" for n in range(40)]
+    names = [""] * 10 + ["x"] * 30
+    lines = [f"{n},{name},b,c,d,e,1,{n * n},{n % 7},{n % 3},1,1,1" for n, name in enumerate(names)]
     (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]))
     at_once = Retry(attempts=3, pause_seconds=0)
     exports = str(tmp_path / "export.csv")
@@ -114,7 +115,9 @@ def test_an_export_with_other_columns_is_seeded_by_its_header(spark, config, tmp
         steps.extract(spark, replace(config, features=["name"]))
 
 
-@pytest.mark.parametrize("arguments", ["", "load", "--mode", "--mode Load", "--mode seed", "--m load"])
+@pytest.mark.parametrize(
+    "arguments", ["", "load", "--mode", "--mode Load", "--mode seed", "--m load"]
+)
 def test_the_data_mart_refuses_other_arguments(spark, config, tmp_path, capsys, arguments):
     assert datamart.main(arguments.split(), spark, config) == 1
     assert "usage:" in capsys.readouterr().err
@@ -124,7 +127,8 @@ def test_the_data_mart_refuses_other_arguments(spark, config, tmp_path, capsys,
 def test_the_data_mart_takes_its_tables_from_the_settings(spark, given_dir, tmp_path):
     settings = tmp_path / "larder.toml"
     source = input_path(given_dir, "products_predictions")
-    settings.write_text(f"warehouse='{tmp_path}'\npredictions_table='{source}'\nclustered_table='out'")
+    tables = f"predictions_table = '{source}'\nclustered_table = 'out'"
+    settings.write_text(f"warehouse = '{tmp_path}'\n{tables}")
     assert datamart.main(["--mode", "load", "--config", str(settings)], spark) == 0
     published = SegmentedTable(spark, f"{tmp_path}/out").read()
     assert_matches_sql(published, given_dir, workflow_sql.PUBLISHED_PREDICTIONS)
@@ -139,7 +143,7 @@ def test_settings_name_a_database_whose_login_comes_from_the_environment():
     assert (config.seed_retry, config.load_retry) == (Retry(5, 15), Retry(1, 15))
 
 
-@pytest.mark.parametrize("text", ["", "warehouse = 'w'\ncluster = 3", "warehouse = 'w'\nclusters = 0"])
+@pytest.mark.parametrize("text", ["", "warehouse='w'\ncluster=3", "warehouse='w'\nclusters=0"])
 def test_unusable_settings_are_refused(text):
     with pytest.raises(ValueError):
         Config.from_toml(text)
