@@ -122,6 +122,12 @@ def on_grid(spans: DataFrame, labels: Sequence[str], step: int) -> DataFrame:
     return spans.select(*labels, F.explode(times).alias("us"), "value")
 
 
+def in_slices(rows: DataFrame, reach: int) -> DataFrame:
+    """Each reading once for every `slice` that the `reach` microseconds from it touch."""
+    starts = F.sequence(floor_to(rows.us, SLICE), rows.us + (reach - 1), F.lit(SLICE))
+    return rows.withColumn("slice", F.explode(starts))
+
+
 def steps_within_slices(rows: DataFrame) -> DataFrame:
     """The `increases` of readings that have a `slice` and their labels in the struct `series`.
 
@@ -148,13 +154,9 @@ def _in_slice() -> WindowSpec:
 
 
 def _sliced(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
-    """Each distinct reading, in every slice that the `reach` microseconds from it touch."""
-    us = F.col("us")
-    slices = F.sequence(floor_to(us, SLICE), us + (reach - 1), F.lit(SLICE))
-    sliced = one_per_instant(rows, labels).select(
-        F.explode(slices).alias("slice"), F.struct(*labels).alias("series"), "us", "value"
-    )
-    return sliced.repartition("slice", "series")
+    sliced = in_slices(one_per_instant(rows, labels), reach)
+    packed = sliced.select("slice", F.struct(*labels).alias("series"), "us", "value")
+    return packed.repartition("slice", "series")
 
 
 def _steps(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import HOUR, MINUTE, SECOND, ceil_to, floor_to, grid_points
 from larder.operators.joins import hash_bucket, prefilter, salt_counts, salted_join
-from larder.operators.series import SLICE
+from larder.operators.series import SLICE, in_slices
 from larder.schemas import JOB_LABELS, LOOK_BACK, POD, SCRAPE_INTERVAL
 from larder.sources.scratch import materialize
 
@@ -27,6 +27,9 @@ _CELL_WIDTHS = (1, MINUTE, 30 * MINUTE, 12 * HOUR, 100_000_000 * 12 * HOUR)
 _SHARD_BITS = 6
 _SHARD_SLICE = (*POD, "shard", "slice")
 
+# As many slices as a 64-bit mask holds.
+_PERIOD = 64 * SLICE
+
 _NAMES_A_POD = "namespace IS NOT NULL AND pod IS NOT NULL"
 
 
@@ -112,12 +115,23 @@ class Views:
         return prefilter(rows.where(_NAMES_A_POD), self._views, POD)
 
     def _slices(self, rows: DataFrame) -> DataFrame:
-        """Each view's first and last grid time in every slice where its pod may have a value."""
-        shards = _sharded(rows).groupBy(*POD, "shard")
-        lives = shards.agg(F.min("us").alias("born_us"), (F.max("us") + LOOK_BACK).alias("gone_us"))
-        first, last = F.greatest("start_us", "born_us"), F.least("end_us", "gone_us")
-        slices = self._join(self._views, lives, POD).withColumn(
-            "slice", F.explode(grid_points(floor_to(first, SLICE), last, SLICE))
+        """Each view's first and last grid time in every slice where a shard of its pod has values.
+
+        Which slices these are is summed up in one bit mask per shard and period.
+        """
+        bit = (F.pmod("slice", _PERIOD) / SLICE).cast("int")
+        flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        occupied = (
+            _sharded(in_slices(rows, LOOK_BACK))
+            .groupBy(*POD, "shard", floor_to(F.col("slice"), _PERIOD).alias("period"))
+            .agg(F.bit_or(flag).alias("mask"))
+        )
+        first = floor_to(F.greatest("start_us", "period"), SLICE)
+        last = F.least("end_us", F.col("period") + (_PERIOD - 1))
+        slices = (
+            self._join(self._views, occupied, POD)
+            .withColumn("slice", F.explode(grid_points(first, last, SLICE)))
+            .where(F.bit_get("mask", bit) == 1)
         )
         grid = (F.col("step"), F.col("start_us"))
         bounded = slices.select(

@@ -31,12 +31,9 @@ class Folder:
         return sorted(child for child in names if child.startswith(prefix))
 
     def last_child(self, name: str) -> str | None:
-        """The last of the `children` of `name`, without fetching the others."""
-        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
-        if not len(entries):
-            return None
-        self._jvm.java.util.Arrays.sort(entries)
-        return entries[-1].getPath().getName()
+        """The last of the `children` of `name`, without fetching the others. Matches are sorted."""
+        matches = self._fs.globStatus(self._at(f"{name}/*"))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_json(self, name: str) -> dict:
         with closing(self._fs.open(self._at(name))) as stream:

@@ -133,7 +133,7 @@ class SegmentedTable(ParquetTable):
             spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
             or spark.conf.get("spark.sql.shuffle.partitions")
         )
-        self.segments = segments or self._pointer.properties.get("segments", self._tasks)
+        self.segments = segments or self.pointer.properties.get("segments", self._tasks)
 
     def replace(self, rows: DataFrame, **properties) -> None:
         super().replace(self._spread(rows), **properties, segments=self.segments)
