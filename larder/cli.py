@@ -26,8 +26,17 @@ from larder.sources.tables import save_table
 from larder.streaming import metrics, products
 
 _JOB_MODULES = (
-    *(workflow, ingest, features, clustering, evaluation, reports),
-    *(dashboard, capacity, upkeep, products, metrics),
+    workflow,
+    ingest,
+    features,
+    clustering,
+    evaluation,
+    reports,
+    dashboard,
+    capacity,
+    upkeep,
+    products,
+    metrics,
 )
 
 
@@ -43,6 +52,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line. A failure ends the process with a non-zero exit code."""
     options = _parser().parse_args(arguments)
     options.action(options)
 
@@ -60,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="continue the latest run")
     step.add_argument("name", choices=STEPS)
     for configured in (run, step, audit):
-        configured.add_argument("--config", type=Path, default="larder.toml", help="settings file")
+        configured.add_argument("--config", type=_config, default="larder.toml", metavar="FILE")
 
     command("jobs", _list_jobs)
     job = command("job", _job)
@@ -70,22 +80,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _config(path: str) -> Config:
+    try:
+        return Config.from_toml(Path(path).read_text())
+    except (OSError, ValueError) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run seed, extract, model and load."""
-    config = Config.from_toml(options.config.read_text())
-    run_workflow(start_session("workflow"), config, options.resume)
+    run_workflow(start_session("workflow"), options.config, options.resume)
 
 
 def _step(options: argparse.Namespace) -> None:
     """Run a single step."""
-    config = Config.from_toml(options.config.read_text())
-    run_step(start_session(options.name), config, options.name)
+    run_step(start_session(options.name), options.config, options.name)
 
 
 def _audit(options: argparse.Namespace) -> None:
     """Show how far the latest run got and whether its tables fit together."""
-    config = Config.from_toml(options.config.read_text())
-    audit_latest_run(start_session("audit"), config).show()
+    audit_latest_run(start_session("audit"), options.config).show()
 
 
 def _list_jobs(options: argparse.Namespace) -> None:

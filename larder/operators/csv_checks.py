@@ -33,7 +33,7 @@ def infer_column_types(fields: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(lines: DataFrame, types: Mapping[str, str] = PRODUCT_TYPES) -> DataFrame:
+def check_records(lines: DataFrame, types: Mapping[str, str] = PRODUCT_TYPES) -> DataFrame:
     """Each record of archived exports with its typed fields and, if it is faulty, the `reason`.
 
     For the reason 'bad_number', `bad_column` names the first field that is no number.

@@ -13,7 +13,7 @@ from larder.sources.scratch import materialize
 
 MAX_LOOKUP_ROWS = 10_000
 
-_FILTER_BITS = 21
+_BYTES_PER_BUCKET = 16
 _HISTOGRAM_BITS = 12
 _MAX_SALTS = 1024
 
@@ -27,9 +27,13 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """Drop most of the rows whose keys are not in `wanted`, before anything is shuffled.
 
     This only saves work: all wanted rows stay, and so do others whose keys fall into the same hash
-    bucket. Only bucket numbers are broadcast, two million at most however large `wanted` is.
+    bucket. Only bucket numbers are broadcast, and there are no more buckets than fit within
+    `spark.sql.autoBroadcastJoinThreshold`, however large `wanted` is.
     """
-    bucket = hash_bucket(keys, _FILTER_BITS).alias("key_bucket")
+    max_buckets = rows.sparkSession._jconf.autoBroadcastJoinThreshold() // _BYTES_PER_BUCKET
+    if max_buckets < 2:
+        return rows
+    bucket = hash_bucket(keys, max_buckets.bit_length() - 1).alias("key_bucket")
     buckets = F.broadcast(wanted.select(bucket).distinct())
     return rows.select("*", bucket).join(buckets, "key_bucket", "left_semi").drop("key_bucket")
 

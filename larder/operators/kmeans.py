@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions import blocks
 from larder.operators.models import Centroids
-from larder.operators.points import Points
+from larder.operators.points import Points, cached_points
 from larder.operators.starts import choose_start
 
 CLUSTER_COUNT = 5
@@ -59,6 +59,7 @@ class Fit:
     iterations: list[Tally] = field(default_factory=list)
 
     def has_settled(self, tolerance: float, settled_share: float | None) -> bool:
+        """Whether the last iteration moved the centroids, or the points, too little to go on."""
         last = self.iterations[-1]
         if np.linalg.norm(self.centroids - last.centroids, axis=1).max(initial=0) <= tolerance:
             return True
@@ -110,30 +111,28 @@ def refine(
     return fits
 
 
-def learn(
-    points: Points, cluster_counts: Sequence[int], seed: int = SEED, tries: int = 8
-) -> list[np.ndarray]:
+def learn(points: Points, cluster_counts: Sequence[int], seed: int = SEED) -> list[np.ndarray]:
     """Learn one model per entry of `cluster_counts`, each from its own random start.
 
     Starts follow k-means|| (Bahmani et al., 2012): a few passes draw candidates far from each
-    other, one pass weighs them, and each start is the best of `tries` clusterings of that summary.
-    Centroids come in ascending order, so cluster numbers don't depend on the start. A model has
-    fewer centroids than asked for only if there are fewer distinct vectors.
+    other, one pass weighs them, and each start is a clustering of that summary, which `refine` then
+    improves on all points. Centroids come in ascending order, so cluster numbers don't depend on
+    the start. A model has fewer centroids than asked for only if there are fewer distinct vectors.
     """
     if not points.count:
         return [np.empty((0, points.dimensions)) for _ in cluster_counts]
     random = np.random.default_rng(seed)
     (summary,) = tally(points, [_candidates(points, max(cluster_counts), random)])
-    starts = [choose_start(summary.means, summary.sizes, k, tries, random) for k in cluster_counts]
+    starts = [choose_start(summary.means, summary.sizes, k, random) for k in cluster_counts]
     fits = refine(points, starts, settled_share=_SETTLED_SHARE)
     return [fit.centroids[np.lexsort(fit.centroids.T[::-1])] for fit in fits]
 
 
-def fit(
+def fit_centroids(
     rows: DataFrame, dimensions: int, k: int = CLUSTER_COUNT, seed: int = SEED, key: str = "id"
 ) -> Centroids:
     """Learn a single model from the finite vectors in `features`; see `learn`."""
-    with Points(rows, dimensions, key) as points:
+    with cached_points(rows, dimensions, key) as points:
         return Centroids.numbered(learn(points, [k], seed)[0])
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from larder.functions import blocks
+from larder.sources.scratch import cached
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -25,33 +27,16 @@ _DRAWS = StructType().add("wait", DoubleType()).add("features", ArrayType(Double
 
 
 class Points:
-    """Context in which the finite vectors in `features` are cached and can be scanned.
+    """Cached vectors that can be scanned again and again; see `cached_points`."""
 
-    Each Arrow batch is cached as one row of raw bytes, so that a pass converts nothing row by row.
-    The cache spills to disk and keeps its lineage, so a lost executor costs only its partitions.
-    `key` names a column that tells rows apart; random draws depend on it, never on partitioning.
-    """
-
-    def __init__(self, rows: DataFrame, dimensions: int, key: str = "id"):
-        def pack(batches: Batches) -> Batches:
-            return (blocks.pack(batch["key"], batch["features"], dimensions) for batch in batches)
-
-        vectors = rows.select(F.xxhash64(key).alias("key"), F.col("features").cast("array<double>"))
+    def __init__(self, packed: DataFrame, dimensions: int):
+        sizes = packed.select("size", F.spark_partition_id().alias("partition"))
+        count, last_partition = sizes.agg(F.sum("size"), F.max("partition")).fillna(0).first()
+        worthwhile = math.ceil(count * dimensions / _MIN_COORDINATES_PER_TASK)
+        self.count = count
         self.dimensions = dimensions
-        self.count = 0
-        self._tasks = 1
-        self._packed = vectors.mapInArrow(pack, _PACKED)
-
-    def __enter__(self) -> "Points":
-        sizes = self._packed.persist().select("size", F.spark_partition_id().alias("partition"))
-        count, last_partition = sizes.agg(F.sum("size"), F.max("partition")).first()
-        if count:
-            worthwhile = math.ceil(count * self.dimensions / _MIN_COORDINATES_PER_TASK)
-            self.count, self._tasks = count, min(worthwhile, last_partition + 1)
-        return self
-
-    def __exit__(self, *failure) -> None:
-        self._packed.unpersist()
+        self._tasks = max(1, min(worthwhile, last_partition + 1))
+        self._packed = packed.coalesce(self._tasks)
 
     def add_up(self, measure: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
         """The sum over all blocks of `measure(block)`, an array of the given shape. One pass."""
@@ -61,7 +46,7 @@ class Points:
             total = sum((measure(block) for _, block in blocks.unpack(batches)), np.zeros(shape))
             yield pa.record_batch({"slot": np.arange(size), "total": total.ravel()})
 
-        sums = self._packed.coalesce(self._tasks).mapInArrow(add_blocks, _SUMS)
+        sums = self._packed.mapInArrow(add_blocks, _SUMS)
         if self._tasks > _MAX_DIRECT_SUMS:
             sums = sums.groupBy("slot").agg(F.sum("total").alias("total"))
         found = sums.toArrow()
@@ -85,6 +70,23 @@ class Points:
                 if len(first):
                     yield pa.record_batch({"wait": wait[first], "features": list(block.T[first])})
 
-        finalists = self._packed.coalesce(self._tasks).mapInArrow(earliest, _DRAWS)
+        finalists = self._packed.mapInArrow(earliest, _DRAWS)
         winners = finalists.orderBy("wait").limit(count).collect()
         return np.array([row.features for row in winners]).reshape(-1, self.dimensions)
+
+
+@contextmanager
+def cached_points(rows: DataFrame, dimensions: int, key: str = "id") -> Iterator[Points]:
+    """Keep the finite vectors in `features` on the executors for the length of a block.
+
+    Each Arrow batch is cached as one row of raw bytes, so that a pass converts nothing row by row.
+    The cache spills to disk and keeps its lineage, so a lost executor costs only its partitions.
+    `key` names a column that tells rows apart; random draws depend on it, never on partitioning.
+    """
+
+    def pack(batches: Batches) -> Batches:
+        return (blocks.pack(batch["key"], batch["features"], dimensions) for batch in batches)
+
+    vectors = rows.select(F.xxhash64(key).alias("key"), F.col("features").cast("array<double>"))
+    with cached(vectors.mapInArrow(pack, _PACKED)) as packed:
+        yield Points(packed, dimensions)

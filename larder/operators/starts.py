@@ -1,37 +1,48 @@
-"""Picking starting centroids from a small weighted summary of the points."""
+"""Picking starting centroids from a weighted summary of the points, a few dozen per cluster."""
 
 import numpy as np
 
 from larder.functions import blocks
 
+_SWAPS_PER_CLUSTER = 5
 _POLISH_ITERATIONS = 15
 
 
 def choose_start(
-    vectors: np.ndarray, weights: np.ndarray, k: int, tries: int, random: np.random.Generator
+    vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """The best of several weighted k-means++ clusterings of distinct `vectors`."""
+    """A weighted k-means++ clustering of distinct `vectors`, improved by random swaps.
+
+    A swap draws two of the centres anew and is kept if it lowers the cost. That escapes the poor
+    local optima that a few far outliers create.
+    """
     vectors, weights = vectors[weights > 0], weights[weights > 0]
     if len(vectors) <= k:
         return vectors
     block = np.ascontiguousarray(vectors.T)
-    seeds = (_spread_out(block, weights, k, random) for _ in range(tries))
-    options = [_polish(block, weights, centres) for centres in seeds]
-    return min(options, key=lambda centres: weights @ blocks.nearest(block, centres)[1])
-
-
-def _spread_out(
-    block: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    best, least_cost = vectors[:0], np.inf
+    for _ in range(_SWAPS_PER_CLUSTER * k):
+        drawn = _fill_up(random.permutation(best)[2:], block, weights, k, random)
+        centres = _polish(drawn, block, weights)
+        cost = weights @ blocks.nearest(block, centres)[1]
+        if cost <= least_cost:
+            best, least_cost = centres, cost
+    return best
+
+
+def _fill_up(
+    centres: np.ndarray, block: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    picks: list[int] = []
-    chances = weights
-    for _ in range(k):
-        picks.append(np.argmax(chances / random.exponential(size=len(weights))))
-        chances = weights * blocks.nearest(block, block.T[picks])[1]
-    return block.T[picks]
+    """Draw centres until there are k, by weight times squared distance to those so far."""
+    while len(centres) < k:
+        chances = weights * blocks.nearest(block, centres)[1] if len(centres) else weights
+        drawn = np.argmax(chances / random.exponential(size=len(weights)))
+        centres = np.vstack([centres, block[:, drawn]])
+    return centres
 
 
-def _polish(block: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _polish(centres: np.ndarray, block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Move the centres to the weighted means of their vectors until they stay."""
     for _ in range(_POLISH_ITERATIONS):
         members = (blocks.nearest(block, centres)[0] == np.arange(len(centres))[:, None]) * weights
         sizes = members.sum(axis=1, keepdims=True)

@@ -147,9 +147,8 @@ class Views:
         """Every key includes the pod, so none can be hot unless a pod is."""
         if not self._has_hot_pod:
             return views.join(other, list(on))
-        return salted_join(
-            materialize(views), other, on, F.struct("*"), rows_per_salt=self._views_per_salt
-        )
+        stored, whole_row = materialize(views), F.struct(views.columns)
+        return salted_join(stored, other, on, whole_row, rows_per_salt=self._views_per_salt)
 
     def _peak_per_request(self, values: DataFrame) -> DataFrame:
         found = values.select("request_id", "value")

@@ -152,7 +152,7 @@ def cluster_containers_by_usage(
     )
     features = ["peak_bytes", "mean_bytes", "log_life"]
     vectors = standardise(usage.withColumn("log_life", F.log1p("life_seconds")), features)
-    centroids = kmeans.fit(vectors, len(features), seed=seed, key="container_id")
+    centroids = kmeans.fit_centroids(vectors, len(features), seed=seed, key="container_id")
     return centroids.assign(vectors).select(*usage.columns, "prediction")
 
 

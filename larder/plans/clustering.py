@@ -10,7 +10,7 @@ from larder.operators.cleaning import with_finite
 from larder.operators.edits import rescore
 from larder.operators.kmeans import CLUSTER_COUNT, SEED
 from larder.operators.models import Centroids, ClusterModel
-from larder.operators.points import Points
+from larder.operators.points import cached_points
 from larder.operators.scaling import Scaler
 from larder.operators.silhouette import model_silhouettes
 from larder.plans import datasets
@@ -34,7 +34,7 @@ def refit_from_saved_centroids(
 ) -> DataFrame:
     """Refit from a saved model and save the result, so that cluster numbers keep their meaning."""
     saved = saved_models(spark, data_dir)[model_name]
-    with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
+    with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         (fit,) = kmeans.refine(points, [saved.positions])
         (final,) = kmeans.tally(points, [fit.centroids])
     refitted = Centroids(saved.numbers, fit.centroids).to_frame(spark, "refitted")
@@ -52,7 +52,7 @@ def refit_from_saved_centroids(
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, reassigned points and empty clusters per iteration, starting from each saved model."""
     models = saved_models(spark, data_dir)
-    with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
+    with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         starts = [model.positions for model in models.values()]
         fits = kmeans.refine(points, starts) if points.count else []
     rows = [
@@ -72,7 +72,7 @@ def choose_cluster_count(
     All models share their passes over the data. Numbers above that of the distinct vectors are
     skipped, and of equally good ones the lowest is chosen.
     """
-    with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
+    with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         fitted = zip(sorted(counts), kmeans.learn(points, sorted(counts), seed))
         tallies = kmeans.tally(points, [model for k, model in fitted if len(model) == k])
         scores = model_silhouettes(points, tallies)
@@ -98,10 +98,8 @@ def best_of_restarts(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the clusters from several random starts; mark and save the fit with the least cost."""
-    with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
-        # Few tries per start keep the starts different from each other.
-        models = kmeans.learn(points, [CLUSTER_COUNT] * restarts, seed, tries=2)
-        tallies = kmeans.tally(points, models)
+    with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
+        tallies = kmeans.tally(points, kmeans.learn(points, [CLUSTER_COUNT] * restarts, seed))
     best = min(tallies, key=lambda found: found.cost)
     centroids = Centroids.numbered(best.centroids).to_frame(spark, "best")
     save_table(centroids, f"{output_folder(spark, out_dir)}/centroids_best")
@@ -133,14 +131,14 @@ def fit_on_sample_assign_all(
     chance = max(share, at_least / max(vectors.count(), 1))
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), 2**52) / 2**52
     marked = vectors.withColumn("in_sample", draw < chance)
-    centroids = kmeans.fit(marked.where("in_sample"), DIMENSIONS, seed=seed)
+    centroids = kmeans.fit_centroids(marked.where("in_sample"), DIMENSIONS, seed=seed)
     return centroids.assign(marked).select("id", "in_sample", "prediction")
 
 
 def cluster_wide_vectors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each 64-dimensional embedding's cluster, one of five learned from all embeddings."""
     vectors = datasets.wide_vectors(spark, data_dir)
-    centroids = kmeans.fit(vectors, EMBEDDING_DIMENSIONS, seed=seed)
+    centroids = kmeans.fit_centroids(vectors, EMBEDDING_DIMENSIONS, seed=seed)
     return centroids.assign(vectors).select(F.col("id").alias("vec_id"), "prediction")
 
 
@@ -154,7 +152,7 @@ def train_save_and_score(
     folder = output_folder(spark, out_dir)
     training = datasets.training_rows(spark, data_dir)
     scaler = Scaler.fit(training, FEATURES)
-    with Points(scaler.transform(training), DIMENSIONS) as points:
+    with cached_points(scaler.transform(training), DIMENSIONS) as points:
         (found,) = kmeans.tally(points, kmeans.learn(points, [CLUSTER_COUNT], seed))
     learned = ClusterModel(scaler, Centroids.numbered(found.centroids))
 

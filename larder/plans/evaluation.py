@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.distance import nearest_in_each
 from larder.operators import clusters, kmeans
-from larder.operators.points import Points
+from larder.operators.points import cached_points
 from larder.operators.silhouette import model_silhouettes, point_silhouettes
 from larder.plans.datasets import (
     CURRENT_MODEL,
@@ -58,7 +58,7 @@ def cluster_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of every saved model on the stored vectors, in two passes for all."""
     models = saved_models(spark, data_dir)
-    with Points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
+    with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         tallies = kmeans.tally(points, [model.positions for model in models.values()])
         scores = model_silhouettes(points, tallies)
     rows = [

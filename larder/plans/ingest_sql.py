@@ -28,7 +28,7 @@ _NO_DOUBLE = f"WHEN NOT regexp_full_match({{name}}, {DECIMAL_NUMBER}) THEN '{{na
 
 QUARANTINED_LINES = f"""
 WITH {CSV_RECORDS},
-judged AS (
+checked AS (
     SELECT *,
         CASE
             WHEN NOT regexp_full_match(last_modified_t, {WHOLE_NUMBER})
@@ -46,7 +46,7 @@ judged AS (
 )
 SELECT file_name, line_no, line_text, reason,
     if(reason = 'bad_number', unreadable, NULL) AS bad_column
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 CONSECUTIVE_ROW_IDS = """

@@ -2,14 +2,14 @@
 
 import logging
 from dataclasses import asdict
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import Config
 from larder.plans.steps import STEPS, StepReport, run_step
 from larder.sources.files import Folder
+from larder.sources.inputs import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -68,22 +68,20 @@ def audit_latest_run(spark: SparkSession, config: Config) -> DataFrame:
     """
     journal = Journal(spark, config.journal_folder(), resume=True)
     finished = [step for step in STEPS if journal.finished(step)]
-    ids = [
-        config.table(spark, config.table_names[step]).read().select("id", F.lit(step))
-        for step in finished
-    ]
-    none = spark.range(0).withColumn("step", F.lit(""))
-    copies = reduce(DataFrame.union, ids, none).groupBy("id")
-    copies = copies.agg(*(F.count_if(F.col("step") == step).alias(step) for step in STEPS))
-
-    def findings(step: str):
-        own, is_known = F.col(step), F.lit(step in finished)
-        is_stray = (own > 1) | ((own > 0) & (F.col("seed") == 0))
+    ids = small_frame(spark, [], "id bigint, step string")
+    for step in finished:
+        table = config.table(spark, config.table_names[step])
+        ids = ids.union(table.read().select("id", F.lit(step)))
+    copies = ids.groupBy("id").agg(*(F.count_if(ids.step == step).alias(step) for step in STEPS))
+
+    def findings(step: str) -> Column:
+        own, is_finished = copies[step], F.lit(step in finished)
+        is_stray = (own > 1) | ((own > 0) & (copies["seed"] == 0))
         return F.struct(
             F.lit(step).alias("step"),
             F.lit(journal.starts(step)).alias("starts"),
-            F.when(is_known, F.coalesce(F.sum(own), F.lit(0))).alias("row_count"),
-            F.when(is_known, F.count_if(is_stray)).alias("stray_ids"),
+            F.when(is_finished, F.coalesce(F.sum(own), F.lit(0))).alias("row_count"),
+            F.when(is_finished, F.count_if(is_stray)).alias("stray_ids"),
         )
 
     return copies.agg(F.array(*map(findings, STEPS)).alias("steps")).select(F.inline("steps"))

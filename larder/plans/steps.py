@@ -16,7 +16,7 @@ from larder.operators.cleaning import complete_rows, usable_vectors, with_finite
 from larder.operators.csv_checks import infer_column_types
 from larder.operators.models import Centroids
 from larder.operators.numbering import with_generated_ids
-from larder.operators.points import Points
+from larder.operators.points import cached_points
 from larder.operators.scaling import standardise
 from larder.operators.silhouette import model_silhouettes
 from larder.schemas import PRODUCT_TYPES
@@ -69,7 +69,7 @@ def model(spark: SparkSession, config: Config) -> StepReport:
     """Cluster the feature vectors, score the clustering and replace the predictions table."""
     stored = config.table(spark, config.features_table).read()
     vectors = usable_vectors(stored, len(config.features))
-    with Points(vectors, len(config.features)) as points:
+    with cached_points(vectors, len(config.features)) as points:
         log.info("model: read %d rows, %d of them usable", stored.count(), points.count)
         models = kmeans.learn(points, [config.clusters], config.random_seed)
         (silhouette,) = model_silhouettes(points, kmeans.tally(points, models))

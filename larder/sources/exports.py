@@ -15,7 +15,14 @@ from larder.functions.text import parsed
 from larder.schemas import PRODUCT_COLUMNS, PRODUCT_TYPES
 from larder.sources.inputs import stream_reader
 
-DIALECT = {"quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\\", "mode": "PERMISSIVE"}
+DIALECT = {
+    "quote": '"',
+    "escape": "\\",
+    "charToEscapeQuoteEscaping": "\\",
+    "mode": "PERMISSIVE",
+    # A long text that lost its quotes has a field per comma, and one too many fails the whole job.
+    "maxColumns": "1000000",
+}
 
 _FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
@@ -29,6 +36,10 @@ _VERBATIM = {
 
 _LINES_PER_PIECE = 200_000
 
+# An export's name is spelled in hexadecimal digits over as many levels of folders as it needs.
+_DIGITS_PER_FOLDER = 200
+_NAME_FOLDER = "/export[0-9]+=x([0-9A-F]*)"
+
 
 def text_schema(types: Mapping[str, str] = PRODUCT_TYPES) -> str:
     """The schema that reads every field as text, for `typed_fields` to convert."""
@@ -59,10 +70,10 @@ def read_products(
 def stream_products(spark: SparkSession, path: str) -> DataFrame:
     """As `read_products` for files that keep arriving, with the `file_name` of each record."""
     fields = stream_reader(spark, text_schema()).options(**_FILE_OPTIONS).csv(path)
-    unpacked_from = F.regexp_extract("_metadata.file_path", "/export=x([0-9A-F]*)/[^/]*$", 1)
-    file_name = F.when(
-        F.col("_metadata.file_path").contains("/export=x"), F.unhex(unpacked_from).cast("string")
-    ).otherwise(F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")))
+    digits = F.regexp_extract_all("_metadata.file_path", F.lit(_NAME_FOLDER))
+    unpacked_from = F.unhex(F.array_join(digits, "")).cast("string")
+    own_name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
+    file_name = F.when(F.size(digits) > 0, unpacked_from).otherwise(own_name)
     return fields.select(file_name.alias("file_name"), *typed_fields())
 
 
@@ -84,9 +95,18 @@ def unpack_archive(lines: DataFrame, path: str, keep_names: bool = False) -> Non
     column = text.alias(header[0] if header else ",".join(PRODUCT_COLUMNS))
     records = archived_records(lines)
     if keep_names:
-        export = F.concat(F.lit("x"), F.hex("file_name")).alias("export")
         pieces = records.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PIECE))
-        writer = pieces.select(export, column).write.partitionBy("export")
+        named = pieces.select(column, *_name_folders(lines))
+        writer = named.write.partitionBy(named.columns[1:])
     else:
         writer = records.select(column).write
     writer.options(**_VERBATIM).csv(path, header=True)
+
+
+def _name_folders(lines: DataFrame) -> list[Column]:
+    digits = F.hex("file_name")
+    most_digits = lines.agg(F.max(F.length(digits))).first()[0] or 0
+    return [
+        F.concat(F.lit("x"), F.substring(digits, at + 1, _DIGITS_PER_FOLDER)).alias(f"export{at}")
+        for at in range(0, most_digits + 1, _DIGITS_PER_FOLDER)
+    ]

@@ -27,7 +27,11 @@ from larder.streaming.job import StreamJob, days_in, is_pending
 
 
 class SampleIngest(StreamJob):
-    """Keeps one value per series and time, the largest, and quarantines rows with unusable ones."""
+    """Keeps one value per series and time, the largest, and quarantines rows with unusable ones.
+
+    The store has the labels that identify a series and the number of `copies` received. The
+    quarantine has whole rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

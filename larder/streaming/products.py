@@ -155,7 +155,10 @@ class DriftingCentroids(StreamJob):
             return
         edits = self._scaler.transform(self._seen.admit(batch, batch_id))
         numbers, day = self._origin.numbers, day_of("received_at")
-        _, positions, weights, counts, _ = map(np.array, zip(*sorted(self.result().collect())))
+        state = sorted(self.result().collect())
+        positions = np.array([row.centroid for row in state])
+        weights = np.array([row.weight for row in state])
+        counts = np.array([row.edit_count for row in state])
         for days in batched(days_in(edits, day), self._days_per_update):
             assigned = Centroids(numbers, positions).assign(edits.where(day.isin(*days)))
             weights *= self._decay

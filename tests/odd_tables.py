@@ -57,6 +57,7 @@ def csv_lines(draw: random.Random) -> list[dict]:
     long_field = '"' + 'x, \\" ' * 5000 + '"'
     files = {
         "b.csv": [line() for _ in range(300)] + ["", "   ", "\t", HEADER, long_field, ",", ","],
+        "long name " * 25: ["a," * 30_000],
         "B 100%+é/😀.csv": [line() for _ in range(60)],
         "￮.csv": [line() for _ in range(5)],
         "😀.csv": [line()],

@@ -52,6 +52,12 @@ def test_prefilter_keeps_wanted_keys_null_included(skewed):
     assert_same_rows(records(joins.prefilter(skewed, wanted, ["key"])), records(wanted))
 
 
+@pytest.mark.parametrize("limit", ["-1", "64"])
+def test_prefilter_gives_up_rather_than_exceed_the_broadcast_limit(skewed, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joins.prefilter(skewed, skewed.where("key > 400"), ["key"]).count() == skewed.count()
+
+
 def test_consecutive_ids_run_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(5000).selectExpr("if(id < 4000, 'a', 'b') AS file", "id * 3 AS line")

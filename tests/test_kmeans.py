@@ -3,9 +3,9 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
-from larder.operators import kmeans
 from larder.operators import points as points_module
-from larder.operators.points import Points
+from larder.operators.kmeans import fit_centroids
+from larder.operators.points import cached_points
 from larder.sources.inputs import small_frame
 from tests.brute_force import distances, least_cost
 
@@ -21,44 +21,51 @@ def blobs(count: int = 3000) -> np.ndarray:
 
 def test_is_at_least_as_good_as_mllib(spark):
     vectors = frame(spark, blobs())
-    cost = distances(blobs(), kmeans.fit(vectors, 3).positions).min(axis=1).sum()
+    cost = distances(blobs(), fit_centroids(vectors, 3).positions).min(axis=1).sum()
     built_in = KMeans(k=5, seed=1).fit(vectors.withColumn("features", array_to_vector("features")))
     assert cost <= 1.01 * built_in.summary.trainingCost
 
 
 def test_does_not_depend_on_order_or_partitioning(spark):
     vectors = frame(spark, np.random.default_rng(1).random((2000, 3)))
-    one = kmeans.fit(vectors.coalesce(1), 3)
-    other = kmeans.fit(vectors.repartition(7).sortWithinPartitions("features"), 3)
+    one = fit_centroids(vectors.coalesce(1), 3)
+    other = fit_centroids(vectors.repartition(7).sortWithinPartitions("features"), 3)
     np.testing.assert_allclose(one.positions, other.positions)
-    assert not np.allclose(one.positions, kmeans.fit(vectors, 3, seed=2).positions)
+    assert not np.allclose(one.positions, fit_centroids(vectors, 3, seed=2).positions)
 
 
 def test_finds_rare_outliers_of_very_different_sizes(spark):
     outliers = [[1e9, 0, 0]] * 60 + [[0, 1e6, 0], [0, 0, -1e4]]
     vectors = np.vstack([blobs(), [[0.5, 0.5, 0.5]] * 1500, outliers])
-    cost = distances(vectors, kmeans.fit(frame(spark, vectors), 3).positions).min(axis=1).sum()
+    cost = distances(vectors, fit_centroids(frame(spark, vectors), 3).positions).min(axis=1).sum()
     assert cost <= 1.05 * least_cost(vectors, 5, starts=10)
 
 
+def test_escapes_the_local_optima_of_scattered_outliers(spark):
+    random = np.random.default_rng(5)
+    vectors = np.vstack([random.normal(0, 1e-3, (1000, 3)), random.normal(0, 5, (12, 3))])
+    cost = distances(vectors, fit_centroids(frame(spark, vectors), 3).positions).min(axis=1).sum()
+    assert cost <= 1.2 * least_cost(vectors, 5, starts=200)
+
+
 @pytest.mark.parametrize("distinct", [0, 1, 2, 5])
 def test_few_distinct_vectors_each_get_a_cluster(spark, distinct):
     vectors = [[0.1 * place, 1e-7, -0.3] for place in range(distinct)]
-    found = kmeans.fit(frame(spark, vectors[:1] * 500 + vectors), 3)
+    found = fit_centroids(frame(spark, vectors[:1] * 500 + vectors), 3)
     np.testing.assert_allclose(found.positions, np.reshape(vectors, (-1, 3)))
 
 
 def test_sums_of_many_tasks_are_added_by_a_shuffle(spark, monkeypatch):
     monkeypatch.setattr(points_module, "_MIN_COORDINATES_PER_TASK", 1)
     monkeypatch.setattr(points_module, "_MAX_DIRECT_SUMS", 2)
-    with Points(frame(spark, blobs()).repartition(6), 3) as points:
+    with cached_points(frame(spark, blobs()).repartition(6), 3) as points:
         total = points.add_up(lambda block: block.sum(axis=1), (3,))
     np.testing.assert_allclose(total, blobs().sum(axis=0))
 
 
 def test_draws_favour_far_points_and_skip_known_ones(spark):
     vectors = [[0.0]] * 1000 + [[1.0]] * 9000 + [[3.0]] * 1000
-    with Points(frame(spark, vectors), 1) as points:
+    with cached_points(frame(spark, vectors), 1) as points:
         drawn = points.draw(200, np.array([[0.0]]), seed=5).ravel().tolist()
     assert drawn.count(0.0) == 0
     assert drawn.count(3.0) == pytest.approx(100, abs=25)
@@ -66,6 +73,6 @@ def test_draws_favour_far_points_and_skip_known_ones(spark):
 
 def test_the_cache_is_released_after_a_failure(spark):
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
-    with pytest.raises(KeyError), Points(frame(spark, blobs(10)), 3):
+    with pytest.raises(KeyError), cached_points(frame(spark, blobs(10)), 3):
         raise KeyError
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before

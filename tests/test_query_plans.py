@@ -20,7 +20,8 @@ from tests.support import final_plan
 @pytest.fixture(autouse=True)
 def as_if_large(configure):
     """No table counts as small enough for Spark to broadcast it unasked."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "256")
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.maxMetadataStringLength", "2000")
 
 

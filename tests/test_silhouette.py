@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 
 from larder.operators import clusters, kmeans
 from larder.operators.models import Centroids
-from larder.operators.points import Points
+from larder.operators.points import cached_points
 from larder.operators.silhouette import model_silhouettes, point_silhouettes
 from larder.sources.inputs import small_frame
 from tests import brute_force
@@ -30,7 +30,7 @@ def test_equals_the_definition_over_all_pairs(spark, dimensions, clusters_per_pa
 def test_a_models_mean_equals_that_of_mllib(spark):
     vectors = frame(spark, np.random.default_rng(4).normal(size=(500, 3)), [0] * 500)
     centres = np.array([[1.0, 0, 0], [0, 1, 0], [0, 0, -1], [99, 99, 99]])
-    with Points(vectors, 3) as points:
+    with cached_points(vectors, 3) as points:
         found = model_silhouettes(points, kmeans.tally(points, [centres[2:], centres]))
     assigned = Centroids.numbered(centres).assign(vectors)
     assigned = assigned.withColumn("features", array_to_vector("features"))
