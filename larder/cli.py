@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -77,6 +78,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=jobs(), metavar="NAME", help="see the command 'jobs'")
     job.add_argument("--data", required=True, help="folder of the input tables")
     job.add_argument("--out", help="folder for the job's tables and for its result")
+    job.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further argument of the job, written as in TOML",
+    )
     return parser
 
 
@@ -111,7 +119,9 @@ def _list_jobs(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     """Run a job on a folder of input tables and show the first rows of its result."""
     job = jobs()[options.name]
-    settings = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
+    settings = tomllib.loads("\n".join(options.set))
+    if "out_dir" in inspect.signature(job).parameters:
+        settings["out_dir"] = options.out
     result = job(start_session(options.name), options.data, **settings)
     if options.out:
         result = save_table(result, f"{options.out}/results/{options.name}")

@@ -3,7 +3,8 @@
 *Readings* are rows of label columns, the time `us` in microseconds since 1970 and a finite
 `value`. The labels that identify a series are a parameter, and null is a label value like any
 other. No series is ever handled as a whole: it is cut into slices of time that different tasks
-sort, and each slice is told only the last reading before it.
+sort, and each slice is told only the last reading before it. The windows that pass such facts
+along a series hold one row per slice, so the calendar bounds them however many readings there are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -160,6 +161,7 @@ def _sliced(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
 
 
 def _steps(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
+    """The `increases` in every slice that they reach. Both uses of `slices` share one shuffle."""
     slices = _sliced(rows, labels, reach)
     # A reading that reaches into the next slice is there itself and is not handed over.
     stays = F.when(F.col("us") + reach <= F.col("slice") + SLICE, F.col("us"))
@@ -196,6 +198,7 @@ def _with_rate(steps: DataFrame, look_back: int) -> DataFrame:
 
 
 def _spans(changes: DataFrame, look_back: int) -> DataFrame:
+    """Let each value hold until the next change, the end of its look-back or that of its slice."""
     end = F.least(F.lead("us").over(_in_slice()), F.col("us") + look_back, F.col("slice") + SLICE)
     spans = changes.select(
         "series.*",

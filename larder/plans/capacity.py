@@ -7,7 +7,7 @@ from larder.functions.clock import SECOND, utc_day
 from larder.functions.validity import is_finite
 from larder.operators import kmeans, series
 from larder.operators.groups import quantiles
-from larder.operators.joins import salted_join
+from larder.operators.joins import prefilter, salted_join
 from larder.operators.scaling import standardise
 from larder.plans.datasets import job_readings, metric_samples
 from larder.schemas import CPU, JOB_CPU, JOB_LABELS, JOB_MEMORY, MEMORY, POD, SCRAPE_INTERVAL
@@ -73,8 +73,9 @@ def step_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_memory_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step's usual and high memory use over all its attempts."""
-    rows = series.readings(metric_samples(spark, data_dir), MEMORY, _CONTAINER)
-    steps = read_input(spark, data_dir, "step_attempts").select("step", *_CONTAINER).distinct()
+    attempts, samples = _attempts_and_their_samples(spark, data_dir)
+    steps = attempts.select("step", *_CONTAINER).distinct()
+    rows = series.readings(samples, MEMORY, _CONTAINER)
     values = series.one_per_instant(rows, _CONTAINER)
     return (
         salted_join(values, steps, _CONTAINER, spread_by="us", counted=rows)
@@ -169,9 +170,16 @@ def _daily_peaks(rows: DataFrame, labels: list[str], *kept: str) -> DataFrame:
     )
 
 
+def _attempts_and_their_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The step attempts, and the samples less most of those from other containers."""
+    attempts = read_input(spark, data_dir, "step_attempts")
+    samples = metric_samples(spark, data_dir).where("container_id IS NOT NULL")
+    return attempts, prefilter(samples, attempts, _CONTAINER)
+
+
 def _measured_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step attempts with their container's `peak_bytes`, `cpu_seconds` and `mean_cores`."""
-    samples = metric_samples(spark, data_dir).where("container_id IS NOT NULL")
+    attempts, samples = _attempts_and_their_samples(spark, data_dir)
     memory = series.readings(samples, MEMORY, _CONTAINER)
     cpu = series.increases(series.readings(samples, CPU, _CONTAINER), _CONTAINER)
     usage = (
@@ -183,7 +191,6 @@ def _measured_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
             series.rate(F.sum("increase"), F.sum("duration")).alias("mean_cores"),
         )
     )
-    attempts = read_input(spark, data_dir, "step_attempts")
     return salted_join(attempts, usage, _CONTAINER, spread_by="attempt_id", how="left")
 
 

@@ -32,9 +32,13 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader of arriving files that works off a backlog in batches of bounded size."""
+    """A reader of arriving files that works off a backlog in batches of bounded size.
+
+    It takes files of any age; by default Spark skips those written a week before the newest.
+    """
     batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_size, maxFileAge="36500d")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

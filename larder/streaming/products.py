@@ -1,6 +1,6 @@
 """Streaming jobs on product exports and edits."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import batched
 
 import numpy as np
@@ -92,13 +92,16 @@ class SeenEdits:
 
 
 class RunningScaler(StreamJob):
-    """Folds every complete edit, once, into the moments of the scaler `start`."""
+    """Folds every complete edit, once, into the moments of a scaler.
 
-    def __init__(self, spark: SparkSession, folder: str, start: Scaler):
+    `fit_start` gives the scaler to begin with, and is not called once one has been stored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fit_start: Callable[[], Scaler]):
         super().__init__(spark, folder)
-        self._start = start
-        self._seen = SeenEdits(spark, f"{folder}/seen_edits", start.features)
         self.table = ParquetTable(spark, f"{folder}/scaler")
+        self._start = self.scaler() if self.table.exists() else fit_start()
+        self._seen = SeenEdits(spark, f"{folder}/seen_edits", self._start.features)
 
     def scaler(self) -> Scaler:
         """The scaler as of the last batch."""
@@ -121,9 +124,9 @@ class DriftingCentroids(StreamJob):
     """Lets a model's centroids follow the edits: mini-batch k-means (Sculley, 2010).
 
     In each update a centroid moves to the weighted mean of where it was and of the new edits
-    nearest to it. Its weight starts as given, for instance as the size of its cluster, and grows
-    with every edit. A `decay` below 1 shrinks the weight at each update, so that old products
-    count ever less. A batch is one update, or one per `days_per_update` days if it is a backlog.
+    nearest to it. Its weight grows with every edit, from what `start_weights` returns on the first
+    run. A `decay` below 1 shrinks the weight at each update, so that old products count ever less.
+    A batch is one update, or one per `days_per_update` days if it is a backlog.
     """
 
     _SCHEMA = (
@@ -135,13 +138,13 @@ class DriftingCentroids(StreamJob):
         spark: SparkSession,
         folder: str,
         model: ClusterModel,
-        weights: Mapping[int, float],
+        start_weights: Callable[[], Mapping[int, float]],
         decay: float = 1.0,
         days_per_update: int = 7,
     ):
         super().__init__(spark, folder)
         self._scaler, self._origin = model.scaler, model.centroids
-        self._weights = [weights.get(number, 0.0) for number in self._origin.numbers]
+        self._start_weights = start_weights
         self._decay = decay
         self._days_per_update = days_per_update
         self._seen = SeenEdits(spark, f"{folder}/seen_edits", self._scaler.features)
@@ -174,7 +177,9 @@ class DriftingCentroids(StreamJob):
         """Each centroid, its weight, its edits so far and its distance from where it started."""
         if self.table.exists():
             return self.table.read()
-        return self._frame(self._origin.positions, self._weights, [0] * len(self._weights))
+        given = self._start_weights()
+        weights = [given.get(number, 0.0) for number in self._origin.numbers]
+        return self._frame(self._origin.positions, weights, [0] * len(weights))
 
     def _frame(self, positions: np.ndarray, weights: Sequence, counts: Sequence) -> DataFrame:
         shifts = np.linalg.norm(positions - self._origin.positions, axis=1)
@@ -196,8 +201,8 @@ def stream_seed_csv(
 
 def stream_score_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each barcode's newest edit and its cluster up to date from the edit feed."""
-    model = datasets.current_model(spark, data_dir)
-    job = EditScorer(spark, f"{output_folder(spark, out_dir)}/edit_scorer", model)
+    folder = f"{output_folder(spark, out_dir)}/edit_scorer"
+    job = EditScorer(spark, folder, _model_of_first_run(spark, data_dir, folder))
     return job.catch_up(stream_input(spark, data_dir, "product_edits"))
 
 
@@ -205,8 +210,8 @@ def stream_scaler_moments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the raw table's scaler current by folding the edit feed into it."""
-    start = datasets.trained_scaler(spark, data_dir)
-    job = RunningScaler(spark, f"{output_folder(spark, out_dir)}/running_scaler", start)
+    folder = f"{output_folder(spark, out_dir)}/running_scaler"
+    job = RunningScaler(spark, folder, lambda: datasets.trained_scaler(spark, data_dir))
     return job.catch_up(stream_input(spark, data_dir, "product_edits"))
 
 
@@ -214,13 +219,25 @@ def stream_centroid_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Let the current centroids, weighted by their training rows, follow the edit feed."""
-    model = datasets.current_model(spark, data_dir)
-    sizes = model.score(datasets.training_rows(spark, data_dir)).groupBy("prediction").count()
     folder = f"{output_folder(spark, out_dir)}/drifting_centroids"
-    job = DriftingCentroids(spark, folder, model, dict(sizes.collect()))
+    model = _model_of_first_run(spark, data_dir, folder)
+
+    def cluster_sizes() -> dict[int, int]:
+        trained_on = model.score(datasets.training_rows(spark, data_dir))
+        return dict(trained_on.groupBy("prediction").count().collect())
+
+    job = DriftingCentroids(spark, folder, model, cluster_sizes)
     return job.catch_up(stream_input(spark, data_dir, "product_edits"))
 
 
+def _model_of_first_run(spark: SparkSession, data_dir: str, job_folder: str) -> ClusterModel:
+    """Later runs must use the same units and centroids, whatever becomes of the input tables."""
+    saved = ParquetTable(spark, f"{job_folder}/model")
+    if not saved.exists():
+        saved.replace(datasets.current_model(spark, data_dir).to_frame(spark))
+    return ClusterModel.from_frame(saved.read())
+
+
 def _inbox_from_archive(lines: DataFrame, job_folder: str) -> str:
     """Unpack only on the first run: a stream would take files in another place for new ones."""
     folder = Folder(lines.sparkSession, job_folder)

@@ -1,5 +1,6 @@
 """Streaming jobs end with the same result however their input is cut and wherever they stop."""
 
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -63,7 +64,11 @@ def test_order_batches_and_stops_do_not_matter(spark, tmp_path, configure, job):
         write_rows(tmp_path / f"{name}.parquet", name, rows)
 
     def deliver(part: int) -> None:
-        write_rows(tmp_path / f"{source}.parquet" / f"{part}.parquet", source, shuffled[part::3])
+        """Every file is dated a month before the one that arrived ahead of it."""
+        file = tmp_path / f"{source}.parquet" / f"{part}.parquet"
+        write_rows(file, source, shuffled[part::3])
+        written = (MIDNIGHT - timedelta(days=30 * part)).timestamp()
+        os.utime(file, (written, written))
 
     def run():
         return job(spark, str(tmp_path), str(tmp_path / "out"))
@@ -79,6 +84,17 @@ def test_order_batches_and_stops_do_not_matter(spark, tmp_path, configure, job):
     assert_matches_sql(run(), str(tmp_path), statement)
 
 
+@pytest.mark.parametrize("job", [products.stream_score_edits, products.stream_scaler_moments])
+def test_a_later_run_does_not_refit_from_the_raw_table(spark, odd_dir, tmp_path, job):
+    tables = odd_tables()
+    write_rows(tmp_path / "model_centroids.parquet", "model_centroids", tables["model_centroids"])
+    for part, raw in enumerate([tables["products_raw"], []]):
+        write_rows(tmp_path / "products_raw.parquet", "products_raw", raw)
+        write_rows(tmp_path / f"{EDITS}.parquet" / f"{part}.parquet", EDITS, tables[EDITS][part::2])
+        result = job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(result, odd_dir, JOBS[job][2])
+
+
 def test_archived_exports_are_seeded_once(spark, data_dir, tmp_path):
     first = records(products.stream_seed_csv(spark, data_dir, str(tmp_path)))
     again = products.stream_seed_csv(spark, data_dir, str(tmp_path))
@@ -133,7 +149,7 @@ def test_centroids_follow_each_edit_once(spark, tmp_path):
 
     def run() -> list[tuple]:
         job = products.DriftingCentroids(
-            spark, str(tmp_path / "out"), model, {0: 2}, decay=0.5, days_per_update=1
+            spark, str(tmp_path / "out"), model, lambda: {0: 2}, decay=0.5, days_per_update=1
         )
         return records(job.catch_up(stream_input(spark, str(tmp_path), "product_edits")))
 

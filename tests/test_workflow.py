@@ -156,3 +156,20 @@ def test_the_command_line_lists_jobs_and_saves_a_result(spark, given_dir, tmp_pa
     assert "proteins_100g" in capsys.readouterr().out
     for table in ("scaler", "results/fit_scaler"):
         assert ParquetTable(spark, f"{tmp_path}/{table}").read().count() == 3
+
+
+def test_the_command_line_passes_arguments_to_a_job(spark, given_dir, tmp_path):
+    folders = ["--data", given_dir, "--out", str(tmp_path)]
+    cli.main(["job", "apply_retention", *folders, "--set", "now=2100-01-01T00:00:00Z"])
+    counts = ParquetTable(spark, f"{tmp_path}/results/apply_retention").read()
+    assert {row.kept_count for row in counts.collect()} == {0}
+
+
+def test_the_command_line_runs_and_audits_the_workflow(spark, config, tmp_path, capsys):
+    settings = tmp_path / "larder.toml"
+    with pytest.raises(SystemExit):
+        cli.main(["run", "--config", str(settings)])
+    settings.write_text(f"warehouse = '{config.warehouse}'\nexports = '{config.exports}'")
+    for command in (["run"], ["step", "load"], ["audit"]):
+        cli.main([*command, "--config", str(settings)])
+    assert "|load|1|30|0|" in capsys.readouterr().out.replace(" ", "")
