@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
 from larder.operators import points as points_module
-from larder.operators.kmeans import fit_centroids
+from larder.operators.kmeans import fit_centroids, learn
 from larder.operators.points import cached_points
 from larder.sources.inputs import small_frame
 from tests.brute_force import distances, least_cost
@@ -71,6 +71,15 @@ def test_draws_favour_far_points_and_skip_known_ones(spark):
     assert drawn.count(3.0) == pytest.approx(100, abs=25)
 
 
+def test_a_fit_is_unchanged_by_the_loss_of_its_cache(spark):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    with cached_points(frame(spark, blobs()), 3) as points:
+        before = learn(points, [5])
+        for cached_blocks in list(persisted().values()):
+            cached_blocks.unpersist(True)
+        np.testing.assert_array_equal(learn(points, [5]), before)
+
+
 def test_the_cache_is_released_after_a_failure(spark):
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
     with pytest.raises(KeyError), cached_points(frame(spark, blobs(10)), 3):

@@ -68,6 +68,20 @@ def test_a_gap_is_strictly_longer_than_the_limit(spark):
     assert gaps == [(-31, 0), (30, 60.000001), (61, 299), (301, 5000)]
 
 
+def test_a_view_sees_a_last_sample_from_before_its_range_and_slice(spark):
+    pod = ("'etl' AS namespace", "'busy' AS pod")
+    rows = spark.range(1).selectExpr(*pod, "'c' AS container_id", "-1L AS us", "7D AS value")
+    requests = spark.range(1).selectExpr(
+        "id AS request_id",
+        *pod,
+        "timestamp_seconds(0) AS range_start",
+        "TIMESTAMP '9999-01-01' AS range_end",
+        "0 AS step_seconds",
+    )
+    found = Views(requests).values_on_grid(rows, series.gauge_spans)
+    assert by_second(found.select("request_id", "us", "value")) == [(0, 7), (10, 7), (20, 7)]
+
+
 @pytest.mark.parametrize(
     "selector, answer",
     [
