@@ -18,7 +18,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
     """Per key the first `count` rows by `order`, with their `place` from 1.
 
-    Spark applies such a limit on both sides of the shuffle, so no task gets a whole group.
+    Spark applies a limit of up to 1000 on both sides of the shuffle, so no task gets a whole group.
     """
     ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     return ranked.where(F.col("place") <= count)

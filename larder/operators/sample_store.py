@@ -59,7 +59,8 @@ class MemoryRollup:
         """Recompute the windows that `late` touches from `samples`, which include the late ones.
 
         A late sample may repeat or displace one that is already counted, so it can't be added to
-        the summary. Recomputing is also what makes a repeated merge harmless.
+        the summary. Recomputing is also what makes a repeated merge harmless. `samples` need only
+        cover the days of the late ones.
         """
         with cached(_windowed(late).select("window").distinct()) as touched:
             summaries = _summaries(prefilter(_windowed(samples), touched, ["window"]))

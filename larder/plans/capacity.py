@@ -43,7 +43,10 @@ def namespace_peak_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_cpu_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CPU seconds that job containers used per namespace and day, allowing for resets."""
+    """The CPU seconds that job containers used per namespace and day, allowing for resets.
+
+    An increase counts for the day of the sample that shows it.
+    """
     return (
         series.increases(job_readings(spark, data_dir, JOB_CPU), JOB_LABELS)
         .groupBy(*JOB_LABELS, utc_day(F.col("us")).alias("day"))
@@ -58,7 +61,10 @@ def daily_cpu_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def step_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every step attempt's peak memory and CPU use, also as shares of the limits it ran under."""
+    """Every step attempt's peak memory and CPU use, also as shares of the limits it ran under.
+
+    A share is null without a measurement or without a positive limit.
+    """
     return _measured_attempts(spark, data_dir).select(
         "attempt_id",
         "run_id",

@@ -32,7 +32,11 @@ def assign_nearest_centroid(
 def refit_from_saved_centroids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Refit from a saved model and save the result, so that cluster numbers keep their meaning."""
+    """Refit from a saved model and save the result, so that cluster numbers keep their meaning.
+
+    Returns each final centroid with its points and their cost, and the number of iterations run. A
+    centroid without points stays where it was.
+    """
     saved = saved_models(spark, data_dir)[model_name]
     with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         (fit,) = kmeans.refine(points, [saved.positions])
@@ -50,7 +54,10 @@ def refit_from_saved_centroids(
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost, reassigned points and empty clusters per iteration, starting from each saved model."""
+    """Cost, reassigned points and empty clusters per iteration, starting from each saved model.
+
+    Shows whether the limit of 20 iterations suffices. A cost is that before the centroids move.
+    """
     models = saved_models(spark, data_dir)
     with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         starts = [model.positions for model in models.values()]
@@ -97,7 +104,10 @@ def best_of_restarts(
     restarts: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit the clusters from several random starts; mark and save the fit with the least cost."""
+    """Fit the clusters from several random starts; mark and save the fit with the least cost.
+
+    A single start can end in a poor clustering. The restarts share their passes over the data.
+    """
     with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         tallies = kmeans.tally(points, kmeans.learn(points, [CLUSTER_COUNT] * restarts, seed))
     best = min(tallies, key=lambda found: found.cost)
@@ -174,7 +184,10 @@ def train_save_and_score(
 def rescore_changed_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Cluster the raw table with the current model, apply the edits, and return what changed."""
+    """Cluster the raw table with the current model, apply the edits, and return what changed.
+
+    Scaler and centroids stay as they are. A null cluster means that the features aren't finite.
+    """
     model = datasets.current_model(spark, data_dir)
     products = read_input(spark, data_dir, "products_raw")
     clustered = SegmentedTable(spark, f"{output_folder(spark, out_dir)}/products_clustered")

@@ -47,33 +47,49 @@ def select_series_by_labels(
 
 
 def cpu_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cores that each job container used, over the 30 seconds up to each of its samples."""
+    """The cores that each job container used, over the 30 seconds up to each of its samples.
+
+    Counter resets and missed scrapes are allowed for. A container's first sample has no rate.
+    """
     rates = series.rates_at_samples(job_readings(spark, data_dir, JOB_CPU), JOB_LABELS)
     return rates.select(*JOB_LABELS, _timestamp(), F.col("rate").alias("cores"))
 
 
 def panel_peak_memory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every view, the highest memory of any of its pod's job containers within its range."""
+    """For every view, the highest memory of any of its pod's job containers within its range.
+
+    The range includes its end but not its start. A view without samples gets null.
+    """
     peaks = _views(spark, data_dir).peak_in_range(job_readings(spark, data_dir, JOB_MEMORY))
     return peaks.withColumnRenamed("peak", "peak_bytes")
 
 
 def panel_peak_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every view, the highest CPU rate of any of its pod's job containers on its time grid."""
+    """For every view, the highest CPU rate of any of its pod's job containers on its time grid.
+
+    The grid starts with the range and has a time every `step_seconds`, by default every ten
+    seconds. A view without any rate gets null.
+    """
     rows = job_readings(spark, data_dir, JOB_CPU)
     peaks = _views(spark, data_dir).peak_on_grid(rows, series.rate_spans)
     return peaks.withColumnRenamed("peak", "peak_cores")
 
 
 def panel_memory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every view, one line of memory use per job container of its pod."""
+    """For every view, one line of memory use per job container of its pod.
+
+    A grid time shows the latest sample of the 30 seconds up to it, and has no row without one.
+    """
     rows = job_readings(spark, data_dir, JOB_MEMORY)
     values = _views(spark, data_dir).values_on_grid(rows, series.gauge_spans)
     return values.select("request_id", "container_id", *_plotted("memory_bytes"))
 
 
 def panel_cpu_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every view, one line of CPU rates per job container of its pod."""
+    """For every view, one line of CPU rates per job container of its pod.
+
+    A grid time shows the rate over the 30 seconds up to it, and has no row without one.
+    """
     rows = job_readings(spark, data_dir, JOB_CPU)
     values = _views(spark, data_dir).values_on_grid(rows, series.rate_spans)
     return values.select("request_id", "container_id", *_plotted("cores"))

@@ -25,7 +25,10 @@ def silhouette_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the mean silhouette of the stored clustering."""
+    """One row with the mean silhouette of the stored clustering.
+
+    It lies between -1 and 1, is higher the better clusters are separated, and needs two of them.
+    """
     per_cluster = (
         silhouette_per_product(spark, data_dir)
         .groupBy("prediction")
@@ -70,7 +73,10 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renumber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored predictions under numbers that follow the clusters' means, not the run."""
+    """The stored predictions under numbers that follow the clusters' means, not the run.
+
+    K-means numbers its clusters arbitrarily; this makes two runs comparable.
+    """
     predictions = read_input(spark, data_dir, "products_predictions")
     return clusters.renumber(predictions, clustered_points(spark, data_dir))
 
@@ -78,14 +84,20 @@ def renumber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_migration(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """How products would move if a saved model replaced the stored predictions."""
+    """How products would move if a saved model replaced the stored predictions.
+
+    One row per pair of old and new cluster, with its `share` of the old cluster.
+    """
     stored = read_input(spark, data_dir, "products_predictions")
     model = saved_models(spark, data_dir)[model_name]
     return clusters.migration(stored, model.assign(stored_vectors(spark, data_dir)))
 
 
 def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adjusted Rand index between the stored clustering and each saved model, in one pass."""
+    """The adjusted Rand index between the stored clustering and each saved model, in one pass.
+
+    It is 1 for the same grouping under any numbers, and near 0 for unrelated ones.
+    """
     models = saved_models(spark, data_dir)
     choices = nearest_in_each("features", [model.positions for model in models.values()])
     labels = clustered_points(spark, data_dir).select(

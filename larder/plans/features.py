@@ -16,7 +16,10 @@ NUTRIENT_CEILINGS = {**dict.fromkeys(NUTRIENTS, 100), "energy_kcal_100g": 900}
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, how many products the completeness filter loses, and for that column alone."""
+    """Per column, how many products the completeness filter loses, and for that column alone.
+
+    Null and NaN are missing. Empty strings and infinities are not.
+    """
     return cleaning.missing_values(read_input(spark, data_dir, "products_raw").drop("id"))
 
 
@@ -28,7 +31,11 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_stored_vectors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the stored arrays into model input and a quarantine; return the latter."""
+    """Split the stored arrays into model input and a quarantine; return the latter.
+
+    Writes `features_accepted` and `features_quarantined`. The `reason` is the first that applies of
+    'null_array', 'wrong_length', 'null_element' and 'not_finite'.
+    """
     folder = output_folder(spark, out_dir)
     stored = read_input(spark, data_dir, "products_features")
     save_table(cleaning.usable_vectors(stored, DIMENSIONS), f"{folder}/features_accepted")
@@ -53,13 +60,19 @@ def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def scale_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits' features in the units of the scaler that was fitted on the raw table."""
+    """The edits' features in the units of the scaler that was fitted on the raw table.
+
+    Each edit with finite features appears once. Edits have no influence on the scaler.
+    """
     edits = scorable_edits(spark, data_dir, "code")
     return trained_scaler(spark, data_dir).transform(edits).select("edit_id", "code", "features")
 
 
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and deviation of each day's edits in scaled units, to tell when to refit."""
+    """Mean and deviation of each day's edits in scaled units, to tell when to refit.
+
+    Edits that resemble the raw table have a mean near 0 and a deviation near 1.
+    """
     scaler = trained_scaler(spark, data_dir)
     return (
         scorable_edits(spark, data_dir, "received_at")

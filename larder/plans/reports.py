@@ -27,7 +27,10 @@ def clustered_product_mart(
 
 
 def cluster_nutrition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation and range of each nutrient's finite values per cluster."""
+    """Mean, deviation and range of each nutrient's finite values per cluster.
+
+    These are in kcal and grams, not in scaled units, so they say what kind of food a cluster is.
+    """
     amounts = _finite_amounts(clustered_products(spark, data_dir), NUTRIENTS, "nutrient")
     return amounts.groupBy("prediction", "nutrient").agg(
         F.count("*").alias("product_count"),
@@ -50,7 +53,10 @@ def cluster_nutrient_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_top_categories(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Each cluster's most frequent categories, and the share of its products that have them."""
+    """Each cluster's most frequent categories, and the share of its products that have them.
+
+    Categories are compared trimmed and in lower case. Equally frequent ones are ordered by name.
+    """
     # Every product also counts for the empty category. That count is the cluster's size, and it
     # ranks first, so one pass over the products gives both the counts and their denominator.
     entries = F.array_append(list_entries(F.col("categories")), "")
@@ -73,7 +79,10 @@ def cluster_top_categories(spark: SparkSession, data_dir: str, top: int = 10) ->
 
 
 def brand_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each brand's products spread over the clusters, and which cluster has the most."""
+    """How each brand's products spread over the clusters, and which cluster has the most.
+
+    Brands are compared trimmed and in lower case. A product counts for each of its brands.
+    """
     counts = (
         clustered_products(spark, data_dir)
         .select(F.explode(list_entries(F.col("brands"))).alias("brand"), "prediction")
@@ -88,7 +97,10 @@ def brand_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Each cluster's most typical products: those closest to its mean."""
+    """Each cluster's most typical products: those closest to its mean.
+
+    Ties go to the lowest id. Vectors without a raw product shape the mean but aren't listed.
+    """
     names = read_input(spark, data_dir, "products_raw").select("id", "code", "product_name")
     products = _distances_to_mean(spark, data_dir).join(names, "id")
     closest = top_per_key(products, "prediction", ["squared_distance", "id"], top)
@@ -96,7 +108,10 @@ def cluster_exemplars(spark: SparkSession, data_dir: str, top: int = 10) -> Data
 
 
 def cluster_outliers(spark: SparkSession, data_dir: str, radii: float = 3) -> DataFrame:
-    """Products further from their cluster's mean than `radii` times its root-mean-square radius."""
+    """Products further from their cluster's mean than `radii` times its root-mean-square radius.
+
+    They are likely to be typing errors or wrong assignments.
+    """
     ratios = _distances_to_mean(spark, data_dir).selectExpr(
         "id", "prediction", "squared_distance", "try_divide(squared_distance, spread) AS ratio"
     )

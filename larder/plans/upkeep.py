@@ -24,7 +24,10 @@ def apply_retention(
     out_dir: str | None = None,
     now: datetime = datetime(2025, 5, 19, 9, 30, tzinfo=UTC),
 ) -> DataFrame:
-    """Store the samples, expire the old ones, and count per day and metric what stayed and went."""
+    """Store the samples, expire the old ones, and count per day and metric what stayed and went.
+
+    A sample stays if it was taken no more than 14 days before `now`.
+    """
     samples = metric_samples(spark, data_dir)
     store = sample_store(spark, f"{output_folder(spark, out_dir)}/metric_samples")
     store.replace(samples)
@@ -42,7 +45,11 @@ def apply_retention(
 def rollup_with_late_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The five-minute memory rollup, built from punctual samples and corrected by the late ones."""
+    """The five-minute memory rollup, built from punctual samples and corrected by the late ones.
+
+    A sample is late if it arrived over a minute after it was taken. The result equals a rollup of
+    all samples at once.
+    """
     samples = metric_samples(spark, data_dir)
     is_late = F.unix_micros("received_at") - F.unix_micros("ts") > PUNCTUAL_WITHIN
     rollup = MemoryRollup(spark, f"{output_folder(spark, out_dir)}/memory_rollup")

@@ -13,13 +13,21 @@ from larder.sources.scratch import output_folder
 
 
 def seed_products_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Seed step: the raw table, with a generated id for every record of the CSV exports."""
+    """Seed step: the raw table, with a generated id for every record of the CSV exports.
+
+    Every line that is neither a header nor blank becomes a row, damaged and repeated ones too.
+    Fields that are missing, empty or no number are null.
+    """
     config = Config(output_folder(spark, out_dir), unpacked_exports(spark, data_dir))
     return _table_written_by("seed", spark, config)
 
 
 def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract step: standardised energy, protein and fat of the complete products."""
+    """Extract step: standardised energy, protein and fat of the complete products.
+
+    Scaling keeps energy, with its much larger numbers, from deciding the clusters alone. A product
+    is complete if no column is null or NaN and its features are finite.
+    """
     config = Config(output_folder(spark, out_dir), raw_table=input_path(data_dir, "products_raw"))
     return _table_written_by("extract", spark, config)
 
@@ -39,7 +47,10 @@ def extract_all_nutrients(
 
 
 def cluster_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Model step: each usable feature vector's cluster, one of five learned by k-means."""
+    """Model step: each usable feature vector's cluster, one of five learned by k-means.
+
+    Usable means exactly three finite numbers. The mean silhouette is logged.
+    """
     source = input_path(data_dir, "products_features")
     config = Config(output_folder(spark, out_dir), features_table=source)
     return _table_written_by("model", spark, config)

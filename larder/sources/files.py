@@ -11,7 +11,6 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(str(root))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -65,7 +64,9 @@ class Folder:
 
     def discard(self, name: str) -> bool:
         """Remove `name` if it lies in a child that this object reserved; tell whether it did."""
-        return name.split("/")[0] in self._reserved and self._fs.delete(self._at(name), True)
+        child, *inside = name.split("/")
+        is_own = child in self._reserved and ".." not in inside
+        return is_own and self._fs.delete(self._at(name), True)
 
     def _at(self, name: str):
         return self._path_class(self.path(name))

@@ -5,7 +5,9 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from larder.functions.names import quoted
 from larder.sources.tables import ParquetTable
 
 _DAY_COLUMN = "stored_day"
@@ -40,6 +42,7 @@ class AppendTable(ParquetTable):
         return self._scan(self.schema, added)
 
     def append(self, rows: DataFrame, **properties) -> None:
+        """Add `rows`. They and the `properties` become visible together or not at all."""
         self.rewrite([], rows, **properties)
 
     def rewrite(self, days: Collection[date | None], rows: DataFrame, **properties) -> None:
@@ -56,6 +59,9 @@ class AppendTable(ParquetTable):
         return found
 
     def _write(self, rows: DataFrame, path: str) -> None:
+        # Files of other types would make the whole table unreadable.
+        fields = StructType.fromDDL(self.schema)
+        rows = rows.select(*map(quoted, fields.names)).to(fields)
         if self._day is None:
             rows.write.parquet(path)
         else:
@@ -107,7 +113,7 @@ class UpsertTable(AppendTable):
         folders = self._folders_by_day()
         if crowded := [day for day, names in folders.items() if len(names) >= self._max_writes]:
             self.rewrite(crowded, self.read(crowded))
-        self.append(rows, **properties)
+        self.append(rows, **properties, has_upserts=True)
 
 
 def _day_of(folder: str) -> date | None:

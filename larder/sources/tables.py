@@ -8,11 +8,12 @@ write. A table has one writer at a time.
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from typing import Protocol
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +76,8 @@ class ParquetTable:
         """The rows as they are now. Later writes don't change the returned frame."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.folder.root}")
+        if self._pointer.properties.get("has_upserts"):
+            raise TypeError(f"the rows in {self.folder.root} must be merged by an UpsertTable")
         return self._scan(self._pointer.schema, self._pointer.folders)
 
     def replace(self, rows: DataFrame, **properties) -> None:
@@ -93,7 +96,9 @@ class ParquetTable:
         try:
             self._write(rows, self.folder.path(write))
         except Exception:
-            self.folder.discard(write)
+            # The caller needs to hear why the write failed, not why cleaning up did too.
+            with suppress(Py4JJavaError):
+                self.folder.discard(write)
             raise
         pointer = Pointer(
             base.number + 1,

@@ -252,7 +252,10 @@ def stream_cpu_rate(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stream_memory_limit_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each step attempt whose samples reach 90% of its memory limit."""
+    """Raise an alert for each step attempt whose samples reach 90% of its memory limit.
+
+    An attempt has one alert, which further high samples extend in time and peak.
+    """
     attempts = read_input(spark, data_dir, "step_attempts")
     job = MemoryLimitAlerts(spark, f"{output_folder(spark, out_dir)}/limit_alerts", attempts)
     return job.catch_up(stream_input(spark, data_dir, "metric_samples"))

@@ -124,6 +124,25 @@ def test_ids_stay_unique_and_unchanged_as_exports_arrive(spark, tmp_path):
     assert sorted(row[1:] for row in final) == expected
 
 
+def test_a_running_job_picks_up_files_while_others_read_its_result(spark, odd_dir, tmp_path):
+    samples, folder = odd_tables()[SAMPLES], str(tmp_path / "out")
+    inbox = tmp_path / f"{SAMPLES}.parquet"
+    write_rows(inbox / "first", SAMPLES, samples[::2])
+    stream = stream_input(spark, str(tmp_path), SAMPLES)
+    query = metrics.LivePeakMemory(spark, folder).start(stream, processingTime="1 second")
+    try:
+        reader = metrics.LivePeakMemory(spark, folder)
+        query.processAllAvailable()
+        write_rows(tmp_path / "second", SAMPLES, samples[1::2])
+        (tmp_path / "second").rename(inbox / "second")
+        # The first wait can end with a look into the inbox that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert_matches_sql(reader.result(), odd_dir, metrics_sql.SLIDING_MEMORY_PEAKS)
+    finally:
+        query.stop()
+
+
 def test_a_late_sample_corrects_only_its_window_and_the_next_days_ahead(spark, tmp_path):
     def deliver(name: str, *pairs: tuple[int, float]) -> list[tuple]:
         times = [(MIDNIGHT + timedelta(seconds=second), value) for second, value in pairs]
