@@ -86,7 +86,7 @@ class SeenEdits:
         """The edits that arrive for the first time in this batch; the same ones on a repeat."""
         if is_pending(self._table, batch_id):
             known = self._table.read(days_in(batch, day_of("received_at")))
-            fresh = batch.distinct().join(known, "edit_id", "left_anti")
+            fresh = batch.dropDuplicates(["edit_id"]).join(known, "edit_id", "left_anti")
             self._table.append(fresh, batch_id=batch_id)
         return self._table.last_written()
 
