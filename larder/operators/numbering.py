@@ -2,10 +2,9 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.sources.inputs import small_frame
 from larder.sources.scratch import materialize
 
 # Spark numbers the rows of partition p from p * 2^33.
@@ -26,7 +25,7 @@ def with_consecutive_ids(rows: DataFrame, *order: str, name: str = "id") -> Data
     """Add each row's rank from 0 by the columns in `order`, which must identify a row.
 
     Ranges of rows are sorted and numbered in parallel, and each range is then shifted by the sizes
-    of those before it. Only these sizes are collected and broadcast, one per shuffle partition.
+    of those before it. Only these sizes are collected, one per shuffle partition.
     The ranges are stored in between, because their borders come from a sample and would differ if
     they were computed again.
     """
@@ -36,11 +35,15 @@ def with_consecutive_ids(rows: DataFrame, *order: str, name: str = "id") -> Data
         "row_in_range": F.monotonically_increasing_id() % IDS_PER_PARTITION,
     }
     numbered = materialize(ranges.withColumns(places))
-    sizes = dict(sorted(numbered.groupBy("range_no").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = small_frame(rows.sparkSession, starts, "range_no int, range_start bigint")
-    rank = F.col("range_start") + F.col("row_in_range")
-    return numbered.join(F.broadcast(offsets), "range_no").select(*rows.columns, rank.alias(name))
+    sizes = dict(numbered.groupBy("range_no").count().collect())
+    rank = total_before(F.col("range_no"), sizes) + F.col("row_in_range")
+    return numbered.select(*rows.columns, rank.alias(name))
+
+
+def total_before(partition: Column, sizes: dict[int, int]) -> Column:
+    """The summed `sizes` of the partitions that come before the one with this number."""
+    totals = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in totals)})")[partition]
 
 
 def first_by_id(rows: DataFrame, count: int) -> DataFrame:
