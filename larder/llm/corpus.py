@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.sources.inputs import input_path
 
 MAX_BROADCAST_ROWS = 200_000
+KEY_TYPE = "struct<unnamed: boolean, id: bigint, content: bigint>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,11 +37,8 @@ def row_key(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -
 
     Only rows with the same id and content share it. Keys sort by their field `id`, nulls last.
     """
-    return F.struct(
-        rows[id_column].isNull().alias("unnamed"),
-        rows[id_column].cast("bigint").alias("id"),
-        F.xxhash64(rows[content]).alias("content"),
-    )
+    named = rows[id_column]
+    return F.struct(named.isNull(), named, F.xxhash64(rows[content])).cast(KEY_TYPE)
 
 
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

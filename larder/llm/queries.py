@@ -3,17 +3,77 @@
 Bulky outputs, such as token ids and rewritten texts, are reported by their digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import packing, token_files
+from larder.llm import chat, embedding_dedup, packing, substring_dedup, token_files
 from larder.llm.corpus import read_documents, read_table
 from larder.llm.decontamination import Benchmark
+from larder.llm.jaccard_join import JaccardJoin
+from larder.llm.language import LanguageModel
+from larder.llm.pii.detector import PiiDetector
+from larder.llm.pii.examples import made_up_examples
 from larder.llm.tokenization import tokenizer_file
+from larder.llm.toxicity import ToxicityModel
 from larder.sources.scratch import interim_path
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+TOXIC_SCORE = 0.7
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in `fold`, by the CRC-32 of its id as text. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the corpus's labels, of which a third is held out to measure it by."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(3, 1))
+    return ToxicityModel.fit(read_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it was held out from learning."""
+    score = toxicity_model(spark, data_dir).score("text")
+    return (
+        read_documents(spark, data_dir)
+        .select("doc_id", in_fold(3, 1).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+    )
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its stretches in other ones; a quarter is held out."""
+    documents = read_documents(spark, data_dir)
+    found = LanguageModel.fit(documents.where(~in_fold(4, 2))).identify(documents)
+    return found.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "segments")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its participants would learn it, with the mask to train on."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the component that they form."""
+    return embedding_dedup.link_similar(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur more than once."""
+    return substring_dedup.remove_repeats(read_documents(spark, data_dir), width=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links at a Jaccard similarity of 0.8 on five-word shingles, and its class."""
+    return JaccardJoin(threshold=0.8, n=5).link(read_documents(spark, data_dir))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +92,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of its certain personal data, and all spans found."""
+    found = PiiDetector.fit(made_up_examples(spark)).find(read_documents(spark, data_dir))
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base.kind", lambda found: found == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(entries, ",")
+
+    return found.withColumn("base", F.filter("spans", lambda span: span["certain"])).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def huffman_token_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

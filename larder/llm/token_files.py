@@ -12,13 +12,13 @@ Parquet is only the container. It gives the frames Spark's commit protocol on an
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.interim import temporary, write_table
@@ -26,6 +26,7 @@ from larder.llm.kernels.batches import as_lists, borders_of, flat_bytes, slices
 from larder.llm.kernels.encoder import ID_TYPE
 from larder.llm.kernels.huffman import CanonicalCode, code_lengths
 from larder.llm.tokenization import ID_BYTES, BatchTokenizer, texts_to_encode
+from larder.operators.numbering import total_before
 from larder.sources.files import Folder
 
 _DOCUMENTS = "start bigint, doc_ids array<bigint>, doc_lengths array<bigint>"
@@ -57,7 +58,8 @@ def write_token_files(
     with temporary(_plain_frames(documents, tokenizer, frame_tokens)) as frames:
         counts = _count_ids(frames)
         lengths = code_lengths(counts, max_code_length)
-        placed = frames.withColumn("start", F.col("start") + _ids_before_part(frames))
+        part_sizes = dict(frames.groupBy("part").sum("n_tokens").collect())
+        placed = frames.withColumn("start", F.col("start") + total_before(frames.part, part_sizes))
         write_table(_coded_frames(placed, lengths, block_tokens), folder.path("frames"))
     header = {"block_tokens": block_tokens, "end_id": end_id, "n_tokens": int(counts.sum())}
     folder.create_json("code.json", {**header, "code_lengths": lengths.tolist()})
@@ -133,12 +135,6 @@ def _count_ids(frames: DataFrame) -> np.ndarray:
     return np.array([found.get(number, 0) for number in range(max(found, default=-1) + 1)], np.int64)
 
 
-def _ids_before_part(frames: DataFrame) -> Column:
-    sizes = dict(frames.groupBy("part").sum("n_tokens").collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("part")]
-
-
 def _coded_frames(frames: DataFrame, lengths: np.ndarray, block_tokens: int) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode(lengths, block_tokens)
