@@ -5,10 +5,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from larder.llm.kernels.batches import owners_of, run_starts, run_sums
+from larder.llm.kernels.batches import borders_of, owners_of, run_starts, run_sums
 from larder.llm.kernels.hashing import Words
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(4, 9)
 _TERM_BITS = 40
 
 
@@ -57,12 +57,14 @@ def fit_machine(
     penalties: np.ndarray,
     rank: int,
     steps: int,
+    dropout: float,
     seed: int,
 ) -> Machine:
     """Minimise the log loss by proximal Adam. Each term has its own strength of penalty.
 
     Weights are penalised by their size and factors by their square, so both end at zero for a term
-    that explains nothing, and long texts don't pile up noise.
+    that explains nothing, and long texts don't pile up noise. Every step hides the share `dropout`
+    of each text's terms, so that a term learns to count also without its usual company.
     """
     by_term = np.argsort(terms, kind="stable")
     texts_of_term = owners_of(borders)[by_term]
@@ -71,16 +73,21 @@ def fit_machine(
     # A row per term, its weight before its factors, and a last row for the bias.
     table = np.zeros((len(penalties) + 1, 1 + rank))
     weights, factors = table[:-1, 0], table[:-1, 1:]
-    factors += np.random.default_rng(seed).normal(0, 0.01, factors.shape)
+    random = np.random.default_rng(seed)
+    factors += random.normal(0, 0.01, factors.shape)
     table[-1, 0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     gradient, mean, square = np.zeros((3, *table.shape))
     rates = np.array([0.3, *[0.05] * rank])
 
     for step in range(1, steps + 1):
-        scores, summed = Machine(table[-1, 0], weights, factors).predict(terms, borders)
+        shown = random.random(len(terms)) >= dropout
+        machine = Machine(table[-1, 0], weights, factors)
+        scores, summed = machine.predict(terms[shown], borders_of(shown)[borders])
         errors = scores - labels
         per_text = np.column_stack([errors, errors[:, None] * summed])
-        gradient[:-1] = run_sums(per_text.take(texts_of_term, axis=0), term_borders)
+        shown = shown[by_term]
+        per_occurrence = per_text.take(texts_of_term[shown], axis=0)
+        gradient[:-1] = run_sums(per_occurrence, borders_of(shown)[term_borders])
         gradient[:-1, 1:] -= gradient[:-1, :1] * factors
         gradient[-1, 0] = errors.sum()
 

@@ -20,9 +20,6 @@ from larder.llm.kernels.factorization import Machine, fit_machine, term_sets
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
 
-# A term whose G statistic is this large gets half the penalty of a term that tells nothing.
-_TELLING_EVIDENCE = 6.0
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -40,14 +37,15 @@ class ToxicityModel:
         max_examples: int = 20_000,
         rank: int = 8,
         penalty: float = 4.0,
-        steps: int = 150,
+        steps: int = 100,
+        dropout: float = 0.2,
         seed: int = 1,
     ) -> "ToxicityModel":
         """Learn from the documents (doc_id, text) that have a row in `labels` (doc_id, toxic).
 
         All labelled documents are counted to find the `max_terms` terms that go most closely with
-        either label. The machine is then fitted on a repeatable sample of at most `max_examples` of
-        them, reduced to these terms.
+        either label, and a term's `penalty` falls with the square of its odds ratio there. The
+        machine is then fitted on a repeatable sample of at most `max_examples` of these documents.
 
         Null labels and null ids are no examples; of several labels for one id, toxic wins. A null
         text has no terms. Without any example, every text scores 0.5.
@@ -56,12 +54,11 @@ class ToxicityModel:
         labels = labels.groupBy("doc_id").agg(label).dropna()
         examples = documents.select("doc_id", "text").join(broadcast_if_few(labels), "doc_id")
         with temporary(examples) as examples:
-            terms, evidence = _telling_terms(examples, max_terms)
+            terms, effects = _telling_terms(examples, max_terms)
             sample = _sample(examples, terms, max_examples, seed)
-        penalties = penalty / (1 + (evidence / _TELLING_EVIDENCE) ** 4)
-        found, borders = flat_items(sample["terms"])
-        targets = sample["label"].to_numpy()
-        return cls(terms, fit_machine(found, borders, targets, penalties, rank, steps, seed))
+        data = *flat_items(sample["terms"]), sample["label"].to_numpy()
+        penalties = penalty * np.exp(-2 * effects)
+        return cls(terms, fit_machine(*data, penalties, rank, steps, dropout, seed))
 
     def score(self, text: Column | str) -> Column:
         """The probability that `text` is toxic. Null and empty texts get that of no terms."""
@@ -80,7 +77,10 @@ class ToxicityModel:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the largest G statistics between presence and label, sorted, and these."""
+    """Of the terms in several texts, those with the largest G statistics, sorted by hash.
+
+    Each comes with the size of its log odds ratio, less one standard error.
+    """
     sizes = dict(examples.groupBy("label").count().collect())
     all_toxic, all_texts = float(sizes.get(1, 0)), float(sum(sizes.values()))
     toxic, texts = F.sum("toxic"), F.sum("texts")
@@ -92,13 +92,17 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     best = (
         examples.mapInArrow(_count_terms, "term bigint, texts bigint, toxic bigint")
         .groupBy("term")
-        .agg(evidence.alias("evidence"))
+        .agg(evidence.alias("evidence"), toxic.alias("n_toxic"), texts.alias("n_texts"))
+        .where("n_texts > 1")
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .toArrow()
         .sort_by("term")
     )
-    return best["term"].to_numpy(), best["evidence"].to_numpy()
+    toxic, harmless = best["n_toxic"].to_numpy(), np.subtract(best["n_texts"], best["n_toxic"])
+    cells = np.array([toxic, harmless, all_toxic - toxic, all_texts - all_toxic - harmless]) + 0.5
+    effects = np.abs([1, -1, -1, 1] @ np.log(cells)) - np.sqrt((1 / cells).sum(axis=0))
+    return best["term"].to_numpy(), np.maximum(effects, 0)
 
 
 def _log_likelihood(toxic: Column, texts: Column) -> Column:
