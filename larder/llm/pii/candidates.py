@@ -72,6 +72,9 @@ def candidates(text: Column) -> Column:
     patterns = F.lit([generator.pattern for generator in GENERATORS])
 
     def located(values: Column, gaps: Column, source: Column) -> Column:
+        def context(side, *parts: Column) -> Column:
+            return F.lower(side(F.concat_ws("", *parts), F.lit(_CONTEXT_CHARS)))
+
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(
             let(steps, lambda known: running(known, lambda left, right: left + right)),
@@ -79,8 +82,8 @@ def candidates(text: Column) -> Column:
                 source.alias("source"),
                 values[at].alias("value"),
                 end.alias("end"),
-                F.lower(F.right(gaps[at], F.lit(_CONTEXT_CHARS))).alias("before"),
-                F.lower(F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS))).alias("after"),
+                context(F.right, F.get(values, at - 1), gaps[at]).alias("before"),
+                context(F.left, gaps[at + 1], F.get(values, at + 1)).alias("after"),
             ),
         )
 

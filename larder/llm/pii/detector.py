@@ -75,8 +75,8 @@ class PiiDetector:
         row = F.struct(*map(quoted, documents.columns)).alias("row")
         proposed = documents.select(row, candidates(F.col("text")).alias("candidates"))
         logit = f"if(one.certain, double('inf'), {to_sql(self.trees, 'one.features')})"
-        logits = F.expr(f"transform(candidates, one -> {logit})")
-        scored = F.zip_with("candidates", logits, lambda one, logit: one.withField("logit", logit))
+        fields = f"one.kind, one.start, one.end, one.certain, {logit} AS logit"
+        scored = F.expr(f"transform(candidates, one -> struct({fields}))")
         thresholds = F.lit(self.thresholds)
         taken = F.filter(scored, lambda one: one["logit"] >= thresholds[one["kind"]])
         return proposed.select("row", _listed(_outermost(taken)).alias("spans"))

@@ -40,6 +40,7 @@ _HARMLESS = (
     *("1#:3#:0#", "0.#######", "## ## ### #", "~~~~~~_v#", "~~~~~-20##", "^" * 17, "###", "##"),
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
 )
+_TABLE_ROWS = ("# " * 19, "## " * 11, "### " * 7, "#### " * 6, "#.## " * 6, "## # #### " * 3, "#" * 30)
 
 _NO_CUES = ("", "see", "as noted", "and then", "value", "siehe", "voir", "es decir")
 _LINKS = (" ", " ", ": ", " is ", "=", ' = "', " number ", ":\n")
@@ -59,7 +60,7 @@ def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 1) ->
         *(_scene(None, _NO_CUES, shapes) for shapes in _AMBIGUOUS.values()),
         _scene(None, HARMLESS_CUES, (*ambiguous, *_TELLING["phone"], *_TELLING["id"])),
         _scene(None, HARMLESS_CUES, _HARMLESS),
-        _scene(None, _NO_CUES, _HARMLESS),
+        _scene(None, _NO_CUES, (*_HARMLESS, *_TABLE_ROWS)),
         _scene(None, _NO_CUES, (*ambiguous, *_HARMLESS), _UNITS),
     ]
 
