@@ -47,6 +47,21 @@ def exponential_draws(keys: np.ndarray, seed: int) -> np.ndarray:
     return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
 
 
+def first_drawn(
+    keys: np.ndarray, block: np.ndarray, away_from: np.ndarray, seed: int, count: int
+) -> np.ndarray:
+    """The `count` points that wait least, at rates of their squared distances to `away_from`.
+
+    Each row is a point's waiting time followed by its coordinates.
+    """
+    rate = nearest(block, away_from)[1] if len(away_from) else 1.0
+    with np.errstate(divide="ignore", over="ignore"):
+        wait = exponential_draws(keys, seed) / rate
+    first = np.argsort(wait)[:count]
+    first = first[np.isfinite(wait[first])]
+    return np.column_stack([wait[first], block.T[first]])
+
+
 def nearest(
     block: np.ndarray,
     centres: np.ndarray,

@@ -22,9 +22,6 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 SEED = 1
 
-# A fit from a random start also ends once at most this share of the points changes cluster.
-_SETTLED_SHARE = 0.002
-
 _MIN_DRAWS = 3
 _CANDIDATES_PER_CLUSTER = 8
 
@@ -58,12 +55,15 @@ class Fit:
     centroids: np.ndarray
     iterations: list[Tally] = field(default_factory=list)
 
-    def has_settled(self, tolerance: float, settled_share: float | None) -> bool:
-        """Whether the last iteration moved the centroids, or the points, too little to go on."""
-        last = self.iterations[-1]
-        if np.linalg.norm(self.centroids - last.centroids, axis=1).max(initial=0) <= tolerance:
-            return True
-        return bool(settled_share) and last.newcomers.sum() <= settled_share * last.sizes.sum()
+    @property
+    def previous(self) -> np.ndarray | None:
+        """The centroids before the last iteration, if there was one."""
+        return self.iterations[-1].centroids if self.iterations else None
+
+    @property
+    def last_move(self) -> float:
+        """The furthest that the last iteration moved a centroid."""
+        return float(np.linalg.norm(self.centroids - self.previous, axis=1).max(initial=0))
 
 
 def tally(
@@ -92,39 +92,54 @@ def refine(
     starts: Sequence[np.ndarray],
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
-    settled_share: float | None = None,
+    count_newcomers: bool = False,
 ) -> list[Fit]:
     """Run Lloyd's algorithm from each start.
 
     An iteration moves every centroid to the mean of its points; one without points stays. A model
-    is done when no centroid moved more than `tolerance`, or when no more than `settled_share` of
-    the points changed cluster.
+    is done when no centroid moved more than `tolerance`, or after `max_iterations`. Counting the
+    points that changed cluster takes a second search per point, so it is done only on request.
     """
     fits = [Fit(np.asarray(start, dtype=float)) for start in starts]
     moving = fits
     for _ in range(max_iterations):
-        earlier = [fit.iterations[-1].centroids if fit.iterations else None for fit in moving]
+        earlier = [fit.previous if count_newcomers else None for fit in moving]
         for fit, found in zip(moving, tally(points, [fit.centroids for fit in moving], earlier)):
             fit.iterations.append(found)
             fit.centroids = found.means
-        moving = [fit for fit in moving if not fit.has_settled(tolerance, settled_share)]
+        moving = [fit for fit in moving if fit.last_move > tolerance]
     return fits
 
 
-def learn(points: Points, cluster_counts: Sequence[int], seed: int = SEED) -> list[np.ndarray]:
-    """Learn one model per entry of `cluster_counts`, each from its own random start.
+def random_starts(
+    points: Points, cluster_counts: Sequence[int], seed: int = SEED, restarts: int = 1
+) -> list[np.ndarray]:
+    """For each restart in turn, one start per entry of `cluster_counts`.
 
     Starts follow k-means|| (Bahmani et al., 2012): a few passes draw candidates far from each
-    other, one pass weighs them, and each start is a clustering of that summary, which `refine` then
-    improves on all points. Centroids come in ascending order, so cluster numbers don't depend on
-    the start. A model has fewer centroids than asked for only if there are fewer distinct vectors.
+    other, one pass weighs them, and a start is a clustering of that summary. Every restart has a
+    seed and candidates of its own, and shares only the passes with the others.
+    """
+    randoms = np.random.default_rng(seed).spawn(restarts)
+    summaries = tally(points, _candidates(points, max(cluster_counts), randoms))
+    return [
+        choose_start(summary.means, summary.sizes, k, random)
+        for summary, random in zip(summaries, randoms)
+        for k in cluster_counts
+    ]
+
+
+def learn(
+    points: Points, cluster_counts: Sequence[int], seed: int = SEED, restarts: int = 1
+) -> list[np.ndarray]:
+    """Learn one model from each of the `random_starts`, by refining it on all points.
+
+    Centroids come in ascending order, so cluster numbers don't depend on the start. A model has
+    fewer centroids than asked for only if there are fewer distinct vectors.
     """
     if not points.count:
-        return [np.empty((0, points.dimensions)) for _ in cluster_counts]
-    random = np.random.default_rng(seed)
-    (summary,) = tally(points, [_candidates(points, max(cluster_counts), random)])
-    starts = [choose_start(summary.means, summary.sizes, k, random) for k in cluster_counts]
-    fits = refine(points, starts, settled_share=_SETTLED_SHARE)
+        return [np.empty((0, points.dimensions))] * (restarts * len(cluster_counts))
+    fits = refine(points, random_starts(points, cluster_counts, seed, restarts))
     return [fit.centroids[np.lexsort(fit.centroids.T[::-1])] for fit in fits]
 
 
@@ -136,15 +151,16 @@ def fit_centroids(
         return Centroids.numbered(learn(points, [k], seed)[0])
 
 
-def _candidates(points: Points, k: int, random: np.random.Generator) -> np.ndarray:
-    """Distinct points that cover the data: several per cluster, or else all that there are."""
+def _candidates(points: Points, k: int, randoms: Sequence[np.random.Generator]) -> list[np.ndarray]:
+    """Per generator, distinct points that cover the data: several per cluster, or all there are."""
     wanted = _CANDIDATES_PER_CLUSTER * k
-    found = np.empty((0, points.dimensions))
-    draws = 0
-    while draws < _MIN_DRAWS or len(found) < wanted:
-        drawn = points.draw(wanted, found, int(random.integers(1 << 62)))
-        if not len(drawn):
-            break
-        found = np.unique(np.vstack([found, drawn]), axis=0)
+    found = [np.empty((0, points.dimensions)) for _ in randoms]
+    drawing, draws = range(len(randoms)), 0
+    while drawing:
+        requests = [(found[at], int(randoms[at].integers(1 << 62))) for at in drawing]
+        drawn = {at: more for at, more in zip(drawing, points.draw(wanted, requests)) if len(more)}
+        for at, more in drawn.items():
+            found[at] = np.unique(np.vstack([found[at], more]), axis=0)
         draws += 1
+        drawing = [at for at in drawn if draws < _MIN_DRAWS or len(found[at]) < wanted]
     return found

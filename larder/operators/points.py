@@ -1,12 +1,12 @@
 """Vectors kept on the executors for the repeated passes of a fit."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
@@ -15,15 +15,13 @@ from larder.sources.scratch import cached
 
 Batches = Iterator[pa.RecordBatch]
 
-# Less work than this is not worth starting a task for.
-_MIN_COORDINATES_PER_TASK = 500_000
-
-# Up to this many tasks hand in their sums directly; those of more are first added by a shuffle.
+# Up to this many tasks hand in their results directly; those of more go through a shuffle first.
 _MAX_DIRECT_SUMS = 64
 
 _PACKED = StructType().add("size", LongType()).add("keys", BinaryType()).add("block", BinaryType())
 _SUMS = StructType().add("slot", LongType()).add("total", DoubleType())
-_DRAWS = StructType().add("wait", DoubleType()).add("features", ArrayType(DoubleType()))
+_DRAWS = StructType().add("request", LongType()).add("wait", DoubleType())
+_DRAWS = _DRAWS.add("features", ArrayType(DoubleType()))
 
 
 class Points:
@@ -32,11 +30,10 @@ class Points:
     def __init__(self, packed: DataFrame, dimensions: int):
         sizes = packed.select("size", F.spark_partition_id().alias("partition"))
         count, last_partition = sizes.agg(F.sum("size"), F.max("partition")).fillna(0).first()
-        worthwhile = math.ceil(count * dimensions / _MIN_COORDINATES_PER_TASK)
         self.count = count
         self.dimensions = dimensions
-        self._tasks = max(1, min(worthwhile, last_partition + 1))
-        self._packed = packed.coalesce(self._tasks)
+        self.tasks = last_partition + 1
+        self._packed = packed
 
     def add_up(self, measure: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
         """The sum over all blocks of `measure(block)`, an array of the given shape. One pass."""
@@ -47,32 +44,40 @@ class Points:
             yield pa.record_batch({"slot": np.arange(size), "total": total.ravel()})
 
         sums = self._packed.mapInArrow(add_blocks, _SUMS)
-        if self._tasks > _MAX_DIRECT_SUMS:
+        if self.tasks > _MAX_DIRECT_SUMS:
             sums = sums.groupBy("slot").agg(F.sum("total").alias("total"))
         found = sums.toArrow()
         return np.bincount(found["slot"].to_numpy(), found["total"].to_numpy(), size).reshape(shape)
 
-    def draw(self, count: int, away_from: np.ndarray, seed: int) -> np.ndarray:
-        """Up to `count` random points, favouring those far from the vectors in `away_from`.
+    def draw(self, count: int, requests: Sequence[tuple[np.ndarray, int]]) -> list[np.ndarray]:
+        """Per request of some vectors and a seed, up to `count` random points far from these.
 
         A point's chance is proportional to its squared distance to the nearest of those vectors,
         so none of them is drawn again. Every point waits an exponentially distributed time with
-        that rate, and the first to finish win, which takes one pass and no total.
+        that rate, and the first to finish win, which takes one pass for all requests and no total.
         """
+        dimensions = self.dimensions
 
         def earliest(batches: Batches) -> Batches:
+            leaders = [np.empty((0, 1 + dimensions))] * len(requests)
             for keys, block in blocks.unpack(batches):
-                rate = blocks.nearest(block, away_from)[1] if len(away_from) else 1.0
-                with np.errstate(divide="ignore", over="ignore"):
-                    wait = blocks.exponential_draws(keys, seed) / rate
-                first = np.argsort(wait)[:count]
-                first = first[np.isfinite(wait[first])]
-                if len(first):
-                    yield pa.record_batch({"wait": wait[first], "features": list(block.T[first])})
+                for at, request in enumerate(requests):
+                    drawn = blocks.first_drawn(keys, block, *request, count)
+                    rows = np.vstack([leaders[at], drawn])
+                    leaders[at] = rows[np.argsort(rows[:, 0])[:count]]
+            for at, rows in enumerate(leaders):
+                if len(rows):
+                    found = {"wait": rows[:, 0], "features": list(rows[:, 1:])}
+                    yield pa.record_batch({"request": [at] * len(rows), **found})
 
         finalists = self._packed.mapInArrow(earliest, _DRAWS)
-        winners = finalists.orderBy("wait").limit(count).collect()
-        return np.array([row.features for row in winners]).reshape(-1, self.dimensions)
+        if self.tasks > _MAX_DIRECT_SUMS:
+            place = F.row_number().over(Window.partitionBy("request").orderBy("wait"))
+            finalists = finalists.withColumn("place", place).where(F.col("place") <= count)
+        winners = [[] for _ in requests]
+        for row in sorted(finalists.collect()):
+            winners[row.request].append(row.features)
+        return [np.array(own[:count]).reshape(-1, dimensions) for own in winners]
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from larder.operators.points import cached_points
 from larder.operators.scaling import Scaler
 from larder.operators.silhouette import model_silhouettes
 from larder.plans import datasets
-from larder.plans.datasets import CURRENT_MODEL, saved_models, stored_vectors
+from larder.plans.datasets import CURRENT_MODEL, saved_model, saved_models, stored_vectors
 from larder.schemas import DIMENSIONS, EMBEDDING_DIMENSIONS, FEATURES
 from larder.sources.inputs import read_input, small_frame
 from larder.sources.scratch import output_folder
@@ -25,7 +25,7 @@ def assign_nearest_centroid(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Each stored vector's nearest centroid in a saved model, and its squared distance to it."""
-    model = saved_models(spark, data_dir)[model_name]
+    model = saved_model(spark, data_dir, model_name)
     return model.assign(stored_vectors(spark, data_dir)).drop("features")
 
 
@@ -37,7 +37,7 @@ def refit_from_saved_centroids(
     Returns each final centroid with its points and their cost, and the number of iterations run. A
     centroid without points stays where it was.
     """
-    saved = saved_models(spark, data_dir)[model_name]
+    saved = saved_model(spark, data_dir, model_name)
     with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         (fit,) = kmeans.refine(points, [saved.positions])
         (final,) = kmeans.tally(points, [fit.centroids])
@@ -61,7 +61,7 @@ def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     models = saved_models(spark, data_dir)
     with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
         starts = [model.positions for model in models.values()]
-        fits = kmeans.refine(points, starts) if points.count else []
+        fits = kmeans.refine(points, starts, count_newcomers=True) if points.count else []
     rows = [
         (name, number, found.cost, found.newcomers.sum(), (found.sizes == 0).sum())
         for name, fit in zip(models, fits)
@@ -106,10 +106,11 @@ def best_of_restarts(
 ) -> DataFrame:
     """Fit the clusters from several random starts; mark and save the fit with the least cost.
 
-    A single start can end in a poor clustering. The restarts share their passes over the data.
+    A single start can end in a poor clustering, so each restart draws its own candidates. They
+    share only their passes over the data.
     """
     with cached_points(stored_vectors(spark, data_dir), DIMENSIONS) as points:
-        tallies = kmeans.tally(points, kmeans.learn(points, [CLUSTER_COUNT] * restarts, seed))
+        tallies = kmeans.tally(points, kmeans.learn(points, [CLUSTER_COUNT], seed, restarts))
     best = min(tallies, key=lambda found: found.cost)
     centroids = Centroids.numbered(best.centroids).to_frame(spark, "best")
     save_table(centroids, f"{output_folder(spark, out_dir)}/centroids_best")

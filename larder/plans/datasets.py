@@ -1,6 +1,7 @@
 """Selections of the input tables, and the saved models, that several jobs start from."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,14 @@ def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def unpacked_as_they_are(spark: SparkSession, data_dir: str, *archives: str) -> str:
+    """As `unpacked_exports` for any `archives`, whose exports keep their names and headers."""
+    path = interim_path(spark)
+    lines = reduce(DataFrame.union, (read_input(spark, data_dir, name) for name in archives))
+    unpack_archive(lines, path, keep_names=True)
+    return path
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete raw products, from which scaler and clusters are learned."""
     return complete_rows(read_input(spark, data_dir, "products_raw"), FEATURES)
@@ -38,9 +47,15 @@ def saved_models(spark: SparkSession, data_dir: str) -> dict[str, Centroids]:
     return load_centroids(read_input(spark, data_dir, "model_centroids"))
 
 
+def saved_model(spark: SparkSession, data_dir: str, name: str) -> Centroids:
+    """The centroids of one saved model. Those of the others are not read."""
+    saved = read_input(spark, data_dir, "model_centroids")
+    return load_centroids(saved.where(saved.model_name == name))[name]
+
+
 def current_model(spark: SparkSession, data_dir: str) -> ClusterModel:
     """The scaler of the raw table together with the centroids now in use."""
-    centroids = saved_models(spark, data_dir)[CURRENT_MODEL]
+    centroids = saved_model(spark, data_dir, CURRENT_MODEL)
     return ClusterModel(trained_scaler(spark, data_dir), centroids)
 
 

@@ -10,6 +10,7 @@ from larder.operators.silhouette import model_silhouettes, point_silhouettes
 from larder.plans.datasets import (
     CURRENT_MODEL,
     clustered_points,
+    saved_model,
     saved_models,
     stored_vectors,
     wide_vectors,
@@ -89,7 +90,7 @@ def cluster_migration(
     One row per pair of old and new cluster, with its `share` of the old cluster.
     """
     stored = read_input(spark, data_dir, "products_predictions")
-    model = saved_models(spark, data_dir)[model_name]
+    model = saved_model(spark, data_dir, model_name)
     return clusters.migration(stored, model.assign(stored_vectors(spark, data_dir)))
 
 

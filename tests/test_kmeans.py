@@ -3,10 +3,12 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
+from larder.operators import models
 from larder.operators import points as points_module
-from larder.operators.kmeans import fit_centroids, learn
+from larder.operators.kmeans import fit_centroids, learn, random_starts, refine
 from larder.operators.points import cached_points
-from larder.sources.inputs import small_frame
+from larder.plans import datasets, workflow
+from larder.sources.inputs import read_input, small_frame
 from tests.brute_force import distances, least_cost
 
 
@@ -56,17 +58,44 @@ def test_few_distinct_vectors_each_get_a_cluster(spark, distinct):
 
 
 def test_sums_of_many_tasks_are_added_by_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(points_module, "_MIN_COORDINATES_PER_TASK", 1)
     monkeypatch.setattr(points_module, "_MAX_DIRECT_SUMS", 2)
     with cached_points(frame(spark, blobs()).repartition(6), 3) as points:
         total = points.add_up(lambda block: block.sum(axis=1), (3,))
+        shuffled = random_starts(points, [5], restarts=2)
+        monkeypatch.undo()
+        np.testing.assert_allclose(shuffled, random_starts(points, [5], restarts=2))
     np.testing.assert_allclose(total, blobs().sum(axis=0))
 
 
+def test_restarts_differ_and_end_only_at_the_tolerance_or_the_last_iteration(spark, given_dir):
+    with cached_points(datasets.stored_vectors(spark, given_dir), 3) as points:
+        starts = random_starts(points, [5], restarts=5)
+        fits = refine(points, starts)
+    assert len({np.sort(start, axis=None).round(9).tobytes() for start in starts}) == 5
+    with cached_points(frame(spark, np.random.default_rng(1).random((20_000, 3))), 3) as points:
+        fits += refine(points, random_starts(points, [5, 9]))
+    assert all(fit.last_move <= 1e-4 or len(fit.iterations) == 20 for fit in fits)
+    assert max(len(fit.iterations) for fit in fits) == 20
+
+
+def test_several_files_are_fitted_by_several_tasks_with_the_same_result(spark, given_dir, tmp_path):
+    stored = read_input(spark, given_dir, "products_features")
+    stored.repartition(4).write.parquet(f"{tmp_path}/products_features.parquet")
+    with cached_points(datasets.stored_vectors(spark, str(tmp_path)), 3) as points:
+        assert points.tasks == 4
+    several, one = (workflow.cluster_products(spark, str(at)) for at in (tmp_path, given_dir))
+    assert sorted(several.collect()) == sorted(one.collect())
+
+
+def test_one_saved_model_loads_however_large_the_others_are(spark, given_dir, monkeypatch):
+    monkeypatch.setattr(models, "MAX_SAVED_CENTROIDS", 5)
+    assert datasets.saved_model(spark, given_dir, "current").numbers == (0, 1, 2, 3, 4)
+
+
 def test_draws_favour_far_points_and_skip_known_ones(spark):
     vectors = [[0.0]] * 1000 + [[1.0]] * 9000 + [[3.0]] * 1000
     with cached_points(frame(spark, vectors), 1) as points:
-        drawn = points.draw(200, np.array([[0.0]]), seed=5).ravel().tolist()
+        drawn = points.draw(200, [(np.array([[0.0]]), 5)])[0].ravel().tolist()
     assert drawn.count(0.0) == 0
     assert drawn.count(3.0) == pytest.approx(100, abs=25)
 
