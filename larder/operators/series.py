@@ -90,8 +90,8 @@ def rates_at_samples(
     The rate at t is the summed `increases` over the summed durations of the readings in
     (t - look_back, t].
     """
-    rates = _with_rate(_steps(rows, labels, look_back), look_back)
-    return rates.where("us >= slice").select("series.*", "us", "rate")
+    rates = _rate_changes(rows, labels, look_back)
+    return rates.where("enters AND us >= slice").select("series.*", "us", "rate")
 
 
 def rate_spans(rows: DataFrame, labels: Sequence[str], look_back: int = LOOK_BACK) -> DataFrame:
@@ -99,12 +99,7 @@ def rate_spans(rows: DataFrame, labels: Sequence[str], look_back: int = LOOK_BAC
 
     The rate changes only when a reading enters or leaves the look-back.
     """
-    enters = (F.col("us"), F.col("increase"), F.col("duration"))
-    leaves = (F.col("us") + look_back, F.lit(None), F.lit(None))
-    changes = _steps(rows, labels, look_back).select(
-        "slice", "series", F.stack(F.lit(2), *enters, *leaves).alias("us", "increase", "duration")
-    )
-    rates = _with_rate(changes, look_back).withColumnRenamed("rate", "value")
+    rates = _rate_changes(rows, labels, look_back).withColumnRenamed("rate", "value")
     return _spans(rates, look_back).where("value IS NOT NULL")
 
 
@@ -179,22 +174,31 @@ def _steps(rows: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
     return steps_within_slices(slices.join(handovers, ["slice", "series"], "left"))
 
 
-def _with_rate(steps: DataFrame, look_back: int) -> DataFrame:
-    """Sums over the look-back are differences of running totals.
+def _rate_changes(rows: DataFrame, labels: Sequence[str], look_back: int) -> DataFrame:
+    """The `rate` at each time when a reading `enters` the look-back, or leaves it.
 
-    Spark would add up a sliding frame anew for every row, which is quadratic for a dense series.
-    The large part of each increase has a total of its own, so that rounding a corrupt, huge value
-    cannot swallow the small ones that follow it.
+    Spark would add up a sliding frame anew for every row, which is quadratic for a dense series,
+    and a difference of running totals loses all that follows a huge value. So time is cut into
+    cells as wide as the look-back. It holds the readings that have entered earlier in the cell and
+    those that will leave later in it: two running sums, and nothing is subtracted.
     """
-    so_far = _in_slice().rangeBetween(Window.unboundedPreceding, 0)
-    expired = _in_slice().rangeBetween(Window.unboundedPreceding, -look_back)
+    us, enters = F.col("us"), F.col("enters")
+    changes = (
+        _steps(rows, labels, look_back)
+        .withColumn("enters", F.explode(F.lit([True, False])))
+        .withColumn("us", F.when(enters, us).otherwise(us + look_back))
+        .withColumn("cell", floor_to(us, look_back))
+    )
+    in_cell = Window.partitionBy("slice", "series", "cell")
+    so_far = in_cell.orderBy(us).rangeBetween(Window.unboundedPreceding, 0)
+    still_to_come = in_cell.orderBy(us.desc()).rangeBetween(Window.unboundedPreceding, -1)
 
     def recent(amount: Column) -> Column:
-        return F.sum(amount).over(so_far) - F.coalesce(F.sum(amount).over(expired), F.lit(0))
+        staying = F.sum(F.when(~enters, amount)).over(still_to_come)
+        return F.zeroifnull(staying) + F.zeroifnull(F.sum(F.when(enters, amount)).over(so_far))
 
-    small = steps.increase % 1024
-    found = rate(recent(steps.increase - small) + recent(small), recent(steps.duration))
-    return steps.select("slice", "series", "us", found.alias("rate"))
+    found = rate(recent(changes.increase), recent(changes.duration))
+    return changes.select("slice", "series", "us", "enters", found.alias("rate"))
 
 
 def _spans(changes: DataFrame, look_back: int) -> DataFrame:

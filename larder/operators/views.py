@@ -30,6 +30,10 @@ _SHARD_SLICE = (*POD, "shard", "slice")
 # As many slices as a 64-bit mask holds.
 _PERIOD = 64 * SLICE
 
+# A view lists the periods that it covers. One that covers more than these asks for all that exist.
+_MAX_LISTED_PERIODS = 64
+_ANY_PERIOD = -1
+
 _NAMES_A_POD = "namespace IS NOT NULL AND pod IS NOT NULL"
 
 
@@ -117,7 +121,8 @@ class Views:
     def _slices(self, rows: DataFrame) -> DataFrame:
         """Each view's first and last grid time in every slice where a shard of its pod has values.
 
-        Which slices these are is summed up in one bit mask per shard and period.
+        Which slices these are is summed up in one bit mask per shard and period. Salting takes
+        several looks at the result, so it is stored if a pod is hot.
         """
         bit = (F.pmod("slice", _PERIOD) / SLICE).cast("int")
         flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
@@ -125,11 +130,18 @@ class Views:
             _sharded(in_slices(rows, LOOK_BACK))
             .groupBy(*POD, "shard", floor_to(F.col("slice"), _PERIOD).alias("period"))
             .agg(F.bit_or(flag).alias("mask"))
+            .withColumn("asked_period", F.explode(F.array("period", F.lit(_ANY_PERIOD))))
         )
+        start, end = F.col("start_us"), F.col("end_us")
+        periods = F.when(
+            end - start < _MAX_LISTED_PERIODS * _PERIOD,
+            F.sequence(floor_to(start, _PERIOD), end, F.lit(_PERIOD)),
+        ).otherwise(F.lit([_ANY_PERIOD]))
+        views = self._views.withColumn("asked_period", F.explode(periods))
         first = floor_to(F.greatest("start_us", "period"), SLICE)
         last = F.least("end_us", F.col("period") + (_PERIOD - 1))
         slices = (
-            self._join(self._views, occupied, POD)
+            self._join(views, occupied, [*POD, "asked_period"])
             .withColumn("slice", F.explode(grid_points(first, last, SLICE)))
             .where(F.bit_get("mask", bit) == 1)
         )
@@ -140,15 +152,15 @@ class Views:
             "step",
             ceil_to(F.greatest("start_us", "slice"), *grid).alias("from_us"),
             floor_to(F.least("end_us", F.col("slice") + (SLICE - 1)), *grid).alias("to_us"),
-        )
-        return bounded.where("from_us <= to_us")
+        ).where("from_us <= to_us")
+        return materialize(bounded) if self._has_hot_pod else bounded
 
     def _join(self, views: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
         """Every key includes the pod, so none can be hot unless a pod is."""
         if not self._has_hot_pod:
             return views.join(other, list(on))
-        stored, whole_row = materialize(views), F.struct(views.columns)
-        return salted_join(stored, other, on, whole_row, rows_per_salt=self._views_per_salt)
+        whole_row = F.struct(views.columns)
+        return salted_join(views, other, on, whole_row, rows_per_salt=self._views_per_salt)
 
     def _peak_per_request(self, values: DataFrame) -> DataFrame:
         found = values.select("request_id", "value")

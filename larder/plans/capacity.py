@@ -122,15 +122,16 @@ def workflow_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workflow run: how long it took, how often it retried, and where and how it ended.
 
     A run 'succeeded' once a load did. Otherwise it 'failed' if its last attempt did, and else it
-    is 'unfinished'.
+    is 'unfinished'. A run whose last attempt has no recorded end has no duration.
     """
-    last = F.max(F.struct("started_at", "attempt_id", "step", "exit_code"))
+    last = F.max(F.struct("started_at", "attempt_id", "step", "exit_code", "finished_at"))
     outcome = (
         F.when(F.bool_or(F.expr("step = 'load' AND exit_code = 0")), "succeeded")
         .when(last["exit_code"] != 0, "failed")
         .otherwise("unfinished")
     )
-    duration = F.unix_micros(F.max("finished_at")) - F.unix_micros(F.min("started_at"))
+    end = F.when(last["finished_at"].isNotNull(), F.max("finished_at"))
+    duration = F.unix_micros(end) - F.unix_micros(F.min("started_at"))
     return (
         read_input(spark, data_dir, "step_attempts")
         .groupBy("run_id")

@@ -85,7 +85,9 @@ FROM step_attempts a JOIN ({USAGE_PER_ATTEMPT}) USING (attempt_id) GROUP BY a.st
 
 RUN_OUTCOMES = """
 SELECT run_id, min(a.started_at) AS started_at,
-    (epoch_us(max(finished_at)) - epoch_us(min(a.started_at))) / 1e6 AS run_seconds,
+    CASE WHEN last(finished_at ORDER BY a.started_at, attempt_id) IS NOT NULL
+        THEN (epoch_us(max(finished_at)) - epoch_us(min(a.started_at))) / 1e6
+    END AS run_seconds,
     count(*) FILTER (attempt > 1) AS retry_count,
     last(step ORDER BY a.started_at, attempt_id) AS last_step,
     CASE

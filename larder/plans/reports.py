@@ -115,7 +115,8 @@ def cluster_outliers(spark: SparkSession, data_dir: str, radii: float = 3) -> Da
     ratios = _distances_to_mean(spark, data_dir).selectExpr(
         "id", "prediction", "squared_distance", "try_divide(squared_distance, spread) AS ratio"
     )
-    return ratios.where(F.col("ratio") > radii**2)
+    # A single point beside nine equal ones lies exactly on three radii, which rounding would tip.
+    return ratios.where(F.col("ratio") > radii**2 * (1 + 1e-12))
 
 
 def _distances_to_mean(spark: SparkSession, data_dir: str) -> DataFrame:
