@@ -34,6 +34,10 @@ class Folder:
         matches = self._fs.globStatus(self._at(f"{name}/*"))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under `name`."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_json(self, name: str) -> dict:
         with closing(self._fs.open(self._at(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
@@ -44,7 +48,7 @@ class Folder:
             raise FileExistsError(self.path(name))
         draft, target = self._at(f"_draft-{uuid4().hex}"), self._at(name)
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(json.dumps(content, default=str).encode()))
         self._fs.mkdirs(target.getParent())
         if not self._fs.rename(draft, target):
             raise OSError(f"could not create {self.path(name)}")

@@ -1,7 +1,7 @@
 """Tables that grow by small writes, where rewriting everything each time would cost too much."""
 
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +17,22 @@ class AppendTable(ParquetTable):
     """A table of fixed schema, empty at first, to which every write adds a folder.
 
     With `day`, which gives each row's date, writes are partitioned by it, so that single days can
-    be read, rewritten or dropped without touching the others.
+    be read, rewritten or dropped without touching the others. A day's rows are gathered into as few
+    files as their size allows, and sorted there by `order`, so that filters on it skip most rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, day: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        day: Column | None = None,
+        order: Sequence[str] = (),
+    ):
         super().__init__(spark, root)
         self.schema = schema
         self._day = day
+        self._order = order
 
     def days(self) -> list[date]:
         """The days for which the table has rows."""
@@ -65,7 +74,9 @@ class AppendTable(ParquetTable):
         if self._day is None:
             rows.write.parquet(path)
         else:
-            rows.withColumn(_DAY_COLUMN, self._day).write.partitionBy(_DAY_COLUMN).parquet(path)
+            by_day = rows.withColumn(_DAY_COLUMN, self._day).hint("rebalance", _DAY_COLUMN)
+            ordered = by_day.sortWithinPartitions(_DAY_COLUMN, *self._order)
+            ordered.write.partitionBy(_DAY_COLUMN).parquet(path)
 
     def _folders_of(self, write: str) -> list[str]:
         if self._day is None:
@@ -77,8 +88,10 @@ class UpsertTable(AppendTable):
     """A table that holds one row per key and is changed by upserts.
 
     `merge` reduces rows to one per key, for instance by keeping the newest or by adding them up.
-    An upsert writes only its own rows. They are merged with the older ones on reading, and for good
-    once a day has `max_writes` folders. All rows of a key must fall on the same day.
+    An upsert writes only its own rows. They are merged with the older ones on reading. Once a day
+    has `max_writes` folders, its small ones are merged for good; a large one joins in only when the
+    smaller ones outweigh it, so no row is rewritten more than a logarithmic number of times. All
+    rows of a key must fall on the same day.
     """
 
     def __init__(
@@ -88,33 +101,54 @@ class UpsertTable(AppendTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         day: Column | None = None,
+        order: Sequence[str] = (),
         max_writes: int = 32,
     ):
-        super().__init__(spark, root, schema, day)
+        super().__init__(spark, root, schema, day, order)
         self._merge = merge
         self._max_writes = max_writes
 
-    def read(
-        self,
-        days: Collection[date] | None = None,
-        key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """All rows, or those of some days. `key_filter` drops keys before any are merged."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some days."""
         written_once, written_often = [], []
         for names in self._folders_by_day(days).values():
             (written_once if len(names) == 1 else written_often).extend(names)
-        rows = key_filter(self._scan(self.schema, written_once))
+        rows = self._scan(self.schema, written_once)
         if not written_often:
             return rows
-        return rows.unionByName(self._merge(key_filter(self._scan(self.schema, written_often))))
+        return rows.unionByName(self._merge(self._scan(self.schema, written_often)))
+
+    def read_unmerged(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows as they were written, for readers that drop most keys before they merge."""
+        return super().read(days)
 
     def upsert(self, rows: DataFrame, **properties) -> None:
         """Merge `rows`, which hold at most one row per key, into the table."""
-        folders = self._folders_by_day()
-        if crowded := [day for day, names in folders.items() if len(names) >= self._max_writes]:
-            self.rewrite(crowded, self.read(crowded))
+        crowded = [own for own in self._folders_by_day().values() if len(own) >= self._max_writes]
+        self._merge_folders([name for names in crowded for name in self._smallest(names)])
         self.append(rows, **properties, has_upserts=True)
 
+    def compact(self) -> None:
+        """Leave one folder per day, without changing what the table holds."""
+        by_day = self._folders_by_day().values()
+        self._merge_folders([name for names in by_day if len(names) > 1 for name in names])
+
+    def _smallest(self, names: list[str]) -> list[str]:
+        """The two smallest folders, and each next one that is no larger than all before it."""
+        chosen, total = [], 0
+        for size, name in sorted((self.folder.size(name), name) for name in names):
+            if len(chosen) >= 2 and size > total:
+                break
+            chosen.append(name)
+            total += size
+        return chosen
+
+    def _merge_folders(self, names: list[str]) -> None:
+        if names:
+            base = self.pointer
+            kept = [name for name in base.folders if name not in names]
+            self._commit(base, self._merge(self._scan(self.schema, names)), kept, {})
+
 
 def _day_of(folder: str) -> date | None:
     day = folder.partition(f"{_DAY_COLUMN}=")[2]

@@ -14,12 +14,14 @@ from typing import Protocol
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.sources.files import Folder
 from larder.sources.inputs import small_frame
 
+_REVISION, _DELETES = "change_revision", "change_deletes"
+
 
 class Table(Protocol):
     """What a workflow step needs of the tables it reads and writes."""
@@ -77,7 +79,7 @@ class ParquetTable:
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.folder.root}")
         if self._pointer.properties.get("has_upserts"):
-            raise TypeError(f"the rows in {self.folder.root} must be merged by an UpsertTable")
+            raise TypeError(f"the rows in {self.folder.root} must be merged by their own class")
         return self._scan(self._pointer.schema, self._pointer.folders)
 
     def replace(self, rows: DataFrame, **properties) -> None:
@@ -90,7 +92,9 @@ class ParquetTable:
         stored = {name for write in writes for name in self._folders_of(write)}
         return sorted(stored - set(self.pointer.folders))
 
-    def _commit(self, base: Pointer, rows: DataFrame, kept: list[str], properties: dict) -> None:
+    def _commit(
+        self, base: Pointer, rows: DataFrame, kept: list[str], properties: dict, schema: str = ""
+    ) -> None:
         """Write `rows`, then point to them and to the `kept` folders of the state `base`."""
         write = self.folder.reserve("rows")
         try:
@@ -102,7 +106,7 @@ class ParquetTable:
             raise
         pointer = Pointer(
             base.number + 1,
-            rows.schema.toNullable().toDDL(),
+            schema or rows.schema.toNullable().toDDL(),
             kept + self._folders_of(write),
             {**base.properties, **properties, "last_write": write},
         )
@@ -130,35 +134,75 @@ class SegmentedTable(ParquetTable):
 
     Segments are Spark buckets, so tables with equally many are joined on `id` without a shuffle.
     By default a table keeps its number of segments, and a new one gets one per shuffle partition.
+
+    A merge writes only its changes, which readers lay over the rows of the last `replace`. After
+    `max_merges` the changes are combined, or folded into the table if they are a quarter of its
+    size.
     """
 
-    def __init__(self, spark: SparkSession, root: str, segments: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, segments: int | None = None, max_merges: int = 8
+    ):
         super().__init__(spark, root)
+        self._max_merges = max_merges
         self._tasks = int(
             spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
             or spark.conf.get("spark.sql.shuffle.partitions")
         )
         self.segments = segments or self.pointer.properties.get("segments", self._tasks)
 
+    def read(self) -> DataFrame:
+        return self._read_with({})
+
+    def read_with_segment(self) -> DataFrame:
+        """The rows, each with the `segment` of the file in which it is stored."""
+        bucket = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.", 1)
+        return self._read_with({"segment": bucket.cast("int")})
+
     def replace(self, rows: DataFrame, **properties) -> None:
-        super().replace(self._spread(rows), **properties, segments=self.segments)
+        super().replace(self._spread(rows), **properties, segments=self.segments, has_upserts=False)
 
     def merge(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or overwrite rows by id; delete the ids whose change meets `delete_where`.
 
-        `changes` holds at most one row per id. Only the changes are shuffled.
+        `changes` holds at most one row per id. Only the changes are shuffled and written.
         """
-        stored = self.read()
-        untouched = stored.join(changes.select("id"), "id", "left_anti")
-        if delete_where is not None:
-            changes = changes.where(~delete_where.eqNullSafe(True))
-        fresh = self._spread(changes.to(stored.schema))
-        super().replace(fresh.unionByName(untouched), segments=self.segments)
-
-    def read_with_segment(self) -> DataFrame:
-        """The rows, each with the `segment` of the file in which it is stored."""
-        bucket = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.", 1)
-        return self.read().select("*", bucket.cast("int").alias("segment"))
+        fields = self.read().schema
+        self._make_room()
+        base = self.pointer
+        deletes = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        marked = changes.withColumns({_REVISION: F.lit(base.number), _DELETES: deletes})
+        rows = self._spread(marked.to(fields.add(_REVISION, "integer").add(_DELETES, "boolean")))
+        self._commit(base, rows, list(base.folders), {"has_upserts": True}, base.schema)
+
+    def _read_with(self, extra: dict[str, Column]) -> DataFrame:
+        if len(self.pointer.folders) < 2:
+            return super().read().withColumns(extra)
+        stored = self._scan(self._pointer.schema, self._pointer.folders[:1]).withColumns(extra)
+        changes = self._latest_changes(extra)
+        fresh = changes.where(~F.col(_DELETES)).drop(_REVISION, _DELETES)
+        return fresh.unionByName(stored.join(changes.select("id"), "id", "left_anti"))
+
+    def _latest_changes(self, extra: dict[str, Column]) -> DataFrame:
+        schema = f"{self._pointer.schema}, {_REVISION} int, {_DELETES} boolean"
+        # One plain scan: Spark 4.1 takes a union of bucketed scans for bucketed, which it is not.
+        merges = super()._scan(schema, self._pointer.folders[1:])
+        latest = F.col(_REVISION) == F.max(_REVISION).over(Window.partitionBy("id"))
+        changes = merges.withColumn("change_is_latest", latest)
+        return changes.where("change_is_latest").drop("change_is_latest")
+
+    def _make_room(self) -> None:
+        """Bring the table to its number of segments and to fewer than `max_merges` merges."""
+        base = self.pointer
+        stored, *merges = base.folders
+        if base.properties["segments"] != self.segments:
+            self.replace(self.read())
+        elif len(merges) < self._max_merges:
+            return
+        elif 4 * sum(map(self.folder.size, merges)) >= self.folder.size(stored):
+            self.replace(self.read())
+        else:
+            self._commit(base, self._spread(self._latest_changes({})), [stored], {}, base.schema)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         # With a multiple of the segment count, each task still writes to a single segment.
