@@ -60,7 +60,7 @@ def salted_join(
     counted: DataFrame | None = None,
     rows_per_salt: int = 100_000,
 ) -> DataFrame:
-    """Inner or left join in which the hot keys of `rows` are spread over many tasks.
+    """Inner, left or semi join in which the hot keys of `rows` are spread over many tasks.
 
     `spread_by` decides which salt a row gets. Only the partners of hot keys are repeated, once per
     salt; without hot keys this is a plain join. `counted` may name a frame that is cheaper to

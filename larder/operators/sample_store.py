@@ -1,38 +1,82 @@
 """Stored container metrics: the samples within their retention period, and their rollup."""
 
+import logging
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.clock import MINUTE, day_of, floor_to
+from larder.functions.validity import is_finite
 from larder.operators import series
 from larder.operators.groups import latest_per_key
-from larder.operators.joins import prefilter
-from larder.schemas import JOB_LABELS, JOB_MEMORY, RETENTION_DAYS, TABLE_SCHEMAS
+from larder.operators.joins import prefilter, salted_join
+from larder.schemas import ALL_LABELS, JOB_LABELS, JOB_MEMORY, RETENTION_DAYS, TABLE_SCHEMAS
 from larder.sources.incremental import AppendTable, UpsertTable
 from larder.sources.scratch import cached
 
+log = logging.getLogger(__name__)
+
 ROLLUP_WINDOW = 5 * MINUTE
 
 
 def sample_store(spark: SparkSession, root: str) -> AppendTable:
     """A table of samples as they were received, partitioned by day."""
-    return AppendTable(spark, root, TABLE_SCHEMAS["metric_samples"], day_of("ts"))
+    return AppendTable(spark, root, TABLE_SCHEMAS["metric_samples"], day_of("ts"), ["ts"])
+
+
+class DistinctSamples(UpsertTable):
+    """A store of one sample per series and time: the largest value, and the `copies` received."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        labels = ", ".join(f"{label} string" for label in ALL_LABELS)
+        schema = f"{labels}, ts timestamp, value double, copies bigint"
+        super().__init__(spark, root, schema, self._largest, day_of("ts"), ["ts"])
+
+    @staticmethod
+    def _largest(samples: DataFrame) -> DataFrame:
+        instants = samples.groupBy(*ALL_LABELS, "ts")
+        return instants.agg(F.max("value").alias("value"), F.sum("copies").alias("copies"))
+
+    def take_in(self, samples: DataFrame, **properties) -> None:
+        """Add the samples with a finite value, except those of a time that has been expired."""
+        usable = samples.where(is_finite("value")).withColumn("copies", F.lit(1))
+        if limit := expired_before(self):
+            usable = usable.where(F.col("ts") >= limit)
+        self.upsert(self._largest(usable), **properties)
+
 
+def expired_before(store: AppendTable) -> datetime | None:
+    """The time before which `expire` has removed the store's samples, if it ever ran."""
+    limit = store.pointer.properties.get("expired_before")
+    return datetime.fromisoformat(limit) if limit else None
 
-def expire(store: AppendTable, now: datetime, days: int = RETENTION_DAYS) -> None:
-    """Remove the samples whose `ts` is more than `days` days before `now`.
 
-    Whole days are dropped unread; only the day on which the limit falls is rewritten. Dropped
-    files are deleted if `store` wrote them, and are otherwise left to `unused_folders`.
+def expire(store: AppendTable, now: datetime, days: int = RETENTION_DAYS) -> list[str]:
+    """Remove the samples whose `ts` is more than `days` days before `now`; see `free_space`.
+
+    Whole days are dropped unread; only the day on which the limit falls is rewritten.
     """
     limit = now.astimezone(UTC) - timedelta(days=days)
+    limit = max(limit, expired_before(store) or limit)
     survivors = store.read([limit.date()]).where(F.col("ts") >= limit)
-    store.rewrite([day for day in store.days() if day <= limit.date()], survivors)
-    for name in store.unused_folders():
-        store.folder.discard(name)
+    expired = [day for day in store.days() if day <= limit.date()]
+    store.rewrite(expired, survivors, expired_before=limit.isoformat())
+    return free_space(store)
+
+
+def free_space(store: AppendTable) -> list[str]:
+    """Delete the unused folders that `store` itself wrote; return the paths of all other ones.
+
+    Those were written by earlier runs and may still have readers, so they await removal by whoever
+    operates the store.
+    """
+    unused = store.unused_folders()
+    awaiting = [store.folder.path(name) for name in unused if not store.folder.discard(name)]
+    log.info("%d folders of %s await removal", len(awaiting), store.folder.root)
+    return awaiting
 
 
 class MemoryRollup:
@@ -46,7 +90,8 @@ class MemoryRollup:
 
     def __init__(self, spark: SparkSession, root: str):
         newest = partial(latest_per_key, keys=self._KEY, order=["revision"])
-        self.table = UpsertTable(spark, root, self._SCHEMA, newest, day_of("window_start"))
+        day = day_of("window_start")
+        self.table = UpsertTable(spark, root, self._SCHEMA, newest, day, ["window_start"])
 
     def read(self) -> DataFrame:
         return self.table.read().drop("revision")
@@ -59,18 +104,30 @@ class MemoryRollup:
         """Recompute the windows that `late` touches from `samples`, which include the late ones.
 
         A late sample may repeat or displace one that is already counted, so it can't be added to
-        the summary. Recomputing is also what makes a repeated merge harmless. `samples` need only
-        cover the days of the late ones.
+        the summary. Recomputing is also what makes a repeated merge harmless. Of `samples`, only
+        the touched part of each day is read, and only the touched windows are aggregated.
         """
         with cached(_windowed(late).select("window").distinct()) as touched:
-            summaries = _summaries(prefilter(_windowed(samples), touched, ["window"]))
-            self.table.upsert(self._as_rows(summaries.join(touched, "window", "left_semi")))
+            rows = prefilter(_windowed(samples.where(_during(touched))), touched, ["window"])
+            rows = salted_join(rows, touched, ["window"], F.spark_partition_id(), "left_semi")
+            self.table.upsert(self._as_rows(_summaries(rows)))
 
     def _as_rows(self, summaries: DataFrame) -> DataFrame:
         revision = F.lit(self.table.pointer.number).alias("revision")
         return summaries.select("window.*", "*", revision).drop("window")
 
 
+def _during(windows: DataFrame) -> Column:
+    """Whether `ts` lies between the first and the last of the `windows` on any of their days."""
+    start = F.unix_micros("window.window_start")
+    days = windows.groupBy(day_of("window.window_start"))
+    spans = [
+        F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        for _, first, last in days.agg(F.min(start), F.max(start) + (ROLLUP_WINDOW - 1)).collect()
+    ]
+    return reduce(or_, spans, F.lit(False))
+
+
 def _windowed(samples: DataFrame) -> DataFrame:
     """Memory readings by `window`: a struct of series and start, in which null labels match."""
     start = F.timestamp_micros(floor_to(F.col("us"), ROLLUP_WINDOW)).alias("window_start")

@@ -1,17 +1,29 @@
 """Jobs that look after the store of metric samples: retention, rollups, gaps and size."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.clock import SECOND, day_of
 from larder.operators import series
-from larder.operators.sample_store import MemoryRollup, expire, sample_store
+from larder.operators.sample_store import (
+    DistinctSamples,
+    MemoryRollup,
+    expire,
+    expired_before,
+    free_space,
+    sample_store,
+)
 from larder.plans.datasets import metric_samples
 from larder.schemas import ALL_LABELS, LOOK_BACK, RETENTION_DAYS
+from larder.sources.inputs import small_frame
 from larder.sources.scratch import output_folder
+from larder.sources.tables import save_table
 
+UPKEEP_RUNS = tuple(datetime(2025, 5, day, 9, 30, tzinfo=UTC) for day in (14, 17, 19))
 PUNCTUAL_WITHIN = 60 * SECOND
 
 # 2^15 registers give the distinct counts a standard error of 0.6%.
@@ -42,6 +54,46 @@ def apply_retention(
     )
 
 
+def maintain_sample_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    moments: Sequence[datetime] = UPKEEP_RUNS,
+) -> DataFrame:
+    """Keep a lasting store within its 14 days over several runs; count per run and metric.
+
+    Each run reopens the store, removes what has expired by its moment, takes in the samples
+    received since the run before, and compacts. The last is offered all samples again, which brings
+    no expired one back. Folders that only earlier runs used are listed in the table
+    `awaiting_removal`.
+    """
+    folder, samples = output_folder(spark, out_dir), metric_samples(spark, data_dir)
+    earlier_runs = sum(((F.col("received_at") >= at).cast("int") for at in moments), F.lit(0))
+    runs = F.explode(F.lit(list(range(1, len(moments) + 1)))).alias("run_no")
+    seen = [samples.select("metric").distinct().select(runs, "metric")]
+    for run_no, moment in enumerate(moments, 1):
+        store = DistinctSamples(spark, f"{folder}/samples")
+        before = store.read()
+        expire(store, moment)
+        is_replay = run_no == len(moments)
+        store.take_in(samples if is_replay else samples.where(earlier_runs == run_no - 1))
+        store.compact()
+        awaiting = free_space(store)
+        run, expired = F.lit(run_no).alias("run_no"), F.col("ts") < expired_before(store)
+        seen.append(before.select(run, "metric", expired.alias("expired")))
+        seen.append(store.read().select(run, "metric", "value"))
+    save_table(small_frame(spark, zip(awaiting), "folder string"), f"{folder}/awaiting_removal")
+
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), seen)
+    report = rows.groupBy("run_no", "metric").agg(
+        F.count_if("expired").alias("expired_count"),
+        (F.count("value") - F.count_if(~F.col("expired"))).alias("added_count"),
+        F.count("value").alias("stored_count"),
+        F.sum("value").alias("value_sum"),
+    )
+    return save_table(report, f"{folder}/upkeep_report")
+
+
 def rollup_with_late_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -34,3 +34,25 @@ SELECT day, sum(n)::BIGINT AS row_count, count(*) AS day_series,
         AS retained_series
 FROM seen d GROUP BY day
 """
+
+STORE_AFTER_EACH_RUN = """
+WITH runs AS (
+    SELECT run_no, make_timestamptz(2025, 5, day, 9, 30, 0, 'UTC') AS moment,
+        make_timestamptz(2025, 5, day, 9, 30, 0, 'UTC') - INTERVAL 336 HOURS AS oldest
+    FROM (VALUES (1, 14), (2, 17), (3, 19)) AS days(run_no, day)
+), held AS (
+    SELECT run_no, metric, ts, max(value) AS value
+    FROM metric_samples JOIN runs ON ts >= oldest AND (received_at < moment OR run_no = 3)
+    WHERE isfinite(value) GROUP BY run_no, metric, namespace, pod, container, container_id, ts
+), after_run AS (
+    SELECT run_no, metric, count(*) AS n, sum(value) AS value_sum FROM held GROUP BY ALL
+), before_run AS (
+    SELECT runs.run_no, metric, count(*) FILTER (ts < oldest) AS expired,
+        count(*) FILTER (ts >= oldest) AS kept
+    FROM held JOIN runs ON runs.run_no = held.run_no + 1 GROUP BY ALL
+)
+SELECT run_no, metric, coalesce(expired, 0) AS expired_count,
+    coalesce(n, 0) - coalesce(kept, 0) AS added_count, coalesce(n, 0) AS stored_count, value_sum
+FROM (SELECT DISTINCT run_no, metric FROM runs, metric_samples)
+LEFT JOIN after_run USING (run_no, metric) LEFT JOIN before_run USING (run_no, metric)
+"""

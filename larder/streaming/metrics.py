@@ -1,6 +1,8 @@
 """Streaming jobs on container metrics. Each batch writes only the keys that it touches."""
 
-from functools import partial
+from datetime import datetime
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from larder.functions.validity import is_finite
 from larder.operators import series
 from larder.operators.groups import latest_per_key
 from larder.operators.joins import prefilter, salted_join
+from larder.operators.sample_store import DistinctSamples, expire
 from larder.schemas import (
-    ALL_LABELS,
     JOB_CPU,
     JOB_LABELS,
     JOB_MEMORY,
@@ -21,9 +23,10 @@ from larder.schemas import (
     TABLE_SCHEMAS,
 )
 from larder.sources.incremental import AppendTable, UpsertTable
-from larder.sources.inputs import read_input, stream_input
+from larder.sources.inputs import read_input, small_frame, stream_input
 from larder.sources.scratch import cached, output_folder
-from larder.streaming.job import StreamJob, days_in, is_pending
+from larder.sources.tables import save_table
+from larder.streaming.job import StreamJob, is_pending
 
 
 class SampleIngest(StreamJob):
@@ -35,24 +38,20 @@ class SampleIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        labels = ", ".join(f"{label} string" for label in ALL_LABELS)
-        schema = f"{labels}, ts timestamp, value double, copies bigint"
-        self.store = UpsertTable(spark, f"{folder}/samples", schema, self._largest, day_of("ts"))
+        self.store = DistinctSamples(spark, f"{folder}/samples")
         self.quarantine = AppendTable(
             spark, f"{folder}/samples_quarantined", TABLE_SCHEMAS["metric_samples"]
         )
 
-    @staticmethod
-    def _largest(samples: DataFrame) -> DataFrame:
-        instants = samples.groupBy(*ALL_LABELS, "ts")
-        return instants.agg(F.max("value").alias("value"), F.sum("copies").alias("copies"))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_pending(self.quarantine, batch_id):
             self.quarantine.append(batch.where(~is_finite("value")), batch_id=batch_id)
         if is_pending(self.store, batch_id):
-            usable = batch.where(is_finite("value")).withColumn("copies", F.lit(1))
-            self.store.upsert(self._largest(usable), batch_id=batch_id)
+            self.store.take_in(batch, batch_id=batch_id)
+
+    def expire(self, now: datetime) -> list[str]:
+        """Apply the retention period while the stream is stopped; return what awaits removal."""
+        return expire(self.store, now)
 
     def result(self) -> DataFrame:
         """Per day and metric, what became of the samples: stored, rejected or merged as repeats."""
@@ -101,7 +100,8 @@ class LiveCpuRate(StreamJob):
 
     A late sample changes its own window and that of the next sample, however far ahead that lies.
     A table of the last sample in each slice of each series finds it: a batch recomputes only the
-    slices that it touches and the one that follows each of them.
+    slices that it touches and the one that follows each of them. That history is read only for late
+    samples, since the ends of each series' two latest slices, its *tip*, are kept apart as well.
     """
 
     _SERIES = "series struct<namespace: string, pod: string, container_id: string>"
@@ -110,30 +110,34 @@ class LiveCpuRate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         reading = f"slice bigint, {self._SERIES}, us bigint, value double"
-        self.readings = UpsertTable(
-            spark,
-            f"{folder}/readings",
-            reading,
-            partial(series.one_per_instant, labels=self._SLICE_KEY),
-            utc_day(F.col("slice")),
-        )
+        by_slice = {"day": utc_day(F.col("slice")), "order": ["slice"]}
+        largest = partial(series.one_per_instant, labels=self._SLICE_KEY)
+        self.readings = UpsertTable(spark, f"{folder}/readings", reading, largest, **by_slice)
         self.slice_ends = UpsertTable(
-            spark, f"{folder}/slice_ends", f"{reading}, changed_in bigint", self._last_per_slice
+            spark, f"{folder}/slice_ends", reading, self._last_per_slice, **by_slice
         )
+        self.tips = UpsertTable(spark, f"{folder}/series_tips", reading, self._tips)
         self.rates = UpsertTable(
             spark,
             f"{folder}/cpu_rates",
             f"{self._SERIES}, window_end timestamp, cores double, changed_in bigint",
             partial(latest_per_key, keys=["window_end", "series"], order=["changed_in"]),
             day_of("window_end"),
+            ["window_end"],
         )
 
     @classmethod
-    def _last_per_slice(cls, rows: DataFrame) -> DataFrame:
-        ends = rows.groupBy(cls._SLICE_KEY).agg(
-            F.max(F.struct("us", "value")).alias("last"), F.max("changed_in").alias("changed_in")
-        )
-        return ends.select(*cls._SLICE_KEY, "last.*", "changed_in")
+    def _last_per_slice(cls, rows: DataFrame, *flags: str) -> DataFrame:
+        """Each slice's last reading, and whether any of its rows has each of the `flags`."""
+        last = F.max(F.struct("us", "value")).alias("last")
+        ends = rows.groupBy(cls._SLICE_KEY).agg(last, *(F.max(flag).alias(flag) for flag in flags))
+        return ends.select(*cls._SLICE_KEY, "last.*", *flags)
+
+    @classmethod
+    def _tips(cls, ends: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy("series").orderBy(F.desc("slice")))
+        merged = cls._last_per_slice(ends.repartition("series"))
+        return merged.withColumn("age", age).where("age <= 2").drop("age")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Windows include their end, so slices do too, and no window lies in two of them.
@@ -145,34 +149,51 @@ class LiveCpuRate(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(batch_id).cast("bigint").alias("changed_in")
         if is_pending(self.readings, batch_id):
             self.readings.upsert(series.one_per_instant(batch, self._SLICE_KEY), batch_id=batch_id)
         if is_pending(self.slice_ends, batch_id):
-            ends = self._last_per_slice(batch.select("*", stamp))
-            self.slice_ends.upsert(ends, batch_id=batch_id)
+            self.slice_ends.upsert(self._last_per_slice(batch), batch_id=batch_id)
+        touched = self.slice_ends.last_written()
         if is_pending(self.rates, batch_id):
-            with cached(self._stale_slices(batch_id)) as stale:
-                self.rates.upsert(self._rates_in(stale).select("*", stamp), batch_id=batch_id)
-
-    def _stale_slices(self, batch_id: int) -> DataFrame:
+            with cached(self._stale_slices(touched)) as stale:
+                rates = self._rates_in(stale).withColumn("changed_in", F.lit(batch_id))
+                self.rates.upsert(rates, batch_id=batch_id)
+        # Last, because the rates need the tips as they were before the batch.
+        if is_pending(self.tips, batch_id):
+            self.tips.upsert(self._tips(touched), batch_id=batch_id)
+
+    def _stale_slices(self, touched: DataFrame) -> DataFrame:
         """The slices whose rates the batch may change, each with the last reading before it."""
-        of_batch = partial(prefilter, wanted=self.slice_ends.last_written(), keys=["series"])
+        is_new = F.col("is_new")
+        tips = prefilter(self.tips.read_unmerged(), touched, ["series"])
+        ends = touched.withColumn("is_new", F.lit(True)).union(tips.select("*", F.lit(False)))
+        reach = ends.groupBy("series").agg(
+            F.min(F.when(is_new, F.col("slice"))).alias("first_new"),
+            F.sort_array(F.collect_set(F.when(~is_new, F.col("slice"))), asc=False).alias("known"),
+        )
+        late = reach.where(F.col("first_new") <= F.get("known", 1))
+        if late.count():
+            history = self.slice_ends.read_unmerged().join(late, "series", "left_semi")
+            ends = ends.unionByName(history.withColumn("is_new", F.lit(False)))
+
         in_series = Window.partitionBy("series").orderBy("slice")
-        linked = self.slice_ends.read(key_filter=of_batch).select(
+        linked = self._last_per_slice(ends.repartition("series"), "is_new").select(
             *self._SLICE_KEY,
             F.lag("us").over(in_series).alias("before_us"),
             F.lag("value").over(in_series).alias("before_value"),
-            F.greatest("changed_in", F.lag("changed_in").over(in_series)).alias("affected_in"),
+            (is_new | F.lag(is_new).over(in_series)).alias("is_stale"),
         )
-        return linked.where(F.col("affected_in") == batch_id).drop("affected_in")
+        return linked.where("is_stale").drop("is_stale")
 
     def _rates_in(self, slices: DataFrame) -> DataFrame:
-        days = days_in(slices, utc_day(F.col("slice")))
-        rows = self.readings.read(days, partial(prefilter, wanted=slices, keys=self._SLICE_KEY))
+        start = F.col("slice")
+        days = slices.groupBy(utc_day(start)).agg(F.min(start), F.max(start)).collect()
+        wanted = reduce(or_, (start.between(first, last) for _, first, last in days), F.lit(False))
+        rows = self.readings.read_unmerged([day for day, _, _ in days]).where(wanted)
+        rows = prefilter(rows, slices, self._SLICE_KEY).join(slices, self._SLICE_KEY)
         window_end = F.timestamp_micros(ceil_to(F.col("us"), LOOK_BACK)).alias("window_end")
         return (
-            series.steps_within_slices(rows.join(slices, self._SLICE_KEY))
+            series.steps_within_slices(series.one_per_instant(rows, slices.columns))
             .groupBy(*self._SLICE_KEY, window_end)
             .agg(series.rate(F.sum("increase"), F.sum("duration")).alias("cores"))
             .drop("slice")
@@ -230,10 +251,17 @@ class MemoryLimitAlerts(StreamJob):
 
 
 def stream_ingest_samples(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Stream the samples into a store that holds each once; count what became of them."""
+    """Stream the samples into a store that holds each once; count what became of them.
+
+    With `now`, the store first loses the samples that have expired by then and admits no more of
+    them. The folders that it no longer needs are listed in the table `awaiting_removal`.
+    """
     job = SampleIngest(spark, f"{output_folder(spark, out_dir)}/sample_ingest")
+    if now:
+        awaiting = small_frame(spark, zip(job.expire(now)), "folder string")
+        save_table(awaiting, f"{job.folder}/awaiting_removal")
     return job.catch_up(stream_input(spark, data_dir, "metric_samples"))
 
 

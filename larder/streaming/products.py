@@ -1,7 +1,6 @@
 """Streaming jobs on product exports and edits."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -126,7 +125,7 @@ class DriftingCentroids(StreamJob):
     In each update a centroid moves to the weighted mean of where it was and of the new edits
     nearest to it. Its weight grows with every edit, from what `start_weights` returns on the first
     run. A `decay` below 1 shrinks the weight at each update, so that old products count ever less.
-    A batch is one update, or one per `days_per_update` days if it is a backlog.
+    Every batch is one update and one stored model, whatever its size.
     """
 
     _SCHEMA = (
@@ -140,13 +139,11 @@ class DriftingCentroids(StreamJob):
         model: ClusterModel,
         start_weights: Callable[[], Mapping[int, float]],
         decay: float = 1.0,
-        days_per_update: int = 7,
     ):
         super().__init__(spark, folder)
         self._scaler, self._origin = model.scaler, model.centroids
         self._start_weights = start_weights
         self._decay = decay
-        self._days_per_update = days_per_update
         self._seen = SeenEdits(spark, f"{folder}/seen_edits", self._scaler.features)
         self.table = ParquetTable(spark, f"{folder}/centroids")
 
@@ -157,20 +154,18 @@ class DriftingCentroids(StreamJob):
         if not is_pending(self.table, batch_id):
             return
         edits = self._scaler.transform(self._seen.admit(batch, batch_id))
-        numbers, day = self._origin.numbers, day_of("received_at")
+        numbers = self._origin.numbers
         state = sorted(self.result().collect())
         positions = np.array([row.centroid for row in state])
         weights = np.array([row.weight for row in state])
         counts = np.array([row.edit_count for row in state])
-        for days in batched(days_in(edits, day), self._days_per_update):
-            assigned = Centroids(numbers, positions).assign(edits.where(day.isin(*days)))
-            weights *= self._decay
-            for cluster in summarise(assigned).collect():
-                at = numbers.index(cluster.prediction)
-                weights[at] += cluster.point_count
-                counts[at] += cluster.point_count
-                pull = cluster.point_count / weights[at]
-                positions[at] += pull * (cluster.centroid - positions[at])
+        weights *= self._decay
+        for cluster in summarise(Centroids(numbers, positions).assign(edits)).collect():
+            at = numbers.index(cluster.prediction)
+            weights[at] += cluster.point_count
+            counts[at] += cluster.point_count
+            pull = cluster.point_count / weights[at]
+            positions[at] += pull * (cluster.centroid - positions[at])
         self.table.replace(self._frame(positions, weights, counts), batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -4,16 +4,22 @@ import re
 
 import pytest
 
+from larder.operators import series, views
+from larder.operators.sample_store import MemoryRollup
 from larder.plans import (
     capacity,
     clustering,
     dashboard,
+    datasets,
     features,
     ingest,
     reports,
     upkeep,
     workflow,
 )
+from larder.schemas import JOB_CPU, JOB_MEMORY
+from larder.sources.inputs import read_input
+from larder.sources.scratch import materialize
 from tests.support import final_plan
 
 
@@ -84,3 +90,30 @@ def test_nothing_is_crossed_or_gathered_and_only_buckets_are_broadcast(spark, gi
 def test_exemplars_are_thinned_out_before_the_shuffle(spark, given_dir):
     plan = final_plan(reports.cluster_exemplars(spark, given_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_a_late_merge_reads_only_its_times_and_aggregates_only_its_windows(
+    spark, given_dir, tmp_path, monkeypatch
+):
+    rollup, plans = MemoryRollup(spark, str(tmp_path)), []
+    monkeypatch.setattr(rollup.table, "upsert", lambda rows: plans.append(final_plan(rows)))
+    samples = datasets.metric_samples(spark, given_dir)
+    late = materialize(series.matching(samples, JOB_MEMORY).where("value < 1e99").limit(1))
+    rollup.merge(late, samples)
+    above, below = re.split(r"(?:SortMerge|ShuffledHash)Join \[window#\d+\].*LeftSemi", plans[0])
+    assert "max(value" in above and "max(value" not in below
+    assert re.search(r"PushedFilters: [^\]]*GreaterThanOrEqual\(ts,.*LessThanOrEqual\(ts,", below)
+
+
+def test_views_of_a_hot_pod_scan_the_samples_twice(spark, given_dir, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(views, "materialize", watched)
+    hot = views.Views(read_input(spark, given_dir, "panel_requests"), views_per_salt=1)
+    readings = datasets.job_readings(spark, given_dir, JOB_CPU)
+    plans.append(final_plan(hot.peak_on_grid(readings, series.rate_spans)))
+    assert [len(re.findall(r"FileScan.*metric_samples", plan)) for plan in plans] == [1, 1]

@@ -29,7 +29,7 @@ JOBS = {
     products.stream_scaler_moments: (EDITS, 2, products_sql.MOMENTS_OF_PRODUCTS_AND_EDITS),
     metrics.stream_ingest_samples: (SAMPLES, 2, metrics_sql.INGESTED_SAMPLE_COUNTS),
     metrics.stream_peak_memory: (SAMPLES, 1, metrics_sql.SLIDING_MEMORY_PEAKS),
-    metrics.stream_cpu_rate: (SAMPLES, 3, metrics_sql.HALF_MINUTE_CPU_RATES),
+    metrics.stream_cpu_rate: (SAMPLES, 4, metrics_sql.HALF_MINUTE_CPU_RATES),
     metrics.stream_memory_limit_alerts: (SAMPLES, 1, metrics_sql.ATTEMPTS_NEAR_MEMORY_LIMIT),
 }
 each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -158,6 +158,28 @@ def test_a_late_sample_corrects_only_its_window_and_the_next_days_ahead(spark, t
     assert job.rates.last_written().count() == 2
 
 
+def test_a_punctual_batch_reads_no_old_slices(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    job, plans = metrics.LiveCpuRate(spark, str(tmp_path / "out")), []
+    upsert = job.rates.upsert
+
+    def watched(rates, **properties):
+        plans.append(rates._jdf.queryExecution().executedPlan().toString())
+        upsert(rates, **properties)
+
+    monkeypatch.setattr(job.rates, "upsert", watched)
+    monkeypatch.setattr(job.slice_ends, "read_unmerged", lambda: pytest.fail("history was read"))
+    for batch_id in range(6):
+        seconds = range(600 * batch_id + 30, 600 * batch_id + 630, 30)
+        times = [{"ts": MIDNIGHT + timedelta(seconds=at), "value": 2 * at} for at in seconds]
+        write_rows(tmp_path / str(batch_id), SAMPLES, [JOB_CPU | row for row in times])
+        job.apply(job.prepare(spark.read.parquet(f"{tmp_path}/{batch_id}")), batch_id)
+    last_slice = int(MIDNIGHT.timestamp() + 2700) * 1_000_000
+    assert f"GreaterThanOrEqual(slice,{last_slice})" in plans[-1]
+    assert job.rates.last_written().count() == 30
+    assert [row.cores for row in job.result().collect()] == [2] * 119
+
+
 def test_centroids_follow_each_edit_once(spark, tmp_path):
     def deliver(name: str, *edits: tuple[int, int, float]) -> None:
         rows = [
@@ -167,20 +189,18 @@ def test_centroids_follow_each_edit_once(spark, tmp_path):
         write_rows(tmp_path / "product_edits.parquet" / name, "product_edits", rows)
 
     def run() -> list[tuple]:
-        job = products.DriftingCentroids(
-            spark, str(tmp_path / "out"), model, lambda: {0: 2}, decay=0.5, days_per_update=1
-        )
+        job = products.DriftingCentroids(spark, f"{tmp_path}/out", model, lambda: {0: 2}, decay=0.5)
         return records(job.catch_up(stream_input(spark, str(tmp_path), "product_edits")))
 
     scaler = Scaler({"fat_100g": Moments(2, 0.0, 1.0)})
     model = ClusterModel(scaler, Centroids.numbered(np.array([[0.0], [10.0]])))
-    deliver("backlog", (1, 0, 4.0), (1, 0, 4.0), (2, 1, 5.5), (3, 1, float("nan")))
-    # The second edit is nearest to the first centroid only because the first edit has moved that.
-    assert_same_rows(run(), [(0, [3.75], 2.0, 2, 3.75), (1, [10.0], 0.0, 0, 0.0)])
-    deliver("next", (1, 0, 4.0), (4, 2, 12.0))
+    deliver("backlog", (1, 0, 4.0), (1, 0, 4.0), (2, 30, 5.5), (3, 1, float("nan")))
+    # A batch is one update however many days it spans, so both edits meet the unmoved centroids.
+    assert_same_rows(run(), [(0, [2.0], 2.0, 1, 2.0), (1, [5.5], 1.0, 1, 4.5)])
+    deliver("next", (1, 0, 4.0), (4, 31, 4.0))
     for _ in range(2):
         run_until_stopped(run, after_commit=True)
-    assert_same_rows(run(), [(0, [3.75], 1.0, 2, 3.75), (1, [12.0], 1.0, 1, 2.0)])
+    assert_same_rows(run(), [(0, [2.0], 1.0, 1, 2.0), (1, [4.5], 1.5, 2, 5.5)])
 
 
 def test_following_the_feed_brings_centroids_closer_to_its_edits(spark, data_dir):
