@@ -23,7 +23,7 @@ class Config:
     `warehouse` is a folder or a database. A table name with a slash is instead the path of Parquet
     files elsewhere, which are only read. `exports` is the path of the CSV files to seed from; with
     `infer_types` their columns are taken from the header and typed by their content. `journal` is
-    the folder that records each run's steps, by default inside a warehouse folder.
+    the folder that records each run's steps and its model, by default inside a warehouse folder.
     """
 
     warehouse: str | Database
@@ -48,10 +48,11 @@ class Config:
 
     @classmethod
     def from_toml(cls, text: str, environment: Mapping[str, str] = os.environ) -> "Config":
-        """Read settings named as the fields, and `connections` for a JDBC warehouse.
+        """Read settings named as the fields.
 
-        Credentials stay out of the file. They come from the environment variables
-        LARDER_DATABASE_USER and LARDER_DATABASE_PASSWORD.
+        A JDBC warehouse may also have `connections`, the class name of its `driver`, and a table of
+        further connection `properties`. Credentials stay out of the file. They come from the
+        environment variables LARDER_DATABASE_USER and LARDER_DATABASE_PASSWORD.
         """
         settings = tomllib.loads(text)
         if "warehouse" not in settings:
@@ -59,7 +60,13 @@ class Config:
         if settings["warehouse"].startswith("jdbc:"):
             login = {key: environment[name] for key, name in _LOGIN.items() if name in environment}
             connections = settings.pop("connections", Database.connections)
-            settings["warehouse"] = Database(settings["warehouse"], login, connections)
+            properties = {
+                key: str(value).lower() if isinstance(value, bool) else str(value)
+                for key, value in settings.pop("properties", {}).items()
+            }
+            if "driver" in settings:
+                properties["driver"] = settings.pop("driver")
+            settings["warehouse"] = Database(settings["warehouse"], properties | login, connections)
         if unknown := settings.keys() - {field.name for field in fields(cls)}:
             raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         for name in settings.keys() & {"seed_retry", "load_retry"}:
@@ -83,7 +90,11 @@ class Config:
             return DatabaseTable(spark, self.warehouse, name)
         return SegmentedTable(spark, f"{self.warehouse}/{name}", self.segments)
 
+    @property
+    def has_journal(self) -> bool:
+        return self.journal is not None or not isinstance(self.warehouse, Database)
+
     def journal_folder(self) -> str:
-        if self.journal is None and isinstance(self.warehouse, Database):
+        if not self.has_journal:
             raise ValueError("a workflow on a database needs the setting 'journal'")
         return self.journal or f"{self.warehouse}/_journal"

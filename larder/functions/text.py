@@ -6,26 +6,37 @@ from pyspark.sql import functions as F
 # Stricter than a cast, which also takes padding, suffixes such as '2d' and hexadecimal digits.
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A(?:NaN|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\z"
-_NUMBER_PATTERNS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _DECIMAL_NUMBER}
+_PATTERNS = {
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": _DECIMAL_NUMBER,
+    "timestamp": r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)\z",
+    "boolean": r"\A(?:true|false)\z",
+}
 
 # A whole field in double quotes. Possessive repeats keep long fields off the regex stack.
 _QUOTED_FIELD = r'(?s)"(?<![^,]")(?:[^"\\]++|\\.)*+"(?![^,])'
 
-NARROWEST_FIRST = ("int", "bigint", "double", "string")
+NARROWEST_FIRST = ("int", "bigint", "double", "timestamp", "boolean", "string")
 
 
 def parsed(text: Column, data_type: str) -> Column:
     """`text` as a value of one of the types in `NARROWEST_FIRST`, or null if it isn't one."""
     if data_type == "string":
         return text
-    return F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+    return F.when(text.rlike(_PATTERNS[data_type]), text.try_cast(data_type))
 
 
 def narrowest_type(text: Column) -> Column:
     """The index in `NARROWEST_FIRST` of the first type that holds `text`; null for null."""
     rank = NARROWEST_FIRST.index
+    no_number = (
+        F.when(F.isnotnull(parsed(text, "timestamp")), rank("timestamp"))
+        .when(F.isnotnull(parsed(text, "boolean")), rank("boolean"))
+        .otherwise(rank("string"))
+    )
     return (
-        F.when(~text.rlike(_DECIMAL_NUMBER), rank("string"))
+        F.when(~text.rlike(_DECIMAL_NUMBER), no_number)
         .when(~text.rlike(_WHOLE_NUMBER), rank("double"))
         .when(F.isnotnull(text.try_cast("int")), rank("int"))
         .when(F.isnotnull(text.try_cast("bigint")), rank("bigint"))

@@ -1,8 +1,8 @@
 """Checks of CSV exports that tell, before seeding, what seeding would make of them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.names import quoted
@@ -11,10 +11,11 @@ from larder.schemas import PRODUCT_TYPES
 from larder.sources.exports import DIALECT, archived_records, text_schema
 
 
-def infer_column_types(fields: DataFrame) -> DataFrame:
+def infer_column_types(fields: DataFrame, types: Sequence[str] = NARROWEST_FIRST) -> DataFrame:
     """Per text column: how many records fill it, and the narrowest type that holds them all.
 
-    Spark's own inference reports no counts, and takes text such as '2d' for a number.
+    A column whose type is not among `types` is a string. Spark's own inference reports no counts,
+    takes text such as '2d' for a number, and binds all files by the header of the first.
     """
     records = fields.select(F.array(*map(quoted, fields.columns)).alias("texts"))
     # One record of empty fields changes no count and gives files without records their rows too.
@@ -22,17 +23,53 @@ def infer_column_types(fields: DataFrame) -> DataFrame:
     records = records.union(fields.sparkSession.range(1).select(blank))
     found = (
         records.select(F.posexplode("texts").alias("index", "text"))
+        .select("index", narrowest_type(F.col("text")).alias("rank"))
         .groupBy("index")
-        .agg(F.count("text").alias("filled"), F.max(narrowest_type(F.col("text"))).alias("rank"))
+        .agg(
+            F.count("rank").alias("filled"), F.min("rank").alias("low"), F.max("rank").alias("high")
+        )
     )
+    # Only a number type holds the values of the types before it.
+    holds_all = (found.high <= NARROWEST_FIRST.index("double")) | (found.low == found.high)
+    widest = F.get(F.lit(list(NARROWEST_FIRST)), "high")
     return found.select(
         (F.col("index") + 1).alias("position"),
         F.get(F.lit(fields.columns), "index").alias("column_name"),
         "filled",
-        F.coalesce(F.get(F.lit(list(NARROWEST_FIRST)), "rank"), F.lit("string")).alias("data_type"),
+        F.when(holds_all & widest.isin(*types), widest).otherwise("string").alias("data_type"),
     )
 
 
+def check_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Add whether each `header`, an array of names, is `accepted`, and how it differs if not.
+
+    Names must match exactly. `missing_columns` and `moved_columns` come in the expected order, and
+    `extra_columns` in that of the header.
+    """
+    header, names = F.col("header"), F.lit(list(expected))
+
+    def is_moved(name: Column, place: Column) -> Column:
+        return F.array_contains(F.filter(header, lambda _, at: at != place), name)
+
+    return headers.withColumns(
+        {
+            "accepted": header == names,
+            "missing_columns": F.filter(names, lambda name: ~F.array_contains(header, name)),
+            "moved_columns": F.filter(names, is_moved),
+            "extra_columns": F.filter(header, lambda name: ~F.array_contains(names, name)),
+        }
+    )
+
+
+def require_header(headers: DataFrame, expected: Sequence[str]) -> None:
+    """Raise ValueError if any of `headers` is not the expected one."""
+    if refused := check_headers(headers, expected).where("NOT accepted").orderBy("path").first():
+        raise ValueError(
+            f"{refused.file_name} has a foreign header: it lacks {refused.missing_columns}, moves "
+            f"{refused.moved_columns} and adds {refused.extra_columns}"
+        )
+
+
 def check_records(lines: DataFrame, types: Mapping[str, str] = PRODUCT_TYPES) -> DataFrame:
     """Each record of archived exports with its typed fields and, if it is faulty, the `reason`.
 

@@ -6,21 +6,23 @@ table as a whole and is therefore safe to repeat. Failures are passed on, never
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import Config
 from larder.operators import kmeans
 from larder.operators.cleaning import complete_rows, usable_vectors, with_finite
-from larder.operators.csv_checks import infer_column_types
-from larder.operators.models import Centroids
+from larder.operators.csv_checks import infer_column_types, require_header
+from larder.operators.models import Centroids, ClusterModel
 from larder.operators.numbering import with_generated_ids
 from larder.operators.points import cached_points
-from larder.operators.scaling import standardise
+from larder.operators.scaling import Moments, Scaler
 from larder.operators.silhouette import model_silhouettes
-from larder.schemas import PRODUCT_TYPES
-from larder.sources.exports import read_fields, read_products
+from larder.schemas import PRODUCT_COLUMNS
+from larder.sources.exports import read_fields, read_headers, read_products, typed_fields
+from larder.sources.files import Folder
 from larder.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -30,30 +32,42 @@ PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class StepReport:
-    """What a step wrote. Only the model step has a silhouette."""
+    """What a step wrote, and what it learned on the way.
+
+    The extract step has the `scaler`: name, count, mean and deviation of each feature, in order.
+    The model step repeats that of its features, and adds its `centroids` and `silhouette`. The load
+    step has a `preview` of the published rows.
+    """
 
     step: str
     table: str
     row_count: int
     silhouette: float | None = None
+    scaler: list[list] | None = None
+    centroids: list[list[float]] | None = None
+    preview: list[dict] | None = None
+
+    def cluster_model(self) -> ClusterModel:
+        """The model of a model step, which scores new products like the published ones."""
+        if self.scaler is None or self.centroids is None:
+            raise ValueError("only a model step on the features of an extract step has a model")
+        scaler = Scaler({feature: Moments(*moments) for feature, *moments in self.scaler})
+        return ClusterModel(scaler, Centroids.numbered(np.array(self.centroids)))
 
 
 def seed(spark: SparkSession, config: Config) -> StepReport:
     """Give every record of the exports an id and replace the raw table.
 
     The write is tried several times, since a database may still be starting when the first step
-    runs. A column of the exports that is itself named `id` gives way to the generated one.
+    runs. A column of the exports that is itself named `id` gives way to the generated one. Without
+    `infer_types`, nothing is written if any export has another header than the product columns.
     """
     if config.exports is None:
         raise ValueError("the seed step needs the setting 'exports'")
-    types = PRODUCT_TYPES
-    if config.infer_types:
-        columns = sorted(infer_column_types(read_fields(spark, config.exports)).collect())
-        types = {column.column_name: column.data_type for column in columns}
-    products = with_generated_ids(read_products(spark, config.exports, types).drop("id"))
+    products = with_generated_ids(_read_exports(spark, config).drop("id"))
     target = config.table(spark, config.raw_table)
     config.seed_retry.run(lambda: target.replace(products))
-    return _report("seed", config, target)
+    return _report(spark, "seed", config, target)
 
 
 def extract(spark: SparkSession, config: Config) -> StepReport:
@@ -61,8 +75,10 @@ def extract(spark: SparkSession, config: Config) -> StepReport:
     clean = complete_rows if config.complete_rows_only else with_finite
     products = clean(config.table(spark, config.raw_table).read(), config.features)
     target = config.table(spark, config.features_table)
-    target.replace(standardise(products, config.features).select("id", "features"))
-    return _report("extract", config, target)
+    scaler = Scaler.fit(products, config.features)
+    target.replace(scaler.transform(products).select("id", "features"))
+    moments = [[feature, *astuple(own)] for feature, own in scaler.moments.items()]
+    return _report(spark, "extract", config, target, scaler=moments)
 
 
 def model(spark: SparkSession, config: Config) -> StepReport:
@@ -76,16 +92,20 @@ def model(spark: SparkSession, config: Config) -> StepReport:
     log.info("model: mean silhouette %s", silhouette)
     target = config.table(spark, config.predictions_table)
     target.replace(Centroids.numbered(models[0]).assign(vectors).select("id", "prediction"))
-    return _report("model", config, target, silhouette)
+    extracted = latest_report(spark, config, "extract")
+    scaler = extracted.scaler if extracted and extracted.table == config.features_table else None
+    learned = {"silhouette": silhouette, "scaler": scaler, "centroids": models[0].tolist()}
+    return _report(spark, "model", config, target, **learned)
 
 
 def load(spark: SparkSession, config: Config) -> StepReport:
     """Publish the predictions unchanged as the clustered table."""
     predictions = config.table(spark, config.predictions_table).read()
-    log.info("load: preview %s", predictions.take(PREVIEW_ROWS))
+    preview = [row.asDict() for row in predictions.take(PREVIEW_ROWS)]
+    log.info("load: preview %s", preview)
     target = config.table(spark, config.clustered_table)
     target.replace(predictions)
-    return _report("load", config, target)
+    return _report(spark, "load", config, target, preview=preview)
 
 
 STEPS = {"seed": seed, "extract": extract, "model": model, "load": load}
@@ -104,7 +124,30 @@ def run_step(
     return config.load_retry.run(attempt) if name == "load" else attempt()
 
 
-def _report(step: str, config: Config, table: Table, silhouette: float | None = None) -> StepReport:
-    report = StepReport(step, config.table_names[step], table.read().count(), silhouette)
+def latest_report(spark: SparkSession, config: Config, step: str) -> StepReport | None:
+    """The report of the last time that `step` succeeded, alone or in a run, if one was kept."""
+    reports = _kept_reports(spark, config)
+    name = reports and reports.last_child(step)
+    return StepReport(**reports.read_json(f"{step}/{name}")) if name else None
+
+
+def _read_exports(spark: SparkSession, config: Config) -> DataFrame:
+    if not config.infer_types:
+        require_header(read_headers(spark, config.exports), PRODUCT_COLUMNS)
+        return read_products(spark, config.exports)
+    fields = read_fields(spark, config.exports)
+    columns = sorted(infer_column_types(fields).collect())
+    return fields.select(typed_fields({own.column_name: own.data_type for own in columns}))
+
+
+def _kept_reports(spark: SparkSession, config: Config) -> Folder | None:
+    return Folder(spark, f"{config.journal_folder()}/reports") if config.has_journal else None
+
+
+def _report(spark: SparkSession, step: str, config: Config, table: Table, **learned) -> StepReport:
+    report = StepReport(step, config.table_names[step], table.read().count(), **learned)
     log.info("%s: wrote %d rows to %s", step, report.row_count, report.table)
+    if reports := _kept_reports(spark, config):
+        number = int((reports.last_child(step) or "0").removesuffix(".json")) + 1
+        reports.create_json(f"{step}/{number:010d}.json", asdict(report))
     return report

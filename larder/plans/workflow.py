@@ -1,14 +1,17 @@
 """The workflow's steps as jobs on a folder of input tables, singly and all together."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.config import Config
+from larder.functions.names import quoted
+from larder.operators.cleaning import complete_rows
 from larder.operators.numbering import first_by_id
-from larder.plans.datasets import unpacked_exports
-from larder.plans.runs import run_workflow
+from larder.plans.datasets import unpacked_as_they_are, unpacked_exports
+from larder.plans.runs import Journal, run_workflow
 from larder.plans.steps import run_step
-from larder.schemas import NUTRIENTS
-from larder.sources.inputs import input_path
+from larder.schemas import EXPORTED_FEATURES, NUTRIENTS, WIDE_COLUMN_ORDER
+from larder.sources.inputs import input_path, read_input, small_frame
 from larder.sources.scratch import output_folder
 
 
@@ -22,6 +25,21 @@ def seed_products_raw(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _table_written_by("seed", spark, config)
 
 
+def seed_with_inferred_types(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Seed step for exports of any columns, named by their headers and typed by their content.
+
+    Fields bind by their own file's header. A column's type is the first of int, bigint, double,
+    timestamp, boolean and string that fits all its fields in all files. The table keeps the names
+    of the headers; in the returned rows, their hyphens are underscores.
+    """
+    raw = _table_written_by("seed", spark, _on_wide_exports(spark, data_dir, out_dir))
+    known = [name for name in WIDE_COLUMN_ORDER if name in raw.columns]
+    names = ["id", *known, *(name for name in raw.columns[1:] if name not in known)]
+    return raw.select(*(F.col(quoted(name)).alias(name.replace("-", "_")) for name in names))
+
+
 def extract_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract step: standardised energy, protein and fat of the complete products.
 
@@ -49,7 +67,8 @@ def extract_all_nutrients(
 def cluster_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Model step: each usable feature vector's cluster, one of five learned by k-means.
 
-    Usable means exactly three finite numbers. The mean silhouette is logged.
+    Usable means exactly three finite numbers. Centroids and mean silhouette are kept in the
+    journal; see `steps.latest_report`.
     """
     source = input_path(data_dir, "products_features")
     config = Config(output_folder(spark, out_dir), features_table=source)
@@ -64,10 +83,17 @@ def load_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def preview_products_clustered(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows: int = 100
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, rows: int = 100
 ) -> DataFrame:
-    """Publish the clustered table and take a repeatable look at it: its lowest ids."""
-    return first_by_id(load_clustered(spark, data_dir, out_dir), rows)
+    """A repeatable look at the clusters that writes nothing: the rows with the lowest ids.
+
+    They come from the clustered table in `warehouse`, or else from the predictions in `data_dir`,
+    which the load step would publish unchanged.
+    """
+    if warehouse is None:
+        return first_by_id(read_input(spark, data_dir, "products_predictions"), rows)
+    config = Config(warehouse)
+    return first_by_id(config.table(spark, config.clustered_table).read(), rows)
 
 
 def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,5 +108,44 @@ def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return raw.select("id", "code").join(features, "id").join(clustered, "id")
 
 
+def run_with_model_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the workflow on exports of any columns, and check the model that the run has kept.
+
+    Returns each reloaded centroid with its number of products, and in every row the run's counts
+    and silhouette. `mismatch_count` counts the published predictions that the reloaded scaler and
+    centroids don't reproduce from the raw table, or the other way round, so it should be 0. The
+    load step's report in the run's `Journal` has a preview of the published rows.
+    """
+    config = _on_wide_exports(spark, data_dir, out_dir)
+    run_workflow(spark, config)
+    journal = Journal(spark, config.journal_folder(), resume=True)
+    seeded, extracted, learned = map(journal.finished, ("seed", "extract", "model"))
+    model = learned.cluster_model()
+
+    products = complete_rows(config.table(spark, config.raw_table).read(), config.features)
+    published = config.table(spark, config.clustered_table).read()
+    compared = model.score(products, "rescored").join(published, "id", "full")
+    pairs = compared.groupBy("rescored", "prediction").count().collect()
+    mismatches = sum(count for rescored, prediction, count in pairs if rescored != prediction)
+    totals = seeded.row_count, extracted.row_count, mismatches, learned.silhouette
+    rows = [
+        (number, centroid, sum(count for own, _, count in pairs if own == number), *totals)
+        for number, centroid in enumerate(learned.centroids)
+    ]
+    schema = (
+        "prediction int, centroid array<double>, product_count bigint, seeded_count bigint, "
+        "kept_count bigint, mismatch_count bigint, silhouette double"
+    )
+    return small_frame(spark, rows, schema)
+
+
+def _on_wide_exports(spark: SparkSession, data_dir: str, out_dir: str | None) -> Config:
+    exports = unpacked_as_they_are(spark, data_dir, "wide_export_csv")
+    folder = output_folder(spark, out_dir)
+    return Config(folder, exports, infer_types=True, features=EXPORTED_FEATURES)
+
+
 def _table_written_by(step: str, spark: SparkSession, config: Config) -> DataFrame:
     return config.table(spark, run_step(spark, config, step).table).read()

@@ -14,6 +14,15 @@ PRODUCT_TYPES = {
 PRODUCT_COLUMNS = tuple(PRODUCT_TYPES)
 PRODUCT_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in PRODUCT_TYPES.items())
 
+# Wide exports spell energy with a hyphen. The order only serves to show their columns, if present.
+EXPORTED_FEATURES = ("energy-kcal_100g", "proteins_100g", "fat_100g")
+WIDE_COLUMN_ORDER = (
+    *TEXT_COLUMNS,
+    *("quantity", "nutrition_grade", "organic", "additives_n", "image_id", "created_datetime"),
+    *("last_modified_t", "serving_quantity", *EXPORTED_FEATURES, "saturated-fat_100g"),
+    *("carbohydrates_100g", "sugars_100g", "fiber_100g", "salt_100g"),
+)
+
 DIMENSIONS = len(FEATURES)
 EMBEDDING_DIMENSIONS = 64
 
@@ -34,6 +43,7 @@ ALL_LABELS = ("metric", *POD, "container", "container_id")
 
 TABLE_SCHEMAS = {
     "product_csv": "file_name string, line_no bigint, line_text string",
+    "wide_export_csv": "file_name string, line_no bigint, line_text string",
     "products_raw": f"id bigint, {PRODUCT_SCHEMA}",
     "product_edits": f"edit_id bigint, received_at timestamp, {PRODUCT_SCHEMA}",
     "products_features": "id bigint, features array<double>",

@@ -5,13 +5,17 @@ quote or a backslash. Exports are also archived as a table of lines (`file_name`
 `line_text`), which `unpack_archive` turns into files again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.names import quoted
 from larder.functions.text import parsed
+from larder.operators.joins import Lookup
 from larder.schemas import PRODUCT_COLUMNS, PRODUCT_TYPES
 from larder.sources.inputs import stream_reader
 
@@ -35,6 +39,10 @@ _VERBATIM = {
 }
 
 _LINES_PER_PIECE = 200_000
+_MAX_HEADERS = 1_000
+
+# A comma and the field after it, in quotes or not.
+_HEADER_FIELD = r',("(?:[^"\\]++|\\.)*+"(?![^,])|[^,]*+)'
 
 # An export's name is spelled in hexadecimal digits over as many levels of folders as it needs.
 _DIGITS_PER_FOLDER = 200
@@ -51,9 +59,51 @@ def typed_fields(types: Mapping[str, str] = PRODUCT_TYPES) -> list[Column]:
     return [parsed(F.col(quoted(name)), data_type).alias(name) for name, data_type in types.items()]
 
 
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Per file under `path`: its `path`, its `file_name` and its `header`, an array of names."""
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = pa.array([""])
+        for batch in batches:
+            paths = batch["path"].cast(pa.string())
+            yield batch.filter(pc.not_equal(paths, pa.concat_arrays([previous, paths[:-1]])))
+            previous = paths[-1:]
+
+    lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select(F.col("_metadata.file_path").alias("path"), "value")
+    )
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_HEADER_FIELD))
+    names = F.transform(fields, lambda field: F.regexp_replace(field, r'^"(.*)"$', "$1"))
+    first = lines.mapInArrow(first_lines, "path string, value string")
+    return first.select("path", _file_name(first.path), names.alias("header"))
+
+
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """The records under `path` as text, in the columns that the header names."""
-    return spark.read.options(**_FILE_OPTIONS).csv(path)
+    """The records under `path` as text, in all columns that any header names.
+
+    Fields bind by the header of their own file, and are null where it lacks a column.
+    """
+    headers = read_headers(spark, path)
+    layouts = sorted(
+        row.header for row in headers.select("header").distinct().take(_MAX_HEADERS + 1)
+    )
+    names = list(dict.fromkeys(chain(*sorted(layouts, key=len, reverse=True))))
+    if not 0 < len(layouts) <= _MAX_HEADERS:
+        raise ValueError(f"the files under {path} must have 1 to {_MAX_HEADERS} different headers")
+    if any(len({name.lower() for name in own}) < len(own) for own in (names, *layouts)):
+        raise ValueError(f"the headers under {path} repeat a name, or spell it in two cases")
+
+    places = [f"field_{at}" for at in range(max(map(len, layouts)))]
+    rows = spark.read.options(**_FILE_OPTIONS).schema(text_schema(dict.fromkeys(places))).csv(path)
+    if len(layouts) == 1:
+        return rows.toDF(*names)
+    found_at = F.transform(F.lit(names), lambda name: F.array_position("header", name) - 1)
+    lookup = Lookup(headers.select("path", found_at.cast("array<int>").alias("found_at")), "path")
+    rows = rows.select(F.col("_metadata.file_path").alias("path"), F.array(places).alias("fields"))
+    bound = [F.get("fields", F.col("found_at")[at]).alias(name) for at, name in enumerate(names)]
+    return lookup.attach_to(rows, spread_by="fields").select(bound)
 
 
 def read_products(
@@ -67,14 +117,16 @@ def read_products(
     return fields.select(typed_fields(types))
 
 
+def read_named_products(
+    spark: SparkSession, path: str, types: Mapping[str, str] = PRODUCT_TYPES
+) -> DataFrame:
+    """As `read_products`, with the `file_name` of each record."""
+    return _named(spark.read.options(**_FILE_OPTIONS).schema(text_schema(types)).csv(path), types)
+
+
 def stream_products(spark: SparkSession, path: str) -> DataFrame:
-    """As `read_products` for files that keep arriving, with the `file_name` of each record."""
-    fields = stream_reader(spark, text_schema()).options(**_FILE_OPTIONS).csv(path)
-    digits = F.regexp_extract_all("_metadata.file_path", F.lit(_NAME_FOLDER))
-    unpacked_from = F.unhex(F.array_join(digits, "")).cast("string")
-    own_name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
-    file_name = F.when(F.size(digits) > 0, unpacked_from).otherwise(own_name)
-    return fields.select(file_name.alias("file_name"), *typed_fields())
+    """As `read_named_products` for files that keep arriving."""
+    return _named(stream_reader(spark, text_schema()).options(**_FILE_OPTIONS).csv(path))
 
 
 def archived_records(lines: DataFrame) -> DataFrame:
@@ -85,22 +137,38 @@ def archived_records(lines: DataFrame) -> DataFrame:
 def unpack_archive(lines: DataFrame, path: str, keep_names: bool = False) -> None:
     """Write the archived records to the new folder `path`, as CSV files with a header each.
 
-    Normally every task writes the records that it reads, so nothing is shuffled. With
-    `keep_names`, each export gets a subfolder from which `stream_products` recovers its name,
-    and a long export is written in pieces by different tasks.
+    Normally all exports must have the same header, and every task writes the records that it reads,
+    so nothing is shuffled. With `keep_names`, each export keeps its own header and gets a subfolder
+    from which readers recover its name, and a long export is written in pieces by different tasks.
     """
-    header = lines.where("line_no = 1").select("line_text").first()
+    headers, records = lines.where("line_no = 1"), archived_records(lines)
     # Spark skips a line of tabs as if it were blank; one more empty field keeps the record.
     text = F.regexp_replace("line_text", r"\A[\x00-\x20]++\z", "$0,")
-    column = text.alias(header[0] if header else ",".join(PRODUCT_COLUMNS))
-    records = archived_records(lines)
-    if keep_names:
-        pieces = records.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PIECE))
-        named = pieces.select(column, *_name_folders(lines))
-        writer = named.write.partitionBy(named.columns[1:])
-    else:
-        writer = records.select(column).write
-    writer.options(**_VERBATIM).csv(path, header=True)
+    if not keep_names:
+        header = headers.select("line_text").first()
+        column = text.alias(header[0] if header else ",".join(PRODUCT_COLUMNS))
+        records.select(column).write.options(**_VERBATIM).csv(path, header=True)
+        return
+
+    piece = F.floor(F.col("line_no") / _LINES_PER_PIECE).alias("piece")
+    headers = headers.join(lines.select("file_name", piece).distinct(), "file_name")
+    pieces = records.select("*", piece).unionByName(headers).repartition("file_name", "piece")
+    named = pieces.select("line_no", text.alias("line"), *_name_folders(lines), "piece")
+    folders = named.columns[2:]
+    ordered = named.sortWithinPartitions(*folders, "line_no").drop("line_no")
+    ordered.write.partitionBy(folders).options(**_VERBATIM).csv(path)
+
+
+def _named(fields: DataFrame, types: Mapping[str, str] = PRODUCT_TYPES) -> DataFrame:
+    return fields.select(_file_name(F.col("_metadata.file_path")), *typed_fields(types))
+
+
+def _file_name(path: Column) -> Column:
+    """The name of the export that a file was unpacked from, or else the file's own name."""
+    digits = F.regexp_extract_all(path, F.lit(_NAME_FOLDER))
+    unpacked_from = F.unhex(F.array_join(digits, "")).cast("string")
+    own_name = F.url_decode(F.regexp_replace(F.substring_index(path, "/", -1), r"\+", "%2B"))
+    return F.when(F.size(digits) > 0, unpacked_from).otherwise(own_name).alias("file_name")
 
 
 def _name_folders(lines: DataFrame) -> list[Column]:

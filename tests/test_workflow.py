@@ -173,3 +173,24 @@ def test_the_command_line_runs_and_audits_the_workflow(spark, config, tmp_path,
     for command in (["run"], ["step", "load"], ["audit"]):
         cli.main([*command, "--config", str(settings)])
     assert "|load|1|30|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_kept_model_reproduces_the_predictions(spark, config):
+    *_, learned, loaded = run_workflow(spark, config)
+    kept = steps.latest_report(spark, config, "model")
+    assert kept == learned and 0 < kept.silhouette <= 1
+    raw, predictions = (
+        config.table(spark, f"products_{at}").read() for at in ("raw", "predictions")
+    )
+    rescored = kept.cluster_model().score(raw.dropna()).select("id", "prediction")
+    assert sorted(records(rescored)) == sorted(records(predictions))
+    assert len({tuple(row.values()) for row in loaded.preview} & set(records(predictions))) == 5
+
+
+def test_a_preview_leaves_the_published_table_alone(spark, given_dir, tmp_path):
+    table = SegmentedTable(spark, f"{tmp_path}/products_clustered")
+    table.replace(spark.range(9).selectExpr("id", "7 AS prediction"))
+    pointer, files = table.pointer, sorted(tmp_path.rglob("*"))
+    preview = workflow.preview_products_clustered(spark, given_dir, str(tmp_path), rows=2)
+    assert records(preview) == [(0, 7), (1, 7)]
+    assert (table.pointer, sorted(tmp_path.rglob("*"))) == (pointer, files)
