@@ -60,7 +60,8 @@ def rotate_perspectives(
     Messages are ordered by turn, nulls last, then by speaker and text. A null text is empty, and
     rows equal in all four columns are one message. A null speaker is shown as `unknown` and gets no
     perspective; a part without any participant is rendered once, with a null perspective and an
-    empty mask. Null conv_ids form one conversation. No rows give no rows; other columns are ignored.
+    empty mask. Null conv_ids form one conversation. No rows give no rows; other columns are
+    ignored.
     """
     messages = turns.select(
         "conv_id",
@@ -117,7 +118,7 @@ def rotate_perspectives(
 
 
 def _in_parts(messages: DataFrame, max_messages: int) -> DataFrame:
-    """Add each message's `part`. Long conversations are numbered by a sort that spans many tasks."""
+    """Add each message's `part`. Long conversations are numbered by a sort over many tasks."""
     conversation = F.xxhash64("conv_id")
     sizes = messages.groupBy(conversation.alias("long")).count()
     long = broadcast_if_few(stored(sizes.where(F.col("count") > max_messages)))

@@ -5,8 +5,9 @@ case. A *window* is `n` consecutive words of a benchmark item, or all words of a
 word of a document is *hit* if it lies inside an occurrence of any window.
 
 The hashes of all windows are broadcast, and each document's own windows probe them where they are
-read. Only the hits are compared word by word and shuffled. Whatever part of a benchmark is too large
-to broadcast, first its words and then its hashes, is joined by a shuffle with the same result.
+read. Only the hits are compared word by word and shuffled. Whatever part of a benchmark is too
+large to broadcast, first its words and then its hashes, is joined by a shuffle with the same
+result.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import MAX_BROADCAST_ROWS, matching, row_key, with_text
-from larder.llm.expressions import let, replace_spans, running
+from larder.llm.expressions import let, replace_spans, running, runs_of
 from larder.llm.interim import stored
 
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
@@ -30,8 +31,8 @@ class Benchmark:
     null id contaminates like any other, but is not listed or counted.
 
     Documents need `doc_id` and `text`. Every row is judged by its own whole text, also if its id is
-    null or repeated; a null text has no words. With no items, all documents are clean. Other columns
-    are never read, whatever their names.
+    null or repeated; a null text has no words. With no items, all documents are clean. Other
+    columns are never read, whatever their names.
     """
 
     def __init__(self, items: DataFrame, n: int = 10, max_broadcast_bytes: int = 256 << 20):
@@ -107,7 +108,7 @@ class Benchmark:
             "key",
             F.size("hit").alias("n_hit"),
             _sorted_union(F.col("item_ids")).alias("item_ids"),
-            _runs(F.col("hit")).alias("word_spans"),
+            runs_of(F.col("hit")).alias("word_spans"),
         )
 
 
@@ -128,13 +129,6 @@ def _sorted_union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(arrays)))
 
 
-def _runs(places: Column) -> Column:
-    """The maximal runs of sorted, distinct numbers."""
-    following = F.transform(places, lambda place: place + 1)
-    starts, ends = F.array_except(places, following), F.array_except(following, places)
-    return F.arrays_zip(starts.alias("start"), ends.alias("end"))
-
-
 def _in_code_points(word_spans: Column) -> Column:
     """Spans of words as spans of the text's code points."""
 

@@ -37,15 +37,16 @@ def link_similar(
     that links lead to, its own included) and `kept`, which marks the row that has this id.
     `block_size` bounds a task's memory and doesn't affect the result.
 
-    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and
-    vectors of different lengths don't link. Every row counts, also if its id is null or repeated;
-    exact repeats of a row link with it and get the same result. No rows give no rows; other columns
-    are ignored.
+    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
+    and vectors of different lengths don't link. Every row counts, also if its id is null or
+    repeated; exact repeats of a row link with it and get the same result. No rows give no rows;
+    other columns are ignored.
     """
     if threshold > 1:
         raise ValueError("no cosine is above 1")
     is_finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
-    content = F.when(is_finite & F.exists("embedding", lambda number: number != 0), F.col("embedding"))
+    has_direction = F.exists("embedding", lambda number: number != 0)
+    content = F.when(is_finite & has_direction, F.col("embedding"))
     key = row_key(embeddings, "vec_id", "embedding")
     with (
         temporary(embeddings.select(key.alias("key"), content.alias("content"))) as rows,

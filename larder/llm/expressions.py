@@ -20,12 +20,19 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     def widen(totals: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0)))
+            totals, lambda total, at: combine(total, F.zeroifnull(F.get(totals, at - reach)))
         )
 
     return F.aggregate(steps, numbers, widen)
 
 
+def runs_of(places: Column) -> Column:
+    """The maximal runs of sorted, distinct numbers, as (start, end) with the end excluded."""
+    following = F.transform(places, lambda place: place + 1)
+    starts, ends = F.array_except(places, following), F.array_except(following, places)
+    return F.arrays_zip(starts.alias("start"), ends.alias("end"))
+
+
 def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column]) -> Column:
     """`text` with `filler(span)` in place of each span.
 
@@ -35,7 +42,7 @@ def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column
 
     def rewrite(spans: Column, reached: Column, blocks: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
-            done = F.coalesce(F.get(reached, at - 1), F.lit(0))
+            done = F.zeroifnull(F.get(reached, at - 1))
             kept = _between(blocks, done, span["start"])
             return F.when(span["start"] >= done, F.concat(kept, filler(span)))
 
@@ -54,7 +61,7 @@ def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column
 
 
 def _between(blocks: Column, start: Column, end: Column) -> Column:
-    """A stretch of a text that was cut into blocks, found without counting from the text's start."""
+    """A stretch of a text that was cut into blocks, found without counting from its start."""
     first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
     around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
     return F.substring(around, start % _BLOCK_CHARS + 1, end - start)

@@ -132,7 +132,9 @@ def fit_field(
         np.subtract.at(moves, (labels[:, :-1], labels[:, 1:]), 1)
 
         owners = owners_of(words.borders)
-        by_bucket = [np.bincount(words.buckets, error[owners], hashed.shape[1]) for error in errors.T]
+        by_bucket = [
+            np.bincount(words.buckets, error[owners], hashed.shape[1]) for error in errors.T
+        ]
         gradients = np.array(by_bucket, np.float32), words.listed.T @ errors, moves
         for weights, square, gradient in zip(field, squares, gradients):
             square += np.square(gradient)

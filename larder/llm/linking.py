@@ -16,7 +16,7 @@ TILE_LINKS = f"key {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"
 
 
 def distinct_contents(rows: DataFrame) -> DataFrame:
-    """One row per `content` that isn't null: its least `key`, its `copies`, and its other columns."""
+    """One row per `content` that isn't null: its least `key`, `copies` and other columns."""
     others = [F.first(name).alias(name) for name in rows.columns if name not in ("key", "content")]
     present = rows.where(F.col("content").isNotNull()).groupBy("content")
     return present.agg(F.min("key").alias("key"), F.count("*").alias("copies"), *others)
@@ -39,7 +39,9 @@ def classes(rows: DataFrame, contents: DataFrame, tile_links: DataFrame) -> Data
                 F.coalesce("root", "key").alias("root"),
             )
         )
-        per_row = salted_join(rows.select("key", "content"), per_content, ["content"], "key", "left")
+        per_row = salted_join(
+            rows.select("key", "content"), per_content, ["content"], "key", "left"
+        )
         n_links, root = F.zeroifnull("n_links"), F.coalesce("root", "key")
         return stored(per_row.select("key", n_links.alias("n_links"), root.alias("root")))
 

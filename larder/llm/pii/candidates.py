@@ -122,7 +122,9 @@ def _is_certain(source: Column, value: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     from_right = F.split(F.reverse(digits), "").cast("array<int>")
     weighted = F.transform(from_right, lambda digit, at: digit * (1 + at % 2))
-    total = F.aggregate(weighted, F.lit(0), lambda sum_, n: sum_ + F.when(n > 9, n - 9).otherwise(n))
+    total = F.aggregate(
+        weighted, F.lit(0), lambda sum_, n: sum_ + F.when(n > 9, n - 9).otherwise(n)
+    )
     return total % 10 == 0
 
 

@@ -17,8 +17,8 @@ from larder.llm.pii.trees import Tree, boost, calibrated_threshold, evaluate, to
 class PiiDetector:
     """Boosted trees, and per kind the logit from which a candidate is taken.
 
-    Every row is judged by its own whole `text`, so ids may be null or repeated. A null or empty text
-    has no spans and stays as it is. No rows give no rows. Other columns may have any names.
+    Every row is judged by its own whole `text`, so ids may be null or repeated. A null or empty
+    text has no spans and stays as it is. No rows give no rows. Other columns may have any names.
     """
 
     trees: list[Tree]
@@ -35,10 +35,10 @@ class PiiDetector:
     ) -> "PiiDetector":
         """Learn from rows of a `text` and its true `spans`, an array of (kind, start, end).
 
-        A candidate is right if it is one of the spans. A repeatable sample of at most `max_examples`
-        candidates is used: those of three quarters of the texts to fit the trees, and the others to
-        find each kind's threshold, above which a candidate is right with at least `probability`.
-        Of a kind without examples, only certain spans are taken.
+        A candidate is right if it is one of the spans. A repeatable sample of at most
+        `max_examples` candidates is used: those of three quarters of the texts to fit the trees,
+        and the others to find each kind's threshold, above which a candidate is right with at least
+        `probability`. Of a kind without examples, only certain spans are taken.
         """
         cells = _labelled_cells(annotated, max_examples)
         if not cells:

@@ -40,7 +40,9 @@ _HARMLESS = (
     *("1#:3#:0#", "0.#######", "## ## ### #", "~~~~~~_v#", "~~~~~-20##", "^" * 17, "###", "##"),
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
 )
-_TABLE_ROWS = ("# " * 19, "## " * 11, "### " * 7, "#### " * 6, "#.## " * 6, "## # #### " * 3, "#" * 30)
+_TABLE_ROWS = (
+    "# " * 19, "## " * 11, "### " * 7, "#### " * 6, "#.## " * 6, "## # #### " * 3, "#" * 30
+)
 
 _NO_CUES = ("", "see", "as noted", "and then", "value", "siehe", "voir", "es decir")
 _LINKS = (" ", " ", ": ", " is ", "=", ' = "', " number ", ":\n")

@@ -101,7 +101,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: str) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        entries = F.transform(
+            spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])
+        )
         return F.array_join(entries, ",")
 
     return found.withColumn("base", F.filter("spans", lambda span: span["certain"])).select(

@@ -132,7 +132,9 @@ def _count_ids(frames: DataFrame) -> np.ndarray:
 
     partial = frames.select("ids").mapInArrow(count, "id bigint, count bigint")
     found = dict(partial.groupBy("id").sum("count").collect())
-    return np.array([found.get(number, 0) for number in range(max(found, default=-1) + 1)], np.int64)
+    return np.array(
+        [found.get(number, 0) for number in range(max(found, default=-1) + 1)], np.int64
+    )
 
 
 def _coded_frames(frames: DataFrame, lengths: np.ndarray, block_tokens: int) -> DataFrame:
