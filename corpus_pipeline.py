@@ -8,18 +8,21 @@ repeated ids are judged by their texts, and an exactly repeated row is a duplica
 Texts of any length are processed whole. An empty corpus gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import packing
 from larder.llm.corpus import read_documents, read_table
 from larder.llm.decontamination import Benchmark
-from larder.llm.interim import stored
+from larder.llm.interim import stored, write_table
 from larder.llm.jaccard_join import JaccardJoin
 from larder.llm.pii.detector import PiiDetector
 from larder.llm.pii.examples import made_up_examples
 from larder.llm.queries import SEQUENCE_TOKENS, TOKENIZER, TOXIC_SCORE, toxicity_model
 from larder.llm.tokenization import tokenizer_file
+from larder.session import start_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("sequences", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    pieces = run(start_session("corpus pipeline"), options.corpus)
+    write_table(packing.assemble_sequences(pieces), options.sequences)
+
+
+if __name__ == "__main__":
+    main()
