@@ -3,10 +3,11 @@
 Documents with the same set of n-grams are reduced to one. The others are candidates if they agree
 in a band, and candidates are linked if their full sets are similar enough.
 
-The pairs of a bucket are never listed, since one bucket may hold a third of the corpus. Instead each
-candidate gets a *home*, a block of bounded size that it shares with the documents of its largest
-bucket. It is sent to one *tile* for each home that occurs in any of its buckets. Two candidates thus
-meet in exactly one tile, however many bands they share, and most are sent only once.
+The pairs of a bucket are never listed, since one bucket may hold a third of the corpus. Instead
+each candidate gets a *home*, a block of bounded size that it shares with the documents of its
+largest bucket. It is sent to one *tile* for each home that occurs in any of its buckets. Two
+candidates thus meet in exactly one tile, however many bands they share, and most are sent only
+once.
 """
 
 import math
@@ -29,8 +30,8 @@ from larder.llm.kernels.shingles import band_hashes, intersection_sizes, shingle
 from larder.llm.kernels.tally import LinkTally
 from larder.operators.joins import salted_join
 
-_TEXT_BYTES_AT_ONCE = 1 << 20
-_SHINGLES_PER_PLACE = 512
+_TEXT_BYTES_AT_ONCE = 256 << 10
+_SHINGLES_PER_PLACE = 1024
 
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -50,27 +51,28 @@ def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[in
 class JaccardJoin:
     """Links documents (doc_id, text) whose sets of `n` words have a similarity of `threshold`.
 
-    Words are runs of letters and digits, in lower case, and n-grams are told apart by 64-bit hashes.
-    A text of fewer than `n` words is one n-gram. A text without words is linked only to the very
-    same text, and a null or empty one to nothing. Every row is a document of its own, also if its
-    id is null or repeated. No rows give no rows; other columns are never read.
+    Words are runs of letters and digits, in lower case, and n-grams are told apart by 64-bit
+    hashes. A text of fewer than `n` words is one n-gram. A text without words is linked only to the
+    very same text, and a null or empty one to nothing. Every row is a document of its own, also if
+    its id is null or repeated. No rows give no rows; other columns are never read.
 
-    `block_size` is about the most documents in a home, where a long one counts as several. It bounds
-    a task's memory and doesn't affect the result.
+    `block_size` is about the most documents in a home, where a long one counts as several. It
+    bounds a task's memory and doesn't affect the result.
     """
 
     threshold: float = 0.8
     n: int = 5
     recall: float = 0.9999
     max_hashes: int = 192
-    block_size: int = 1024
+    block_size: int = 512
     seed: int = 1
 
     def link(self, documents: DataFrame) -> DataFrame:
         """Per row: doc_id, `class_id`, `n_links` and `kept`.
 
         `n_links` counts the other rows that it is directly linked to, `class_id` is the least id
-        that links lead to, its own included, and `kept` marks the row (and its repeats) that has it.
+        that links lead to, its own included, and `kept` marks the row (and its repeats) that has
+        it.
         """
         return self._classes(documents).select(
             F.col("key.id").alias("doc_id"),
@@ -113,7 +115,7 @@ class JaccardJoin:
             return linking.classes(rows, contents, links)
 
     def _visits(self, contents: DataFrame) -> DataFrame:
-        """Each candidate's key and `home`, once for every `other` home (or its own) it must meet."""
+        """Each candidate's key and `home`, once per `other` home (or its own) that it meets."""
         places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
         members = contents.where("size > 0").select("key", places, F.explode("bands").alias("band"))
         buckets = members.groupBy("band").agg(

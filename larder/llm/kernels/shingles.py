@@ -5,11 +5,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from larder.llm.kernels.batches import borders_of, owners_of, ranges, run_starts
+from larder.llm.kernels.batches import borders_of, ranges, run_starts
 from larder.llm.kernels.hashing import RollingHash, Words, scramble
 
 _SHINGLES_AT_ONCE = 1024
-_COLUMNS_AT_ONCE = 2048
+_SHINGLES_PER_SHARE = 1 << 18
+_COLUMNS_AT_ONCE = 512
 _RARE_SHINGLE_SETS = 16
 
 
@@ -32,8 +33,8 @@ def band_hashes(sets: list[np.ndarray], bands: int, rows: int, seed: int) -> np.
     signatures = np.full((len(sets), bands * rows), np.iinfo(np.uint32).max, np.uint32)
     for signature, shingles in zip(signatures, sets):
         for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            block = shingles[first : first + _SHINGLES_AT_ONCE, None].astype(np.uint32) * multipliers
-            block += shifts
+            block = shingles[first : first + _SHINGLES_AT_ONCE, None].astype(np.uint32)
+            block = block * multipliers + shifts
             np.minimum(signature, block.min(axis=0), out=signature)
     hashes = scramble(np.arange(1, bands + 1, dtype=np.uint64))
     for row in signatures.reshape(len(sets), rows, bands).swapaxes(0, 1):
@@ -42,29 +43,39 @@ def band_hashes(sets: list[np.ndarray], bands: int, rows: int, seed: int) -> np.
 
 
 def intersection_sizes(shingles: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """The shingles that each two different sets share, as a symmetric matrix.
+    """The shingles that each two sets share, in the part of a matrix above its diagonal.
 
     Shingles of a few sets are counted pair by pair, and those of many by a matrix product.
     """
     n_sets = len(borders) - 1
-    order = np.argsort(shingles)
-    owners, names = owners_of(borders)[order], np.cumsum(run_starts(shingles[order]))
-    holders = np.bincount(names)[names]
+    shared = np.zeros((n_sets, n_sets), np.int32)
+    all_owners = np.repeat(np.arange(n_sets, dtype=np.int32), np.diff(borders))
+    shares = len(shingles) // _SHINGLES_PER_SHARE + 1
+    share_of = (shingles % shares).astype(np.min_scalar_type(shares))
+    for share in range(shares):
+        order = np.flatnonzero(share_of == share)
+        order = order[np.argsort(shingles[order])]
+        owners, names = all_owners[order], np.cumsum(run_starts(shingles[order]))
+        holders = np.bincount(names)[names]
+        is_common = holders > _RARE_SHINGLE_SETS
+        is_rare = (holders > 1) & ~is_common
+        _count_pair_by_pair(shared, owners[is_rare], names[is_rare])
+        _count_by_product(shared, owners[is_common], names[is_common])
+    return shared
+
 
-    shared = np.zeros(n_sets * n_sets, np.int64)
-    is_rare = (holders > 1) & (holders <= _RARE_SHINGLE_SETS)
-    rare_owners, rare_names = owners[is_rare], names[is_rare]
-    for distance in range(1, min(n_sets, _RARE_SHINGLE_SETS)):
-        same = np.flatnonzero(rare_names[distance:] == rare_names[:-distance])
-        np.add.at(shared, rare_owners[same] * n_sets + rare_owners[same + distance], 1)
-    shared = shared.reshape(n_sets, n_sets)
-    shared = shared + shared.T
+def _count_pair_by_pair(shared: np.ndarray, owners: np.ndarray, names: np.ndarray) -> None:
+    for distance in range(1, min(len(shared), _RARE_SHINGLE_SETS)):
+        same = np.flatnonzero(names[distance:] == names[:-distance])
+        one, other = owners[same], owners[same + distance]
+        cells = np.minimum(one, other) * len(shared) + np.maximum(one, other)
+        np.add.at(shared.ravel(), cells, np.int32(1))
 
-    is_common = holders > _RARE_SHINGLE_SETS
-    owners, columns = owners[is_common], np.cumsum(run_starts(names[is_common])) - 1
+
+def _count_by_product(shared: np.ndarray, owners: np.ndarray, names: np.ndarray) -> None:
+    columns = np.cumsum(run_starts(names)) - 1
     firsts = np.flatnonzero(run_starts(columns // _COLUMNS_AT_ONCE))
     for first, end in pairwise([*firsts, len(columns)]):
-        incidence = np.zeros((n_sets, _COLUMNS_AT_ONCE), np.float32)
+        incidence = np.zeros((len(shared), _COLUMNS_AT_ONCE), np.float32)
         incidence[owners[first:end], columns[first:end] % _COLUMNS_AT_ONCE] = 1
         shared += (incidence @ incidence.T).astype(np.int32)
-    return shared
