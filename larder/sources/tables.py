@@ -186,7 +186,7 @@ class SegmentedTable(ParquetTable):
     def _latest_changes(self, extra: dict[str, Column]) -> DataFrame:
         schema = f"{self._pointer.schema}, {_REVISION} int, {_DELETES} boolean"
         # One plain scan: Spark 4.1 takes a union of bucketed scans for bucketed, which it is not.
-        merges = super()._scan(schema, self._pointer.folders[1:])
+        merges = super()._scan(schema, self._pointer.folders[1:]).withColumns(extra)
         latest = F.col(_REVISION) == F.max(_REVISION).over(Window.partitionBy("id"))
         changes = merges.withColumn("change_is_latest", latest)
         return changes.where("change_is_latest").drop("change_is_latest")
