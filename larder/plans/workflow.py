@@ -1,5 +1,7 @@
 """The workflow's steps as jobs on a folder of input tables, singly and all together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from larder.operators.cleaning import complete_rows
 from larder.operators.numbering import first_by_id
 from larder.plans.datasets import unpacked_as_they_are, unpacked_exports
 from larder.plans.runs import Journal, run_workflow
-from larder.plans.steps import run_step
+from larder.plans.steps import STEPS, run_step
 from larder.schemas import EXPORTED_FEATURES, NUTRIENTS, WIDE_COLUMN_ORDER
 from larder.sources.inputs import input_path, read_input, small_frame
 from larder.sources.scratch import output_folder
@@ -109,19 +111,24 @@ def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def run_with_model_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    on_preview: Callable[[list[dict]], None] | None = None,
 ) -> DataFrame:
     """Run the workflow on exports of any columns, and check the model that the run has kept.
 
     Returns each reloaded centroid with its number of products, and in every row the run's counts
     and silhouette. `mismatch_count` counts the published predictions that the reloaded scaler and
-    centroids don't reproduce from the raw table, or the other way round, so it should be 0. The
-    load step's report in the run's `Journal` has a preview of the published rows.
+    centroids don't reproduce from the raw table, or the other way round, so it should be 0. Five
+    published rows are logged, kept in the run's `Journal` and handed to `on_preview`.
     """
     config = _on_wide_exports(spark, data_dir, out_dir)
     run_workflow(spark, config)
     journal = Journal(spark, config.journal_folder(), resume=True)
-    seeded, extracted, learned = map(journal.finished, ("seed", "extract", "model"))
+    seeded, extracted, learned, loaded = map(journal.finished, STEPS)
+    if on_preview:
+        on_preview(loaded.preview)
     model = learned.cluster_model()
 
     products = complete_rows(config.table(spark, config.raw_table).read(), config.features)

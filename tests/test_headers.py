@@ -112,7 +112,9 @@ def test_each_export_is_told_how_its_header_differs(spark, tmp_path):
 
 
 def test_the_kept_model_describes_the_complete_products(spark, given_dir, wide_records):
-    found = sorted(workflow.run_with_model_report(spark, given_dir).collect())
+    preview = []
+    found = sorted(workflow.run_with_model_report(spark, given_dir, None, preview.extend).collect())
+    assert [list(row) for row in preview] == [["id", "prediction"]] * 5
     complete = [
         [float(row[name]) for name in EXPORTED_FEATURES]
         for row in wide_records
@@ -124,4 +126,5 @@ def test_the_kept_model_describes_the_complete_products(spark, given_dir, wide_r
     assert [row.product_count for row in found] == np.bincount(distances.argmin(axis=1)).tolist()
     assert distances.min(axis=1).sum() <= 1.3 * brute_force.least_cost(points, 5, starts=10)
     assert {row[3:6] for row in found} == {(len(wide_records), len(complete), 0)}
-    assert 0 < found[0].silhouette <= 1
+    scores = [score for _, score in brute_force.silhouettes(points, distances.argmin(axis=1))]
+    assert found[0].silhouette == pytest.approx(np.mean(scores))
