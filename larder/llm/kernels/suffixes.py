@@ -13,7 +13,7 @@ _SYMBOL_BITS = 21
 MAX_SYMBOLS = (1 << _SYMBOL_BITS) - 1
 
 _WINDOWS_AT_ONCE = 1 << 17
-_COMPARED_BYTES_AT_ONCE = 4 << 20
+_COMPARED_BYTES_AT_ONCE = 256 << 10
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -87,21 +87,26 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return np.insert(sample, sampled_before, rest)
 
 
-def repeated_windows(data: np.ndarray, borders: np.ndarray, width: int) -> np.ndarray:
-    """The sorted starts of the windows that occur twice or more in the pieces between `borders`."""
-    is_window = np.zeros(len(data), bool)
-    is_window[ranges(borders[:-1], np.diff(borders) - width + 1)] = True
+def repeated_windows(
+    data: np.ndarray, borders: np.ndarray, copies: np.ndarray, width: int
+) -> np.ndarray:
+    """The sorted starts of the windows that occur twice or more in the pieces between `borders`.
+
+    Adjacent suffixes with equal windows form a run, in which each counts for its piece's `copies`.
+    """
+    windows_per_piece = np.diff(borders) - width + 1
+    weights = np.zeros(len(data), np.int64)
+    weights[ranges(borders[:-1], windows_per_piece)] = np.repeat(copies, windows_per_piece)
     suffixes = suffix_array(data.astype(np.int64) + 1)
-    suffixes = suffixes[is_window[suffixes]]
+    suffixes = suffixes[weights[suffixes] > 0]
 
-    windows, is_repeated = sliding_window_view(data, width), np.zeros(len(data), bool)
+    windows, differs = sliding_window_view(data, width), np.ones(len(suffixes), bool)
     step = max(1, _COMPARED_BYTES_AT_ONCE // width)
-    for first in range(0, len(suffixes), step):
-        adjacent = suffixes[first : first + step + 1]
-        prefixes = windows[adjacent]
-        same = (prefixes[1:] == prefixes[:-1]).all(axis=1)
-        is_repeated[adjacent[1:][same]] = is_repeated[adjacent[:-1][same]] = True
-    return np.flatnonzero(is_repeated)
+    for first in range(1, len(suffixes), step):
+        prefixes = windows[suffixes[first - 1 : first + step]]
+        differs[first : first + step] = (prefixes[1:] != prefixes[:-1]).any(axis=1)
+    runs = np.cumsum(differs)
+    return np.sort(suffixes[np.bincount(runs, weights[suffixes])[runs] > 1])
 
 
 def _packed(*columns: np.ndarray) -> np.ndarray:

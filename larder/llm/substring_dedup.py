@@ -5,12 +5,12 @@ and only that adjacency matters, not the order of different windows. So the arra
 that need no exchange of ranks:
 
 1. Every suffix is dealt by its window's anchor, a hash that equal windows share. Consecutive
-   suffixes with one anchor travel together, as a *piece* of text.
+   suffixes with one anchor travel together, as a *piece* of text. An anchor that occurs only once
+   has no equal windows, so its piece stays behind.
 2. Pieces are pre-aggregated: copies of a piece become one row and a count, so a passage in a third
-   of all documents costs no more than a passage in two.
+   of all documents is sorted no more often than a passage in two.
 3. The suffixes of each shard are sorted by the difference-cover algorithm, and the windows of
-   adjacent ones are compared byte by byte. Anchors are spared this if the counts leave nothing
-   open, because they occur just once or all their pieces have copies.
+   adjacent ones are compared byte by byte. The repeated stretches go back to every copy.
 
 An anchor with more distinct text than a shard holds has its windows dealt out one by one instead.
 The result is exact; pieces are taken for copies if their 128-bit BLAKE2 digests agree.
@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import KEY_TYPE, row_key
+from larder.llm.expressions import runs_of
 from larder.llm.interim import stored, temporary
 from larder.llm.kernels.batches import flat_bytes, run_starts, slices
 from larder.llm.kernels.suffixes import MAX_SYMBOLS, anchored_pieces, repeated_windows
 from larder.operators.joins import salted_join
 
-_SPAN = f"key {KEY_TYPE}, start bigint, end bigint"
-_PIECE = f"{_SPAN}, anchor bigint, hits bigint, digest binary"
+_PIECE = f"key {KEY_TYPE}, start bigint, end bigint, anchor bigint, hits bigint, digest binary"
+_STRETCH = "digest binary, first bigint, last bigint"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, n_removed bigint,"
     " spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -63,71 +64,75 @@ def remove_repeats(
         anchors = pieces.groupBy("anchor").agg(F.sum("hits").alias("total")).where("total > 1")
         shared = stored(_join_spans(pieces, anchors.select("anchor"), "anchor").drop("hits"))
 
-    place = [F.first(name).alias(name) for name in ("key", "start", "end", "anchor")]
-    with (
-        temporary(shared.groupBy("digest").agg(F.count("*").alias("copies"), *place)) as distinct,
-        temporary(_open_pieces(distinct, texts)) as open_pieces,
-    ):
-        copied = _join_spans(shared, distinct.where("copies > 1").select("digest"), "digest")
+    with temporary(_distinct_pieces(shared, texts)) as distinct:
         fits = F.col("anchor_bytes") <= max_anchor_bytes
-        spans = (
-            _sort_in_shards(open_pieces.where(fits), width)
-            .union(_count_windows(open_pieces.where(~fits), width))
-            .union(copied.select("key", "start", "end"))
+        repeated = (
+            _sort_in_shards(distinct.where(fits), width)
+            .union(_count_windows(distinct.where(~fits), width))
+            .groupBy("digest")
+            .agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
         )
-        spans = stored(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("cuts")))
-    return texts.join(spans, "key", "left").mapInArrow(_cut_out, _RESULT)
+        found = _join_spans(shared, repeated, "digest").select("*", F.inline("stretches"))
+        cut = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last") + width)
+        cuts = stored(found.groupBy("key").agg(F.collect_set(cut).alias("cuts")))
+    return texts.join(cuts, "key", "left").mapInArrow(_cut_out, _RESULT)
 
 
 def _join_spans(spans: DataFrame, other: DataFrame, on: str) -> DataFrame:
     return salted_join(spans, other, [on], F.struct("key", "start"))
 
 
-def _open_pieces(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct pieces, with their bytes, of all anchors that have a piece without a copy."""
-    anchors = distinct.groupBy("anchor").agg(
-        F.min("copies").alias("fewest"), F.sum(F.col("end") - F.col("start")).alias("anchor_bytes")
-    )
-    piece = F.struct("start", "end", "anchor", "anchor_bytes")
-    wanted = _join_spans(distinct, anchors.where("fewest = 1"), "anchor")
-    wanted = wanted.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
-    body = F.expr("substring(body, int(start + 1), int(end - start))")
+def _distinct_pieces(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct piece with its `copies`, its `body` and the distinct bytes of its anchor."""
+    place = [F.first(name).alias(name) for name in ("key", "start", "end", "anchor")]
+    distinct = stored(shared.groupBy("digest").agg(F.count("*").alias("copies"), *place))
+    size = F.sum(F.col("end") - F.col("start")).alias("anchor_bytes")
+    sized = _join_spans(distinct, distinct.groupBy("anchor").agg(size), "anchor")
+    piece = F.struct("start", "end", "digest", "copies", "anchor", "anchor_bytes")
+    wanted = sized.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
     return (
         texts.join(wanted, "key")
         .dropDuplicates(["key"])
-        .select("key", "body", F.inline("pieces"))
-        .withColumn("body", body)
+        .select("body", F.inline("pieces"))
+        .withColumn("body", F.expr("substring(body, int(start + 1), int(end - start))"))
+        .drop("start", "end")
     )
 
 
 def _sort_in_shards(pieces: DataFrame, width: int) -> DataFrame:
-    """The spans under repeated windows, found with one suffix array per shard of whole anchors."""
+    """Each piece's runs of repeated windows, from the `first` start to the `last`.
+
+    They are found with one suffix array per shard of whole anchors.
+    """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             data, borders = flat_bytes(shard["body"])
-            places = repeated_windows(data, borders, width)
+            places = repeated_windows(data, borders, shard["copies"].to_numpy(), width)
             owners = np.searchsorted(borders, places, "right") - 1
-            firsts = np.flatnonzero(run_starts(owners, places - np.arange(len(places))))
-            starts = (places - borders[owners] + shard["start"].to_numpy()[owners])[firsts]
-            ends = starts + np.diff(firsts, append=len(places)) + width - 1
-            keys = shard["key"].take(owners[firsts])
-            yield pa.record_batch({"key": keys, "start": starts, "end": ends})
+            runs = np.flatnonzero(run_starts(owners, places - np.arange(len(places))))
+            firsts = places[runs] - borders[owners[runs]]
+            lasts = firsts + np.diff(runs, append=len(places)) - 1
+            digests = shard["digest"].take(owners[runs])
+            yield pa.record_batch({"digest": digests, "first": firsts, "last": lasts})
 
-    by_anchor = pieces.select("anchor", "key", "start", "body").repartition("anchor")
-    return by_anchor.sortWithinPartitions("anchor").mapInArrow(search, _SPAN)
+    by_anchor = pieces.drop("anchor_bytes").repartition("anchor")
+    return by_anchor.sortWithinPartitions("anchor").mapInArrow(search, _STRETCH)
 
 
 def _count_windows(pieces: DataFrame, width: int) -> DataFrame:
-    """The spans under repeated windows, found by dealing out and counting single windows."""
-    offset = F.explode(F.sequence(F.lit(0), F.octet_length("body") - width))
-    start = F.col("start") + F.col("offset")
-    window = F.unhex(F.sha2(F.substring("body", F.col("offset") + 1, width), 256))
-    windows = pieces.withColumn("offset", offset).select(
-        "key", start.alias("start"), (start + width).alias("end"), window.alias("window")
+    """As `_sort_in_shards`, by dealing out and counting single windows."""
+    starts = F.explode(F.sequence(F.lit(0), F.octet_length("body") - width))
+    window = F.unhex(F.sha2(F.substring("body", F.col("first") + 1, width), 256)).alias("window")
+    windows = pieces.withColumn("first", starts).select("digest", "copies", "first", window)
+    repeated = windows.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1")
+    return (
+        salted_join(windows, repeated, ["window"], "digest")
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list("first")).alias("starts"))
+        .select("digest", F.inline(runs_of(F.col("starts"))))
+        .withColumn("end", F.col("end") - 1)
     )
-    repeated = windows.groupBy("window").count().where("count > 1")
-    return _join_spans(windows, repeated, "window").select("key", "start", "end")
 
 
 def _cut_pieces(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +141,9 @@ def _cut_pieces(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         view = memoryview(data)
         for pieces in anchored_pieces(data, borders, width):
             stretches = zip(pieces.starts.tolist(), pieces.ends.tolist())
-            digests = [blake2b(view[start:end], digest_size=16).digest() for start, end in stretches]
+            digests = [
+                blake2b(view[start:end], digest_size=16).digest() for start, end in stretches
+            ]
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(pieces.owners),
