@@ -49,7 +49,7 @@ def test_odd_rows(spark):
     assert rotated(spark, []) == {}
 
 
-def test_long_conversations_are_cut_into_parts_without_loss(spark, configure):
+def test_long_conversations_are_cut_into_parts_without_loss(spark, configure, is_huge):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(conv, at // 3, "a", f"{at:03}") for conv in (1, None) for at in range(250)]
     found = rotated(spark, [*rows, *rows[:9], (2, 0, "a", "short")], max_messages=100)

@@ -41,8 +41,7 @@ def test_the_bounds_rule_out_most_pairs_but_no_similar_one(dimensions):
     assert not possible[exact < 0.7].any()
 
 
-@pytest.mark.parametrize("block_size", [1000, 40])
-def test_odd_rows_have_exactly_their_links(spark, block_size):
+def test_odd_rows_have_exactly_their_links(spark, is_huge):
     draw = np.random.default_rng(1)
     near_threshold = np.ones(16) + draw.normal(0, 0.3, (150, 16))
     odd = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [np.nan, 1.0]]
@@ -52,7 +51,7 @@ def test_odd_rows_have_exactly_their_links(spark, block_size):
     arc = [[np.cos(angle), np.sin(angle)] for angle in np.arange(0, 3, 0.3)]
     rows = list(enumerate([*odd, *arc, *near_threshold.tolist(), *[[3.0, 4.0, 5.0, 6.0]] * 60]))
     rows += [(None, [6.0, 8.0, 10.0, 12.0]), (None, [5.0]), (7, [-2.0]), (7, [-2.0])]
-    found = link_similar(embeddings(spark, rows), 0.95, block_size)
+    found = link_similar(embeddings(spark, rows), 0.95, block_size=40 if is_huge else 1000)
     assert bag(found.drop("kept")) == bag(by_comparing_all_pairs(rows))
 
 

@@ -39,8 +39,8 @@ def test_suffixes_come_in_sorted_order(unit, repeats):
     assert suffix_array(np.array(symbols)).tolist() == expected
 
 
-@pytest.mark.parametrize("max_anchor_bytes", [1 << 19, 700])
-def test_odd_rows_lose_exactly_their_repeats(spark, max_anchor_bytes):
+def test_odd_rows_lose_exactly_their_repeats(spark, is_huge):
+    max_anchor_bytes = 700 if is_huge else 1 << 19
     passage, edge, half = prose(1, 90), prose(2, 60).replace("é", "e"), prose(3, 24)
     rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (5, "a" * 200), (6, "b" * 201)]
     rows += [(7, "é\0" * 5000), (8, f"{prose(8, 50)}|{prose(9, 9)}|{prose(8, 50)}")]
