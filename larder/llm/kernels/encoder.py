@@ -2,15 +2,18 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
-from itertools import batched, chain, pairwise
-from string import ascii_letters
+from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from larder.llm.kernels.batches import as_lists
+
 ID_TYPE = np.dtype("<u4")
 
 # The settings of a tokenizer that lower-cases and then encodes each run of letters on its own.
@@ -27,7 +30,16 @@ _WORD_SPLITTERS = [
 
 # Latin-1 letters, which are composed already and have a lower case of one character.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = ".,;:!?"
+
+# ASCII punctuation that starts neither a contraction nor a special token.
+_MARKS = punctuation.replace("'", "").replace("<", "")
+_PLAIN_WORD = f"^[{re.escape(_MARKS)}]*[{_LETTERS}]+[{re.escape(_MARKS)}]*$"
+
+# The characters by which the model knows the bytes 0x80 to 0xA0 and 0xAD; the others are Latin-1.
+_UNPRINTABLE = [*range(0x80, 0xA1), 0xAD]
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[_UNPRINTABLE] = 0x122 + np.arange(len(_UNPRINTABLE))
+
 _MAX_REMEMBERED_WORDS = 400_000
 
 
@@ -45,53 +57,62 @@ class Encoder:
         self._tokenizer.no_padding()
         self._ends_word = _word_ends(json.loads(definition))
         self._model_alone = Tokenizer(self._tokenizer.model)
-        self._model_alone.pre_tokenizer = pre_tokenizers.Sequence(
-            [
-                pre_tokenizers.WhitespaceSplit(),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-            ]
-        )
-        self._remembered: dict[str, bytes] = {}
+        self._model_alone.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._letter_ids, self._other_ids = _Memory(), _Memory()
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text, as the bytes of `ID_TYPE` numbers. Null counts as empty."""
         texts = texts.cast(pa.string()).fill_null("")
         if self._ends_word is None:
-            return pa.array(self._encode_texts(texts.to_pylist()), pa.binary())
+            return self._encode_texts(texts)
 
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
         distinct = numbered.dictionary
-        is_plain = pc.match_substring_regex(distinct, f"^[{_LETTERS}]+[{_MARKS}]*$")
-        letters = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), "")
-        rest = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), distinct)
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, distinct, "")
+        before = pc.utf8_rtrim(pc.ascii_rtrim(plain, _MARKS), _LETTERS)
+        letters = pc.utf8_lower(pc.ascii_trim(plain, _MARKS))
+        after = pc.utf8_ltrim(pc.ascii_ltrim(plain, _MARKS), _LETTERS)
         ids = pc.binary_join_element_wise(
-            self._recall(letters, self._encode_letters), self._recall(rest, self._encode_texts), b""
+            self._other_ids.recall(before, self._encode_texts),
+            self._letter_ids.recall(letters, self._encode_letters),
+            self._other_ids.recall(pc.if_else(is_plain, after, distinct), self._encode_texts),
+            b"",
+        )
+        return pc.binary_join(as_lists(ids.take(numbered.indices), words.offsets), b"")
+
+    def _encode_texts(self, texts: pa.Array) -> pa.BinaryArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array((np.array(each.ids, ID_TYPE).tobytes() for each in encodings), pa.binary())
+
+    def _encode_letters(self, words: pa.Array) -> pa.BinaryArray:
+        """Encode runs of lower-case letters, many at a time; only their last ids end a word."""
+        lines = pc.binary_join(as_lists(words, [*range(0, len(words), 256), len(words)]), " ")
+        spelled = (_BYTE_CHARACTERS[np.frombuffer(line.as_buffer(), np.uint8)] for line in lines)
+        encodings = self._model_alone.encode_batch_fast(
+            [line.tobytes().decode("utf-16-le") for line in spelled], add_special_tokens=False
         )
-        per_word = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices))
-        return pc.binary_join(per_word, b"")
-
-    def _recall(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
-        if not 0 < len(self._remembered) <= _MAX_REMEMBERED_WORDS:
-            self._remembered = {"": b""}
-        numbered = words.dictionary_encode()
-        distinct, known = numbered.dictionary.to_numpy(zero_copy_only=False), self._remembered
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, encode(new), strict=True))
-        return pa.array(map(known.get, distinct), pa.binary()).take(numbered.indices)
-
-    def _encode_texts(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Encode runs of lower-case letters many at a time; only the last id of each ends a word."""
-        lines = [" ".join(line) for line in batched(words, 256)]
-        encodings = self._model_alone.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
-        data = ids.tobytes()
-        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE)
+        borders = np.flatnonzero(np.append(True, self._ends_word[ids])) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+class _Memory:
+    """The ids of the words that came first, which are mostly the frequent ones."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.BinaryArray:
+        """The ids of `words`, of which `encode` is asked for each unknown one once."""
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, encode(numbered.dictionary[len(self._words) :])])
+        found = ids.take(numbered.indices[len(self._words) :])
+        self._words = numbered.dictionary[:_MAX_REMEMBERED_WORDS]
+        self._ids = ids[:_MAX_REMEMBERED_WORDS]
+        return found
 
 
 def _word_ends(definition: dict) -> np.ndarray | None:
