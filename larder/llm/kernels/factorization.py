@@ -1,5 +1,6 @@
 """A second-order factorization machine (Rendle, 2010) over the hashed terms that a text has."""
 
+from itertools import cycle, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ from larder.llm.kernels.hashing import Words
 
 _STEM_LENGTHS = range(4, 9)
 _TERM_BITS = 40
+_OCCURRENCES_PER_STEP = 1 << 18
 
 
 def term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -36,14 +38,14 @@ def term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndar
 
 
 class Machine(NamedTuple):
-    """A text's logit is the bias, its terms' weights, and the product of each two terms' factors."""
+    """A logit is the bias, the terms' weights, and the product of each two terms' factors."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def predict(self, terms: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's probability, and the sum of its factors, which stands in for all its pairs."""
+        """Each text's probability, and the sum of its factors, which stands in for its pairs."""
         summed = run_sums(self.factors.take(terms, axis=0), borders)
         alone = self.weights - np.square(self.factors).sum(axis=1) / 2
         logits = self.bias + run_sums(alone[terms], borders) + np.square(summed).sum(axis=1) / 2
@@ -60,15 +62,17 @@ def fit_machine(
     dropout: float,
     seed: int,
 ) -> Machine:
-    """Minimise the log loss by proximal Adam. Each term has its own strength of penalty.
+    """Minimise the log loss by proximal Adam on batches. Each term has a penalty of its own.
 
     Weights are penalised by their size and factors by their square, so both end at zero for a term
     that explains nothing, and long texts don't pile up noise. Every step hides the share `dropout`
     of each text's terms, so that a term learns to count also without its usual company.
     """
-    by_term = np.argsort(terms, kind="stable")
-    texts_of_term = owners_of(borders)[by_term]
-    term_borders = np.searchsorted(terms[by_term], np.arange(len(penalties) + 1))
+    edges = np.linspace(0, len(labels), len(terms) // _OCCURRENCES_PER_STEP + 2).astype(int)
+    batches = [
+        _Batch(terms, borders[first : end + 1], labels[first:end], len(penalties))
+        for first, end in pairwise(edges)
+    ]
 
     # A row per term, its weight before its factors, and a last row for the bias.
     table = np.zeros((len(penalties) + 1, 1 + rank))
@@ -76,21 +80,12 @@ def fit_machine(
     random = np.random.default_rng(seed)
     factors += random.normal(0, 0.01, factors.shape)
     table[-1, 0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-    gradient, mean, square = np.zeros((3, *table.shape))
+    mean, square = np.zeros((2, *table.shape))
     rates = np.array([0.3, *[0.05] * rank])
 
-    for step in range(1, steps + 1):
-        shown = random.random(len(terms)) >= dropout
-        machine = Machine(table[-1, 0], weights, factors)
-        scores, summed = machine.predict(terms[shown], borders_of(shown)[borders])
-        errors = scores - labels
-        per_text = np.column_stack([errors, errors[:, None] * summed])
-        shown = shown[by_term]
-        per_occurrence = per_text.take(texts_of_term[shown], axis=0)
-        gradient[:-1] = run_sums(per_occurrence, borders_of(shown)[term_borders])
-        gradient[:-1, 1:] -= gradient[:-1, :1] * factors
-        gradient[-1, 0] = errors.sum()
-
+    for step, batch in zip(range(1, steps + 1), cycle(batches)):
+        shown = random.random(len(batch.terms)) >= dropout
+        gradient = len(batches) * batch.gradient(Machine(table[-1, 0], weights, factors), shown)
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (np.square(gradient) - square)
         sizes = rates * (1 - step / (steps + 1)) / (np.sqrt(square / (1 - 0.95**step)) + 0.01)
@@ -99,3 +94,24 @@ def fit_machine(
         weights -= np.clip(weights, -shrinkage[:, 0], shrinkage[:, 0])
         factors /= 1 + shrinkage[:, 1:] + sizes[:-1, 1:]
     return Machine(float(table[-1, 0]), weights.copy(), factors.copy())
+
+
+class _Batch:
+    """The examples of one step, with their term occurrences ordered both by text and by term."""
+
+    def __init__(self, terms: np.ndarray, borders: np.ndarray, labels: np.ndarray, n_terms: int):
+        self.terms = terms[borders[0] : borders[-1]]
+        self._borders, self._labels = borders - borders[0], labels
+        self._by_term = np.argsort(self.terms, kind="stable").astype(np.int32)
+        self._texts_by_term = owners_of(self._borders)[self._by_term].astype(np.int32)
+        self._term_borders = np.searchsorted(self.terms[self._by_term], np.arange(n_terms + 1))
+
+    def gradient(self, machine: Machine, shown: np.ndarray) -> np.ndarray:
+        """The slope of the log loss for each parameter, if only the `shown` occurrences count."""
+        scores, summed = machine.predict(self.terms[shown], borders_of(shown)[self._borders])
+        errors, shown = scores - self._labels, shown[self._by_term]
+        per_text = np.column_stack([errors, errors[:, None] * summed])
+        per_occurrence = per_text.take(self._texts_by_term[shown], axis=0)
+        per_term = run_sums(per_occurrence, borders_of(shown)[self._term_borders])
+        per_term[:, 1:] -= per_term[:, :1] * machine.factors
+        return np.vstack([per_term, np.pad([errors.sum()], (0, summed.shape[1]))])

@@ -18,7 +18,10 @@ from larder.llm.interim import temporary
 from larder.llm.kernels.batches import as_lists, flat_items, run_starts, slices
 from larder.llm.kernels.factorization import Machine, fit_machine, term_sets
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 512 << 10
+
+# Each task hands in its own best rows for a ranking, so their number must be bounded too.
+_MAX_RANKING_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
         .groupBy("term")
         .agg(evidence.alias("evidence"), toxic.alias("n_toxic"), texts.alias("n_texts"))
         .where("n_texts > 1")
+        .coalesce(_MAX_RANKING_TASKS)
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .toArrow()
@@ -131,7 +135,7 @@ def _sample(examples: DataFrame, known: np.ndarray, size: int, seed: int) -> pa.
             yield batch.drop_columns("text").append_column("terms", listed)
 
     drawn = examples.select(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), "label", "text")
-    last = drawn.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    chosen = drawn.where(F.col("draw") <= last)
+    lowest = drawn.select("draw").coalesce(_MAX_RANKING_TASKS).orderBy("draw").limit(size)
+    chosen = drawn.where(F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
     encoded = chosen.mapInArrow(encode, "draw bigint, label int, terms array<int>")
     return encoded.orderBy("draw", "terms").limit(size).toArrow()
