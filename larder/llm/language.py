@@ -24,6 +24,7 @@ MAX_LANGUAGES = 256
 _LETTERS_AND_MARKS = "LM"
 _LABEL_BYTES_AT_ONCE = 6 << 20
 _EXCERPT_CHARS = 600
+_HEATS = 64
 _SEQUENCES_PER_STEP = 96
 _SEQUENCE_WORDS = 32
 _RESULT = (
@@ -53,15 +54,15 @@ class LanguageModel:
         """Learn from the documents (text, lang) that have a language and a letter.
 
         Each language's lexicon holds its `lexicon_words` most frequent words, counted over all its
-        whole texts. The weights are fitted on a repeatable sample: an excerpt of 600 characters from
-        each of at most `max_examples` documents, shared equally among the languages. The spliced
-        text takes a new start before a word with probability `switch_rate`.
+        whole texts. The weights are fitted on a repeatable sample: an excerpt of 600 characters
+        from each of at most `max_examples` documents, shared equally among the languages. The
+        spliced text takes a new start before a word with probability `switch_rate`.
 
         Without any such document, the model calls everything undetermined.
         """
         examples = documents.select("lang", "text").dropna().where(_has_letter())
-        languages = examples.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-        languages = sorted(row.lang for row in languages)
+        sizes = dict(sorted(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+        languages = list(sizes)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
         known = F.lit(languages).cast("array<string>")
@@ -69,7 +70,7 @@ class LanguageModel:
         examples = examples.select(label.alias("label"), "text")
 
         lexicon = _lexicon(examples, max(1, len(languages)), lexicon_words)
-        sample = _excerpts(examples, max(1, max_examples // max(1, len(languages))), seed)
+        sample = _excerpts(examples, list(sizes.values()) or [1], max_examples, seed)
         words = Words(sample["text"].combine_chunks(), _LETTERS_AND_MARKS)
         features, numbers = Features.of_distinct(words, lexicon)
         labels = sample["label"].to_numpy()[owners_of(words.borders)]
@@ -102,10 +103,11 @@ class LanguageModel:
             marginals, _ = self.field.marginals(potentials, words.borders)
             counts = np.diff(words.borders)
             shares = run_sums(marginals, words.borders) / np.maximum(counts, 1)[:, None]
+            best = np.where(counts, shares.argmax(axis=1), len(names) - 1)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "lang_pred": names.take(np.where(counts, shares.argmax(axis=1), len(names) - 1)),
+                    "lang_pred": names.take(best),
                     "score": np.minimum(shares.max(axis=1), 1),
                     "segments": _segments(words, marginals.argmax(axis=1), names),
                 }
@@ -117,10 +119,12 @@ def _has_letter() -> Column:
 
 
 def _first_per_label(rows: DataFrame, count: int, *order: Column | str) -> pa.Table:
-    """Up to 1000, Spark picks these within each task first, so no language meets in one task."""
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-    first = rows.withColumn("rank", rank).where(F.col("rank") <= count)
-    return first.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+    """The first `count` rows per label: those of each task, of each heat of tasks, and of all."""
+    rows = rows.withColumn("heat", F.spark_partition_id() % _HEATS)
+    for group in (["label", "heat"], ["label"]):
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows.toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
 
 
 def _lexicon(examples: DataFrame, n_labels: int, size: int) -> Lexicon:
@@ -143,8 +147,11 @@ def _lexicon(examples: DataFrame, n_labels: int, size: int) -> Lexicon:
     return Lexicon(hashes, listed)
 
 
-def _excerpts(examples: DataFrame, per_label: int, seed: int) -> pa.Table:
-    draw = F.xxhash64("text", F.lit(seed))
+def _excerpts(examples: DataFrame, sizes: list[int], total: int, seed: int) -> pa.Table:
+    """An equal share of `total` per label, of the texts that hash lowest. Few others are sorted."""
+    per_label, draw = max(1, total // len(sizes)), F.pmod(F.xxhash64("text", F.lit(seed)), 1 << 52)
+    chances = F.lit([(2 * per_label + 1000) / size for size in sizes])
+    examples = examples.where(draw / (1 << 52) < chances[F.col("label")])
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int")
     excerpt = F.substring("text", start + 1, _EXCERPT_CHARS)
     drawn = examples.select("label", draw.alias("draw"), excerpt.alias("text"))
