@@ -40,7 +40,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     )
 
 
-def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 2_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 200) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (doc_id, piece, length) of 1 to `capacity` ids.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Equally long pieces are
