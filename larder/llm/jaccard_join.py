@@ -8,6 +8,12 @@ each candidate gets a *home*, a block of bounded size that it shares with the do
 largest bucket. It is sent to one *tile* for each home that occurs in any of its buckets. Two
 candidates thus meet in exactly one tile, however many bands they share, and most are sent only
 once.
+
+The tiles of a crowded bucket would still grow with the square of its size. So each of its homes
+first finds its consensus, the n-grams that most members have. All documents whose full sets are
+near enough to one consensus form a *core*, in which every pair is provably similar. A core's links
+are counted from its size, and its members meet only the documents outside it. Where only classes
+are wanted, a core also takes in all that is connected to it within a home.
 """
 
 import math
@@ -18,7 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.names import quoted
@@ -26,12 +32,15 @@ from larder.llm import linking
 from larder.llm.corpus import KEY_TYPE, matching, row_key
 from larder.llm.interim import stored, temporary
 from larder.llm.kernels.batches import as_lists, flat_bytes, flat_items, slices
-from larder.llm.kernels.shingles import band_hashes, intersection_sizes, shingle_sets
+from larder.llm.kernels.shingles import band_hashes, consensus, intersection_sizes, shingle_sets
 from larder.llm.kernels.tally import LinkTally
 from larder.operators.joins import salted_join
 
 _TEXT_BYTES_AT_ONCE = 256 << 10
 _SHINGLES_PER_PLACE = 1024
+_UNCROWDED_BLOCKS = 2
+_CORE_MEMBER = f"key {KEY_TYPE}, places bigint, copies bigint, core binary"
+_NO_CORE = b""
 
 
 def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -57,7 +66,7 @@ class JaccardJoin:
     its id is null or repeated. No rows give no rows; other columns are never read.
 
     `block_size` is about the most documents in a home, where a long one counts as several. It
-    bounds a task's memory and doesn't affect the result.
+    bounds a task's memory; whatever it is, every similar pair that agrees in a band is linked.
     """
 
     threshold: float = 0.8
@@ -74,7 +83,7 @@ class JaccardJoin:
         that links lead to, its own included, and `kept` marks the row (and its repeats) that has
         it.
         """
-        return self._classes(documents).select(
+        return self._classes(documents, count_links=True).select(
             F.col("key.id").alias("doc_id"),
             F.col("root.id").alias("class_id"),
             "n_links",
@@ -83,7 +92,7 @@ class JaccardJoin:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Exactly one row of each class, one with its least id, with all its columns."""
-        keys = self._classes(documents).groupBy("key", "root").count()
+        keys = self._classes(documents, count_links=False).groupBy("key", "root").count()
         keys = stored(keys.where((F.col("key") != F.col("root")) | (F.col("count") > 1)))
         unique, repeated = matching(documents, keys, "anti"), keys.where("key = root")
         if repeated.isEmpty():
@@ -93,51 +102,118 @@ class JaccardJoin:
         once = rows.groupBy(row_key(rows)).agg(F.first(whole).alias("row"))
         return unique.union(once.select("row.*"))
 
-    def _classes(self, documents: DataFrame) -> DataFrame:
+    def _classes(self, documents: DataFrame, count_links: bool) -> DataFrame:
+        """Per row: its `key`, the `root` of its class and, if they are counted, its `n_links`."""
         signature = f"key {KEY_TYPE}, content binary, size bigint, bands array<bigint>"
         bands, band_rows = choose_banding(self.threshold, self.recall, self.max_hashes)
         sign = partial(_sign, self.n, bands, band_rows, self.seed)
-        list_shingles, threshold = partial(_list_shingles, self.n), self.threshold
+        threshold = self.threshold
         with (
             temporary(_keyed_texts(documents).mapInArrow(sign, signature)) as rows,
             temporary(linking.distinct_contents(rows)) as contents,
         ):
-            visits = self._visits(contents)
-            candidates = _keyed_texts(matching(documents, visits.where("home = other"), "semi"))
-            sets = candidates.mapInArrow(list_shingles, f"key {KEY_TYPE}, shingles binary")
+            visits, core_links = self._meetings(documents, contents, count_links)
             tiles = (
-                sets.dropDuplicates(["key"])
-                .join(contents.select("key", "copies", "bands"), "key")
+                self._sets(documents, contents, visits.select("key").distinct())
                 .join(visits, "key")
                 .groupBy(F.least("home", "other"), F.greatest("home", "other"))
             )
-            links = tiles.applyInArrow(lambda tile: _verify(tile, threshold), linking.TILE_LINKS)
-            return linking.classes(rows, contents, links)
-
-    def _visits(self, contents: DataFrame) -> DataFrame:
-        """Each candidate's key and `home`, once per `other` home (or its own) that it meets."""
-        places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
-        members = contents.where("size > 0").select("key", places, F.explode("bands").alias("band"))
-        buckets = members.groupBy("band").agg(
-            F.count("*").alias("members"), F.min("key.content").alias("leader")
+            links = tiles.applyInArrow(
+                lambda tile: _verify(tile, threshold).table(), linking.TILE_LINKS
+            )
+            if core_links is not None:
+                links = links.unionByName(core_links)
+            classes = linking.classes(rows, contents, links)
+        return classes if count_links else classes.drop("n_links")
+
+    def _sets(self, documents: DataFrame, contents: DataFrame, keys: DataFrame) -> DataFrame:
+        """The `shingles`, `copies` and `bands` that belong to each of `keys`."""
+        texts = _keyed_texts(matching(documents, keys, "semi"))
+        sets = texts.mapInArrow(partial(_list_shingles, self.n), f"key {KEY_TYPE}, shingles binary")
+        return sets.dropDuplicates(["key"]).join(contents.select("key", "copies", "bands"), "key")
+
+    def _meetings(
+        self, documents: DataFrame, contents: DataFrame, count_links: bool
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The visits to tiles, and the links within cores, which are None without any crowd."""
+        with (
+            temporary(_shared_buckets(contents)) as shared,
+            temporary(self._homes(_followers(shared), shared)) as homes,
+        ):
+            crowded = homes.where(F.col("crowd") > _UNCROWDED_BLOCKS * self.block_size)
+            outside = ["key", "home", F.lit(_NO_CORE).alias("core")]
+            if crowded.isEmpty():
+                return _visits(shared, homes.select(outside)), None
+            sets = self._sets(documents, contents, crowded).join(crowded, "key")
+            cores = self._cores(sets, count_links)
+            rest = self._homes(homes.drop("home").join(cores, "key", "anti"), shared)
+            everyone = rest.select(outside).union(cores.select("key", "home", "core"))
+            return _visits(shared, everyone), cores.select("key", "root", "n_links")
+
+    def _homes(self, followers: DataFrame, shared: DataFrame) -> DataFrame:
+        """Add a `home` to the followers of each leader, or one of several if they are many."""
+        groups = followers.groupBy("leader").agg(self._blocks())
+        joined = salted_join(followers, groups, ["leader"], "key", counted=shared)
+        return joined.select(*followers.columns, _home("leader"))
+
+    def _cores(self, sets: DataFrame, count_links: bool) -> DataFrame:
+        """The members of cores of several blocks: key, `core`, `home`, `root` and `n_links` in it.
+
+        Smaller cores are left to the tiles, since homes of their own would only add visits.
+        """
+        threshold = self.threshold
+        found = sets.groupBy("home").applyInArrow(
+            lambda home: _core(home, threshold, count_links), _CORE_MEMBER
         )
-        shared = salted_join(members, buckets.where("members > 1"), ["band"], "key")
-        with temporary(shared) as shared, temporary(self._homes(shared)) as homes:
-            housed = shared.select("key", "band").join(homes, "key")
-            others = housed.select("band", F.col("home").alias("other")).distinct()
-            visits = salted_join(housed, others, ["band"], "key", counted=shared)
-            return stored(visits.select("key", "home", "other").distinct())
-
-    def _homes(self, shared: DataFrame) -> DataFrame:
-        """Group the candidates by the leader of their largest bucket, and split large groups."""
-        followers = shared.groupBy("key", "places").agg(
-            F.max(F.struct("members", "leader"))["leader"].alias("leader")
+        with temporary(found) as members:
+            cores = members.groupBy("core").agg(
+                self._blocks(), F.min("key").alias("root"), F.sum("copies").alias("total")
+            )
+            joined = salted_join(members, cores.where("blocks > 1"), ["core"], "key")
+            n_links = (F.col("total") - F.col("copies")).alias("n_links")
+            return stored(joined.select("key", "core", _home("core"), "root", n_links))
+
+    def _blocks(self) -> Column:
+        return F.ceil(F.sum("places") / self.block_size).alias("blocks")
+
+
+def _home(group: str) -> Column:
+    return F.xxhash64(group, F.pmod(F.xxhash64("key"), "blocks")).alias("home")
+
+
+def _shared_buckets(contents: DataFrame) -> DataFrame:
+    """One row per candidate and `band` that it shares, with the bucket's `crowd` and `leader`."""
+    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
+    members = contents.where("size > 0").select("key", places, F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(
+        F.count("*").alias("members"),
+        F.sum("places").alias("crowd"),
+        F.min("key.content").alias("leader"),
+    )
+    return salted_join(members, buckets.where("members > 1").drop("members"), ["band"], "key")
+
+
+def _followers(shared: DataFrame) -> DataFrame:
+    """Each candidate once, with the `crowd` and `leader` of its largest bucket."""
+    largest = F.max(F.struct("crowd", "leader")).alias("largest")
+    return shared.groupBy("key", "places").agg(largest).select("key", "places", "largest.*")
+
+
+def _visits(shared: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each candidate's key and `home`, once per `other` home (or its own) that it meets.
+
+    A core's own homes are struck off once per bucket, before its members are joined to the rest.
+    """
+    with temporary(shared.select("key", "band").join(homes, "key")) as housed:
+        others = housed.select("band", "core", "home").distinct()
+        met = (
+            others.select("band", "core")
+            .distinct()
+            .join(others.toDF("band", "other_core", "other"), "band")
+            .where((F.col("core") == _NO_CORE) | (F.col("core") != F.col("other_core")))
         )
-        blocks = F.ceil(F.sum("places") / self.block_size).alias("blocks")
-        groups = followers.groupBy("leader").agg(blocks)
-        home = F.xxhash64("leader", F.pmod(F.xxhash64("key"), "blocks"))
-        joined = salted_join(followers, groups, ["leader"], "key", counted=shared)
-        return joined.select("key", home.alias("home"))
+        visits = salted_join(housed, met, ["band", "core"], "key")
+        return stored(visits.select("key", "home", "other").distinct())
 
 
 def _keyed_texts(documents: DataFrame) -> DataFrame:
@@ -168,7 +244,18 @@ def _list_shingles(n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"key": batch["key"], "shingles": sets})
 
 
-def _verify(tile: pa.Table, threshold: float) -> pa.Table:
+def _core(home: pa.Table, threshold: float, count_links: bool) -> pa.Table:
+    """The members that a home gives to a `core`, which is named by the digest of its consensus."""
+    data, borders = flat_bytes(home["shingles"].combine_chunks())
+    agreed, is_member = consensus(data.view(np.uint64), borders // 8, threshold)
+    if not count_links and 0 < is_member.sum() < len(is_member):
+        is_member = _verify(home, threshold).connected_to(is_member)
+    members = home.select(["key", "places", "copies"]).filter(is_member)
+    digest = blake2b(agreed.tobytes(), digest_size=16).digest()
+    return members.append_column("core", pa.repeat(digest, members.num_rows))
+
+
+def _verify(tile: pa.Table, threshold: float) -> LinkTally:
     """Check the pairs of a tile that share a band: those across its two homes, or in its one."""
     homes = tile["home"].to_numpy()
     share_band = np.zeros((len(homes), len(homes)), bool)
@@ -184,4 +271,4 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     shared = shared[left, right]
     similar = shared / (sizes[left] + sizes[right] - shared) >= threshold
     tally.add(left[similar], right[similar])
-    return tally.table()
+    return tally

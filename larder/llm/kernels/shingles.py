@@ -42,6 +42,22 @@ def band_hashes(sets: list[np.ndarray], bands: int, rows: int, seed: int) -> np.
     return hashes.view(np.int64)
 
 
+def consensus(
+    shingles: np.ndarray, borders: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles that most of the non-empty sets have, and which sets are near to these.
+
+    Two sets that lack m and m' of these c shingles, and have e and e' others, share at least
+    c - m - m' of at most c + e + e'. That is no less than the smaller of (c - 2m) / (c + 2e) and
+    (c - 2m') / (c + 2e'). So any two sets for which this reaches `threshold` are that similar.
+    """
+    values, names, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    is_agreed = 2 * holders > len(borders) - 1
+    size, held = is_agreed.sum(), np.diff(borders_of(is_agreed[names])[borders])
+    missing, extra = size - held, np.diff(borders) - held
+    return values[is_agreed], (size - 2 * missing) / (size + 2 * extra) >= threshold
+
+
 def intersection_sizes(shingles: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """The shingles that each two sets share, in the part of a matrix above its diagonal.
 

@@ -23,6 +23,10 @@ class LinkTally:
             while not np.array_equal(jumped := self._roots[self._roots], self._roots):
                 self._roots = jumped
 
+    def connected_to(self, is_chosen: np.ndarray) -> np.ndarray:
+        """Whether each member is chosen, or links lead from it to one that is."""
+        return np.isin(self._roots, self._roots[is_chosen])
+
     def table(self) -> pa.Table:
         """Per linked member: its key, the key of its `root` in this tile, and `n_links` here."""
         linked = np.flatnonzero(self._links)
