@@ -9,15 +9,20 @@ largest bucket. It is sent to one *tile* for each home that occurs in any of its
 candidates thus meet in exactly one tile, however many bands they share, and most are sent only
 once.
 
-The tiles of a crowded bucket would still grow with the square of its size. So each of its homes
-first finds its consensus, the n-grams that most members have. All documents whose full sets are
-near enough to one consensus form a *core*, in which every pair is provably similar. A core's links
-are counted from its size, and its members meet only the documents outside it. Where only classes
-are wanted, a core also takes in all that is connected to it within a home.
+The tiles of a crowded bucket would still grow with the square of its size. So documents with enough
+rare n-grams leave such buckets, and meet only those who have one of them; `prefix_filter`
+shows why no link is lost. That takes care of crowds that merely share a passage.
+
+In a crowd of near copies, each home finds its consensus, the n-grams that most members have. All
+documents whose full sets are near enough to one consensus form a *core*, in which every pair is
+provably similar. A core's links are counted from its size, and its members meet only the documents
+outside it. Where only classes are wanted, a core also takes in all that is connected to it within a
+home.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -34,11 +39,13 @@ from larder.llm.interim import stored, temporary
 from larder.llm.kernels.batches import as_lists, flat_bytes, flat_items, slices
 from larder.llm.kernels.shingles import band_hashes, consensus, intersection_sizes, shingle_sets
 from larder.llm.kernels.tally import LinkTally
+from larder.llm.prefix_filter import rare_shingles
 from larder.operators.joins import salted_join
 
 _TEXT_BYTES_AT_ONCE = 256 << 10
 _SHINGLES_PER_PLACE = 1024
 _UNCROWDED_BLOCKS = 2
+_UNTHINNED_BLOCKS = 16
 _CORE_MEMBER = f"key {KEY_TYPE}, places bigint, copies bigint, core binary"
 _NO_CORE = b""
 
@@ -137,10 +144,10 @@ class JaccardJoin:
     ) -> tuple[DataFrame, DataFrame | None]:
         """The visits to tiles, and the links within cores, which are None without any crowd."""
         with (
-            temporary(_shared_buckets(contents)) as shared,
+            self._buckets(documents, contents) as shared,
             temporary(self._homes(_followers(shared), shared)) as homes,
         ):
-            crowded = homes.where(F.col("crowd") > _UNCROWDED_BLOCKS * self.block_size)
+            crowded = homes.where(self._exceeds(_UNCROWDED_BLOCKS))
             outside = ["key", "home", F.lit(_NO_CORE).alias("core")]
             if crowded.isEmpty():
                 return _visits(shared, homes.select(outside)), None
@@ -150,6 +157,24 @@ class JaccardJoin:
             everyone = rest.select(outside).union(cores.select("key", "home", "core"))
             return _visits(shared, everyone), cores.select("key", "root", "n_links")
 
+    @contextmanager
+    def _buckets(self, documents: DataFrame, contents: DataFrame) -> Iterator[DataFrame]:
+        """The shared buckets. Crowded ones are thinned if any is worth counting n-grams for."""
+        bands = F.explode("bands").alias("band")
+        members = contents.where("size > 0").select("key", _places(), bands)
+        is_crowded = self._exceeds(_UNCROWDED_BLOCKS)
+        with temporary(_shared_buckets(members)) as shared:
+            if shared.where(self._exceeds(_UNTHINNED_BLOCKS)).isEmpty():
+                yield shared
+                return
+            crowded = shared.where(is_crowded).select(members.columns)
+            sets = self._sets(documents, contents, crowded.select("key").distinct())
+            with rare_shingles(sets, self.threshold) as rare:
+                thinned = stored(_thinned(crowded, rare))
+            members = shared.where(~is_crowded).select(members.columns).unionByName(thinned)
+            with temporary(_shared_buckets(members)) as regrouped:
+                yield regrouped
+
     def _homes(self, followers: DataFrame, shared: DataFrame) -> DataFrame:
         """Add a `home` to the followers of each leader, or one of several if they are many."""
         groups = followers.groupBy("leader").agg(self._blocks())
@@ -173,6 +198,9 @@ class JaccardJoin:
             n_links = (F.col("total") - F.col("copies")).alias("n_links")
             return stored(joined.select("key", "core", _home("core"), "root", n_links))
 
+    def _exceeds(self, blocks: int) -> Column:
+        return F.col("crowd") > blocks * self.block_size
+
     def _blocks(self) -> Column:
         return F.ceil(F.sum("places") / self.block_size).alias("blocks")
 
@@ -181,10 +209,20 @@ def _home(group: str) -> Column:
     return F.xxhash64(group, F.pmod(F.xxhash64("key"), "blocks")).alias("home")
 
 
-def _shared_buckets(contents: DataFrame) -> DataFrame:
+def _places() -> Column:
+    return F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
+
+
+def _thinned(members: DataFrame, rare: DataFrame) -> DataFrame:
+    """The `members` that have no probes, and the holders of each probe as a bucket of their own."""
+    staying = members.join(rare.where("is_probe").select("key").distinct(), "key", "anti")
+    held = rare.where("holders > 1").withColumnRenamed("shingle", "band")
+    probed = held.join(held.where("is_probe").select("band").distinct(), "band", "semi")
+    return staying.unionByName(probed.select("key", _places(), "band"))
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
     """One row per candidate and `band` that it shares, with the bucket's `crowd` and `leader`."""
-    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
-    members = contents.where("size > 0").select("key", places, F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(
         F.count("*").alias("members"),
         F.sum("places").alias("crowd"),
