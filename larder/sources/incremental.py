@@ -19,6 +19,10 @@ class AppendTable(ParquetTable):
     With `day`, which gives each row's date, writes are partitioned by it, so that single days can
     be read, rewritten or dropped without touching the others. A day's rows are gathered into as few
     files as their size allows, and sorted there by `order`, so that filters on it skip most rows.
+
+    Once a day has `max_writes` folders, the next append first combines its small ones. A large one
+    joins in only when the smaller ones outweigh it, so no row is rewritten more than a logarithmic
+    number of times.
     """
 
     def __init__(
@@ -28,11 +32,13 @@ class AppendTable(ParquetTable):
         schema: str,
         day: Column | None = None,
         order: Sequence[str] = (),
+        max_writes: int = 32,
     ):
         super().__init__(spark, root)
         self.schema = schema
         self._day = day
         self._order = order
+        self._max_writes = max_writes
 
     def days(self) -> list[date]:
         """The days for which the table has rows."""
@@ -52,6 +58,8 @@ class AppendTable(ParquetTable):
 
     def append(self, rows: DataFrame, **properties) -> None:
         """Add `rows`. They and the `properties` become visible together or not at all."""
+        crowded = [own for own in self._folders_by_day().values() if len(own) >= self._max_writes]
+        self._merge_folders([name for names in crowded for name in self._smallest(names)])
         self.rewrite([], rows, **properties)
 
     def rewrite(self, days: Collection[date | None], rows: DataFrame, **properties) -> None:
@@ -60,6 +68,31 @@ class AppendTable(ParquetTable):
         kept = [name for name in base.folders if _day_of(name) not in days]
         self._commit(base, rows, kept, properties)
 
+    def compact(self) -> None:
+        """Leave one folder per day, without changing what the table holds."""
+        by_day = self._folders_by_day().values()
+        self._merge_folders([name for names in by_day if len(names) > 1 for name in names])
+
+    def _smallest(self, names: list[str]) -> list[str]:
+        """The two smallest folders, and each next one that is no larger than all before it."""
+        chosen, total = [], 0
+        for size, name in sorted((self.folder.size(name), name) for name in names):
+            if len(chosen) >= 2 and size > total:
+                break
+            chosen.append(name)
+            total += size
+        return chosen
+
+    def _merge_folders(self, names: list[str]) -> None:
+        if names:
+            base = self.pointer
+            kept = [name for name in base.folders if name not in names]
+            self._commit(base, self._combined(self._scan(self.schema, names)), kept, {})
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What one folder holds in place of the `rows` of several."""
+        return rows
+
     def _folders_by_day(self, days: Collection[date] | None = None) -> dict[date | None, list[str]]:
         found = defaultdict(list)
         for name in self.pointer.folders:
@@ -88,10 +121,8 @@ class UpsertTable(AppendTable):
     """A table that holds one row per key and is changed by upserts.
 
     `merge` reduces rows to one per key, for instance by keeping the newest or by adding them up.
-    An upsert writes only its own rows. They are merged with the older ones on reading. Once a day
-    has `max_writes` folders, its small ones are merged for good; a large one joins in only when the
-    smaller ones outweigh it, so no row is rewritten more than a logarithmic number of times. All
-    rows of a key must fall on the same day.
+    An upsert writes only its own rows. They are merged with the older ones on reading, and for good
+    when their folders are combined. All rows of a key must fall on the same day.
     """
 
     def __init__(
@@ -104,9 +135,8 @@ class UpsertTable(AppendTable):
         order: Sequence[str] = (),
         max_writes: int = 32,
     ):
-        super().__init__(spark, root, schema, day, order)
+        super().__init__(spark, root, schema, day, order, max_writes)
         self._merge = merge
-        self._max_writes = max_writes
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some days."""
@@ -124,30 +154,10 @@ class UpsertTable(AppendTable):
 
     def upsert(self, rows: DataFrame, **properties) -> None:
         """Merge `rows`, which hold at most one row per key, into the table."""
-        crowded = [own for own in self._folders_by_day().values() if len(own) >= self._max_writes]
-        self._merge_folders([name for names in crowded for name in self._smallest(names)])
         self.append(rows, **properties, has_upserts=True)
 
-    def compact(self) -> None:
-        """Leave one folder per day, without changing what the table holds."""
-        by_day = self._folders_by_day().values()
-        self._merge_folders([name for names in by_day if len(names) > 1 for name in names])
-
-    def _smallest(self, names: list[str]) -> list[str]:
-        """The two smallest folders, and each next one that is no larger than all before it."""
-        chosen, total = [], 0
-        for size, name in sorted((self.folder.size(name), name) for name in names):
-            if len(chosen) >= 2 and size > total:
-                break
-            chosen.append(name)
-            total += size
-        return chosen
-
-    def _merge_folders(self, names: list[str]) -> None:
-        if names:
-            base = self.pointer
-            kept = [name for name in base.folders if name not in names]
-            self._commit(base, self._merge(self._scan(self.schema, names)), kept, {})
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows)
 
 
 def _day_of(folder: str) -> date | None:
