@@ -46,9 +46,10 @@ class Machine(NamedTuple):
 
     def predict(self, terms: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's probability, and the sum of its factors, which stands in for its pairs."""
-        summed = run_sums(self.factors.take(terms, axis=0), borders)
-        alone = self.weights - np.square(self.factors).sum(axis=1) / 2
-        logits = self.bias + run_sums(alone[terms], borders) + np.square(summed).sum(axis=1) / 2
+        factors = self.factors.take(terms, axis=0)
+        summed = run_sums(factors, borders)
+        alone = self.weights[terms].astype(float) - np.einsum("ij,ij->i", factors, factors) / 2
+        logits = self.bias + run_sums(alone, borders) + np.square(summed).sum(axis=1) / 2
         return np.exp(-np.logaddexp(0, -logits)), summed
 
 
@@ -67,51 +68,89 @@ def fit_machine(
     Weights are penalised by their size and factors by their square, so both end at zero for a term
     that explains nothing, and long texts don't pile up noise. Every step hides the share `dropout`
     of each text's terms, so that a term learns to count also without its usual company.
+
+    A step touches only the terms of its batch, so its cost doesn't grow with the vocabulary.
     """
     edges = np.linspace(0, len(labels), len(terms) // _OCCURRENCES_PER_STEP + 2).astype(int)
     batches = [
-        _Batch(terms, borders[first : end + 1], labels[first:end], len(penalties))
-        for first, end in pairwise(edges)
+        _Batch(terms, borders[first : end + 1], labels[first:end]) for first, end in pairwise(edges)
     ]
+    n_batches, crowding = _spread(batches, len(penalties))
+    # The factors of a long text all move the same way at once, so full steps would overshoot.
+    strides = (1 + crowding[:, None]) ** -0.5
 
     # A row per term, its weight before its factors, and a last row for the bias.
-    table = np.zeros((len(penalties) + 1, 1 + rank))
-    weights, factors = table[:-1, 0], table[:-1, 1:]
     random = np.random.default_rng(seed)
-    factors += random.normal(0, 0.01, factors.shape)
+    table = 0.01 * random.standard_normal((len(penalties) + 1, 1 + rank), np.float32)
+    weights, factors = table[:-1, 0], table[:-1, 1:]
+    weights[:] = 0
+    factors *= strides
     table[-1, 0] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-    mean, square = np.zeros((2, *table.shape))
-    rates = np.array([0.3, *[0.05] * rank])
+    means, squares = np.zeros((2, *table.shape), np.float32)
+    visits = np.zeros((len(table), 1), np.float32)
+    rates = np.array([0.3, *[0.05] * rank], np.float32)
 
     for step, batch in zip(range(1, steps + 1), cycle(batches)):
         shown = random.random(len(batch.terms)) >= dropout
-        gradient = len(batches) * batch.gradient(Machine(table[-1, 0], weights, factors), shown)
-        mean += 0.1 * (gradient - mean)
-        square += 0.05 * (np.square(gradient) - square)
-        sizes = rates * (1 - step / (steps + 1)) / (np.sqrt(square / (1 - 0.95**step)) + 0.01)
-        table -= sizes * mean
-        shrinkage = sizes[:-1] * penalties[:, None]
-        weights -= np.clip(weights, -shrinkage[:, 0], shrinkage[:, 0])
-        factors /= 1 + shrinkage[:, 1:] + sizes[:-1, 1:]
+        own, gradient = batch.gradient(Machine(table[-1, 0], weights, factors), shown)
+        rows = np.append(own, -1)
+        gradient *= np.append(n_batches[own], len(batches))[:, None]
+        visits[rows] += 1
+        means[rows] = mean = 0.9 * means[rows] + 0.1 * gradient
+        squares[rows] = square = 0.95 * squares[rows] + 0.05 * np.square(gradient)
+        typical = np.sqrt(square / (1 - 0.95 ** visits[rows]))
+        sizes = rates * (1 - step / (steps + 1)) / (typical + 0.01)
+        sizes[:-1, 1:] *= strides[own]
+        moved = table[rows] - sizes * mean
+        shrinkage = sizes[:-1, 0] * penalties[own]
+        moved[:-1, 0] -= np.clip(moved[:-1, 0], -shrinkage, shrinkage)
+        moved[:-1, 1:] /= 1 + sizes[:-1, 1:] * (1 + penalties[own] + crowding[own])[:, None]
+        table[rows] = moved
     return Machine(float(table[-1, 0]), weights.copy(), factors.copy())
 
 
 class _Batch:
-    """The examples of one step, with their term occurrences ordered both by text and by term."""
+    """The examples of one step."""
 
-    def __init__(self, terms: np.ndarray, borders: np.ndarray, labels: np.ndarray, n_terms: int):
+    def __init__(self, terms: np.ndarray, borders: np.ndarray, labels: np.ndarray):
         self.terms = terms[borders[0] : borders[-1]]
-        self._borders, self._labels = borders - borders[0], labels
-        self._by_term = np.argsort(self.terms, kind="stable").astype(np.int32)
-        self._texts_by_term = owners_of(self._borders)[self._by_term].astype(np.int32)
-        self._term_borders = np.searchsorted(self.terms[self._by_term], np.arange(n_terms + 1))
-
-    def gradient(self, machine: Machine, shown: np.ndarray) -> np.ndarray:
-        """The slope of the log loss for each parameter, if only the `shown` occurrences count."""
-        scores, summed = machine.predict(self.terms[shown], borders_of(shown)[self._borders])
-        errors, shown = scores - self._labels, shown[self._by_term]
+        self.borders, self._labels = borders - borders[0], labels
+
+    def by_term(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct terms, the places of each one's occurrences, and the borders between."""
+        pairs = np.sort(self.terms.astype(np.int64) << 32 | np.arange(len(self.terms)))
+        firsts = np.flatnonzero(run_starts(pairs >> 32))
+        return pairs[firsts] >> 32, pairs & (1 << 32) - 1, np.append(firsts, len(pairs))
+
+    def gradient(self, machine: Machine, shown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms, and the slope of the log loss for their rows and for the bias.
+
+        Only the `shown` occurrences count.
+        """
+        own, places, term_borders = self.by_term()
+        numbers = np.empty_like(places)
+        numbers[places] = owners_of(term_borders)
+        machine = Machine(machine.bias, machine.weights[own], machine.factors[own])
+        scores, summed = machine.predict(numbers[shown], borders_of(shown)[self.borders])
+        errors, shown = (scores - self._labels).astype(np.float32), shown[places]
         per_text = np.column_stack([errors, errors[:, None] * summed])
-        per_occurrence = per_text.take(self._texts_by_term[shown], axis=0)
-        per_term = run_sums(per_occurrence, borders_of(shown)[self._term_borders])
+        per_occurrence = per_text.take(owners_of(self.borders)[places[shown]], axis=0)
+        per_term = run_sums(per_occurrence, borders_of(shown)[term_borders])
         per_term[:, 1:] -= per_term[:, :1] * machine.factors
-        return np.vstack([per_term, np.pad([errors.sum()], (0, summed.shape[1]))])
+        return own, np.vstack([per_term, np.pad([errors.sum()], (0, summed.shape[1]))])
+
+
+def _spread(batches: list[_Batch], n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per term, the number of batches that have it, and a further penalty on its factors.
+
+    The many pairs among a long text's rare terms could learn its label by heart. So the penalty is
+    the mean number of terms in the term's texts, over the square root of the number of those texts.
+    """
+    n_batches, n_texts, company = np.zeros((3, n_terms))
+    for batch in batches:
+        own, places, term_borders = batch.by_term()
+        lengths = np.diff(batch.borders)
+        n_batches[own] += 1
+        n_texts[own] += np.diff(term_borders)
+        company[own] += run_sums(np.repeat(lengths, lengths)[places], term_borders)
+    return n_batches.astype(np.float32), company / np.maximum(n_texts, 1) ** 1.5

@@ -26,7 +26,10 @@ _MAX_RANKING_TASKS = 256
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known terms, and the machine over them."""
+    """The sorted hashes of all terms of the examples, and the machine with a row for each.
+
+    Rows are not shared, since a long harmless text would then meet those of toxic terms by chance.
+    """
 
     terms: np.ndarray
     machine: Machine
@@ -36,7 +39,6 @@ class ToxicityModel:
         cls,
         documents: DataFrame,
         labels: DataFrame,
-        max_terms: int = 8_192,
         max_examples: int = 20_000,
         rank: int = 8,
         penalty: float = 4.0,
@@ -46,9 +48,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the documents (doc_id, text) that have a row in `labels` (doc_id, toxic).
 
-        All labelled documents are counted to find the `max_terms` terms that go most closely with
-        either label, and a term's `penalty` falls with the square of its odds ratio there. The
-        machine is then fitted on a repeatable sample of at most `max_examples` of these documents.
+        The machine is fitted on every term of a repeatable sample of at most `max_examples` of
+        these documents. A term's `penalty` falls with the square of its odds ratio in all of them.
+        Copies of a text that have the same label are one example.
 
         Null labels and null ids are no examples; of several labels for one id, toxic wins. A null
         text has no terms. Without any example, every text scores 0.5.
@@ -56,9 +58,10 @@ class ToxicityModel:
         label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
         labels = labels.groupBy("doc_id").agg(label).dropna()
         examples = documents.select("doc_id", "text").join(broadcast_if_few(labels), "doc_id")
-        with temporary(examples) as examples:
-            terms, effects = _telling_terms(examples, max_terms)
-            sample = _sample(examples, terms, max_examples, seed)
+        with temporary(examples.select("label", "text").distinct()) as examples:
+            examples = _with_draws(examples, max_examples, seed)
+            terms, effects = _term_effects(examples)
+            sample = _sample(examples, terms)
         data = *flat_items(sample["terms"]), sample["label"].to_numpy()
         penalties = penalty * np.exp(-2 * effects)
         return cls(terms, fit_machine(*data, penalties, rank, steps, dropout, seed))
@@ -79,54 +82,54 @@ class ToxicityModel:
         return documents.where(self.score("text") < threshold)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the terms in several texts, those with the largest G statistics, sorted by hash.
+def _with_draws(examples: DataFrame, size: int, seed: int) -> DataFrame:
+    """Add each example's hash as its `draw`, and whether it is among the `size` lowest."""
+    drawn = examples.withColumn("draw", F.xxhash64("label", "text", F.lit(seed)))
+    lowest = drawn.select("draw").coalesce(_MAX_RANKING_TASKS).orderBy("draw").limit(size)
+    return drawn.withColumn("sampled", F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
+
+
+def _term_effects(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every term of the sampled examples, sorted by hash.
 
-    Each comes with the size of its log odds ratio, less one standard error.
+    Each comes with the size of its log odds ratio in all examples, less one standard error.
     """
     sizes = dict(examples.groupBy("label").count().collect())
-    all_toxic, all_texts = float(sizes.get(1, 0)), float(sum(sizes.values()))
-    toxic, texts = F.sum("toxic"), F.sum("texts")
-    evidence = 2 * (
-        _log_likelihood(toxic, texts)
-        + _log_likelihood(all_toxic - toxic, all_texts - texts)
-        - _log_likelihood(F.lit(all_toxic), F.lit(all_texts))
-    )
-    best = (
-        examples.mapInArrow(_count_terms, "term bigint, texts bigint, toxic bigint")
+    all_toxic, all_harmless = sizes.get(1, 0), sizes.get(0, 0)
+    counts = (
+        examples.select("text", "label", F.col("sampled").cast("int"))
+        .mapInArrow(_count_terms, "term bigint, texts bigint, toxic bigint, sampled bigint")
         .groupBy("term")
-        .agg(evidence.alias("evidence"), toxic.alias("n_toxic"), texts.alias("n_texts"))
-        .where("n_texts > 1")
-        .coalesce(_MAX_RANKING_TASKS)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "sampled")))
+        .where("sampled > 0")
+        .drop("sampled")
         .toArrow()
         .sort_by("term")
     )
-    toxic, harmless = best["n_toxic"].to_numpy(), np.subtract(best["n_texts"], best["n_toxic"])
-    cells = np.array([toxic, harmless, all_toxic - toxic, all_texts - all_toxic - harmless]) + 0.5
+    toxic, harmless = counts["toxic"].to_numpy(), np.subtract(counts["texts"], counts["toxic"])
+    cells = np.array([toxic, harmless, all_toxic - toxic, all_harmless - harmless]) + 0.5
     effects = np.abs([1, -1, -1, 1] @ np.log(cells)) - np.sqrt((1 / cells).sum(axis=0))
-    return best["term"].to_numpy(), np.maximum(effects, 0)
-
-
-def _log_likelihood(toxic: Column, texts: Column) -> Column:
-    def entropy_term(count: Column) -> Column:
-        return F.zeroifnull(count * F.log(count))
-
-    return entropy_term(toxic) + entropy_term(texts - toxic) - entropy_term(texts)
+    return counts["term"].to_numpy(), np.maximum(effects, 0)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
         terms, borders = term_sets(batch["text"])
-        labelled = np.sort(terms << 1 | np.repeat(batch["label"].to_numpy(), np.diff(borders)))
-        firsts = np.flatnonzero(run_starts(labelled >> 1))
-        texts, toxic = np.diff(firsts, append=len(labelled)), np.add.reduceat(labelled & 1, firsts)
-        yield pa.record_batch({"term": labelled[firsts] >> 1, "texts": texts, "toxic": toxic})
-
-
-def _sample(examples: DataFrame, known: np.ndarray, size: int, seed: int) -> pa.Table:
-    """The label and the known terms of the `size` examples whose ids hash lowest."""
+        flags = batch["sampled"].to_numpy() << 1 | batch["label"].to_numpy()
+        flagged = np.sort(terms << 2 | np.repeat(flags, np.diff(borders)))
+        firsts = np.flatnonzero(run_starts(flagged >> 2))
+        yield pa.record_batch(
+            {
+                "term": flagged[firsts] >> 2,
+                "texts": np.diff(firsts, append=len(flagged)),
+                "toxic": np.add.reduceat(flagged & 1, firsts),
+                "sampled": np.add.reduceat(flagged >> 1 & 1, firsts),
+            }
+        )
+
+
+def _sample(examples: DataFrame, known: np.ndarray) -> pa.Table:
+    """The label of each sampled example, and the places of its terms in `known`."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -134,8 +137,6 @@ def _sample(examples: DataFrame, known: np.ndarray, size: int, seed: int) -> pa.
             listed = as_lists(terms.astype(np.int32), borders)
             yield batch.drop_columns("text").append_column("terms", listed)
 
-    drawn = examples.select(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), "label", "text")
-    lowest = drawn.select("draw").coalesce(_MAX_RANKING_TASKS).orderBy("draw").limit(size)
-    chosen = drawn.where(F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
+    chosen = examples.where("sampled").select("draw", "label", "text")
     encoded = chosen.mapInArrow(encode, "draw bigint, label int, terms array<int>")
-    return encoded.orderBy("draw", "terms").limit(size).toArrow()
+    return encoded.toArrow().sort_by("draw")

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -54,6 +55,29 @@ def test_an_insult_is_toxic_only_next_to_a_group(spark):
     assert np.mean((np.array(scores(spark, model, texts)) >= 0.7) == labels) >= 0.97
 
 
+def test_pairs_are_learned_among_many_terms_and_copies(spark):
+    """Each insult and each group is toxic exactly as often as any text, so none tells alone."""
+    draw, vocabulary = random.Random(1), prose(1, 12_000).split()
+
+    def examples(repeats: int) -> list[tuple[str, int]]:
+        return [
+            (" ".join([a, *draw.sample(vocabulary, 12), b]), int((a in INSULTS) != (b in INSULTS)))
+            for a, b in [*permutations(INSULTS + GROUPS, 2)] * repeats
+        ]
+
+    model = fitted(spark, examples(150) + [(prose(2, 5_000), 0)] * 300)
+    texts, labels = zip(*examples(10))
+    assert np.mean((np.array(scores(spark, model, texts)) >= 0.7) == labels) >= 0.97
+    assert len(model.terms) > 30_000
+
+
+def test_copies_of_an_example_do_not_change_the_model(spark):
+    examples = [(f"{prose(at, 12)} {'zwyx' * (at % 4 == 0)}", int(at % 4 == 0)) for at in range(80)]
+    texts = [text for text, _ in examples]
+    once, often = (fitted(spark, examples + examples[:2] * n, max_examples=60) for n in (0, 500))
+    assert scores(spark, often, texts) == scores(spark, once, texts)
+
+
 def test_odd_rows(spark):
     examples = [(f"{prose(at, 12)} {'zwyx' * (at % 4 == 0)}", int(at % 4 == 0)) for at in range(80)]
     examples += [(None, 0), ("", 0), ("zwyx unlabelled", None)]
