@@ -1,5 +1,6 @@
 """A second-order factorization machine (Rendle, 2010) over the hashed terms that a text has."""
 
+import math
 from itertools import cycle, pairwise
 from typing import NamedTuple
 
@@ -59,7 +60,8 @@ def fit_machine(
     labels: np.ndarray,
     penalties: np.ndarray,
     rank: int,
-    steps: int,
+    passes: int,
+    min_steps: int,
     dropout: float,
     seed: int,
 ) -> Machine:
@@ -69,12 +71,14 @@ def fit_machine(
     that explains nothing, and long texts don't pile up noise. Every step hides the share `dropout`
     of each text's terms, so that a term learns to count also without its usual company.
 
+    All examples are passed over `passes` times, or as often as it takes to reach `min_steps`.
     A step touches only the terms of its batch, so its cost doesn't grow with the vocabulary.
     """
     edges = np.linspace(0, len(labels), len(terms) // _OCCURRENCES_PER_STEP + 2).astype(int)
     batches = [
         _Batch(terms, borders[first : end + 1], labels[first:end]) for first, end in pairwise(edges)
     ]
+    steps = len(batches) * max(passes, math.ceil(min_steps / len(batches)))
     n_batches, crowding = _spread(batches, len(penalties))
     # The factors of a long text all move the same way at once, so full steps would overshoot.
     strides = (1 + crowding[:, None]) ** -0.5

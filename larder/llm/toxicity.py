@@ -42,7 +42,8 @@ class ToxicityModel:
         max_examples: int = 20_000,
         rank: int = 8,
         penalty: float = 4.0,
-        steps: int = 100,
+        passes: int = 2,
+        min_steps: int = 100,
         dropout: float = 0.2,
         seed: int = 1,
     ) -> "ToxicityModel":
@@ -50,7 +51,8 @@ class ToxicityModel:
 
         The machine is fitted on every term of a repeatable sample of at most `max_examples` of
         these documents. A term's `penalty` falls with the square of its odds ratio in all of them.
-        Copies of a text that have the same label are one example.
+        Copies of a text that have the same label are one example. The fit makes `passes` whole
+        passes over the sample, and more over a small one, until it has taken `min_steps` steps.
 
         Null labels and null ids are no examples; of several labels for one id, toxic wins. A null
         text has no terms. Without any example, every text scores 0.5.
@@ -64,7 +66,7 @@ class ToxicityModel:
             sample = _sample(examples, terms)
         data = *flat_items(sample["terms"]), sample["label"].to_numpy()
         penalties = penalty * np.exp(-2 * effects)
-        return cls(terms, fit_machine(*data, penalties, rank, steps, dropout, seed))
+        return cls(terms, fit_machine(*data, penalties, rank, passes, min_steps, dropout, seed))
 
     def score(self, text: Column | str) -> Column:
         """The probability that `text` is toxic. Null and empty texts get that of no terms."""

@@ -78,6 +78,12 @@ def test_copies_of_an_example_do_not_change_the_model(spark):
     assert scores(spark, often, texts) == scores(spark, once, texts)
 
 
+def test_every_example_is_used_however_many_batches_there_are(spark, monkeypatch):
+    monkeypatch.setattr("larder.llm.kernels.factorization._OCCURRENCES_PER_STEP", 2)
+    model = fitted(spark, [(f"w{at}", at % 2) for at in range(600)], penalty=0, dropout=0)
+    assert np.count_nonzero(model.machine.weights) == 600
+
+
 def test_odd_rows(spark):
     examples = [(f"{prose(at, 12)} {'zwyx' * (at % 4 == 0)}", int(at % 4 == 0)) for at in range(80)]
     examples += [(None, 0), ("", 0), ("zwyx unlabelled", None)]
