@@ -55,12 +55,14 @@ def rotate_perspectives(
     Returns conv_id, `part`, `perspective`, the rendered `text`, its `messages` as (role, name,
     start, end), and the `mask`: the spans of the assistant's texts and end markers, in code points.
     A conversation of more than `max_messages` is cut into consecutive parts of that many, numbered
-    from 0, and each part is rendered for those who speak in it.
+    from 0. Each part is rendered for all participants of the conversation, with an empty mask for
+    those who are silent in it. The system messages that open the conversation are repeated at the
+    head of every later part, outside the mask and on top of its `max_messages`.
 
     Messages are ordered by turn, nulls last, then by speaker and text. A null text is empty, and
     rows equal in all four columns are one message. A null speaker is shown as `unknown` and gets no
-    perspective; a part without any participant is rendered once, with a null perspective and an
-    empty mask. Null conv_ids form one conversation. No rows give no rows; other columns are
+    perspective; a conversation without any participant is rendered once, with a null perspective
+    and an empty mask. Null conv_ids form one conversation. No rows give no rows; other columns are
     ignored.
     """
     messages = turns.select(
@@ -70,12 +72,14 @@ def rotate_perspectives(
         F.col(quoted(speaker)).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    participant = F.when(~F.col("speaker").isin(*system_speakers), F.col("speaker"))
+    is_system = F.col("speaker").isin(*system_speakers).eqNullSafe(True)
+    participant = F.when(~is_system, F.col("speaker"))
+    said = F.when(F.col("text").isNotNull(), F.struct(*_MESSAGE_ORDER))
     dialogues = (
-        _in_parts(messages, max_messages)
+        _in_parts(messages, is_system, max_messages)
         .groupBy("conv_id", "part")
         .agg(
-            F.sort_array(F.collect_set(F.struct(*_MESSAGE_ORDER))).alias("said"),
+            F.sort_array(F.collect_set(said)).alias("said"),
             F.collect_set(participant).alias("participants"),
         )
     )
@@ -117,8 +121,11 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(messages: DataFrame, max_messages: int) -> DataFrame:
-    """Add each message's `part`. Long conversations are numbered by a sort over many tasks."""
+def _in_parts(messages: DataFrame, is_system: Column, max_messages: int) -> DataFrame:
+    """Add each message's `part`. Long conversations are numbered by a sort over many tasks.
+
+    Their parts also get the opening system messages, and a row with a null text per speaker.
+    """
     conversation = F.xxhash64("conv_id")
     sizes = messages.groupBy(conversation.alias("long")).count()
     long = broadcast_if_few(stored(sizes.where(F.col("count") > max_messages)))
@@ -130,7 +137,19 @@ def _in_parts(messages: DataFrame, max_messages: int) -> DataFrame:
     to_cut = messages.join(long, is_long, "semi").distinct()
     ranked = with_consecutive_ids(to_cut, "conv_id", *_MESSAGE_ORDER, name="rank")
     ranked = ranked.withColumn("conversation", F.struct("conv_id"))
-    firsts = ranked.groupBy("conversation").agg(F.min("rank").alias("first"))
-    part = F.floor((F.col("rank") - F.col("first")) / max_messages)
-    cut = salted_join(ranked, firsts, ["conversation"], "rank").select(*messages.columns, part)
-    return messages.join(long, is_long, "anti").withColumn("part", whole).union(cut)
+    bounds = ranked.groupBy("conversation").agg(
+        F.min("rank").alias("first"),
+        F.min(F.when(~is_system, F.col("rank"))).alias("opening_end"),
+        F.max("rank").alias("last"),
+    )
+    part, last = (F.floor((F.col(at) - F.col("first")) / max_messages) for at in ("rank", "last"))
+    reach = F.when(F.col("rank") < F.col("opening_end"), last).otherwise(part)
+    cut = salted_join(ranked, bounds, ["conversation"], "rank").select(
+        *messages.columns, F.explode(F.sequence(part, reach))
+    )
+    speakers = ranked.select("conversation", "conv_id", "speaker").distinct()
+    present = salted_join(speakers, bounds, ["conversation"], "speaker").select(
+        "conv_id", "speaker", F.explode(F.sequence(whole, last)).alias("part")
+    )
+    short = messages.join(long, is_long, "anti").withColumn("part", whole)
+    return short.union(cut).unionByName(present, allowMissingColumns=True)

@@ -60,6 +60,26 @@ def test_long_conversations_are_cut_into_parts_without_loss(spark, configure, is
         assert sum(parts, []) == [f"{at:03}</s>" for at in range(250)]
 
 
+def test_every_part_has_the_opening_and_all_participants(spark, is_huge):
+    speakers = ["system", "system", "a", "b", "system", "a", "a"]
+    rows = [(conv, at, who, str(at)) for conv in (1, None) for at, who in enumerate(speakers)]
+    rows += [(2, at, who, str(at)) for at, who in enumerate([None, "system", "a", "a"])]
+    rows += [(3, at, "system", str(at)) for at in range(4)]
+    found = rotated(spark, rows, max_messages=3)
+    assert len(found) == 2 * 6 + 2 + 2
+    opening = "<s>system\n0</s>\n<s>system\n1</s>\n"
+    for conv in (1, None):
+        assert found[conv, 0, "a"] == (f"{opening}<s>assistant\n2</s>\n", ["2</s>"])
+        assert found[conv, 1, "b"] == (
+            f"{opening}<s>assistant\n3</s>\n<s>system\n4</s>\n<s>user name=a\n5</s>\n",
+            ["3</s>"],
+        )
+        assert found[conv, 2, "a"] == (f"{opening}<s>assistant\n6</s>\n", ["6</s>"])
+        assert found[conv, 2, "b"] == (f"{opening}<s>user name=a\n6</s>\n", [])
+    assert found[2, 1, "a"] == ("<s>assistant\n3</s>\n", ["3</s>"])
+    assert found[3, 1, None] == ("<s>system\n3</s>\n", [])
+
+
 def test_the_query_trains_on_every_participants_message_once(spark, given_dir):
     trained = [
         (row.conv_id, row.perspective, row.text[start:end].removesuffix("<|im_end|>"))
