@@ -55,13 +55,14 @@ class LanguageModel:
 
         Each language's lexicon holds its `lexicon_words` most frequent words, counted over all its
         whole texts. The weights are fitted on a repeatable sample: an excerpt of 600 characters
-        from each of at most `max_examples` documents, shared equally among the languages. The
+        from each of at most `max_examples` distinct texts, shared equally among the languages. The
         spliced text takes a new start before a word with probability `switch_rate`.
 
         Without any such document, the model calls everything undetermined.
         """
         examples = documents.select("lang", "text").dropna().where(_has_letter())
-        sizes = dict(sorted(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+        distinct = examples.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+        sizes = dict(sorted(distinct.take(MAX_LANGUAGES + 1)))
         languages = list(sizes)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
@@ -148,14 +149,17 @@ def _lexicon(examples: DataFrame, n_labels: int, size: int) -> Lexicon:
 
 
 def _excerpts(examples: DataFrame, sizes: list[int], total: int, seed: int) -> pa.Table:
-    """An equal share of `total` per label, of the texts that hash lowest. Few others are sorted."""
+    """An equal share of `total` per label, of the distinct texts that hash lowest.
+
+    Given the number of distinct texts per label in `sizes`, few others need to be sorted.
+    """
     per_label, draw = max(1, total // len(sizes)), F.pmod(F.xxhash64("text", F.lit(seed)), 1 << 52)
     chances = F.lit([(2 * per_label + 1000) / size for size in sizes])
     examples = examples.where(draw / (1 << 52) < chances[F.col("label")])
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int")
     excerpt = F.substring("text", start + 1, _EXCERPT_CHARS)
     drawn = examples.select("label", draw.alias("draw"), excerpt.alias("text"))
-    return _first_per_label(drawn, per_label, "draw")
+    return _first_per_label(drawn.distinct(), per_label, "draw")
 
 
 def _spliced(labels: np.ndarray, switch_rate: float, steps: int, seed: int) -> Iterator[np.ndarray]:

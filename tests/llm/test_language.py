@@ -4,12 +4,12 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from larder.llm import queries
+from larder.llm import language, queries
 from larder.llm.corpus import read_table
 from larder.llm.kernels.crf import Field
 from larder.llm.language import LanguageModel
 from larder.sources.inputs import small_frame
-from tests.llm.support import bag, documents, given_rows, with_clashes
+from tests.llm.support import bag, documents, given_rows, prose, with_clashes
 from tests.support import given_tables
 
 
@@ -78,6 +78,21 @@ def test_learning_from_no_or_one_language(spark, examples, expected):
     assert model.identify(documents(spark, [(1, "any text")])).first().lang_pred == expected
 
 
+def test_copies_neither_fill_nor_shrink_the_sample(spark, monkeypatch):
+    samples, excerpts = [], language._excerpts
+
+    def recorded(*arguments):
+        samples.append(excerpts(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(language, "_excerpts", recorded)
+    # Made-up texts in a made-up language.
+    rows = [(prose(at, 10), "xx") for at in range(40)]
+    copies = spark.range(5_000).crossJoin(small_frame(spark, rows, "text string, lang string"))
+    LanguageModel.fit(copies, max_examples=30, steps=1)
+    assert len(set(samples[0]["text"].to_pylist())) == samples[0].num_rows == 30
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark):
     languages = dict(given_rows("documents", "doc_id", "lang", scale="sf0.01"))
     found = queries.language_labels(spark, given_tables("sf0.01")).collect()
