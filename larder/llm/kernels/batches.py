@@ -58,10 +58,22 @@ def run_sums(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return sums
 
 
+def release_freed_memory() -> None:
+    """Hand the memory of dropped Arrow and numpy arrays back to the operating system.
+
+    Their allocators would keep it, and a Python process lives on through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `max_bytes` in `column`. A larger row comes alone."""
+    """The same rows in batches of at most `max_bytes` in `column`. A larger row comes alone.
+
+    After the last one, the memory that the work on them has left free is released.
+    """
     for batch in batches:
         _, borders = flat_bytes(batch[column])
         start = 0
@@ -70,3 +82,4 @@ def slices(
             end = max(start + 1, int(fitting))
             yield batch.slice(start, end - start)
             start = end
+    release_freed_memory()

@@ -56,6 +56,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._ends_word = _word_ends(json.loads(definition))
+        if self._ends_word is not None and hasattr(self._tokenizer.model, "_resize_cache"):
+            # Words are remembered here, and the model's own cache of them would outlive the model.
+            self._tokenizer.model._resize_cache(0)
         self._model_alone = Tokenizer(self._tokenizer.model)
         self._model_alone.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self._letter_ids, self._other_ids = _Memory(), _Memory()

@@ -33,7 +33,8 @@ def term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndar
     owners, terms = pairs >> _TERM_BITS, pairs & (1 << _TERM_BITS) - 1
     if known is not None:
         places = np.searchsorted(known, terms)
-        is_known = np.append(known, -1)[places] == terms
+        is_known = places < len(known)
+        is_known[is_known] = known[places[is_known]] == terms[is_known]
         owners, terms = owners[is_known], places[is_known]
     return terms, np.searchsorted(owners, np.arange(len(texts) + 1))
 
@@ -110,6 +111,7 @@ def fit_machine(
         moved[:-1, 0] -= np.clip(moved[:-1, 0], -shrinkage, shrinkage)
         moved[:-1, 1:] /= 1 + sizes[:-1, 1:] * (1 + penalties[own] + crowding[own])[:, None]
         table[rows] = moved
+    del means, squares
     return Machine(float(table[-1, 0]), weights.copy(), factors.copy())
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.kernels.batches import slices
+from larder.llm.kernels.batches import release_freed_memory, slices
 from larder.llm.kernels.encoder import ID_TYPE, Encoder
 
 ID_BYTES = ID_TYPE.itemsize
@@ -43,6 +43,8 @@ class BatchTokenizer:
             encode = encode or Encoder(self._definition)
             ids = pc.binary_join_element_wise(encode(batch["text"]), self._end, b"")
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        del encode
+        release_freed_memory()
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:

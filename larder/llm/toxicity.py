@@ -10,12 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import broadcast_if_few
-from larder.llm.interim import temporary
-from larder.llm.kernels.batches import as_lists, flat_items, run_starts, slices
+from larder.llm.interim import small_batches, temporary
+from larder.llm.kernels.batches import (
+    as_lists,
+    flat_items,
+    release_freed_memory,
+    run_starts,
+    slices,
+)
 from larder.llm.kernels.factorization import Machine, fit_machine, term_sets
 
 _TEXT_BYTES_AT_ONCE = 512 << 10
@@ -60,19 +66,28 @@ class ToxicityModel:
         label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
         labels = labels.groupBy("doc_id").agg(label).dropna()
         examples = documents.select("doc_id", "text").join(broadcast_if_few(labels), "doc_id")
-        with temporary(examples.select("label", "text").distinct()) as examples:
+        with (
+            temporary(examples.select("label", "text").distinct()) as examples,
+            small_batches(documents.sparkSession),
+        ):
             examples = _with_draws(examples, max_examples, seed)
             terms, effects = _term_effects(examples)
+            release_freed_memory()
             sample = _sample(examples, terms)
-        data = *flat_items(sample["terms"]), sample["label"].to_numpy()
+            release_freed_memory()
         penalties = penalty * np.exp(-2 * effects)
-        return cls(terms, fit_machine(*data, penalties, rank, passes, min_steps, dropout, seed))
+        machine = fit_machine(*sample, penalties, rank, passes, min_steps, dropout, seed)
+        del sample
+        release_freed_memory()
+        return cls(terms, machine)
 
     def score(self, text: Column | str) -> Column:
         """The probability that `text` is toxic. Null and empty texts get that of no terms."""
-        terms, machine = self.terms, self.machine
+        # As part of the function, each worker would hold the model twice: pickled and unpickled.
+        model = SparkSession.active().sparkContext.broadcast((self.terms, tuple(self.machine)))
 
         def scores(texts: pa.Array) -> pa.Array:
+            terms, machine = model.value[0], Machine(*model.value[1])
             parts = slices([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)
             found = [machine.predict(*term_sets(part["text"], terms))[0] for part in parts]
             return pa.array(np.concatenate([[], *found]))
@@ -130,8 +145,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sample(examples: DataFrame, known: np.ndarray) -> pa.Table:
-    """The label of each sampled example, and the places of its terms in `known`."""
+def _sample(examples: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places in `known` of the sampled examples' terms, the borders between, and the labels."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -141,4 +156,5 @@ def _sample(examples: DataFrame, known: np.ndarray) -> pa.Table:
 
     chosen = examples.where("sampled").select("draw", "label", "text")
     encoded = chosen.mapInArrow(encode, "draw bigint, label int, terms array<int>")
-    return encoded.toArrow().sort_by("draw")
+    sample = encoded.toArrow().sort_by("draw")
+    return *flat_items(sample["terms"]), sample["label"].to_numpy()
