@@ -13,6 +13,7 @@ from larder.functions.validity import is_finite
 from larder.operators import series
 from larder.operators.groups import latest_per_key
 from larder.operators.joins import prefilter, salted_join
+from larder.operators.merging import merge_per_key
 from larder.schemas import ALL_LABELS, JOB_LABELS, JOB_MEMORY, RETENTION_DAYS, TABLE_SCHEMAS
 from larder.sources.incremental import AppendTable, UpsertTable
 from larder.sources.scratch import cached
@@ -37,8 +38,7 @@ class DistinctSamples(UpsertTable):
 
     @staticmethod
     def _largest(samples: DataFrame) -> DataFrame:
-        instants = samples.groupBy(*ALL_LABELS, "ts")
-        return instants.agg(F.max("value").alias("value"), F.sum("copies").alias("copies"))
+        return merge_per_key(samples, [*ALL_LABELS, "ts"], value=F.max, copies=F.sum)
 
     def take_in(self, samples: DataFrame, **properties) -> None:
         """Add the samples with a finite value, except those of a time that has been expired."""
