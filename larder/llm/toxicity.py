@@ -7,6 +7,7 @@ although neither is alone, which no sum of weights can express.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import broadcast_if_few
-from larder.llm.interim import small_batches, temporary
-from larder.llm.kernels.batches import (
-    as_lists,
-    flat_items,
-    release_freed_memory,
-    run_starts,
-    slices,
-)
+from larder.llm.interim import release_session_memory, small_batches, temporary
+from larder.llm.kernels.batches import as_lists, borders_of, flat_items, run_starts, slices
 from larder.llm.kernels.factorization import Machine, fit_machine, term_sets
 
 _TEXT_BYTES_AT_ONCE = 512 << 10
@@ -63,22 +58,24 @@ class ToxicityModel:
         Null labels and null ids are no examples; of several labels for one id, toxic wins. A null
         text has no terms. Without any example, every text scores 0.5.
         """
+        spark = documents.sparkSession
         label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
         labels = labels.groupBy("doc_id").agg(label).dropna()
         examples = documents.select("doc_id", "text").join(broadcast_if_few(labels), "doc_id")
         with (
             temporary(examples.select("label", "text").distinct()) as examples,
-            small_batches(documents.sparkSession),
+            small_batches(spark),
         ):
             examples = _with_draws(examples, max_examples, seed)
             terms, effects = _term_effects(examples)
-            release_freed_memory()
+            penalties = penalty * np.exp(-2 * effects)
+            del effects
+            release_session_memory(spark)
             sample = _sample(examples, terms)
-            release_freed_memory()
-        penalties = penalty * np.exp(-2 * effects)
+            release_session_memory(spark)
         machine = fit_machine(*sample, penalties, rank, passes, min_steps, dropout, seed)
-        del sample
-        release_freed_memory()
+        del sample, penalties
+        release_session_memory(spark)
         return cls(terms, machine)
 
     def score(self, text: Column | str) -> Column:
@@ -156,5 +153,11 @@ def _sample(examples: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     chosen = examples.where("sampled").select("draw", "label", "text")
     encoded = chosen.mapInArrow(encode, "draw bigint, label int, terms array<int>")
-    sample = encoded.toArrow().sort_by("draw")
-    return *flat_items(sample["terms"]), sample["label"].to_numpy()
+    sample = encoded.toArrow()
+    # Sorting the table would copy all terms several times. Views of its rows are copied only once.
+    chunks = map(flat_items, sample["terms"].chunks)
+    rows = [terms[first:end] for terms, borders in chunks for first, end in pairwise(borders)]
+    order = np.argsort(sample["draw"].to_numpy(), kind="stable")
+    terms = np.concatenate([np.empty(0, np.int32), *(rows[at] for at in order)])
+    sizes = np.array([len(rows[at]) for at in order], np.int64)
+    return terms, borders_of(sizes), sample["label"].to_numpy()[order]

@@ -1,15 +1,18 @@
 """What the operators hold outside the heap, during their tasks and after them."""
 
+import mmap
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from larder.llm.interim import stored
-from larder.llm.kernels.factorization import Machine
+from larder.llm.kernels.factorization import Machine, term_sets
 from larder.llm.queries import TOKENIZER
 from larder.llm.tokenization import BatchTokenizer, tokenizer_file
-from larder.llm.toxicity import ToxicityModel
+from larder.llm.toxicity import ToxicityModel, _sample
 
 
 def test_texts_reach_python_in_small_batches_and_the_session_stays_as_it_was(spark):
@@ -50,3 +53,41 @@ def test_the_scoring_function_does_not_carry_the_model(spark, monkeypatch):
     score = ToxicityModel(np.arange(50_000), machine).score(F.lit("any text"))
     assert spark.range(1).select(score).first()[0] == 0.5
     assert max(sizes) < 100_000
+
+
+def test_storing_a_table_hands_back_the_memory_that_the_jvm_has_freed(spark):
+    memory, size = spark._jvm.org.apache.spark.unsafe.Platform, 96 << 10
+    process = spark._jvm.java.lang.ProcessHandle.current().pid()
+
+    def is_resident(address: int) -> bool:
+        with open(f"/proc/{process}/pagemap", "rb", buffering=0) as pages:
+            pages.seek(address // mmap.PAGESIZE * 8)
+            return int.from_bytes(pages.read(8), sys.byteorder) >> 63 == 1
+
+    # A session's first write loads classes, which would move into the freed blocks.
+    stored(spark.range(10))
+    # Blocks that stay in use between the freed ones keep the allocator from shrinking by itself.
+    blocks = sorted(memory.allocateMemory(size) for _ in range(600))
+    for block in blocks[::2]:
+        memory.setMemory(block, 1, size)
+        memory.freeMemory(block)
+    table = stored(spark.range(10))
+    resident = sum(is_resident(block + size // 2) for block in blocks[::2])
+    for block in blocks[1::2]:
+        memory.freeMemory(block)
+    assert resident < 150 and table.count() == 10
+
+
+def test_the_toxicity_sample_is_put_in_order_without_copies_in_arrow(spark):
+    words = [f"w{at}" for at in range(500)]
+    text = F.array_join(F.slice(F.lit(words), 1, F.col("id").cast("int")), " ").alias("text")
+    drawn = spark.range(500).select(text, (-F.col("id")).alias("draw"))
+    examples = drawn.selectExpr("*", "int(pmod(draw, 2)) AS label", "true AS sampled")
+    texts = pa.array([" ".join(words[:size]) for size in reversed(range(500))])
+    known = np.unique(term_sets(texts)[0])
+
+    before = pa.default_memory_pool().total_bytes_allocated()
+    terms, borders, labels = _sample(examples, known)
+    assert pa.default_memory_pool().total_bytes_allocated() - before < terms.nbytes / 2
+    assert all(map(np.array_equal, (terms, borders), term_sets(texts, known)))
+    assert labels.tolist() == [1, 0] * 250
